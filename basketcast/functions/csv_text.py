@@ -44,6 +44,13 @@ def blank_to_null(field: Column) -> Column:
     return F.nullif(F.trim(field), F.lit(""))
 
 
+def fits(digits: Column, kind: str) -> Column:
+    """Whether a whole number, given as text, is in the range of ``int`` or ``bigint``."""
+    # A failed try_cast throws and catches an exception, which is too slow for every long id.
+    number = digits.try_cast("bigint")
+    return number.between(-(2**31), 2**31 - 1) if kind == "int" else number.isNotNull()
+
+
 def strict_cast(field: Column, kind: str, epoch: date = EPOCH) -> Column:
     """Read a field as ``int``, ``bigint``, a decimal type or a ``date`` given as a day number.
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # The date of day number 1.
 EPOCH = date(2018, 1, 1)
 
+# Stands in for the latest day where no row has a day: no window that ends on it holds anything.
+BEFORE_ALL_DATA = date(1900, 1, 1)
+
 # Readers of raw files keep the stored day number under this name, beside the date in ``day``.
 STORED_DAY = "_day_number"
 
@@ -64,6 +67,15 @@ def utc_date(instant: str) -> Column:
     return F.expr(utc_date_sql(instant))
 
 
+def is_late() -> Column:
+    """Condition that a line was received more than one day after its purchase."""
+    return F.datediff(utc_date("received_at"), "day") > 1
+
+
+def days_before(as_of: date, day: Column | str = "day") -> Column:
+    return F.datediff(F.lit(as_of), day)
+
+
 def day_in(frame: DataFrame, first: date | None = None, last: date | None = None) -> Column:
     """Condition that ``day`` lies from ``first`` to ``last``; either end may be left open.
 
@@ -97,5 +109,4 @@ def day_bounds(frame: DataFrame) -> tuple[date | None, date | None]:
 
 
 def latest_day(frame: DataFrame) -> date:
-    """The greatest day. Without a dated row every window is empty, so the epoch stands in."""
-    return day_bounds(frame)[1] or EPOCH
+    return day_bounds(frame)[1] or BEFORE_ALL_DATA

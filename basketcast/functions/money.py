@@ -23,6 +23,6 @@ def from_cents(cents: Column) -> Column:
     return (cents * F.expr("0.01")).cast(TOTAL_AMOUNT)
 
 
-def total(amount: Column | str) -> Column:
-    """Aggregate: the sum of an amount, 0 when there is nothing to add."""
-    return or_zero(F.sum(amount), TOTAL_AMOUNT)
+def total(amount: str) -> Column:
+    """Aggregate: the sum of an amount given as SQL, 0 when there is nothing to add."""
+    return from_cents(F.expr(f"coalesce(sum({cents_sql(amount)}), 0)"))

@@ -11,6 +11,9 @@ from basketcast.functions.money import or_zero
 
 _CONTEXT = ("household_key", "basket_id", "week_no", "day", "trans_time", "store_id", "product_id")
 
+# Amounts loaded as doubles are made exact first. Four of these still add up within a 64-bit word.
+_TILL_AMOUNT = "decimal(15,2)"
+
 
 def adjust_lines(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One adjusted row for each purchase line, plus the columns named in ``keep``.
@@ -19,8 +22,10 @@ def adjust_lines(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     matches is a manufacturer's, any other belongs to a campaign. Every amount is 0 where its
     formula meets a null, so one missing discount zeroes ``amount_list`` but not ``amount_paid``.
     """
-    paid, instore = F.col("sales_value"), F.col("retail_disc")
-    coupon, match = F.col("coupon_disc"), F.col("coupon_match_disc")
+    paid, instore, coupon, match = (
+        F.col(name).cast(_TILL_AMOUNT)
+        for name in ("sales_value", "retail_disc", "coupon_disc", "coupon_match_disc")
+    )
     matched = or_zero(match) != 0
     amounts = {
         "amount_list": paid - instore - coupon - match,

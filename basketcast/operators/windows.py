@@ -8,6 +8,12 @@ from datetime import date
 
 from basketcast.functions.days import date_sql, shift, utc_date_sql
 
+# The number of days after a snapshot for which purchases are predicted.
+HORIZON = 30
+
+# How many daily snapshots are kept up: one for each day of the period that is predicted.
+SNAPSHOT_DAYS = 30
+
 # A set of snapshot days travels as the bits of one bigint.
 MAX_SNAPSHOTS = 62
 
@@ -101,11 +107,17 @@ class SnapshotDays:
 
     def mask_sql(self, window: DateWindow) -> str:
         """SQL for a bigint with one bit set for each snapshot whose ``window`` holds the line."""
-        if self.count > MAX_SNAPSHOTS:
-            raise ValueError(f"a mask holds at most {MAX_SNAPSHOTS} snapshots; use chunks()")
         enters = self.number_sql("day", window.lag)
         if window.grace is not None:
             known = self.number_sql(utc_date_sql("received_at"), -window.grace)
             enters = f"greatest({enters}, {known})"
-        leaves = self.number_sql("day", window.lag + window.length)
-        return f"greatest(shiftleft(1L, {leaves}) - shiftleft(1L, {enters}), 0L)"
+        return self._bits_sql(enters, self.number_sql("day", window.lag + window.length))
+
+    def between_sql(self, first: str, last: str) -> str:
+        """SQL for a bigint with one bit set for each snapshot from one non-null date to another."""
+        return self._bits_sql(self.number_sql(first), self.number_sql(last, 1))
+
+    def _bits_sql(self, start: str, stop: str) -> str:
+        if self.count > MAX_SNAPSHOTS:
+            raise ValueError(f"a mask holds at most {MAX_SNAPSHOTS} snapshots; use chunks()")
+        return f"greatest(shiftleft(1L, {stop}) - shiftleft(1L, {start}), 0L)"

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +34,19 @@ def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {status.getPath().toString(): status.getLen() for status in matches}
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of files, or of the files in folders."""
+    digest = hashlib.sha256()
+    for path in paths:
+        system, location = _locate(spark, path)
+        listed = (
+            f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}\n"
+            for status in system.listStatus(location)
+        )
+        digest.update("".join(sorted(listed)).encode())
+    return digest.hexdigest()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)
@@ -75,3 +91,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` in the executors' cache while it is used more than once."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.functions.days import STORED_DAY, convert_days
+from basketcast.functions.days import BEFORE_ALL_DATA, STORED_DAY, convert_days, day_bounds
 from basketcast.operators.adjust import adjust_lines
+from basketcast.operators.pairs import household_lines, pair_lines
 from basketcast.sources.schemas import RAW_TABLES, ddl
 
 # Keeps a long backlog from becoming one huge micro-batch.
@@ -52,3 +54,24 @@ class RawTables:
     @cached_property
     def products(self) -> DataFrame:
         return self.read("product")
+
+    @cached_property
+    def household_lines(self) -> DataFrame:
+        return household_lines(self.lines)
+
+    @cached_property
+    def pair_lines(self) -> DataFrame:
+        return pair_lines(self.lines, self.products)
+
+    @cached_property
+    def bounds(self) -> tuple[date | None, date | None]:
+        """The first and last day with a purchase line. Asking runs one small job."""
+        return day_bounds(self.dated("transaction_data"))
+
+    @property
+    def has_days(self) -> bool:
+        return self.bounds[1] is not None
+
+    @property
+    def latest_day(self) -> date:
+        return self.bounds[1] or BEFORE_ALL_DATA
