@@ -1,7 +1,7 @@
 """What the jobs compute, stated a second time as plain SQL for DuckDB.
 
-Beside each job with an exact result lies a ``.sql`` file of the same name. These are written to
-be read, not to scale, and the tests hold the Spark jobs to them. They expect the raw tables as
+Beside each job with an exact result lies a ``.sql`` file that states it. These are written to be
+read, not to scale, and the tests hold the Spark jobs to them. They expect the raw tables as
 views under their own names and work with day numbers.
 """
 
@@ -26,6 +26,5 @@ def _filled(name: str, values: dict[str, str]) -> str:
     if path is None:
         raise LookupError(f"no SQL file or value named {name!r}")
     text = Template(path.read_text(encoding="utf-8"))
-    return text.substitute(
-        {key: values[key] if key in values else _filled(key, values) for key in text.get_identifiers()}
-    )
+    included = {key: _filled(key, values) for key in text.get_identifiers() if key not in values}
+    return text.substitute({**values, **included})

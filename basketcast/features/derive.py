@@ -1,40 +1,38 @@
-"""Turning purchase lines into feature columns.
+"""Working out features from their state, as columns or as rows.
 
-Work is split in two so that wide rows are never shuffled. :func:`feature_state` groups the lines
-into a few whole-number totals and dates per key and snapshot day. :func:`evaluate` then works
-out the features from those, row by row. Expressions are SQL text, since building hundreds of
-them through the Column API takes seconds.
+Expressions are SQL text, since building hundreds of them through the Column API takes seconds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from basketcast.features import metrics
 from basketcast.features.metrics import COMMODITY_LEVEL, HOUSEHOLD_LEVEL, Feature, Level
-from basketcast.functions.days import latest_day
-from basketcast.operators.pairs import HOUSEHOLD, PAIR, household_lines, pair_lines
-from basketcast.operators.window_totals import (
-    Measure,
+from basketcast.features.state import (
+    feature_state,
     first_without_column,
-    last_column,
-    total_column,
-    window_state,
-    window_totals,
+    last_with_column,
+    totals_column,
 )
+from basketcast.functions.days import latest_day
 from basketcast.operators.windows import DateWindow, SnapshotDays, resolve_window
 
-_NULL_WHEN_ZERO = set(metrics.with_discounts("line_items"))
+# What a metric is divided by when it is no ratio.
+_ONE = "one"
+
+# The numbers that every metric is a quotient of.
+_PARTS = (*metrics.TOTALS, *metrics.DAYS_SINCE, metrics.WINDOW_LENGTH, _ONE)
 
 
 def get_features(
     lines: DataFrame,
-    window: str | DateWindow | None = None,
     include_commodity: bool = False,
+    window: str | DateWindow | None = None,
+    *,
     anchor: DataFrame | None = None,
     as_of: date | None = None,
     legacy_names: bool = False,
@@ -43,9 +41,9 @@ def get_features(
 
     Args:
         lines: Adjusted purchase lines.
-        window: ``"30d"``, ``"60d"``, ``"90d"``, ``"1yr"``, or a window of your own.
         include_commodity: Group by household and ``commodity_desc``, which ``lines`` must then
             have, instead of by household alone.
+        window: ``"30d"``, ``"60d"``, ``"90d"``, ``"1yr"``, or a window of your own.
         anchor: The result has one row for each distinct key in this frame; by default ``lines``.
             Features are null for keys without lines in the window and for keys that hold a null.
         as_of: The day that windows are counted back from, whether or not anything sold on it.
@@ -59,7 +57,7 @@ def get_features(
     state = feature_state(lines, features, SnapshotDays(as_of or latest_day(lines)))
     if anchor is not None:
         state = anchor.select(*level.keys).distinct().join(state, list(level.keys), "left")
-    result = evaluate(state, features, level.keys)
+    result = feature_columns(state, features, level.keys)
     if legacy_names:
         name = Feature("products_per_day", level, resolved).name
         ending = name.removeprefix("products_per_day")
@@ -67,121 +65,47 @@ def get_features(
     return result
 
 
-def feature_state(
-    lines: DataFrame, features: Sequence[Feature], snapshots: SnapshotDays
-) -> DataFrame:
-    """What features of one level are worked out from, for every key and ``as_of``."""
-    level, measures, windows = _needs(features)
-    wanted = {metrics.DAYS_SINCE.get(feature.metric) for feature in features}
-    events = {name: where for name, where in metrics.DISCOUNTED.items() if name in wanted}
-    return _suffixed(window_state(lines, level.keys, measures, events, windows, snapshots), level)
-
-
-def active_features(
-    lines: DataFrame, features: Sequence[Feature], snapshots: SnapshotDays
+def feature_columns(
+    state: DataFrame, features: Sequence[Feature], keep: Sequence[str]
 ) -> DataFrame:
-    """Totals and ratios of one level, only where a key has a line in one of the windows.
+    """The columns ``keep`` and one column for each feature."""
+    return state.selectExpr(*keep, *(f"{_feature_sql(f)} AS {f.name}" for f in features))
 
-    Unlike :func:`feature_state` this reads no more than the days that the windows cover.
-    """
-    level, measures, windows = _needs(features)
-    state = _suffixed(window_totals(lines, level.keys, measures, windows, snapshots), level)
-    active = " OR ".join(f"{_total('line_items', level, window)} > 0" for window in windows)
-    return evaluate(state.where(active), features, ["as_of", *level.keys])
-
-
-def matrix_state(
-    lines: DataFrame,
-    commodity_lines: DataFrame,
-    features: Sequence[Feature],
-    snapshots: SnapshotDays,
-) -> DataFrame:
-    """The state of each household and commodity in ``commodity_lines``, beside its household's.
 
-    A household has at most one row per commodity and snapshot day, so the join cannot be skewed
-    by how much it buys.
-    """
-    by_level = {
-        level: [feature for feature in features if feature.level == level]
-        for level in (HOUSEHOLD_LEVEL, COMMODITY_LEVEL)
-    }
-    if not by_level[COMMODITY_LEVEL]:
-        by_level[COMMODITY_LEVEL] = [replace(features[0], level=COMMODITY_LEVEL)]
-    pairs = feature_state(commodity_lines, by_level[COMMODITY_LEVEL], snapshots)
-    if not by_level[HOUSEHOLD_LEVEL]:
-        return pairs
-    households = feature_state(household_lines(lines), by_level[HOUSEHOLD_LEVEL], snapshots)
-    if snapshots.count == 1:
-        return pairs.join(households.drop("as_of"), HOUSEHOLD, "left")
-    # The size estimate misses that rows are repeated per day, so it must not decide on a broadcast.
-    return pairs.join(households.hint("merge"), ["as_of", *HOUSEHOLD], "left")
-
-
-def known_pair_features(
-    lines: DataFrame, products: DataFrame, features: Sequence[Feature], snapshots: SnapshotDays
+def feature_rows(
+    state: DataFrame,
+    level: Level,
+    windows: Sequence[DateWindow],
+    keep: Sequence[str],
+    nulls: bool = True,
 ) -> DataFrame:
-    """Features of the pairs that have a line on or before each ``as_of``: a model's input.
+    """The columns ``keep`` with one row for each metric and window; no wide row is ever built.
 
-    A pair first seen later is left out, because its presence would give away that it was bought.
+    ``value`` is the feature's value and ``place`` its position in ``feature_set(level, windows)``.
+    Without ``nulls``, features that have no value are left out.
     """
-    state = matrix_state(lines, pair_lines(lines, products), features, snapshots)
-    known = state.where(f"first_day{COMMODITY_LEVEL.suffix} <= as_of")
-    return evaluate(known, features, [*PAIR, "as_of"])
-
-
-def evaluate(state: DataFrame, features: Sequence[Feature], keep: Sequence[str]) -> DataFrame:
-    """The columns ``keep`` and the features, from the features' state."""
-    totals = {
-        _total(name, feature.level, feature.window): _total_sql(name, feature)
-        for feature in features
-        for name in feature.totals
-    }
-    others = [column for column in state.columns if column not in totals]
-    as_doubles = state.selectExpr(*others, *(f"{sql} AS {name}" for name, sql in totals.items()))
-    return as_doubles.selectExpr(*keep, *(f"{_feature_sql(f)} AS {f.name}" for f in features))
-
-
-def _needs(features: Sequence[Feature]) -> tuple[Level, list[Measure], list[DateWindow]]:
-    levels = {feature.level for feature in features}
-    if len(levels) != 1:
-        raise ValueError("give at least one feature, and features of one level only")
-    # The number of lines tells an empty window from one whose totals are 0.
-    names = {"line_items"}.union(*(feature.totals for feature in features))
-    measures = [total for name, total in metrics.TOTALS.items() if name in names]
-    return levels.pop(), measures, list(dict.fromkeys(feature.window for feature in features))
-
-
-def _suffixed(state: DataFrame, level: Level) -> DataFrame:
-    """Tell the levels' state columns apart, so that both can stand in one row."""
-    plain = ("as_of", *level.keys)
-    return state.toDF(*(name if name in plain else name + level.suffix for name in state.columns))
-
-
-def _total(name: str, level: Level, window: DateWindow) -> str:
-    return total_column(name, window) + level.suffix
-
-
-def _total_sql(name: str, feature: Feature) -> str:
-    column = _total(name, feature.level, feature.window)
-    lines = _total(name if name in _NULL_WHEN_ZERO else "line_items", feature.level, feature.window)
-    scale = " / 100" if name in metrics.AMOUNTS else ""
-    return f"IF({lines} > 0, CAST({column} AS DOUBLE){scale}, NULL)"
-
-
-def _feature_sql(feature: Feature) -> str:
-    level, window = feature.level, feature.window
-    if feature.metric in metrics.TOTALS:
-        return _total(feature.metric, level, window)
-    if feature.metric in metrics.RATIOS:
-        total, divisor = metrics.RATIOS[feature.metric]
-        if divisor == metrics.WINDOW_LENGTH:
-            return f"{_total(total, level, window)} / {window.length}"
-        return f"try_divide({_total(total, level, window)}, {_total(divisor, level, window)})"
-    return days_since_sql(
-        last_with=last_column(metrics.DAYS_SINCE[feature.metric], window) + level.suffix,
-        first_without=first_without_column(metrics.DAYS_SINCE[feature.metric]) + level.suffix,
-        window=window,
+    per_window = [
+        f"struct({number * len(metrics.METRICS)} AS first_place, "
+        f"{totals_column(level, window)} AS totals, {window.length}D AS {metrics.WINDOW_LENGTH}, "
+        + ", ".join(f"{_feature_sql(Feature(m, level, window))} AS {m}" for m in metrics.DAYS_SINCE)
+        + ")"
+        for number, window in enumerate(windows)
+    ]
+    parts = (f"totals.{part}" if part in metrics.TOTALS else part for part in _PARTS)
+    wanted = _quotients_sql(metrics.METRICS)
+    if not nulls:
+        wanted = f"IF(is_empty, {_quotients_sql(metrics.DAYS_SINCE)}, {wanted})"
+    rows = (
+        state.selectExpr(*keep, f"1D AS {_ONE}", f"inline(array({', '.join(per_window)}))")
+        .selectExpr(*keep, "first_place", "totals IS NULL AS is_empty", f"array({', '.join(parts)}) AS parts")
+        .selectExpr("*", f"inline({wanted})")
+        .selectExpr(
+            *keep,
+            "first_place + metric AS place",
+            "try_divide(get(parts, dividend), get(parts, divisor)) AS value",
+        )
     )
+    return rows if nulls else rows.where("value IS NOT NULL")
 
 
 def days_since_sql(last_with: str, first_without: str, window: DateWindow) -> str:
@@ -192,4 +116,29 @@ def days_since_sql(last_with: str, first_without: str, window: DateWindow) -> st
     """
     end = f"date_sub(as_of, {window.lag})"
     cap = f"IF({first_without} <= {end}, {window.length - 1}, NULL)"
-    return f"CAST(least(datediff({end}, {last_with}), {cap}) AS DOUBLE)"
+    return f"DOUBLE(least(datediff({end}, {last_with}), {cap}))"
+
+
+def _feature_sql(feature: Feature) -> str:
+    level, window = feature.level, feature.window
+    totals = totals_column(level, window)
+    if feature.metric in metrics.TOTALS:
+        return f"{totals}.{feature.metric}"
+    if feature.metric in metrics.RATIOS:
+        dividend, divisor = metrics.RATIOS[feature.metric]
+        if divisor == metrics.WINDOW_LENGTH:
+            return f"{totals}.{dividend} / {window.length}D"
+        return f"try_divide({totals}.{dividend}, {totals}.{divisor})"
+    discount = metrics.DAYS_SINCE[feature.metric]
+    last_with = last_with_column(discount, level, window)
+    return days_since_sql(last_with, first_without_column(discount, level), window)
+
+
+def _quotients_sql(names: Sequence[str]) -> str:
+    """A constant array with each metric's position and those of its dividend and divisor."""
+    structs = []
+    for name in names:
+        dividend, divisor = map(_PARTS.index, metrics.RATIOS.get(name, (name, _ONE)))
+        metric = metrics.METRICS.index(name)
+        structs.append(f"struct({metric} AS metric, {dividend} AS dividend, {divisor} AS divisor)")
+    return f"array({', '.join(structs)})"

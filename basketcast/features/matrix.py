@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketcast.features.derive import evaluate, matrix_state
-from basketcast.features.metrics import ALL_FEATURES
+from basketcast.features.derive import feature_columns
+from basketcast.features.metrics import ALL_FEATURES, COMMODITY_FEATURES, HOUSEHOLD_FEATURES
+from basketcast.features.state import feature_state, with_household_state
 from basketcast.functions.days import latest_day
 from basketcast.operators.pairs import PAIR, with_commodity
 from basketcast.operators.windows import SnapshotDays
@@ -32,20 +33,25 @@ MATRIX_PREVIEW = (
 )
 
 
-def combined_features(lines: DataFrame, products: DataFrame, as_of: date | None = None) -> DataFrame:
+def combined_features(
+    lines: DataFrame, products: DataFrame, as_of: date | None = None
+) -> DataFrame:
     """All 752 features for each household and commodity that share a line.
 
     Household features cover all of the household's lines, unknown products included. Rows with a
     null household or commodity are kept; the features grouped by that key are null.
     """
     snapshot = SnapshotDays(as_of or latest_day(lines))
-    state = matrix_state(lines, with_commodity(lines, products), ALL_FEATURES, snapshot)
-    return evaluate(state, ALL_FEATURES, PAIR)
+    pairs = feature_state(with_commodity(lines, products), COMMODITY_FEATURES, snapshot)
+    state = with_household_state(pairs, lines, HOUSEHOLD_FEATURES, snapshot)
+    return feature_columns(state, ALL_FEATURES, PAIR)
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the 752-feature matrix as of the latest day, and show some of its columns."""
     raw = RawTables(spark, data_dir)
-    matrix = combined_features(raw.lines, raw.products)
-    stored = Warehouse.temporary(spark).replace("feature_matrix", matrix)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    stored = warehouse.replace("feature_matrix", combined_features(raw.lines, raw.products))
     return stored.select(*PAIR, *MATRIX_PREVIEW)

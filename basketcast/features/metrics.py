@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from basketcast.functions.money import cents_sql
 from basketcast.operators.pairs import HOUSEHOLD, PAIR
-from basketcast.operators.window_totals import DAY, Distinct, Measure, Sum
+from basketcast.operators.window_totals import DAY, LINE_ITEMS, Distinct, Measure, Sum
 from basketcast.operators.windows import WINDOWS, DateWindow, resolve_window
 
 # Columns of the adjusted lines. Metric names are built from these.
@@ -32,7 +32,7 @@ def _totals() -> dict[str, Measure]:
         Distinct("baskets", "basket_id"),
         # Lines that name a product. Only the products_with_* metrics count distinct products.
         Sum("products", "IF(product_id IS NULL, 0, 1)"),
-        Sum("line_items", "1"),
+        LINE_ITEMS,
         *(Sum(amount, cents_sql(amount)) for amount in AMOUNTS),
     ]
     for count, value in (("days", DAY), ("baskets", "basket_id"), ("products", "product_id")):
@@ -45,6 +45,23 @@ def _totals() -> dict[str, Measure]:
 
 TOTALS = _totals()
 
+
+def totals_named(*names: str) -> list[Measure]:
+    return [TOTALS[name] for name in names]
+
+
+def total_sql(name: str) -> str:
+    """SQL that turns a whole-number total into its metric.
+
+    Cents become amounts, and a count of discounted lines is null rather than 0.
+    """
+    if name in AMOUNTS:
+        return f"DOUBLE({name}) / 100"
+    if name in with_discounts("line_items"):
+        return f"IF({name} > 0, DOUBLE({name}), NULL)"
+    return f"DOUBLE({name})"
+
+
 # The ratios, as (divisor, name ending, totals that are divided by it).
 _RATIO_GROUPS = (
     ("days", "per_day", ("baskets", "products", "line_items", *AMOUNTS)),
@@ -118,15 +135,6 @@ HOUSEHOLD_FEATURES = feature_set(HOUSEHOLD_LEVEL)
 COMMODITY_FEATURES = feature_set(COMMODITY_LEVEL)
 ALL_FEATURES = HOUSEHOLD_FEATURES + COMMODITY_FEATURES
 
-_BY_NAME = {feature.name: feature for feature in ALL_FEATURES}
-
-
-def features_named(names: Iterable[str]) -> list[Feature]:
-    try:
-        return [_BY_NAME[name] for name in names]
-    except KeyError as unknown:
-        raise ValueError(f"unknown feature {unknown}") from None
-
 
 def names_of(features: Iterable[Feature]) -> list[str]:
     return [feature.name for feature in features]

@@ -2,34 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from basketcast.features.derive import get_features
-from basketcast.functions.days import latest_day
-from basketcast.operators.pairs import HOUSEHOLD, PAIR, with_commodity
+from basketcast.features.derive import feature_rows
+from basketcast.features.metrics import (
+    COMMODITY_LEVEL,
+    HOUSEHOLD_LEVEL,
+    Level,
+    feature_set,
+    names_of,
+)
+from basketcast.features.state import feature_state
+from basketcast.functions.literals import text_at
+from basketcast.operators.pairs import with_commodity
+from basketcast.operators.windows import DateWindow, SnapshotDays, resolve_window
 from basketcast.sources.raw import RawTables
 
 
-def to_long(features: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Turn every column but ``keys`` into rows of ``feature`` and ``value``."""
-    names = [name for name in features.columns if name not in keys]
-    values = features.selectExpr(*keys, f"posexplode(array({', '.join(names)})) AS (place, value)")
-    listed = F.expr(f"array({', '.join(map(repr, names))})")
-    return values.select(*keys, F.get(listed, "place").alias("feature"), "value")
+def listed_features(
+    lines: DataFrame, level: Level, window: str | DateWindow, as_of: date
+) -> DataFrame:
+    """The level's keys, ``feature`` and ``value``, for every key in ``lines``."""
+    windows = [resolve_window(window)]
+    features = feature_set(level, windows)
+    state = feature_state(lines, features, SnapshotDays(as_of))
+    name = text_at(names_of(features), "place").alias("feature")
+    return feature_rows(state, level, windows, level.keys).select(*level.keys, name, "value")
 
 
 def household_features(raw: RawTables, window: str) -> DataFrame:
-    return to_long(get_features(raw.lines, window), HOUSEHOLD)
+    return listed_features(raw.lines, HOUSEHOLD_LEVEL, window, raw.latest_day)
 
 
 def commodity_features(raw: RawTables, window: str) -> DataFrame:
     """Windows end on the last day of all lines, also if only unknown products sold on it."""
     lines = with_commodity(raw.lines, raw.products)
-    features = get_features(lines, window, include_commodity=True, as_of=latest_day(raw.lines))
-    return to_long(features, PAIR)
+    return listed_features(lines, COMMODITY_LEVEL, window, raw.latest_day)
 
 
 def features_household_30d(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +78,5 @@ def features_commodity_90d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_commodity_1yr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same over the 30 days one year before those to be predicted."""
+    """The features of every household and commodity one year before the days to be predicted."""
     return commodity_features(RawTables(spark, data_dir), "1yr")

@@ -1 +1 @@
-"""Column expressions for dates, money and delimited text."""
+"""Column expressions for dates, money, literals and delimited text."""

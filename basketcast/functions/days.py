@@ -40,6 +40,16 @@ def date_of(number: Column, epoch: date = EPOCH) -> Column:
     return F.date_add(F.lit(epoch), number - 1)
 
 
+def period_end(length: int, day: str = "day") -> Column:
+    """The first date on or after ``day`` whose day number is a multiple of ``length``."""
+    return F.expr(f"date_add({day}, pmod(-1 - datediff({day}, {date_sql(EPOCH)}), {length}))")
+
+
+def last_period_end(length: int, day: date) -> date:
+    """The last date up to ``day`` whose day number is a multiple of ``length``."""
+    return shift(day, -(day_number(day) % length))
+
+
 def is_day_column(name: str) -> bool:
     """Columns whose name ends in "day", in any case, hold day numbers."""
     return name.lower().endswith("day")

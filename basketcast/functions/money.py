@@ -9,9 +9,9 @@ LINE_AMOUNT = "decimal(18,2)"
 TOTAL_AMOUNT = "decimal(28,2)"
 
 
-def or_zero(amount: Column, kind: str = LINE_AMOUNT) -> Column:
+def or_zero(amount: Column) -> Column:
     """``amount`` as money, with null read as 0."""
-    return F.coalesce(amount.cast(kind), F.lit(0).cast(kind))
+    return F.coalesce(amount.cast(LINE_AMOUNT), F.expr(f"CAST(0 AS {LINE_AMOUNT})"))
 
 
 def cents_sql(amount: str) -> str:
@@ -19,10 +19,11 @@ def cents_sql(amount: str) -> str:
     return f"CAST(rint(CAST({amount} AS DOUBLE) * 100) AS BIGINT)"
 
 
-def from_cents(cents: Column) -> Column:
-    return (cents * F.expr("0.01")).cast(TOTAL_AMOUNT)
+def from_cents(cents: str) -> Column:
+    """The amount for a number of cents given as SQL, with null read as 0."""
+    return F.expr(f"CAST(coalesce({cents}, 0) * 0.01 AS {TOTAL_AMOUNT})")
 
 
 def total(amount: str) -> Column:
     """Aggregate: the sum of an amount given as SQL, 0 when there is nothing to add."""
-    return from_cents(F.expr(f"coalesce(sum({cents_sql(amount)}), 0)"))
+    return from_cents(f"sum({cents_sql(amount)})")

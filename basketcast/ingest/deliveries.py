@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from basketcast.functions import csv_text
 from basketcast.functions.days import is_day_column
-from basketcast.sources.files import cached
 from basketcast.sources.raw import RawTables
 from basketcast.sources.schemas import PURCHASE_LINE
+from basketcast.sources.scratch import cached
 from basketcast.sources.warehouse import Warehouse
 
 # The types that a column can be found to have. Each fits all that the ones before it fit.
@@ -45,9 +45,14 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def field_sql(name: str) -> str:
+    """SQL for a line's field under a header name; null if the header lacks it."""
+    return f"get(fields, INT(array_position(header, '{name}')) - 1)"
+
+
 def records(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The lines after the header, with the field under each name; null if the header lacks it."""
-    fields = (f"get(fields, CAST(array_position(header, '{n}') AS INT) - 1) AS {n}" for n in names)
+    """The lines after the header, with a text column for each of ``names``."""
+    fields = (f"{field_sql(name)} AS {name}" for name in names)
     return file_lines(files).where("line_no > 1").selectExpr("*", *fields)
 
 
@@ -64,8 +69,8 @@ def check_purchase_lines(files: DataFrame) -> DataFrame:
         {name: csv_text.strict_cast(F.col(f"{name}_text"), kind) for name, kind in kinds.items()}
     )
     misfit = " OR ".join(f"({name} IS NULL AND {name}_text IS NOT NULL)" for name in kinds)
-    status = f"CASE WHEN NOT complete THEN 'field_count' WHEN {misfit} THEN 'bad_value' ELSE 'ok' END"
-    return typed.selectExpr("*", f"{status} AS status").selectExpr(
+    status = F.when(~F.col("complete"), "field_count").when(F.expr(misfit), "bad_value")
+    return typed.withColumn("status", status.otherwise("ok")).selectExpr(
         *origin, "status", *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in kinds)
     )
 
@@ -99,7 +104,7 @@ def infer_schemas(files: DataFrame) -> DataFrame:
     fields = (
         file_lines(files.select("feed", "file_text"))
         .where("complete")
-        .selectExpr("feed", "header", "line_no > 1 AS is_data", "posexplode(fields) AS (place, text)")
+        .selectExpr("*", "line_no > 1 AS is_data", "posexplode(fields) AS (place, text)")
         .withColumn("field", csv_text.blank_to_null(F.col("text")))
         .select("feed", F.expr("header[place] AS column_name"), "is_data", narrowest.alias("kind"))
     )

@@ -33,7 +33,7 @@ def latest_updates(files: DataFrame) -> DataFrame:
 def open_households(warehouse: Warehouse, demographics: DataFrame) -> KeyedTable:
     """The table of current households, started from ``demographics`` if it is not there yet."""
     table = KeyedTable(warehouse, "current_households", HOUSEHOLD)
-    if table.last_batch() is None:
+    if table.next_batch() == 0:
         no_origin = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _ORIGIN.items())
         columns = [*HOUSEHOLD, *no_origin, *HOUSEHOLD_ATTRIBUTES, "'kept' AS action"]
         table.replace(demographics.selectExpr(*columns), 0)
@@ -52,7 +52,7 @@ def apply_updates(table: KeyedTable, files: DataFrame) -> None:
         .withColumn("action", F.expr("IF(was IN ('kept', 'updated'), 'updated', 'inserted')"))
         .drop("stored_origin", "was")
     )
-    table.upsert(changed, table.last_batch() + 1)
+    table.upsert(changed, table.next_batch())
 
 
 def upsert_household_updates(

@@ -25,7 +25,7 @@ def load_table(
 
     Column types are taken from the text unless ``columns`` declares them.
     """
-    rows = read_csv(warehouse.spark, path, columns)
+    rows = read_csv(warehouse.spark, path, columns, free_text=table != TRANSACTIONS)
     return warehouse.replace(table, convert_days(rows, warehouse.settings.epoch))
 
 

@@ -1,0 +1,36 @@
+"""Numbering the commodities, for models that see a household as a vector over them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from basketcast.functions.literals import small_frame
+from basketcast.operators.pairs import commodities, household_lines
+
+# A square matrix over this many commodities takes 64 MB in single precision.
+MAX_COMMODITIES = 4096
+
+
+class CommodityIndex:
+    """The catalogue's commodities in order of name. Their number does not grow with sales."""
+
+    def __init__(self, products: DataFrame, limit: int = MAX_COMMODITIES) -> None:
+        self.names = sorted(row[0] for row in commodities(products).take(limit + 1))
+        if len(self.names) > limit:
+            raise ValueError(f"vectors hold at most {limit} commodities; use a coarser grouping")
+        self._products = products
+        self._numbered = small_frame(
+            products.sparkSession, list(enumerate(self.names)), place="int", commodity_desc="string"
+        )
+
+    def __len__(self) -> int:
+        return len(self.names)
+
+    def with_place(self, lines: DataFrame) -> DataFrame:
+        """The lines that have a household and a commodity, with the commodity's ``place``."""
+        places = self._products.join(self._numbered, "commodity_desc").select("product_id", "place")
+        return household_lines(lines).join(places, "product_id")
+
+    def with_name(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``commodity_desc`` instead of ``place``."""
+        return rows.join(self._numbered, "place").drop("place")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +29,17 @@ def pair_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The lines that have both a household and a commodity."""
     named = products.where(F.col("commodity_desc").isNotNull())
     return with_commodity(household_lines(lines), named)
+
+
+def commodities(products: DataFrame) -> DataFrame:
+    """The catalogue's commodities, sold or not."""
+    return products.select("commodity_desc").dropna().distinct()
+
+
+def purchase_days(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sorted array of distinct ``days`` on which each key has a line.
+
+    Days are made distinct on the map side, so the calendar bounds an array, not the key's lines.
+    """
+    dated = lines.where(F.col("day").isNotNull())
+    return dated.groupBy(*keys).agg(F.sort_array(F.collect_set("day")).alias("days"))

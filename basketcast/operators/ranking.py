@@ -2,6 +2,7 @@
 
 A window function sorts each group in a single task. Here the rows are cut into slices of even
 size along the sort order; a row's total is that within its slice plus that of the slices before.
+Slice bounds come from a random sample, so the slices are stored before they are used twice.
 """
 
 from __future__ import annotations
@@ -11,44 +12,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcast.sources.files import materialize
+from basketcast.sources.scratch import materialize
+
+Order = Sequence[Column | str]
+
+
+def with_rank(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """Add ``rank``, each row's position in its group from 1, and ``group_size``.
+
+    ``group`` columns must not be null, and ``order`` must leave no ties within a group.
+    """
+    sliced = _sliced(frame, group, order)
+    return sliced.join(_offsets(sliced, group, F.lit(1)), ["slice", *group]).selectExpr(
+        *frame.columns, "before + place - first_place + 1 AS rank", "group_total AS group_size"
+    )
 
 
 def with_running_total(
-    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: Column
+    frame: DataFrame, group: Sequence[str], order: Order, weight: Column
 ) -> DataFrame:
     """Add ``running_total``, the weight up to and including each row, and its ``group_total``.
 
     ``group`` columns must not be null, and ``order`` must leave no ties within a group.
     """
-    # Slice bounds come from a random sample, so the slices are stored before they are used twice.
-    sliced = materialize(
-        frame.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id())
-    )
-    whole_group = Window.partitionBy(*group)
-    offsets = (
-        sliced.groupBy("slice", *group)
-        .agg(F.sum(weight).alias("weight"))
-        .select(
-            "slice",
-            *group,
-            (F.sum("weight").over(whole_group.orderBy("slice")) - F.col("weight")).alias("before"),
-            F.sum("weight").over(whole_group).alias("group_total"),
-        )
-    )
-    so_far = (
-        Window.partitionBy("slice", *group)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    sliced = _sliced(frame, group, order)
+    so_far = Window.partitionBy("slice", *group).orderBy("place")
     return (
         sliced.withColumn("in_slice", F.sum(weight).over(so_far))
-        .join(offsets, ["slice", *group])
+        .join(_offsets(sliced, group, weight), ["slice", *group])
         .selectExpr(*frame.columns, "before + in_slice AS running_total", "group_total")
     )
 
 
-def with_rank(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``rank``, each row's position in its group from 1, and ``group_size``."""
-    totals = with_running_total(frame, group, order, F.lit(1))
-    return totals.withColumnsRenamed({"running_total": "rank", "group_total": "group_size"})
+def _sliced(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """The rows with their ``slice``, and a ``place`` that rises by one from row to row in it."""
+    in_order = frame.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    numbers = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    return materialize(in_order.withColumns(numbers))
+
+
+def _offsets(sliced: DataFrame, group: Sequence[str], weight: Column) -> DataFrame:
+    """One row per slice of a group, with the weight of the group's slices ``before`` it."""
+    whole_group = Window.partitionBy(*group)
+    so_far = F.sum("weight").over(whole_group.orderBy("slice"))
+    return (
+        sliced.groupBy("slice", *group)
+        .agg(F.sum(weight).alias("weight"), F.min("place").alias("first_place"))
+        .withColumn("before", so_far - F.col("weight"))
+        .withColumn("group_total", F.sum("weight").over(whole_group))
+        .drop("weight")
+    )

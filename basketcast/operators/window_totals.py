@@ -7,27 +7,27 @@ it belongs to as a bit mask:
 1. Lines are grouped by key and counted value (a day, a basket, a product), and their masks are
    OR-ed. The value is part of the shuffle key, so the largest household is spread over all tasks.
 2. Each value adds 1 to a count on the snapshot where its bit turns on and takes 1 away where it
-   turns off. These changes are summed per key and snapshot.
+   turns off. These changes are summed per key, window and snapshot.
 3. A running sum over a key's few changes gives its totals on every snapshot day.
 
-Both shuffles are combined on the map side. Step 3 is left out for a single snapshot day.
+Both aggregations are combined on the map side. Step 3 is left out for a single snapshot day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from basketcast.functions.days import date_sql, day_in, utc_date_sql
+from basketcast.functions.days import day_in, utc_date_sql
+from basketcast.functions.literals import named
 from basketcast.operators.windows import DateWindow, SnapshotDays
 
 DAY = "unix_date(day)"
-_ALWAYS = "true"
+_DAY_AND_RECEIPT = f"shiftleft(BIGINT({DAY}), 32) + unix_date({utc_date_sql('received_at')})"
 
 
 @dataclass(frozen=True)
@@ -44,24 +44,12 @@ class Distinct:
 
     name: str
     value: str
-    where: str = _ALWAYS
+    where: str = "true"
 
 
 Measure = Sum | Distinct
 
-
-def total_column(measure: str, window: DateWindow) -> str:
-    return f"{measure}_{window.name}"
-
-
-def last_column(event: str, window: DateWindow) -> str:
-    """The last day, up to the window's end, with a line on which the event happened."""
-    return f"last_{event}_lag{window.lag}"
-
-
-def first_without_column(event: str) -> str:
-    """The first day with a line on which the event did not happen."""
-    return f"first_without_{event}"
+LINE_ITEMS = Sum("line_items", "1")
 
 
 def window_totals(
@@ -71,228 +59,146 @@ def window_totals(
     windows: Sequence[DateWindow],
     snapshots: SnapshotDays,
 ) -> DataFrame:
-    """Totals per key and ``as_of``, for the keys with a line in some window on some snapshot.
+    """One row per key, ``window_name`` and ``as_of`` with a line; null keys are left out.
 
-    There is a bigint column ``<measure>_<window>`` for each measure and window. Lines with a null
-    key are left out. Rows in which all totals are 0 may or may not be present.
+    There is a bigint column for each measure, and always one for ``line_items``.
     """
-    frames = []
-    for chunk in snapshots.chunks():
-        changes = _total_changes(lines, keys, measures, windows, chunk)
-        frames.append(_dated(_accumulate(changes, keys, chunk), chunk))
-    return reduce(DataFrame.unionByName, frames)
+    chunks = (
+        on_each_day(total_spans(lines, keys, measures, windows, chunk).where("line_items > 0"), chunk)
+        for chunk in snapshots.chunks()
+    )
+    return reduce(DataFrame.unionByName, chunks)
 
 
-def window_state(
+def total_spans(
     lines: DataFrame,
     keys: Sequence[str],
     measures: Sequence[Measure],
-    events: Mapping[str, str],
     windows: Sequence[DateWindow],
     snapshots: SnapshotDays,
 ) -> DataFrame:
-    """Like :func:`window_totals`, but with a row for every key in ``lines`` on every snapshot.
+    """Like :func:`window_totals`, but with one row for as long as the totals stay the same.
 
-    Totals are null or 0 without lines. From the whole history it adds ``first_day``, the key's
-    first day, and for each event, given as a SQL condition, the days that :func:`last_column` and
-    :func:`first_without_column` name. A key that holds a null has a row with nothing in it.
+    A row holds from the snapshot numbered ``since`` to the one before ``until``. When a window
+    loses its last line, a row of zeros follows.
     """
-    whole_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    history = lines.selectExpr(
-        *keys,
-        f"IF({whole_key}, day, NULL) AS day",
-        *(f"coalesce({condition}, false) AS {event}" for event, condition in events.items()),
-    )
-    frames = []
-    for chunk in snapshots.chunks():
-        changes = _total_changes(lines, keys, measures, windows, chunk)
-        if chunk.count == 1:
-            state = _history_on(history, keys, events, windows, chunk)
-            state = state.join(changes.drop("snapshot"), list(keys), "left")
-        else:
-            past = _history_changes(history, keys, events, windows, chunk)
-            state = _accumulate(changes.unionByName(past, allowMissingColumns=True), keys, chunk)
-        frames.append(_dated(state, chunk))
-    return reduce(DataFrame.unionByName, frames)
-
-
-def _total_changes(
-    lines: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[Measure],
-    windows: Sequence[DateWindow],
-    snapshots: SnapshotDays,
-) -> DataFrame:
-    """By how much each total of a key differs on a ``snapshot`` from the one before."""
-    sums = [measure for measure in measures if isinstance(measure, Sum)]
-    # Lines are summed in groups that enter and leave all windows together.
-    summed_by = DAY
-    if any(window.grace is not None for window in windows):
-        summed_by = f"shiftleft(CAST({DAY} AS BIGINT), 32) + unix_date({utc_date_sql('received_at')})"
-    counted = {
-        measure: (summed_by, _ALWAYS) if measure in sums else (measure.value, measure.where)
-        for measure in measures
-    }
-    values = list(dict.fromkeys(value for value, _ in counted.values()))
-    conditions = list(dict.fromkeys(where for _, where in counted.values()))
-    masks = {
-        (where, window): f"mask_{number}_{window.name}"
-        for number, where in enumerate(conditions)
-        for window in windows
-    }
-
-    def wanted(value: str) -> str:
-        needs = " OR ".join(dict.fromkeys(f"({w})" for v, w in counted.values() if v == value))
-        return f"IF({needs}, CAST({value} AS BIGINT), NULL)"
-
-    spans = {(w.first_day(snapshots.first), w.last_day(snapshots.last)) for w in windows}
-    covered = lines.where(reduce(or_, (day_in(lines, *span) for span in sorted(spans))))
-    marked = covered.dropna(subset=list(keys)).selectExpr(
-        *keys,
-        f"array({', '.join(map(wanted, values))}) AS counted",
-        *(f"{where} AS holds_{number}" for number, where in enumerate(conditions)),
-        *(f"{snapshots.mask_sql(window)} AS in_{window.name}" for window in windows),
-        *(f"{measure.value} AS {measure.name}" for measure in sums),
-    )
-    per_value = (
-        marked.selectExpr("*", "posexplode(counted) AS (kind, value)")
-        .where("value IS NOT NULL")
-        .groupBy(*keys, "kind", "value")
-        .agg(
-            *(
-                F.expr(f"bit_or(IF(holds_{conditions.index(where)}, in_{w.name}, 0L)) AS {mask}")
-                for (where, w), mask in masks.items()
-            ),
-            *(
-                F.expr(f"sum(IF(kind = {values.index(summed_by)}, {m.name}, 0L)) AS {m.name}")
-                for m in sums
-            ),
-        )
-    )
-
-    def change(measure: Measure, window: DateWindow) -> str:
-        value, where = counted[measure]
-        step = masks[where, window]
-        if measure in sums:
-            return f"{measure.name} * {step}"
-        return f"IF(kind = {values.index(value)}, {step}, 0L)"
-
-    return (
-        _steps(per_value, list(masks.values()), snapshots)
-        .groupBy(*keys, *(["snapshot"] if snapshots.count > 1 else []))
-        .agg(
-            *(
-                F.expr(f"sum({change(measure, window)}) AS {total_column(measure.name, window)}")
-                for window in windows
-                for measure in measures
-            )
-        )
-    )
-
-
-def _steps(per_value: DataFrame, masks: Sequence[str], snapshots: SnapshotDays) -> DataFrame:
-    """A row for each ``snapshot`` on which a mask's bit flips; masks become +1, -1 or 0."""
+    counting = _Counting(list(dict.fromkeys([*measures, LINE_ITEMS])), windows)
+    covered = in_any_window(lines, windows, snapshots).dropna(subset=list(keys))
+    values = _one_row_per_window(_group_by_value(covered, keys, counting, snapshots), counting)
+    changes = named(**{m.name: f"sum({counting.change_sql(m)})" for m in counting.measures})
     if snapshots.count == 1:
-        return per_value
-    flips = " | ".join(f"({mask} ^ shiftleft({mask}, 1))" for mask in masks)
+        totals = values.groupBy(*keys, "window_name").agg(*changes)
+        return totals.selectExpr("*", "0 AS since", "1 AS until")
+
+    steps = _steps(values, counting.masks, snapshots)
+    in_order = f"PARTITION BY {', '.join(keys)}, window_name ORDER BY since"
     return (
-        per_value.selectExpr("*", f"{flips} AS flips")
-        .selectExpr("*", f"explode(sequence(0, {snapshots.count - 1})) AS snapshot")
-        .where("bit_get(flips, snapshot) = 1")
+        steps.groupBy(*keys, "window_name", "since")
+        .agg(*changes)
         .selectExpr(
-            *(column for column in per_value.columns if column not in masks),
-            "snapshot",
+            *keys,
+            "window_name",
             *(
-                f"CAST(bit_get({m}, snapshot) - bit_get(shiftleft({m}, 1), snapshot) AS BIGINT) {m}"
-                for m in masks
+                f"sum({m.name}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {m.name}"
+                for m in counting.measures
             ),
+            "since",
+            f"lead(since, 1, {snapshots.count}) OVER ({in_order}) AS until",
         )
     )
 
 
-def _first_days(events: Mapping[str, str]) -> list[str]:
-    return [
-        "min(day) AS first_day",
-        *(f"min(IF({event}, NULL, day)) AS {first_without_column(event)}" for event in events),
-    ]
-
-
-def _one_per_lag(windows: Sequence[DateWindow]) -> list[DateWindow]:
-    return list({window.lag: window for window in windows}.values())
+def on_each_day(spans: DataFrame, snapshots: SnapshotDays) -> DataFrame:
+    """Repeat each row for every snapshot from ``since`` to before ``until``, dated ``as_of``."""
+    number = "explode(sequence(since, until - 1))" if snapshots.count > 1 else "0"
+    numbered = spans.where("since < until").selectExpr("*", f"{number} AS snapshot")
+    dated = numbered.selectExpr(f"{snapshots.date_sql('snapshot')} AS as_of", "*")
+    return dated.drop("since", "until", "snapshot")
 
 
-def _history_on(
-    history: DataFrame,
-    keys: Sequence[str],
-    events: Mapping[str, str],
-    windows: Sequence[DateWindow],
-    snapshot: SnapshotDays,
+def in_any_window(
+    lines: DataFrame, windows: Sequence[DateWindow], snapshots: SnapshotDays
 ) -> DataFrame:
-    last_days = [
-        f"max(IF({event} AND day <= {date_sql(window.last_day(snapshot.last))}, day, NULL)) "
-        f"AS {last_column(event, window)}"
-        for window in _one_per_lag(windows)
-        for event in events
-    ]
-    return history.groupBy(*keys).agg(*map(F.expr, _first_days(events) + last_days))
-
-
-def _history_changes(
-    history: DataFrame,
-    keys: Sequence[str],
-    events: Mapping[str, str],
-    windows: Sequence[DateWindow],
-    snapshots: SnapshotDays,
+    """The lines that some window reaches on some snapshot. The filter is pushed to the scan."""
+    spans = {(w.first_day(snapshots.first), w.last_day(snapshots.last)) for w in windows}
+    return lines.where(reduce(or_, (day_in(lines, *span) for span in sorted(spans))))
+
+
+class _Counting:
+    """The values that some measures count and the conditions they need, each listed once."""
+
+    def __init__(self, measures: Sequence[Measure], windows: Sequence[DateWindow]) -> None:
+        self.measures = measures
+        self.windows = windows
+        self.sums = [measure for measure in measures if isinstance(measure, Sum)]
+        # Lines are summed in groups that enter and leave all windows together.
+        by_receipt = any(window.grace is not None for window in windows)
+        summed_by = Distinct("sums", _DAY_AND_RECEIPT if by_receipt else DAY)
+        self._counted = [summed_by, *(m for m in measures if isinstance(m, Distinct))]
+        self.values = list(dict.fromkeys(counted.value for counted in self._counted))
+        self.conditions = list(dict.fromkeys(counted.where for counted in self._counted))
+        self.masks = [f"mask_{number}" for number in range(len(self.conditions))]
+
+    def value_sql(self, value: str) -> str:
+        """The value on the lines where some measure counts it, else null."""
+        wanted = dict.fromkeys(f"({c.where})" for c in self._counted if c.value == value)
+        return f"IF({' OR '.join(wanted)}, BIGINT({value}), NULL)"
+
+    def change_sql(self, measure: Measure) -> str:
+        """What a row adds to a measure once its masks have become +1, -1 or 0."""
+        if isinstance(measure, Sum):
+            return f"{measure.name} * {self.masks[0]}"
+        step = self.masks[self.conditions.index(measure.where)]
+        return f"IF(kind = {self.values.index(measure.value)}, {step}, 0L)"
+
+
+def _group_by_value(
+    lines: DataFrame, keys: Sequence[str], counting: _Counting, snapshots: SnapshotDays
 ) -> DataFrame:
-    """First and last days of each key, on the ``snapshot`` from which they apply."""
-    reached = {f"reached_{w.lag}": w for w in _one_per_lag(windows)} if events else {}
-    eras = history.groupBy(
+    """One row per key and counted value, with its sums and a mask per condition and window."""
+    marked = lines.selectExpr(
         *keys,
-        *(F.expr(f"{snapshots.number_sql('day', w.lag)} AS {name}") for name, w in reached.items()),
-    ).agg(
-        *map(F.expr, _first_days(events)),
-        *(F.expr(f"max(IF({event}, day, NULL)) AS {event}") for event in events),
+        f"array({', '.join(map(counting.value_sql, counting.values))}) AS counted",
+        *(f"{where} AS sets_{mask}" for mask, where in zip(counting.masks, counting.conditions)),
+        *(f"{snapshots.mask_sql(window)} AS in_{window.name}" for window in counting.windows),
+        *(f"{measure.value} AS {measure.name}" for measure in counting.sums),
     )
-    starts = ", ".join(["0", *reached])
+    masks = {
+        f"{mask}_{window.name}": f"bit_or(IF(sets_{mask}, in_{window.name}, 0L))"
+        for mask in counting.masks
+        for window in counting.windows
+    }
+    sums = {measure.name: f"sum(IF(kind = 0, {measure.name}, 0L))" for measure in counting.sums}
     return (
-        eras.selectExpr("*", f"explode(array_distinct(array({starts}))) AS snapshot")
-        .where(f"snapshot < {snapshots.count}")
-        .selectExpr(
-            *keys,
-            "snapshot",
-            "first_day",
-            *map(first_without_column, events),
-            *(
-                f"IF({name} <= snapshot, {event}, NULL) AS {last_column(event, window)}"
-                for name, window in reached.items()
-                for event in events
-            ),
-        )
+        marked.selectExpr("*", "posexplode(counted) AS (kind, value)")
+        .where("value IS NOT NULL")
+        .groupBy(*keys, "kind", "value")
+        .agg(*named(**masks, **sums))
     )
 
 
-def _accumulate(changes: DataFrame, keys: Sequence[str], snapshots: SnapshotDays) -> DataFrame:
-    """Run through each key's changes, a few per snapshot at most, and repeat what stays put."""
-    if snapshots.count == 1:
-        return changes
-    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY snapshot"
+def _one_row_per_window(values: DataFrame, counting: _Counting) -> DataFrame:
+    """A row with ``window_name`` and that window's masks for each window that holds a value."""
+    columns = [
+        [f"'{w.name}' AS window_name", *(f"{mask}_{w.name} AS {mask}" for mask in counting.masks)]
+        for w in counting.windows
+    ]
+    if len(columns) == 1:
+        return values.selectExpr("*", *columns[0])
+    structs = ", ".join(f"struct({', '.join(fields)})" for fields in columns)
+    return values.selectExpr("*", f"inline(array({structs}))").where(f"{counting.masks[0]} != 0")
 
-    def running(column: str, kind: str) -> str:
-        function = "sum" if kind != "date" else "max" if column.startswith("last_") else "min"
-        return f"{function}({column}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {column}"
 
-    state = {column: kind for column, kind in changes.dtypes if column not in (*keys, "snapshot")}
-    spans = changes.selectExpr(
-        *keys,
-        "snapshot AS since",
-        f"lead(snapshot, 1, {snapshots.count}) OVER ({in_order}) AS until",
-        *(running(column, kind) for column, kind in state.items()),
-    )
-    return spans.where("since < until").selectExpr(
-        *keys, "explode(sequence(since, until - 1)) AS snapshot", *state
+def _steps(values: DataFrame, masks: Sequence[str], snapshots: SnapshotDays) -> DataFrame:
+    """A row for each snapshot ``since`` which a mask's bit differs; masks become +1, -1 or 0."""
+    flips = " | ".join(f"({mask} ^ shiftleft({mask}, 1))" for mask in masks)
+    return (
+        values.selectExpr("*", f"{flips} AS flips")
+        .selectExpr("*", f"explode(sequence(0, {snapshots.count - 1})) AS since")
+        .where("bit_get(flips, since) = 1")
+        .selectExpr(
+            *(column for column in values.columns if column not in masks),
+            "since",
+            *(f"BIGINT(bit_get({m}, since) - bit_get(shiftleft({m}, 1), since)) {m}" for m in masks),
+        )
     )
-
-
-def _dated(state: DataFrame, snapshots: SnapshotDays) -> DataFrame:
-    number = "snapshot" if snapshots.count > 1 else "0"
-    return state.selectExpr(f"{snapshots.date_sql(number)} AS as_of", "*").drop("snapshot")

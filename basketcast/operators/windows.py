@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
-from basketcast.functions.days import date_sql, shift, utc_date_sql
+from basketcast.functions.days import date_sql, last_period_end, shift, utc_date_sql
 
 # The number of days after a snapshot for which purchases are predicted.
 HORIZON = 30
@@ -32,6 +32,8 @@ class DateWindow:
     grace: int | None = None
 
     def __post_init__(self) -> None:
+        if not (self.name.isascii() and f"_{self.name}".isidentifier()):
+            raise ValueError(f"window name {self.name!r} cannot be part of a column name")
         if self.length < 1:
             raise ValueError(f"window {self.name!r} must be at least one day long")
 
@@ -41,13 +43,26 @@ class DateWindow:
     def last_day(self, as_of: date) -> date:
         return shift(as_of, -self.lag)
 
+    def bounds(self, as_of: date) -> tuple[date, date]:
+        return self.first_day(as_of), self.last_day(as_of)
+
+
+def last_days(length: int) -> DateWindow:
+    """The days that end on a snapshot day."""
+    return DateWindow(f"{length}d", length)
+
+
+def next_days(length: int = HORIZON) -> DateWindow:
+    """The days that follow a snapshot day."""
+    return DateWindow(f"next_{length}d", length, lag=-length)
+
 
 # The four feature windows. "1yr" is the 30 days to be predicted, moved back by 365 days.
 WINDOWS = {
-    "30d": DateWindow("30d", 30),
-    "60d": DateWindow("60d", 60),
-    "90d": DateWindow("90d", 90),
-    "1yr": DateWindow("1yr", 30, lag=335),
+    "30d": last_days(30),
+    "60d": last_days(60),
+    "90d": last_days(90),
+    "1yr": DateWindow("1yr", HORIZON, lag=365 - HORIZON),
 }
 
 
@@ -72,7 +87,7 @@ class SnapshotDays:
             raise ValueError("count and step must be at least 1")
 
     @classmethod
-    def runs(cls, days: Sequence[date], longest: int = MAX_SNAPSHOTS) -> list[SnapshotDays]:
+    def runs(cls, days: Iterable[date], longest: int = MAX_SNAPSHOTS) -> list[SnapshotDays]:
         """Cover ``days`` with runs of consecutive days, none longer than ``longest``."""
         runs: list[SnapshotDays] = []
         for day in sorted(set(days)):
@@ -80,6 +95,15 @@ class SnapshotDays:
             runs.append(cls(day, runs.pop().count + 1 if joins else 1))
         return runs
 
+    @classmethod
+    def period_ends(cls, length: int, first: date, last: date) -> SnapshotDays:
+        """The days whose number is a multiple of ``length``, from ``first`` to ``last``.
+
+        If there is none, it is the one before ``first``.
+        """
+        end = last_period_end(length, last)
+        return cls(end, max((end - first).days, 0) // length + 1, length)
+
     @property
     def first(self) -> date:
         return shift(self.last, -self.step * (self.count - 1))
@@ -107,17 +131,11 @@ class SnapshotDays:
 
     def mask_sql(self, window: DateWindow) -> str:
         """SQL for a bigint with one bit set for each snapshot whose ``window`` holds the line."""
+        if self.count > MAX_SNAPSHOTS:
+            raise ValueError(f"a mask holds at most {MAX_SNAPSHOTS} snapshots; use chunks()")
         enters = self.number_sql("day", window.lag)
         if window.grace is not None:
             known = self.number_sql(utc_date_sql("received_at"), -window.grace)
             enters = f"greatest({enters}, {known})"
-        return self._bits_sql(enters, self.number_sql("day", window.lag + window.length))
-
-    def between_sql(self, first: str, last: str) -> str:
-        """SQL for a bigint with one bit set for each snapshot from one non-null date to another."""
-        return self._bits_sql(self.number_sql(first), self.number_sql(last, 1))
-
-    def _bits_sql(self, start: str, stop: str) -> str:
-        if self.count > MAX_SNAPSHOTS:
-            raise ValueError(f"a mask holds at most {MAX_SNAPSHOTS} snapshots; use chunks()")
-        return f"greatest(shiftleft(1L, {stop}) - shiftleft(1L, {start}), 0L)"
+        leaves = self.number_sql("day", window.lag + window.length)
+        return f"greatest(shiftleft(1L, {leaves}) - shiftleft(1L, {enters}), 0L)"

@@ -27,4 +27,7 @@ households AS (
 ),
 last_30_days AS (
     SELECT unnest(range(last_day - 29, last_day + 1))::INT AS as_of FROM calendar
+),
+window_kinds (window_name, length, ends_before) AS (
+    VALUES ('30d', 30, 0), ('60d', 60, 0), ('90d', 90, 0), ('1yr', 30, 335)
 )

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.sources.schemas import ddl
+from basketcast.functions.literals import ddl
 
 # RFC 4180: a quote is escaped by doubling it, and backslashes and outer spaces are plain text.
 _DIALECT = {
@@ -18,7 +18,12 @@ _DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str] | None = None,
+    free_text: bool = True,
+) -> DataFrame:
     """Read a file, or a folder of files with the same header. Names come back in lower case.
 
     Args:
@@ -26,9 +31,9 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None =
         columns: Names and types to read, found in the header whatever their case and order;
             those it lacks are null. By default all columns are read, and an extra pass over the
             files takes their types from their contents.
+        free_text: Whether fields may hold line breaks. False saves a pass that looks for them.
     """
-    may_hold_text = columns is None or "string" in columns.values()
-    spanning = may_hold_text and _has_spanning_fields(spark, path)
+    spanning = free_text and _has_spanning_fields(spark, path)
     reader = spark.read.options(**_DIALECT, multiLine=spanning, enforceSchema=False)
     if columns is None:
         table = reader.options(inferSchema=True, preferDate=False).csv(path)

@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -57,7 +54,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is no such file."""
     system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -65,39 +65,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="basketcast-"))
-        shared = context.getCheckpointDir()
-    path = f"{shared.rstrip('/')}/basketcast-{uuid.uuid4().hex}"
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder with a random name in ``parent``, removed when the application ends."""
+    path = f"{parent.rstrip('/')}/basketcast-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
-
-
-def materialize(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to shared scratch storage and read it back.
-
-    The rows are computed once and stay the same however often they are read, also after the
-    loss of an executor.
-    """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` in the executors' cache while it is used more than once."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

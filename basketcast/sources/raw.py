@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.functions.days import BEFORE_ALL_DATA, STORED_DAY, convert_days, day_bounds
+from basketcast.functions.literals import ddl
 from basketcast.operators.adjust import adjust_lines
 from basketcast.operators.pairs import household_lines, pair_lines
-from basketcast.sources.schemas import RAW_TABLES, ddl
+from basketcast.operators.windows import SNAPSHOT_DAYS, SnapshotDays
+from basketcast.sources.schemas import RAW_TABLES
 
 # Keeps a long backlog from becoming one huge micro-batch.
 FILES_PER_BATCH = 1000
@@ -51,6 +53,11 @@ class RawTables:
         """The adjusted purchase lines, with the time at which each was received."""
         return adjust_lines(self.dated("transaction_data"), keep=["received_at", STORED_DAY])
 
+    @cached_property
+    def arriving_lines(self) -> DataFrame:
+        """The adjusted purchase lines as a stream."""
+        return adjust_lines(self.stream("transaction_data"), keep=["received_at"])
+
     @cached_property
     def products(self) -> DataFrame:
         return self.read("product")
@@ -69,9 +76,18 @@ class RawTables:
         return day_bounds(self.dated("transaction_data"))
 
     @property
-    def has_days(self) -> bool:
-        return self.bounds[1] is not None
+    def earliest_day(self) -> date:
+        return self.bounds[0] or BEFORE_ALL_DATA
 
     @property
     def latest_day(self) -> date:
         return self.bounds[1] or BEFORE_ALL_DATA
+
+    @property
+    def recent_days(self) -> SnapshotDays:
+        """The days for which daily snapshots are kept up."""
+        return SnapshotDays(self.latest_day, SNAPSHOT_DAYS)
+
+    def if_dated(self, frame: DataFrame) -> DataFrame:
+        """``frame``, or none of its rows if no line has a day, so that there are no snapshots."""
+        return frame if self.bounds[1] else frame.where("false")

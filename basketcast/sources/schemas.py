@@ -1,9 +1,5 @@
 """Declared columns of the raw tables."""
 
-from __future__ import annotations
-
-from collections.abc import Mapping
-
 _MONEY = "decimal(10,2)"
 
 PURCHASE_LINE = {
@@ -85,6 +81,9 @@ TABLE_OF_FILE = {
     "causal_data": "causal_data",
 }
 
-
-def ddl(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+# The columns that the delivered files of each feed are meant to have.
+FEEDS = {
+    "transaction_data": PURCHASE_LINE,
+    "hh_demographic": RAW_TABLES["hh_demographic"],
+    "coupon_redempt": RAW_TABLES["coupon_redempt"],
+}

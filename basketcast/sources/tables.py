@@ -2,124 +2,140 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from typing import Generic, TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketcast.functions.literals import ddl, small_frame
 from basketcast.sources import files
-from basketcast.sources.warehouse import MARKER, Warehouse, quoted
+from basketcast.sources.warehouse import MARKER, Layout, Warehouse
 
-Value = date | int
+Value = TypeVar("Value", date, int)
 
 
-class PartitionedTable:
+def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """A join condition on ``keys`` under which null equals null."""
+    return [left[key].eqNullSafe(right[key]) for key in keys]
+
+
+class PartitionedTable(Generic[Value]):
     """A table whose partitions are replaced one by one and read only once they are complete."""
 
     column: str
+    _parse: Callable[[str], Value]
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.name = name
         self._path = warehouse.path(name)
-        self._format = warehouse.settings.table_format
-
-    def _parse(self, text: str) -> Value:
-        raise NotImplementedError
 
     def _folder(self, value: Value | str) -> str:
         return f"{self._path}/{self.column}={value}"
 
-    def finished(self) -> list[Value]:
+    def _pattern(self, values: Iterable[Value] | None) -> str:
+        return self._folder("*" if values is None else f"{{{','.join(map(str, values))}}}")
+
+    def finished(self, among: Iterable[Value] | None = None) -> list[Value]:
         """The values of the complete partitions, in order."""
-        folders = self.warehouse.marked(self._folder("*"))
+        folders = self.warehouse.marked(self._pattern(among))
         return sorted(self._parse(folder.rsplit("=", 1)[1]) for folder in folders)
 
-    def read(self, values: Iterable[Value] | None = None) -> DataFrame:
+    def note(self, value: Value) -> str:
+        """What was noted when a partition was written."""
+        return self.warehouse.note(self._folder(value))
+
+    def read(self, values: Sequence[Value] | None = None) -> DataFrame:
         """The complete partitions, or only those of ``values``, which must all be complete."""
-        finished = self.finished()
-        wanted = finished if values is None else sorted(values)
-        if not wanted:
-            raise LookupError(f"table {self.name} has nothing to read")
-        if missing := sorted(set(wanted).difference(finished)):
+        layout = self.warehouse.layout(self.name)
+        if layout is None:
+            raise LookupError(f"table {self.name} has not been stored")
+        finished = self.finished(values)
+        if missing := sorted(set(values or ()).difference(finished)):
             raise LookupError(f"table {self.name} is not complete for {self.column} {missing}")
-        reader = self.spark.read.format(self._format).option("basePath", self._path)
-        return reader.load([self._folder(value) for value in wanted])
+        if not finished:
+            return small_frame(self.spark, [], **layout.columns)
+        reader = self.spark.read.format(layout.file_format).schema(ddl(layout.columns))
+        return reader.load([self._folder(value) for value in finished], basePath=self._path)
 
     def overwrite(self, rows: DataFrame, values: Sequence[Value], note: str = "finished") -> None:
         """Replace the partitions of ``values`` with ``rows`` and leave all others untouched.
 
         ``rows`` must hold no other value. A value without rows is stored as an empty partition.
-        Old rows stay readable until the job commits.
+        Old rows stay readable until the job commits. The table is created if it is absent.
         """
-        folders = [self._folder(value) for value in values]
-        present, marked = self._listing()
-        for folder in present.intersection(folders) - marked:
+        layout = self._open(rows)
+        present = set(files.sizes(self.spark, self._pattern(values)))
+        for folder in present - self._with_marker(values):
             self.warehouse.mark(folder, "")
 
-        writer = rows.write.format(self._format).mode("overwrite").partitionBy(self.column)
-        writer.option("partitionOverwriteMode", "dynamic").save(self._path)
+        writer = rows.write.format(layout.file_format).mode("overwrite").partitionBy(self.column)
+        writer.save(self._path, partitionOverwriteMode="dynamic")
 
         # The commit swaps whole folders, so one that still has a marker received no rows.
-        present, marked = self._listing()
-        for folder in folders:
-            if folder in marked or folder not in present:
-                nothing = rows.drop(self.column).limit(0)
-                nothing.write.format(self._format).mode("overwrite").save(folder)
-            self.warehouse.mark(folder, note)
-        self._register(rows, values)
-
-    def _listing(self) -> tuple[set[str], set[str]]:
-        """All partition folders, and those with a marker file, be it empty or not."""
-        markers = files.sizes(self.spark, f"{self._folder('*')}/{MARKER}")
-        folders = files.sizes(self.spark, self._folder("*"))
-        return set(folders), {path.removesuffix(f"/{MARKER}") for path in markers}
-
-    def _register(self, rows: DataFrame, values: Sequence[Value]) -> None:
+        for folder in self._with_marker(values):
+            nothing = rows.drop(self.column).limit(0)
+            nothing.write.format(layout.file_format).mode("overwrite").save(folder)
+        for value in values:
+            self.warehouse.mark(self._folder(value), note)
+        self._publish(layout, values)
+
+    def _open(self, rows: DataFrame) -> Layout:
+        wanted = self.warehouse.layout_for(rows, self.column)
+        stored = self.warehouse.layout(self.name)
+        if stored is None:
+            self.warehouse.declare(self.name, wanted)
+        elif stored.columns != wanted.columns:
+            raise ValueError(f"table {self.name} is stored with other columns; drop it first")
+        return stored or wanted
+
+    def _with_marker(self, values: Sequence[Value]) -> set[str]:
+        """The folders that have a marker file, be it empty or not."""
+        markers = files.sizes(self.spark, f"{self._pattern(values)}/{MARKER}")
+        return {path.removesuffix(f"/{MARKER}") for path in markers}
+
+    def _publish(self, layout: Layout, values: Sequence[Value]) -> None:
         """Show complete partitions, and only those, to readers that go through the catalog."""
-        name = self.warehouse.qualified(self.name)
-        if not self.spark.catalog.tableExists(name):
-            columns = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-            self.spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING {self._format} "
-                f"PARTITIONED BY ({self.column}) LOCATION {quoted(self._path)}"
-            )
+        if self.warehouse.register(self.name, layout):
             values = self.finished()
         if values:
             added = " ".join(f"PARTITION ({self.column} = '{value}')" for value in values)
+            name = self.warehouse.qualified(self.name)
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
 
 
-class SnapshotTable(PartitionedTable):
+class SnapshotTable(PartitionedTable[date]):
     """Features, labels or scores as they stood on each ``as_of`` day."""
 
     column = "as_of"
+    _parse = staticmethod(date.fromisoformat)
 
-    def _parse(self, text: str) -> date:
-        return date.fromisoformat(text)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], days: Sequence[date]) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], days: Sequence[date], note: str = "finished"
+    ) -> None:
         """Like :meth:`overwrite`, but stored rows whose key is not in ``rows`` are kept."""
-        if stored := set(days).intersection(self.finished()):
+        if stored := self.finished(days):
             kept = self.read(stored).join(rows, [self.column, *keys], "left_anti")
             rows = rows.unionByName(kept)
-        self.overwrite(rows, days)
+        self.overwrite(rows, days, note)
 
 
-class BatchTable(PartitionedTable):
+class BatchTable(PartitionedTable[int]):
     """An append-only table in which writing a batch again replaces it instead of doubling it."""
 
     column = "batch_id"
+    _parse = int
 
-    def _parse(self, text: str) -> int:
-        return int(text)
+    def next_batch(self) -> int:
+        return max(self.finished(), default=-1) + 1
 
     def append(self, rows: DataFrame, batch_id: int, note: str = "finished") -> None:
         self.overwrite(rows.withColumn(self.column, F.lit(batch_id)), [batch_id], note)
 
-    def rows(self, batches: Iterable[int] | None = None) -> DataFrame:
+    def rows(self, batches: Sequence[int] | None = None) -> DataFrame:
         return self.read(batches).drop(self.column)
 
     def before(self, batch_id: int) -> DataFrame | None:
@@ -127,9 +143,6 @@ class BatchTable(PartitionedTable):
         earlier = [batch for batch in self.finished() if batch < batch_id]
         return self.rows(earlier) if earlier else None
 
-    def note(self, batch_id: int) -> str:
-        return files.read_text(self.spark, f"{self._folder(batch_id)}/{MARKER}")
-
 
 class KeyedTable:
     """A table with one row per key, kept up to date by upserts.
@@ -150,8 +163,8 @@ class KeyedTable:
         self._merge_every = merge_every
         self._batches = BatchTable(warehouse, f"{name}_batches")
 
-    def last_batch(self) -> int | None:
-        return max(self._batches.finished(), default=None)
+    def next_batch(self) -> int:
+        return self._batches.next_batch()
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table from this batch on."""

@@ -7,21 +7,33 @@ and resumed in a new session, with or without a metastore.
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.config import Settings, plain_name
+from basketcast.functions.literals import ddl, quoted
 from basketcast.sources import files
+from basketcast.sources.scratch import scratch_folder
 
 # Holds a note while the data beside it is complete. Emptying it withdraws that data.
 MARKER = "_FINISHED"
 
 
-def quoted(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+@dataclass(frozen=True)
+class Layout:
+    """What a new session needs to know in order to read a table."""
+
+    file_format: str
+    columns: dict[str, str]
+    partition_by: str | None = None
+
+
+def temporary_settings(spark: SparkSession) -> Settings:
+    """Settings for a new, empty database in scratch storage."""
+    return Settings(scratch_folder(spark), f"basketcast_{uuid.uuid4().hex[:12]}")
 
 
 class Warehouse:
@@ -37,9 +49,8 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty database in scratch storage, for a job that is run once."""
-        database = f"basketcast_{uuid.uuid4().hex[:12]}"
-        return cls(spark, Settings(files.scratch_folder(spark), database))
+        """A database that lasts as long as the application, for a job that is run once."""
+        return cls(spark, temporary_settings(spark))
 
     @property
     def folder(self) -> str:
@@ -73,45 +84,68 @@ class Warehouse:
         shown = self.spark.sql(f"SHOW TABLES IN `{self.settings.database}`").collect()
         return sorted(row.tableName for row in shown if not row.isTemporary)
 
-    def exists(self, table: str) -> bool:
-        """Whether :meth:`replace` has run to its end for this table."""
-        return self.is_marked(self.path(table))
+    def layout_for(self, rows: DataFrame, partition_by: str | None = None) -> Layout:
+        columns = dict(rows.dtypes)
+        return Layout(self.settings.format_for(len(columns)), columns, partition_by)
+
+    def layout(self, table: str) -> Layout | None:
+        """How a table is stored, or None if it is not."""
+        note = self.note(self.path(table))
+        return Layout(**json.loads(note)) if note else None
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def declare(self, table: str, layout: Layout) -> None:
+        """Record that a table is stored, and how."""
+        self.mark(self.path(table), json.dumps(asdict(layout)))
+
+    def register(self, table: str, layout: Layout) -> bool:
+        """Add a table to the catalog, without partitions. False if it was there already."""
+        name = self.qualified(table)
+        if self.spark.catalog.tableExists(name):
+            return False
+        partitioned = f"PARTITIONED BY ({layout.partition_by})" if layout.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {name} ({ddl(layout.columns)}) USING {layout.file_format} "
+            f"{partitioned} LOCATION {quoted(self.path(table))}"
+        )
+        return True
+
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table, schema included, and return it as read back."""
-        writer = rows.write.format(self.settings.table_format).mode("overwrite")
-        writer = writer.options(path=self.path(table), partitionOverwriteMode="static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        layout = self.layout_for(rows, partition_by)
         self.drop(table)
-        writer.saveAsTable(self.qualified(table))
-        self.mark(self.path(table))
-        return self.read(table)
+        rows.write.saveAsTable(
+            self.qualified(table),
+            format=layout.file_format,
+            mode="overwrite",
+            partitionBy=partition_by,
+            path=self.path(table),
+            partitionOverwriteMode="static",
+        )
+        self.declare(table, layout)
+        return self.spark.table(self.qualified(table))
 
     def read(self, table: str) -> DataFrame:
         """A table written by :meth:`replace`, in this session or an earlier one."""
-        if not self.exists(table):
+        layout = self.layout(table)
+        if layout is None:
             raise LookupError(f"table {self.qualified(table)} has not been stored")
-        name = self.qualified(table)
-        catalog = self.spark.catalog
-        if not catalog.tableExists(name):
-            catalog.createTable(name, path=self.path(table), source=self.settings.table_format)
-            if any(column.isPartition for column in catalog.listColumns(name)):
-                catalog.recoverPartitions(name)
-        return self.spark.table(name)
+        if self.register(table, layout) and layout.partition_by:
+            self.spark.catalog.recoverPartitions(self.qualified(table))
+        return self.spark.table(self.qualified(table))
 
     def drop(self, table: str) -> None:
         """Drop a table if there is one. Its files stay until they are written over."""
-        for pattern in (MARKER, f"*=*/{MARKER}"):
-            for marker in files.sizes(self.spark, f"{self.path(table)}/{pattern}"):
-                files.write_text(self.spark, marker, "")
+        for pattern in (f"{self.path(table)}/*=*", self.path(table)):
+            for folder in self.marked(pattern):
+                self.mark(folder, "")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 
     def mark(self, folder: str, note: str = "finished") -> None:
         files.write_text(self.spark, f"{folder}/{MARKER}", note)
 
-    def is_marked(self, folder: str) -> bool:
-        return any(files.sizes(self.spark, f"{folder}/{MARKER}").values())
+    def note(self, folder: str) -> str:
+        """What a folder's marker says; empty unless the folder is complete."""
+        return files.read_text(self.spark, f"{folder}/{MARKER}")
 
     def marked(self, pattern: str) -> list[str]:
         """The complete folders among those that match a glob pattern."""
