@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.concurrency import side_by_side
 from basketcast.config import Settings
+from basketcast.functions.literals import quoted
 from basketcast.ingest.tables import TRANSACTIONS, load_table, store_adjusted
 from basketcast.sources.schemas import TABLE_OF_FILE
-from basketcast.sources.warehouse import Warehouse, quoted
+from basketcast.sources.warehouse import Warehouse
 from basketcast.store.backfill import FEATURE_TABLE
 
 
-def prepare(spark: SparkSession, settings: Settings, csv_dir: str, reset: bool = False) -> DataFrame:
+def prepare(
+    spark: SparkSession, settings: Settings, csv_dir: str, reset: bool = False
+) -> DataFrame:
     """Load the source files as tables, add the adjusted transactions, and list the database.
 
     Every table is replaced, so the run can be repeated or started again after a stop. The stored
