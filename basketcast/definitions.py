@@ -18,11 +18,23 @@ def definition(name: str, **values: str) -> str:
 
     A ``$placeholder`` is filled from ``values`` or, failing that, with the file of that name.
     """
-    return f"WITH\n{_filled('shared_views', {})}\nSELECT * FROM (\n{_filled(name, values)})"
+    return with_shared_views(_filled(name, values))
+
+
+def with_shared_views(statement: str) -> str:
+    return f"WITH\n{_filled('shared_views', {})}\nSELECT * FROM (\n{statement})"
+
+
+def is_defined(name: str) -> bool:
+    return _find(name) is not None
+
+
+def _find(name: str) -> Path | None:
+    return next(_PACKAGE.rglob(f"{name}.sql"), None)
 
 
 def _filled(name: str, values: dict[str, str]) -> str:
-    path = next(_PACKAGE.rglob(f"{name}.sql"), None)
+    path = _find(name)
     if path is None:
         raise LookupError(f"no SQL file or value named {name!r}")
     text = Template(path.read_text(encoding="utf-8"))

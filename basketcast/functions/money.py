@@ -9,11 +9,6 @@ LINE_AMOUNT = "decimal(18,2)"
 TOTAL_AMOUNT = "decimal(28,2)"
 
 
-def or_zero(amount: Column) -> Column:
-    """``amount`` as money, with null read as 0."""
-    return F.coalesce(amount.cast(LINE_AMOUNT), F.expr(f"CAST(0 AS {LINE_AMOUNT})"))
-
-
 def cents_sql(amount: str) -> str:
     """SQL for an amount in whole cents, which sum exactly and far faster than wide decimals."""
     return f"CAST(rint(CAST({amount} AS DOUBLE) * 100) AS BIGINT)"

@@ -31,7 +31,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     split = files.select(*others, csv_text.split_lines(F.col("file_text")).alias("lines"))
     lines = split.select(*others, "lines", F.split(F.lower(F.get("lines", 0)), ",").alias("header"))
     return (
-        lines.selectExpr(*others, "header", "posexplode(lines) AS (place, line)")
+        lines.selectExpr(*others, "header", "posexplode_outer(lines) AS (place, line)")
         .where("line != ''")
         .select(
             *others,

@@ -5,11 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from basketcast.functions.money import or_zero
+from basketcast.functions.money import LINE_AMOUNT
 
-_CONTEXT = ("household_key", "basket_id", "week_no", "day", "trans_time", "store_id", "product_id")
+# The columns that pass through. Their types are fixed, whatever a CSV load took them for.
+_CONTEXT = {
+    "household_key": "bigint",
+    "basket_id": "bigint",
+    "week_no": "int",
+    "day": "date",
+    "trans_time": "int",
+    "store_id": "bigint",
+    "product_id": "bigint",
+}
 
 # Amounts loaded as doubles are made exact first. Four of these still add up within a 64-bit word.
 _TILL_AMOUNT = "decimal(15,2)"
@@ -22,24 +30,25 @@ def adjust_lines(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     matches is a manufacturer's, any other belongs to a campaign. Every amount is 0 where its
     formula meets a null, so one missing discount zeroes ``amount_list`` but not ``amount_paid``.
     """
+    exact = {name.lower() for name, kind in transactions.dtypes if kind.startswith("decimal")}
     paid, instore, coupon, match = (
-        F.col(name).cast(_TILL_AMOUNT)
+        name if name in exact else f"CAST({name} AS {_TILL_AMOUNT})"
         for name in ("sales_value", "retail_disc", "coupon_disc", "coupon_match_disc")
     )
-    matched = or_zero(match) != 0
     amounts = {
-        "amount_list": paid - instore - coupon - match,
-        "campaign_coupon_discount": F.when(~matched, -coupon),
-        "manuf_coupon_discount": F.when(matched, -coupon),
-        "manuf_coupon_match_discount": -match,
+        "amount_list": f"{paid} - ({instore} + {coupon} + {match})",
+        "campaign_coupon_discount": f"IF({match} != 0, NULL, -{coupon})",
+        "manuf_coupon_discount": f"IF({match} != 0, -{coupon}, NULL)",
+        "manuf_coupon_match_discount": f"-{match}",
         # The coupon net of the store's match, not the two together; it can be negative.
-        "total_coupon_discount": match - coupon,
-        "instore_discount": -instore,
+        "total_coupon_discount": f"{match} - {coupon}",
+        "instore_discount": f"-{instore}",
         "amount_paid": paid,
     }
-    return transactions.select(
-        *(F.col(name).alias(name) for name in _CONTEXT),
-        *(or_zero(amount).alias(name) for name, amount in amounts.items()),
-        F.col("quantity").alias("units"),
+    zero = f"CAST(0 AS {LINE_AMOUNT})"
+    return transactions.selectExpr(
+        *(f"CAST({name} AS {kind}) AS {name}" for name, kind in _CONTEXT.items()),
+        *(f"coalesce(CAST({sql} AS {LINE_AMOUNT}), {zero}) AS {n}" for n, sql in amounts.items()),
+        "INT(quantity) AS units",
         *keep,
     )

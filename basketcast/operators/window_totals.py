@@ -63,11 +63,11 @@ def window_totals(
 
     There is a bigint column for each measure, and always one for ``line_items``.
     """
-    chunks = (
-        on_each_day(total_spans(lines, keys, measures, windows, chunk).where("line_items > 0"), chunk)
-        for chunk in snapshots.chunks()
-    )
-    return reduce(DataFrame.unionByName, chunks)
+    frames = []
+    for chunk in snapshots.chunks():
+        spans = total_spans(lines, keys, measures, windows, chunk)
+        frames.append(on_each_day(spans.where("line_items > 0"), chunk))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def total_spans(
@@ -84,24 +84,23 @@ def total_spans(
     """
     counting = _Counting(list(dict.fromkeys([*measures, LINE_ITEMS])), windows)
     covered = in_any_window(lines, windows, snapshots).dropna(subset=list(keys))
-    values = _one_row_per_window(_group_by_value(covered, keys, counting, snapshots), counting)
-    changes = named(**{m.name: f"sum({counting.change_sql(m)})" for m in counting.measures})
+    steps = _one_row_per_window(_group_by_value(covered, keys, counting, snapshots), counting)
+    # With one window the result stays partitioned by the keys alone, ready for joins on them.
+    group = [*keys, "window_name"] if len(windows) > 1 else list(keys)
+    labels = group if len(windows) > 1 else [*keys, f"'{windows[0].name}' AS window_name"]
+    changes = {m.name: f"sum({counting.change_sql(m)})" for m in counting.measures}
     if snapshots.count == 1:
-        totals = values.groupBy(*keys, "window_name").agg(*changes)
-        return totals.selectExpr("*", "0 AS since", "1 AS until")
+        totals = steps.groupBy(*group).agg(*named(**changes))
+        return totals.selectExpr(*labels, *changes, "0 AS since", "1 AS until")
 
-    steps = _steps(values, counting.masks, snapshots)
-    in_order = f"PARTITION BY {', '.join(keys)}, window_name ORDER BY since"
+    in_order = f"PARTITION BY {', '.join(group)} ORDER BY since"
     return (
-        steps.groupBy(*keys, "window_name", "since")
-        .agg(*changes)
+        _flips(steps, counting.masks, snapshots)
+        .groupBy(*group, "since")
+        .agg(*named(**changes))
         .selectExpr(
-            *keys,
-            "window_name",
-            *(
-                f"sum({m.name}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {m.name}"
-                for m in counting.measures
-            ),
+            *labels,
+            *(f"sum({c}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {c}" for c in changes),
             "since",
             f"lead(since, 1, {snapshots.count}) OVER ({in_order}) AS until",
         )
@@ -170,7 +169,7 @@ def _group_by_value(
     }
     sums = {measure.name: f"sum(IF(kind = 0, {measure.name}, 0L))" for measure in counting.sums}
     return (
-        marked.selectExpr("*", "posexplode(counted) AS (kind, value)")
+        marked.selectExpr("*", "posexplode_outer(counted) AS (kind, value)")
         .where("value IS NOT NULL")
         .groupBy(*keys, "kind", "value")
         .agg(*named(**masks, **sums))
@@ -189,7 +188,7 @@ def _one_row_per_window(values: DataFrame, counting: _Counting) -> DataFrame:
     return values.selectExpr("*", f"inline(array({structs}))").where(f"{counting.masks[0]} != 0")
 
 
-def _steps(values: DataFrame, masks: Sequence[str], snapshots: SnapshotDays) -> DataFrame:
+def _flips(values: DataFrame, masks: Sequence[str], snapshots: SnapshotDays) -> DataFrame:
     """A row for each snapshot ``since`` which a mask's bit differs; masks become +1, -1 or 0."""
     flips = " | ".join(f"({mask} ^ shiftleft({mask}, 1))" for mask in masks)
     return (
@@ -199,6 +198,6 @@ def _steps(values: DataFrame, masks: Sequence[str], snapshots: SnapshotDays) ->
         .selectExpr(
             *(column for column in values.columns if column not in masks),
             "since",
-            *(f"BIGINT(bit_get({m}, since) - bit_get(shiftleft({m}, 1), since)) {m}" for m in masks),
+            *(f"bit_get({m}, since) - bit_get(shiftleft({m}, 1), since) AS {m}" for m in masks),
         )
     )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only affect speed.
+# No result depends on these; they only affect speed and how timestamps are shown.
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -15,9 +18,24 @@ RECOMMENDED = {
 }
 
 
-def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, options: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or fetch a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("basketcast")
+    builder = SparkSession.builder.appName("basketcast").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED, **(options or {})}).getOrCreate()
+
+
+@contextmanager
+def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL options for the length of a block, except those that the session has set itself."""
+    applied = [name for name in options if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions.literals import ddl, small_frame
+from basketcast.session import default_options
 from basketcast.sources import files
 from basketcast.sources.warehouse import MARKER, Layout, Warehouse
 
@@ -73,18 +74,21 @@ class PartitionedTable(Generic[Value]):
             self.warehouse.mark(folder, "")
 
         writer = rows.write.format(layout.file_format).mode("overwrite").partitionBy(self.column)
-        writer.save(self._path, partitionOverwriteMode="dynamic")
+        with default_options(self.spark, layout.write_options):
+            writer.save(self._path, partitionOverwriteMode="dynamic")
 
         # The commit swaps whole folders, so one that still has a marker received no rows.
         for folder in self._with_marker(values):
             nothing = rows.drop(self.column).limit(0)
             nothing.write.format(layout.file_format).mode("overwrite").save(folder)
-        for value in values:
-            self.warehouse.mark(self._folder(value), note)
-        self._publish(layout, values)
+        folders = [self._folder(value) for value in values]
+        for folder in folders:
+            self.warehouse.mark(folder, note)
+        if not self.warehouse.register(self.name, layout):
+            self.warehouse.add_partitions(self.name, folders)
 
     def _open(self, rows: DataFrame) -> Layout:
-        wanted = self.warehouse.layout_for(rows, self.column)
+        wanted = self.warehouse.layout_for(rows, self.column, incremental=True)
         stored = self.warehouse.layout(self.name)
         if stored is None:
             self.warehouse.declare(self.name, wanted)
@@ -97,15 +101,6 @@ class PartitionedTable(Generic[Value]):
         markers = files.sizes(self.spark, f"{self._pattern(values)}/{MARKER}")
         return {path.removesuffix(f"/{MARKER}") for path in markers}
 
-    def _publish(self, layout: Layout, values: Sequence[Value]) -> None:
-        """Show complete partitions, and only those, to readers that go through the catalog."""
-        if self.warehouse.register(self.name, layout):
-            values = self.finished()
-        if values:
-            added = " ".join(f"PARTITION ({self.column} = '{value}')" for value in values)
-            name = self.warehouse.qualified(self.name)
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
-
 
 class SnapshotTable(PartitionedTable[date]):
     """Features, labels or scores as they stood on each ``as_of`` day."""

@@ -9,26 +9,41 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketcast.config import Settings, plain_name
+from basketcast.config import WIDE_COLUMNS, Settings, plain_name
 from basketcast.functions.literals import ddl, quoted
+from basketcast.session import default_options
 from basketcast.sources import files
 from basketcast.sources.scratch import scratch_folder
 
 # Holds a note while the data beside it is complete. Emptying it withdraws that data.
 MARKER = "_FINISHED"
 
+# Feature rows grow a hundredfold after their last shuffle, so partitions that look small there
+# must not be merged into fewer tasks than the cluster has cores.
+_WIDE_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 
 @dataclass(frozen=True)
 class Layout:
-    """What a new session needs to know in order to read a table."""
+    """What a new session needs to know in order to read a table.
+
+    An ``incremental`` table is written a partition at a time, each with a marker of its own.
+    """
 
     file_format: str
     columns: dict[str, str]
     partition_by: str | None = None
+    incremental: bool = False
+
+    @property
+    def write_options(self) -> dict[str, str]:
+        """The session options that suit writing such a table."""
+        return _WIDE_WRITE if len(self.columns) > WIDE_COLUMNS else {}
 
 
 def temporary_settings(spark: SparkSession) -> Settings:
@@ -84,9 +99,11 @@ class Warehouse:
         shown = self.spark.sql(f"SHOW TABLES IN `{self.settings.database}`").collect()
         return sorted(row.tableName for row in shown if not row.isTemporary)
 
-    def layout_for(self, rows: DataFrame, partition_by: str | None = None) -> Layout:
+    def layout_for(
+        self, rows: DataFrame, partition_by: str | None = None, incremental: bool = False
+    ) -> Layout:
         columns = dict(rows.dtypes)
-        return Layout(self.settings.format_for(len(columns)), columns, partition_by)
+        return Layout(self.settings.format_for(len(columns)), columns, partition_by, incremental)
 
     def layout(self, table: str) -> Layout | None:
         """How a table is stored, or None if it is not."""
@@ -98,7 +115,7 @@ class Warehouse:
         self.mark(self.path(table), json.dumps(asdict(layout)))
 
     def register(self, table: str, layout: Layout) -> bool:
-        """Add a table to the catalog, without partitions. False if it was there already."""
+        """Add a table and its complete partitions to the catalog. False if it was there."""
         name = self.qualified(table)
         if self.spark.catalog.tableExists(name):
             return False
@@ -107,30 +124,40 @@ class Warehouse:
             f"CREATE TABLE {name} ({ddl(layout.columns)}) USING {layout.file_format} "
             f"{partitioned} LOCATION {quoted(self.path(table))}"
         )
+        if layout.incremental:
+            self.add_partitions(table, self.marked(f"{self.path(table)}/*=*"))
+        elif layout.partition_by:
+            self.spark.catalog.recoverPartitions(name)
         return True
 
+    def add_partitions(self, table: str, folders: Iterable[str]) -> None:
+        """Show the partitions in ``<column>=<value>`` folders to readers that use the catalog."""
+        specs = (folder.rsplit("/", 1)[1].split("=") for folder in folders)
+        if added := " ".join(f"PARTITION ({column} = '{value}')" for column, value in specs):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {added}")
+
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table, schema included, and return it as read back."""
         layout = self.layout_for(rows, partition_by)
         self.drop(table)
-        rows.write.saveAsTable(
-            self.qualified(table),
-            format=layout.file_format,
-            mode="overwrite",
-            partitionBy=partition_by,
-            path=self.path(table),
-            partitionOverwriteMode="static",
-        )
+        with default_options(self.spark, layout.write_options):
+            rows.write.saveAsTable(
+                self.qualified(table),
+                format=layout.file_format,
+                mode="overwrite",
+                partitionBy=partition_by,
+                path=self.path(table),
+                partitionOverwriteMode="static",
+            )
         self.declare(table, layout)
         return self.spark.table(self.qualified(table))
 
     def read(self, table: str) -> DataFrame:
-        """A table written by :meth:`replace`, in this session or an earlier one."""
+        """A stored table, whether this session wrote it or an earlier one."""
         layout = self.layout(table)
         if layout is None:
             raise LookupError(f"table {self.qualified(table)} has not been stored")
-        if self.register(table, layout) and layout.partition_by:
-            self.spark.catalog.recoverPartitions(self.qualified(table))
+        self.register(table, layout)
         return self.spark.table(self.qualified(table))
 
     def drop(self, table: str) -> None:

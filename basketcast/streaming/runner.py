@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from basketcast.session import default_options
 from basketcast.sources.scratch import cached
 from basketcast.sources.tables import BatchTable, same_keys
 from basketcast.sources.warehouse import Warehouse
@@ -26,15 +27,9 @@ def drain(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
     No line is too late, so state is never dropped. Unless the session names a state store, it is
     therefore kept in RocksDB rather than on the executors' heaps.
     """
-    conf = warehouse.spark.conf
     checkpoint = f"{warehouse.folder}/checkpoints/{name}"
-    chosen = conf.get(_STATE_STORE, None)
-    conf.set(_STATE_STORE, chosen or _ROCKS_DB)
-    try:
+    with default_options(warehouse.spark, {_STATE_STORE: _ROCKS_DB}):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
-    finally:
-        if chosen is None:
-            conf.unset(_STATE_STORE)
     try:
         query.awaitTermination()
     finally:

@@ -6,9 +6,11 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from basketcast.definitions import with_shared_views
 from basketcast.sources.schemas import RAW_TABLES
 
 
@@ -28,6 +30,16 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def to_pandas(rows: DataFrame, keys: list[str]) -> pd.DataFrame:
+    """The rows indexed and sorted by ``keys``, which must tell them apart."""
+    return rows.toArrow().to_pandas().set_index(keys, verify_integrity=True).sort_index()
+
+
+def exactly(data_dir: str | Path, sql: str, keys: list[str]) -> pd.DataFrame:
+    """The result of SQL over the shared views, indexed and sorted by ``keys``."""
+    return run_sql(data_dir, with_shared_views(sql)).to_pandas().set_index(keys).sort_index()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names, types and rows, in any row order; doubles agree to nine digits."""
     actual, expected = _sorted(actual), _sorted(expected)
