@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.config import Settings
 from basketcast.jobs import all_jobs, run_job, summary
+from basketcast.operators.windows import SNAPSHOT_DAYS
+from basketcast.plans.feature_run import build_features
 from basketcast.plans.preparation import prepare
 from basketcast.plans.scoring_run import score_daily
 from basketcast.session import build_session
@@ -30,11 +32,14 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("csv_dir")
     loading.add_argument("--reset", action="store_true", help="drop the whole database first")
 
+    filling = add("features", parents=[shared], help="fill the feature table from the database")
+    filling.add_argument("--days", type=int, default=SNAPSHOT_DAYS, help="default: %(default)s")
+
     add("score", parents=[shared], help="go from CSV files to scores").add_argument("csv_dir")
 
     running = add("run", parents=[shared], help="run one job")
     running.add_argument("job", choices=all_jobs(), metavar="job", help="see the list command")
-    running.add_argument("data_dir", help="folder of raw Parquet tables")
+    running.add_argument("--data", metavar="DIR", help="raw Parquet tables; default: the database")
     running.add_argument("--save-as", metavar="TABLE", help="store the job's result as this table")
     return parser
 
@@ -42,10 +47,13 @@ def _parser() -> argparse.ArgumentParser:
 def _execute(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> DataFrame:
     if arguments.command == "prepare":
         return prepare(spark, settings, arguments.csv_dir, arguments.reset)
+    if arguments.command == "features":
+        return build_features(spark, settings, arguments.days)
     if arguments.command == "score":
         return score_daily(spark, settings, arguments.csv_dir)
     warehouse = Warehouse(spark, settings)
-    result = run_job(all_jobs()[arguments.job], spark, arguments.data_dir, warehouse)
+    data_dir = arguments.data or warehouse.folder
+    result = run_job(all_jobs()[arguments.job], spark, data_dir, warehouse)
     return warehouse.replace(arguments.save_as, result) if arguments.save_as else result
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketcast.features.derive import feature_columns
 from basketcast.features.metrics import COMMODITY_LEVEL, HOUSEHOLD_LEVEL, feature_set, names_of
 from basketcast.features.state import feature_state
-from basketcast.operators.grid import with_each
+from basketcast.operators.grid import fill_grid
 from basketcast.operators.pairs import HOUSEHOLD, PAIR, commodities, household_lines, pair_lines
 from basketcast.operators.windows import SnapshotDays
 from basketcast.sources.raw import RawTables
@@ -28,8 +28,7 @@ def full_grid(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     households = feature_columns(household_state, _OF_HOUSEHOLD, HOUSEHOLD)
     bought = feature_columns(pair_state, _OF_PAIR, PAIR).withColumn("ever_bought", F.lit(True))
     return (
-        with_each(households, HOUSEHOLD, commodities(products))
-        .join(bought, PAIR, "left")
+        fill_grid(households, HOUSEHOLD, commodities(products), bought)
         .fillna(False, ["ever_bought"])
         .select(*PAIR, "ever_bought", *names_of(_OF_HOUSEHOLD + _OF_PAIR))
     )

@@ -1,4 +1,4 @@
-"""The 94 features of one window, with one row for each key and feature."""
+"""The 94 features of one window: one row for each key and feature, or one for each key."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketcast.features.derive import feature_rows
+from basketcast.features.derive import feature_rows, get_features
 from basketcast.features.metrics import (
     COMMODITY_LEVEL,
     HOUSEHOLD_LEVEL,
@@ -80,3 +80,12 @@ def features_commodity_90d(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_commodity_1yr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of every household and commodity one year before the days to be predicted."""
     return commodity_features(RawTables(spark, data_dir), "1yr")
+
+
+def window_feature_table(
+    spark: SparkSession, data_dir: str, include_commodity: bool = True, window: str = "30d"
+) -> DataFrame:
+    """One window's 94 features as columns, by default per household and commodity over 30 days."""
+    raw = RawTables(spark, data_dir)
+    lines = with_commodity(raw.lines, raw.products) if include_commodity else raw.lines
+    return get_features(lines, include_commodity, window, as_of=raw.latest_day)

@@ -5,8 +5,9 @@ windows AS (
 ),
 level_lines AS NOT MATERIALIZED (
     SELECT
-        level, household_key, commodity_desc, day, basket_id, product_id, amount_list, amount_paid,
-        instore_discount, campaign_coupon_discount, manuf_coupon_discount, total_coupon_discount
+        level, household_key, commodity_desc, day, basket_id, product_id, amount_list,
+        instore_discount, campaign_coupon_discount, manuf_coupon_discount, total_coupon_discount,
+        amount_paid
     FROM (
         SELECT *, '' AS level, '' AS commodity_desc FROM lines
         UNION ALL BY NAME

@@ -37,7 +37,7 @@ def date_sql(day: date) -> str:
 
 def date_of(number: Column, epoch: date = EPOCH) -> Column:
     """The date of an integer day number."""
-    return F.date_add(F.lit(epoch), number - 1)
+    return F.date_add(F.lit(shift(epoch, -1)), number)
 
 
 def period_end(length: int, day: str = "day") -> Column:
@@ -60,11 +60,11 @@ def convert_days(frame: DataFrame, epoch: date = EPOCH) -> DataFrame:
     converted = {}
     for name, kind in frame.dtypes:
         if is_day_column(name) and kind != "date":
-            number = F.col(f"`{name}`")
+            number = f"`{name}`"
             if kind != "int":
-                number = number.cast("string").try_cast("double").try_cast("int")
-            in_calendar = number.between(-_LARGEST_DAY_NUMBER, _LARGEST_DAY_NUMBER)
-            converted[name] = F.when(in_calendar, date_of(number, epoch))
+                number = f"try_cast(try_cast(STRING({number}) AS DOUBLE) AS INT)"
+            in_calendar = f"{number} BETWEEN -{_LARGEST_DAY_NUMBER} AND {_LARGEST_DAY_NUMBER}"
+            converted[name] = date_of(F.expr(f"IF({in_calendar}, {number}, NULL)"), epoch)
     return frame.withColumns(converted) if converted else frame
 
 

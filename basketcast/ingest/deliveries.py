@@ -1,6 +1,6 @@
 """Delivered CSV files, each held as one row with its whole text and a header of its own.
 
-Files are split into lines and fields where they are read, so their text is never shuffled.
+A file is split into lines and fields within one task, so its lines are never shuffled.
 """
 
 from __future__ import annotations
@@ -21,6 +21,12 @@ from basketcast.sources.warehouse import Warehouse
 _TYPES = ("int", "bigint", "double", "string")
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Deal files out to all cores. Parsing a file costs far more than moving it."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(cores, files.rdd.getNumPartitions()), "file_id")
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty line, the header's included, with its file's other columns.
 
@@ -60,7 +66,7 @@ def check_purchase_lines(files: DataFrame) -> DataFrame:
     """Each line of the purchase-line files with a ``status``, and typed values if that is "ok"."""
     kinds = {name: "date" if is_day_column(name) else kind for name, kind in PURCHASE_LINE.items()}
     origin = ["file_id", "file_name", "line_no", "line"]
-    texts = records(files.where("feed = 'transaction_data'"), list(kinds)).select(
+    texts = records(spread(files.where("feed = 'transaction_data'")), list(kinds)).select(
         *origin,
         "complete",
         *(csv_text.blank_to_null(F.col(name)).alias(f"{name}_text") for name in kinds),
@@ -102,7 +108,7 @@ def infer_schemas(files: DataFrame) -> DataFrame:
         .otherwise(_TYPES.index("double"))
     )
     fields = (
-        file_lines(files.select("feed", "file_text"))
+        file_lines(spread(files))
         .where("complete")
         .selectExpr("*", "line_no > 1 AS is_data", "posexplode(fields) AS (place, text)")
         .withColumn("field", csv_text.blank_to_null(F.col("text")))
@@ -127,7 +133,7 @@ def count_day_fields(files: DataFrame) -> DataFrame:
     """How many fields give each date, per feed and column whose name ends in "day"."""
     day = csv_text.strict_cast(F.trim("text"), "date")
     return (
-        file_lines(files.select("feed", "file_text"))
+        file_lines(spread(files))
         .where("line_no > 1 AND complete")
         .selectExpr("feed", "fields", "posexplode(header) AS (place, column_name)")
         .where(F.col("column_name").endswith("day"))

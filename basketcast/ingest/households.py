@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.ingest.deliveries import records
+from basketcast.ingest.deliveries import records, spread
 from basketcast.operators.pairs import HOUSEHOLD
 from basketcast.sources.raw import RawTables
 from basketcast.sources.schemas import HOUSEHOLD_ATTRIBUTES
@@ -20,7 +20,8 @@ _ORIGIN = {"received_at": "timestamp", "file_id": "bigint", "line_no": "int"}
 
 def latest_updates(files: DataFrame) -> DataFrame:
     """Each household's last update among the files, with its origin. Broken lines are skipped."""
-    lines = records(files.where("feed = 'hh_demographic'"), [*HOUSEHOLD, *HOUSEHOLD_ATTRIBUTES])
+    delivered = spread(files.where("feed = 'hh_demographic'"))
+    lines = records(delivered, [*HOUSEHOLD, *HOUSEHOLD_ATTRIBUTES])
     updates = lines.where(F.col("complete") & F.col("household_key").rlike(_HOUSEHOLD_KEY))
     attributes = (F.expr(f"nullif({name}, '') AS {name}") for name in HOUSEHOLD_ATTRIBUTES)
     return (

@@ -41,7 +41,7 @@ _BEHAVIOUR = {
 RECIPE = Recipe(
     features=tuple(_BEHAVIOUR),
     # The lasso part drops demographic values that say nothing.
-    settings={"regParam": 0.02, "elasticNetParam": 0.5, "tol": 1e-5},
+    settings={"regParam": 0.02, "elasticNetParam": 0.5, "tol": 1e-4},
     categories=("campaign_kind", "age_desc", "income_desc", "hh_comp_desc", "homeowner_desc"),
     label="redeemed",
 )

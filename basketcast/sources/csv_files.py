@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.functions.literals import ddl
+from basketcast.sources.schemas import conform
 
 # RFC 4180: a quote is escaped by doubling it, and backslashes and outer spaces are plain text.
 _DIALECT = {
@@ -41,12 +42,7 @@ def read_csv(
 
     header = [name.lower() for name in reader.csv(path).columns]
     table = reader.schema(ddl({name: columns.get(name, "string") for name in header})).csv(path)
-    return table.selectExpr(
-        *(
-            f"`{name}`" if name in header else f"CAST(NULL AS {kind}) AS `{name}`"
-            for name, kind in columns.items()
-        )
-    )
+    return conform(table, columns)
 
 
 def _has_spanning_fields(spark: SparkSession, path: str) -> bool:

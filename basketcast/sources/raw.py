@@ -1,4 +1,4 @@
-"""The raw tables, read from a folder that holds one ``<name>.parquet`` file or folder for each."""
+"""The raw tables that jobs start from."""
 
 from __future__ import annotations
 
@@ -14,7 +14,8 @@ from basketcast.functions.literals import ddl
 from basketcast.operators.adjust import adjust_lines
 from basketcast.operators.pairs import household_lines, pair_lines
 from basketcast.operators.windows import SNAPSHOT_DAYS, SnapshotDays
-from basketcast.sources.schemas import RAW_TABLES
+from basketcast.sources.schemas import RAW_TABLES, TABLE_OF_FILE, conform
+from basketcast.sources.warehouse import Layout
 
 # Keeps a long backlog from becoming one huge micro-batch.
 FILES_PER_BATCH = 1000
@@ -22,21 +23,31 @@ FILES_PER_BATCH = 1000
 
 @dataclass(frozen=True)
 class RawTables:
-    """Readers that apply the declared schemas and turn day numbers into dates."""
+    """Readers that apply the declared schemas and turn day numbers into dates.
+
+    Attributes:
+        folder: Holds a ``<name>.parquet`` file or folder for each table. The folder of a database
+            that the preparation run has loaded does as well, except for streams and deliveries.
+    """
 
     spark: SparkSession
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        """A table exactly as stored, day numbers included."""
+        """A table with its days as they are stored."""
+        loaded = f"{self.folder}/{TABLE_OF_FILE.get(name, name)}"
+        if layout := Layout.at(self.spark, loaded):
+            table = self.spark.read.load(loaded, layout.file_format, ddl(layout.columns))
+            dates = {column: kind for column, kind in table.dtypes if kind == "date"}
+            return conform(table, RAW_TABLES[name] | dates)
         reader = self.spark.read.schema(ddl(RAW_TABLES[name]))
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
     def dated(self, name: str) -> DataFrame:
         """A table with dates in place of day numbers."""
         table = self.read(name)
-        if "day" in RAW_TABLES[name]:
-            table = table.withColumn(STORED_DAY, F.col("day"))
+        if ("day", "int") in table.dtypes:
+            table = table.withColumn(STORED_DAY, F.expr("day"))
         return convert_days(table)
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

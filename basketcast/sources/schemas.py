@@ -1,5 +1,11 @@
 """Declared columns of the raw tables."""
 
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
 _MONEY = "decimal(10,2)"
 
 PURCHASE_LINE = {
@@ -87,3 +93,9 @@ FEEDS = {
     "hh_demographic": RAW_TABLES["hh_demographic"],
     "coupon_redempt": RAW_TABLES["coupon_redempt"],
 }
+
+
+def conform(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Exactly the given columns with the given types; those that the table lacks are null."""
+    values = {name: f"`{name}`" if name in table.columns else "NULL" for name in columns}
+    return table.selectExpr(*(f"CAST({values[c]} AS {columns[c]}) AS `{c}`" for c in columns))

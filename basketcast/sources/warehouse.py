@@ -40,6 +40,12 @@ class Layout:
     partition_by: str | None = None
     incremental: bool = False
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> Layout | None:
+        """The layout of the table in a folder, or None if it holds no complete table."""
+        note = files.read_text(spark, f"{folder}/{MARKER}")
+        return cls(**json.loads(note)) if note else None
+
     @property
     def write_options(self) -> dict[str, str]:
         """The session options that suit writing such a table."""
@@ -107,8 +113,7 @@ class Warehouse:
 
     def layout(self, table: str) -> Layout | None:
         """How a table is stored, or None if it is not."""
-        note = self.note(self.path(table))
-        return Layout(**json.loads(note)) if note else None
+        return Layout.at(self.spark, self.path(table))
 
     def declare(self, table: str, layout: Layout) -> None:
         """Record that a table is stored, and how."""

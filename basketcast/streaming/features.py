@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from basketcast.features.derive import days_since_sql
 from basketcast.features.metrics import DISCOUNTED, DISCOUNTS
 from basketcast.functions.day_bits import distinct_days_sql
-from basketcast.functions.days import BEFORE_ALL_DATA, date_sql, latest_day, on_days
+from basketcast.functions.days import date_sql, on_days
 from basketcast.functions.literals import named
 from basketcast.functions.money import cents_sql
 from basketcast.operators.pairs import HOUSEHOLD, PAIR, household_lines, pair_lines
 from basketcast.operators.windows import WINDOWS
 from basketcast.sources.raw import RawTables
-from basketcast.sources.tables import BatchTable, KeyedTable
+from basketcast.sources.tables import KeyedTable
 from basketcast.sources.warehouse import Warehouse
-from basketcast.streaming.runner import for_changed_groups, for_new_rows
+from basketcast.streaming.runner import DatedBatches, for_changed_groups, for_new_rows
 
 _ROLLING = [WINDOWS[name] for name in ("30d", "60d", "90d")]
 
@@ -37,21 +37,16 @@ def rolling_features(pair_days: DataFrame, as_of: date) -> DataFrame:
 
 
 class RollingFeatures:
-    """Stores each batch's totals per pair and day, noted with the latest day seen so far."""
+    """Stores each batch's totals per pair and day, and derives the features from them."""
 
     def __init__(self, warehouse: Warehouse, products: DataFrame) -> None:
         self.products = products
-        self.pair_days = BatchTable(warehouse, "recent_pair_days")
+        self.pair_days = DatedBatches(warehouse, "recent_pair_days")
         self.features = KeyedTable(warehouse, "current_pair_features", PAIR)
 
-    def _as_of(self, batch_id: int) -> date:
-        """The latest day seen up to and including a batch."""
-        return date.fromisoformat(self.pair_days.note(batch_id)) if batch_id >= 0 else BEFORE_ALL_DATA
-
     def store(self, lines: DataFrame, batch_id: int) -> None:
         """Update the batch's pairs, or all pairs when the batch moves the windows on."""
-        previous = self._as_of(batch_id - 1)
-        as_of = max(previous, latest_day(lines))
+        previous, as_of = self.pair_days.progress(lines, batch_id)
         oldest = _ROLLING[-1].first_day(as_of)
         totals = (
             pair_lines(on_days(lines, oldest), self.products)
@@ -61,7 +56,8 @@ class RollingFeatures:
         self.pair_days.append(totals, batch_id, as_of.isoformat())
 
         # Batches that ended before the longest window starts are never read again.
-        live = takewhile(lambda batch: self._as_of(batch) >= oldest, range(batch_id, -1, -1))
+        newest_first = range(batch_id, -1, -1)
+        live = takewhile(lambda batch: self.pair_days.latest_day(batch) >= oldest, newest_first)
         recent = on_days(self.pair_days.rows(list(live)), oldest)
         if as_of > previous:
             self.features.replace(rolling_features(recent, as_of), batch_id)

@@ -1,4 +1,8 @@
-"""Training labels that are released once their period has closed, and corrected for late lines."""
+"""Training labels that are released once their period has closed, and corrected for late lines.
+
+Snapshots are taken on every 30th day, so the periods between them tile the calendar: a pair's
+lines in one period are the feature of one snapshot and the outcome of the snapshot before.
+"""
 
 from __future__ import annotations
 
@@ -7,80 +11,77 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.functions.days import BEFORE_ALL_DATA, EPOCH, last_period_end, period_end
+from basketcast.functions.days import EPOCH, last_period_end, on_days, period_end, shift
 from basketcast.functions.literals import named
 from basketcast.labels.purchases import LABEL
-from basketcast.operators.pairs import PAIR, with_commodity
-from basketcast.operators.windows import HORIZON
+from basketcast.operators.pairs import PAIR, pair_lines
+from basketcast.operators.windows import HORIZON, SnapshotDays
 from basketcast.sources.raw import RawTables
-from basketcast.sources.scratch import cached
 from basketcast.sources.tables import KeyedTable
 from basketcast.sources.warehouse import Warehouse
-from basketcast.streaming.runner import for_changed_groups
+from basketcast.streaming.runner import DatedBatches, for_new_rows
 
 _KEYS = ["as_of", *PAIR]
 
 
-def period_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per pair and 30th day, its lines in the period that ends then and whether more followed.
+def mature_days(latest: date) -> list[date]:
+    """The snapshot days whose next 30 days have passed by ``latest``."""
+    newest = shift(last_period_end(HORIZON, latest), -HORIZON)
+    return SnapshotDays.period_ends(HORIZON, EPOCH, newest).dates if newest >= EPOCH else []
 
-    Lines that are of no pair are kept under a null one, because their days also close periods.
-    """
-    is_pair = " AND ".join(f"{key} IS NOT NULL" for key in PAIR)
+
+def _by_snapshot(counts: DataFrame, days: list[date]) -> DataFrame:
+    """The counts that bear on some snapshots, under each ``as_of`` they end on or follow."""
+    periods = [shift(day, ahead) for day in days for ahead in (0, HORIZON)]
     return (
-        with_commodity(lines.where("day IS NOT NULL"), products, "left")
-        .withColumns({key: F.expr(f"IF({is_pair}, {key}, NULL)") for key in PAIR})
+        counts.where(F.col("period").isin(sorted(set(periods))))
         .selectExpr("*", "explode(array(0, 1)) AS follows")
-        .groupBy(F.date_sub(period_end(HORIZON), F.col("follows") * HORIZON).alias("as_of"), *PAIR)
-        .agg(
-            F.sum(1 - F.col("follows")).alias("line_items_cmd_30d"),
-            F.max("follows").alias(LABEL),
-            F.max("day").alias("last_day"),
-        )
+        .withColumn("as_of", F.date_sub("period", F.col("follows") * HORIZON))
+        .where(F.col("as_of").isin(days))
     )
 
 
 class LabelRelease:
-    """Sends changed labels to the published table, or holds them back while their period is open."""
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.warehouse = warehouse
-        self.published = KeyedTable(warehouse, "matured_labels", _KEYS)
-        self.pending = KeyedTable(warehouse, "pending_labels", _KEYS)
-
-    def _progress(self, batch_id: int) -> str:
-        return f"{self.warehouse.path('label_progress')}/batch_id={batch_id}"
-
-    def _reached(self, batch_id: int) -> date:
-        """The last end of a period that the lines up to a batch have reached."""
-        note = self.warehouse.note(self._progress(batch_id))
-        return date.fromisoformat(note) if note else BEFORE_ALL_DATA
-
-    def store(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            previous = self._reached(batch_id - 1)
-            last_day = changed.agg(F.max("last_day")).first()[0] or previous
-            reached = max(previous, last_period_end(HORIZON, last_day))
-            closed = F.col("as_of") < reached
-
-            labels = changed.dropna(subset=PAIR).drop("last_day")
-            labels = labels.where((F.col("line_items_cmd_30d") > 0) & (F.col("as_of") >= EPOCH))
-            waiting = self.pending.before(batch_id) if reached > previous else None
-            if waiting is None:
-                self.pending.upsert(labels.where(~closed), batch_id)
-            else:
-                labels = labels.unionByName(waiting.join(labels, _KEYS, "left_anti"))
-                self.pending.replace(labels.where(~closed), batch_id)
-            self.published.upsert(labels.where(closed), batch_id)
-            self.warehouse.mark(self._progress(batch_id), reached.isoformat())
+    """Stores each batch's line counts per pair and period, and derives the labels that are due.
+
+    A batch that closes no period and has no late line reads no earlier counts.
+    """
+
+    def __init__(self, warehouse: Warehouse, products: DataFrame) -> None:
+        self.products = products
+        self.counts = DatedBatches(warehouse, "pair_period_counts")
+        self.labels = KeyedTable(warehouse, "matured_labels", _KEYS)
+
+    def store(self, lines: DataFrame, batch_id: int) -> None:
+        previous, latest = self.counts.progress(lines, batch_id)
+        counts = (
+            on_days(pair_lines(lines, self.products))
+            .groupBy(period_end(HORIZON).alias("period"), *PAIR)
+            .agg(F.count("*").alias("lines"))
+        )
+        self.counts.append(counts.sortWithinPartitions("period"), batch_id, latest.isoformat())
+
+        released = mature_days(previous)
+        due = _by_snapshot(self.counts.rows(), mature_days(latest)[len(released) :])
+        if released:
+            due = due.unionByName(self._corrections(batch_id, released))
+        totals = {"line_items_cmd_30d": "sum(lines * (1 - follows))", LABEL: "max(follows)"}
+        labels = due.groupBy(*_KEYS).agg(*named(**totals))
+        self.labels.upsert(labels.where("line_items_cmd_30d > 0"), batch_id)
+
+    def _corrections(self, batch_id: int, released: list[date]) -> DataFrame:
+        """All counts behind those released labels that a batch has late lines for."""
+        stale = _by_snapshot(self.counts.rows([batch_id]), released)
+        days = [row.as_of for row in stale.select("as_of").distinct().collect()]
+        return _by_snapshot(self.counts.rows(), days).join(stale, _KEYS, "left_semi")
 
 
 def stream_matured_labels(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish the labels of every 30th day as soon as the data has passed the next 30th day."""
+    """Publish the labels of every 30th day as soon as the data has reached the next 30th day."""
     raw = RawTables(spark, data_dir)
-    release = LabelRelease(warehouse or Warehouse.temporary(spark))
-    totals = period_totals(raw.stream("transaction_data"), raw.products)
-    for_changed_groups(totals, release.warehouse, release.published.name, release.store)
-    return release.published.read()
+    warehouse = warehouse or Warehouse.temporary(spark)
+    release = LabelRelease(warehouse, raw.products)
+    for_new_rows(raw.stream("transaction_data"), warehouse, release.labels.name, release.store)
+    return release.labels.read()

@@ -7,18 +7,26 @@ Every table here is written by batch number, so the replay replaces its first tr
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from basketcast.functions.days import BEFORE_ALL_DATA, latest_day
 from basketcast.session import default_options
 from basketcast.sources.scratch import cached
 from basketcast.sources.tables import BatchTable, same_keys
 from basketcast.sources.warehouse import Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def drain(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
@@ -28,7 +36,7 @@ def drain(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
     therefore kept in RocksDB rather than on the executors' heaps.
     """
     checkpoint = f"{warehouse.folder}/checkpoints/{name}"
-    with default_options(warehouse.spark, {_STATE_STORE: _ROCKS_DB}):
+    with default_options(warehouse.spark, _STATE_ON_DISK):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
@@ -50,6 +58,18 @@ def for_changed_groups(
     drain(totals.writeStream.outputMode("update").foreachBatch(store), warehouse, name)
 
 
+class DatedBatches(BatchTable):
+    """Batches that are each noted with the latest day that the stream had seen by then."""
+
+    def latest_day(self, batch_id: int) -> date:
+        return date.fromisoformat(self.note(batch_id)) if batch_id >= 0 else BEFORE_ALL_DATA
+
+    def progress(self, lines: DataFrame, batch_id: int) -> tuple[date, date]:
+        """The latest day seen before a batch of lines, and with it."""
+        previous = self.latest_day(batch_id - 1)
+        return previous, max(previous, latest_day(lines))
+
+
 def on_same_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored rows on the days, null among them, that a batch has.
 

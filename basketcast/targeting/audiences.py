@@ -41,11 +41,7 @@ def commodity_audiences(
 ) -> DataFrame:
     """Select and store for each commodity the tenth of its buyers most likely to buy again."""
     raw = RawTables(spark, data_dir)
-    audiences = (
-        select_audiences(recent_scores(raw.pair_lines, raw.latest_day))
-        .withColumn("audience_id", _audience_id(F.col("commodity_desc")))
-        # Gives a small audience one file, and splits a large one among tasks.
-        .hint("rebalance", "audience_id")
-    )
+    audiences = select_audiences(recent_scores(raw.pair_lines, raw.latest_day))
+    filed = audiences.withColumn("audience_id", _audience_id(F.col("commodity_desc")))
     warehouse = warehouse or Warehouse.temporary(spark)
-    return warehouse.replace(AUDIENCE_TABLE, audiences, "audience_id").drop("audience_id")
+    return warehouse.replace(AUDIENCE_TABLE, filed, "audience_id").drop("audience_id")

@@ -31,14 +31,14 @@ _MAX_REFINEMENTS = 100
 
 
 def commodity_mixes(lines: DataFrame, index: CommodityIndex) -> DataFrame:
-    """Per household, its ``line_items`` and its ``mix``: the share of them in each commodity."""
+    """Per household, its ``line_items`` and its ``mix``: their share by commodity's place."""
     return (
         index.with_place(lines)
         .groupBy(*HOUSEHOLD, "place")
         .agg(F.count("*").alias("lines"))
         .groupBy(*HOUSEHOLD)
-        .agg(*named(line_items="sum(lines)", mix="collect_list(struct(place, lines))"))
-        .withColumn("mix", F.expr("transform(mix, m -> (m.place, m.lines / line_items AS share))"))
+        .agg(*named(line_items="sum(lines)", mix="map_from_entries(collect_list((place, lines)))"))
+        .withColumn("mix", F.expr("transform_values(mix, (place, lines) -> lines / line_items)"))
     )
 
 
@@ -57,7 +57,7 @@ def segment(mixes: DataFrame, width: int, count: int = 8) -> tuple[DataFrame, np
                 f"max_by(mix, IF(distance > {_NEGLIGIBLE}, distance, NULL))",
             ).first()
             if len(means) < count and farthest:
-                means = np.vstack([means, _dense(farthest, width)])
+                means = np.vstack([means, [farthest.get(place, 0.0) for place in range(width)]])
             elif unsettled <= _UNSETTLED_SHARE:
                 return placed.drop("mix", "distances"), means
         centres = means
@@ -67,9 +67,8 @@ def segment(mixes: DataFrame, width: int, count: int = 8) -> tuple[DataFrame, np
 def _first_centres(mixes: DataFrame, width: int, count: int) -> np.ndarray:
     if mixes.isEmpty():
         return np.zeros((0, width))
-    dense = F.expr(f"transform(sequence(0, {width - 1}), place -> coalesce(shares[place], 0D))")
-    shares = mixes.select(F.map_from_entries("mix").alias("shares"))
-    vectors = shares.select(array_to_vector(dense).alias("features"))
+    dense = F.expr(f"transform(sequence(0, {width - 1}), place -> coalesce(mix[place], 0D))")
+    vectors = materialize(mixes.select(array_to_vector(dense).alias("features")))
     return np.array(KMeans(k=count, maxIter=30, seed=1).fit(vectors).clusterCenters())
 
 
@@ -81,17 +80,17 @@ def _distances(centres: np.ndarray) -> Column:
     )
 
     def distance(centre: Column) -> Column:
-        def add(total: Column, m: Column) -> Column:
-            return total + m.share * (m.share - 2 * F.get(centre.shares, m.place))
+        def add(total: Column, share: Column) -> Column:
+            return total + share.value * (share.value - 2 * F.get(centre.shares, share.key))
 
-        return F.greatest(F.aggregate("mix", centre.norm, add), F.lit(0.0))
+        return F.greatest(F.aggregate(F.map_entries("mix"), centre.norm, add), F.lit(0.0))
 
     return F.transform(constant, distance)
 
 
 def _means(assigned: DataFrame, width: int) -> np.ndarray:
     """The mean mix of each segment that has households. The shares of one add up to 1."""
-    entries = assigned.select("segment", F.inline("mix"))
+    entries = assigned.select("segment", F.explode("mix").alias("place", "share"))
     sums: dict[int, np.ndarray] = {}
     for number, place, share in entries.groupBy("segment", "place").sum("share").collect():
         sums.setdefault(number, np.zeros(width))[place] = share
@@ -99,13 +98,6 @@ def _means(assigned: DataFrame, width: int) -> np.ndarray:
     return np.array(means).reshape(len(means), width)
 
 
-def _dense(mix: list, width: int) -> np.ndarray:
-    vector = np.zeros(width)
-    for place, share in mix:
-        vector[place] = share
-    return vector
-
-
 def household_segments(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -118,7 +118,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             {name: v for name, v in row.items() if name in keep or rng.random() > 0.04}
             for row in rows
         ]
-        return spoilt + rng.sample(spoilt, len(spoilt) // 10)
+        all_null = {name: rows[0][name] for name in keep}
+        return [*spoilt, *rng.sample(spoilt, len(spoilt) // 10), all_null]
 
     lines = spoil(_lines(rng), keep=("received_at",))
     lines += [row | {"received_at": at(LAST_DAY + 3)} for row in rng.sample(lines, 40)]

@@ -17,7 +17,7 @@ from basketcast.functions.days import convert_days, last_period_end, period_end
 from basketcast.functions.literals import small_frame
 from basketcast.operators.as_of import join_latest_before
 from basketcast.operators.commodity_index import CommodityIndex
-from basketcast.operators.grid import with_each
+from basketcast.operators.grid import fill_grid
 from basketcast.operators.ranking import with_rank, with_running_total
 from basketcast.operators.window_totals import DAY, Distinct, Sum, window_totals
 from basketcast.operators.windows import DateWindow, SnapshotDays
@@ -116,11 +116,13 @@ def test_ranks_and_running_totals_span_the_slices_of_a_large_group(spark):
             assert totals[number] == (sums[place], sums[-1])
 
 
-@pytest.mark.parametrize(("entries", "page_size"), [(7, 100), (7, 2), (0, 2)])
+@pytest.mark.parametrize(("entries", "page_size"), [(7, 100), (7, 2), (7, 1), (0, 2)])
 def test_each_row_meets_each_entry_once(spark, entries, page_size):
-    listed = spark.range(entries).toDF("entry")
-    rows = with_each(spark.range(5), ["id"], listed, page_size).collect()
-    assert sorted(map(tuple, rows)) == list(product(range(5), range(entries)))
+    values = {(row, entry): "x" for row in range(3) for entry in range(row, entries, row + 1)}
+    cells = small_frame(spark, [(*c, "x") for c in values], id="long", entry="long", v="string")
+    grid = fill_grid(spark.range(5), ["id"], spark.range(entries).toDF("entry"), cells, page_size)
+    expected = [(*cell, values.get(cell)) for cell in product(range(5), range(entries))]
+    assert sorted(map(tuple, grid.collect())) == expected
 
 
 def test_lookup_sees_only_snapshots_from_before_the_day(spark):

@@ -1,17 +1,21 @@
-"""The scoring run and the command line."""
+"""The feature run, the scoring run and the command line."""
 
 from __future__ import annotations
 
 import pytest
 
 from basketcast import cli
+from basketcast.definitions import definition
 from basketcast.jobs import all_jobs
 from basketcast.models.purchase import PURCHASE_MODEL
 from basketcast.models.registry import ModelRegistry
+from basketcast.plans.feature_run import build_features
+from basketcast.plans.preparation import prepare
 from basketcast.plans.scoring_run import ScoringRun
 from basketcast.sources.csv_files import write_csv
 from basketcast.sources.raw import RawTables
-from tests.compare import exactly, to_pandas
+from basketcast.sources.schemas import TABLE_OF_FILE
+from tests.compare import assert_same_rows, exactly, run_sql, to_pandas
 from tests.samples import in_new_session
 
 
@@ -48,6 +52,18 @@ def test_scoring_run_resumes_and_publishes_each_pair_once(spark, store_dir, ware
     assert restarted().run(stop_after="adjust") == ["adjust"]
 
 
+def test_jobs_and_the_feature_run_work_from_the_prepared_database(spark, odd, warehouse, tmp_path):
+    for source in TABLE_OF_FILE:
+        write_csv(odd.read(source).replace("", "EMPTY"), str(tmp_path / f"{source}.csv"))
+    prepare(spark, warehouse.settings, str(tmp_path))
+    for name in ("campaign_response", "late_line_restatement"):
+        expected = run_sql(odd.folder, definition(name))
+        assert_same_rows(all_jobs()[name](spark, warehouse.folder), expected)
+    latest = f"{definition('feature_store_backfill')} WHERE as_of = '{odd.latest_day}'"
+    stored = build_features(spark, in_new_session(warehouse).settings, days=1)
+    assert_same_rows(stored, run_sql(odd.folder, latest))
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     listed = dict(row.split(maxsplit=1) for row in capsys.readouterr().out.splitlines())
@@ -58,6 +74,6 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_job_is_run_and_its_result_saved(spark, odd_dir, warehouse, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     where = ["--storage", warehouse.settings.storage, "--database", warehouse.settings.database]
-    cli.main(["run", "window_coverage", odd_dir, "--save-as", "coverage", *where])
+    cli.main(["run", "window_coverage", "--data", odd_dir, "--save-as", "coverage", *where])
     assert "1yr" in capsys.readouterr().out
     assert warehouse.read("coverage").count() == 4
