@@ -91,13 +91,13 @@ def feature_rows(
         + ")"
         for number, window in enumerate(windows)
     ]
-    parts = (f"totals.{part}" if part in metrics.TOTALS else part for part in _PARTS)
+    parts = ", ".join(f"totals.{part}" if part in metrics.TOTALS else part for part in _PARTS)
     wanted = _quotients_sql(metrics.METRICS)
     if not nulls:
         wanted = f"IF(is_empty, {_quotients_sql(metrics.DAYS_SINCE)}, {wanted})"
     rows = (
         state.selectExpr(*keep, f"1D AS {_ONE}", f"inline(array({', '.join(per_window)}))")
-        .selectExpr(*keep, "first_place", "totals IS NULL AS is_empty", f"array({', '.join(parts)}) AS parts")
+        .selectExpr(*keep, "first_place", "totals IS NULL AS is_empty", f"array({parts}) AS parts")
         .selectExpr("*", f"inline({wanted})")
         .selectExpr(
             *keep,

@@ -23,7 +23,7 @@ checked AS (
 judged AS (
     SELECT
         file_id, line_no,
-        CASE WHEN NOT complete THEN 'field_count' WHEN fits THEN 'ok' ELSE 'bad_value' END AS status,
+        if(complete, if(fits, 'ok', 'bad_value'), 'field_count') AS status,
         if(fits, field, NULL) AS good
     FROM data_lines LEFT JOIN checked USING (file_id, line_no)
     WHERE feed = 'transaction_data'

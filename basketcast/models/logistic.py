@@ -84,7 +84,8 @@ def score_per_commodity(inputs: DataFrame, models: DataFrame) -> DataFrame:
 
 def load_commodity_model(warehouse: Warehouse, commodity: str) -> Row:
     """One commodity's saved ``rate``, ``intercept``, ``weights`` and ``terms``."""
-    model = warehouse.read(COMMODITY_MODEL_TABLE).where(F.col("commodity_desc") == commodity).first()
+    models = warehouse.read(COMMODITY_MODEL_TABLE)
+    model = models.where(F.col("commodity_desc") == commodity).first()
     if model is None:
         raise LookupError(f"commodity {commodity!r} had no training examples")
     return model

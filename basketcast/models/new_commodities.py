@@ -93,7 +93,7 @@ def _buyers_in_common(histories: DataFrame, width: int) -> np.ndarray:
 
 
 def _fit(in_common: np.ndarray, households: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and intercepts. A commodity that nobody bought gets an intercept of minus infinity."""
+    """Weights and intercepts. A commodity that nobody bought scores minus infinity."""
     popularity = in_common.diagonal() / max(households, 1)
     scatter = in_common - households * np.outer(popularity, popularity)
     identity = np.eye(len(popularity))
@@ -132,6 +132,6 @@ def _best_unbought(
 
 
 def new_commodity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's ten likeliest new commodities as of 30 days ago, and which it then bought."""
+    """Each household's ten likeliest new commodities of 30 days ago, and which it then bought."""
     raw = RawTables(spark, data_dir)
     return recommend(raw.lines, raw.products, shift(raw.latest_day, -HORIZON))

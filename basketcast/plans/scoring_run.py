@@ -52,7 +52,7 @@ class ScoringRun:
     def __init__(self, spark: SparkSession, settings: Settings, csv_dir: str) -> None:
         self.spark = spark
         self.warehouse = Warehouse(spark, settings)
-        self._sources = {
+        self._loaders = {
             f"{csv_dir}/transaction_data.csv": load_transactions,
             f"{csv_dir}/product.csv": load_products,
         }
@@ -70,7 +70,7 @@ class ScoringRun:
         names = list(self.stages)
         if stop_after not in (None, *names):
             raise ValueError(f"unknown stage {stop_after!r}: choose one of {', '.join(names)}")
-        inputs = files.fingerprint(self.spark, list(self._sources))
+        inputs = files.fingerprint(self.spark, list(self._loaders))
         notes = [self.warehouse.note(self._marker(name)) for name in names]
         start = next((place for place, note in enumerate(notes) if note != inputs), len(names))
         # What follows an unfinished stage is out of date too.
@@ -104,7 +104,8 @@ class ScoringRun:
         return latest_day(self.warehouse.read(ADJUSTED))
 
     def _load(self) -> None:
-        side_by_side(self.spark, lambda path: self._sources[path](self.warehouse, path), self._sources)
+        loaders = self._loaders
+        side_by_side(self.spark, lambda path: loaders[path](self.warehouse, path), loaders)
 
     def _adjust(self) -> None:
         self._as_of = latest_day(store_adjusted(self.warehouse, self.warehouse.read(TRANSACTIONS)))

@@ -32,7 +32,8 @@ def stability(pair_lines: DataFrame, base: date, current: date) -> DataFrame:
     known = (F.count_if(F.col("first_day") <= day) for day in (base, current))
     base_pairs, current_pairs = first_days.agg(*known).first()
 
-    features = small_frame(pair_lines.sparkSession, [[name] for name in _FEATURES], feature="string")
+    names = [[name] for name in _FEATURES]
+    features = small_frame(pair_lines.sparkSession, names, feature="string")
     binned = features.join(_bins(_value_counts(pair_lines, base, current)), "feature", "left")
     last_bins = (
         "array(struct(base_over AS base, current_over AS current), "

@@ -35,7 +35,8 @@ from basketcast.sources.scratch import materialize
 def describe_features(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     """Counts, range, mean and sample standard deviation of each feature of the matrix."""
     snapshot = SnapshotDays(as_of)
-    pairs = materialize(feature_state(with_commodity(lines, products), COMMODITY_FEATURES, snapshot))
+    known_products = with_commodity(lines, products)
+    pairs = materialize(feature_state(known_products, COMMODITY_FEATURES, snapshot))
     return _moments(pairs, lines, snapshot).selectExpr(
         "feature",
         "value_count",
@@ -62,15 +63,20 @@ def correlate_with_label(lines: DataFrame, products: DataFrame, as_of: date) ->
         .withColumn("mean_buyers", F.expr(f"try_divide(coalesce(sum_buyers, 0), {buyers}L)"))
         .withColumn("mean_others", F.expr(f"try_divide(coalesce(sum_others, 0), {others}L)"))
         .withColumn("scale", F.expr(f"sqrt(try_divide({balance}, squares + {zeros}))"))
-        .withColumn("correlation", F.expr(f"IF({varies}, (mean_buyers - mean_others) * scale, NULL)"))
-        .select("feature", "value_count", "mean_buyers", "mean_others", "correlation")
+        .selectExpr(
+            "feature",
+            "value_count",
+            "mean_buyers",
+            "mean_others",
+            f"IF({varies}, (mean_buyers - mean_others) * scale, NULL) AS correlation",
+        )
     )
 
 
 def _weighted_values(
     pairs: DataFrame, lines: DataFrame, snapshot: SnapshotDays, by: Sequence[str]
 ) -> DataFrame:
-    """Each non-null feature ``value``, with its ``place`` and the matrix rows that it stands for."""
+    """Each non-null feature ``value``, with its ``place`` and its ``weight`` in matrix rows."""
     windows = list(WINDOWS.values())
     weights = pairs.groupBy(*HOUSEHOLD, *by).agg(F.count("*").alias("weight"))
     households = feature_state(household_lines(lines), HOUSEHOLD_FEATURES, snapshot)

@@ -52,6 +52,6 @@ def estimate_quantiles(
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per commodity the quantiles of its households' recent lines, baskets and spending."""
+    """Estimate per commodity the quantiles of households' recent lines, baskets and spending."""
     raw = RawTables(spark, data_dir)
     return estimate_quantiles(raw.pair_lines, raw.latest_day)

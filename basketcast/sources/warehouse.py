@@ -23,9 +23,13 @@ from basketcast.sources.scratch import scratch_folder
 # Holds a note while the data beside it is complete. Emptying it withdraws that data.
 MARKER = "_FINISHED"
 
-# Feature rows grow a hundredfold after their last shuffle, so partitions that look small there
-# must not be merged into fewer tasks than the cluster has cores.
-_WIDE_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+_WIDE_WRITE = {
+    # Feature rows grow a hundredfold after their last shuffle, so partitions that look small there
+    # must not be merged into fewer tasks than the cluster has cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A batch of this many rows still fits the processor's cache with all of its columns.
+    "spark.sql.orc.columnarWriterBatchSize": "100",
+}
 
 
 @dataclass(frozen=True)

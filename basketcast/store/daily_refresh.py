@@ -54,7 +54,8 @@ def refresh(warehouse: Warehouse, lines: DataFrame, run_dates: Sequence[date]) -
     if not pending:
         return []
     table = SnapshotTable(warehouse, DAILY_TABLE)
-    rows = materialize(rows_of_runs(lines, pending[0], pending[-1]).sortWithinPartitions("run_date"))
+    rows = rows_of_runs(lines, pending[0], pending[-1])
+    rows = materialize(rows.sortWithinPartitions("run_date"))
     for run in pending:
         days = SnapshotDays(run, DAYS_PER_RUN).dates
         table.upsert(rows.where(F.col("run_date") == run), HOUSEHOLD, days)

@@ -42,7 +42,7 @@ def stale_snapshots(lines: DataFrame, snapshots: SnapshotDays) -> DataFrame:
 
 
 def _last_late_arrivals(lines: DataFrame, snapshots: SnapshotDays) -> DataFrame:
-    """A day is incomplete from its own snapshot until its last line comes or the window moves on."""
+    """A day is incomplete from its own snapshot until its last line comes or it drops out."""
     arrived = snapshots.number_sql(utc_date_sql("settled_at"))
     left = snapshots.number_sql("day", _FINAL.length)
     incomplete = (

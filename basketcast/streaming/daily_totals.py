@@ -52,7 +52,8 @@ def stream_daily_totals(
         parts = stored_parts.rows([batch_id])
         if (earlier := stored_parts.before(batch_id)) is not None:
             touched = parts.select(*_KEYS).distinct()
-            parts = parts.unionByName(on_same_days(earlier, parts).join(touched, _KEYS, "left_semi"))
+            same_days = on_same_days(earlier, parts)
+            parts = parts.unionByName(same_days.join(touched, _KEYS, "left_semi"))
         totals.upsert(day_totals(parts), batch_id)
 
     for_new_rows(RawTables(spark, data_dir).arriving_lines, warehouse, totals.name, store)

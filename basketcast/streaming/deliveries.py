@@ -100,7 +100,7 @@ def _by_table(lines: DataFrame) -> dict[str, DataFrame]:
 def stream_csv_deliveries(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load each version of a delivered file once, and keep a ledger of loaded and rejected lines."""
+    """Load each version of a delivered file once, with a ledger of loaded and rejected lines."""
     loader = DeliveryLoader(warehouse or Warehouse.temporary(spark))
     files = RawTables(spark, data_dir).stream("csv_files")
     for_new_rows(files, loader.warehouse, LEDGER_TABLE, loader.store)

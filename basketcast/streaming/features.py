@@ -90,7 +90,7 @@ def discount_days(lines: DataFrame) -> DataFrame:
 
 
 def days_since_discounts(days: DataFrame) -> DataFrame:
-    """Count back from the latest day in :func:`discount_days`, so that a new day rewrites no row."""
+    """Count back from the latest day in :func:`discount_days`, so a new day rewrites no row."""
     window = WINDOWS["30d"]
     features = {
         f"days_since_{d}_{window.name}": days_since_sql(f"last_{d}", f"first_without_{d}", window)

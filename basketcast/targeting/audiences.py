@@ -12,21 +12,23 @@ from basketcast.targeting.baseline import recent_scores
 
 AUDIENCE_TABLE = "commodity_audiences"
 
+_KEYS = ("commodity_desc", "household_key")
+
 
 def select_audiences(scores: DataFrame, one_in: int = 10) -> DataFrame:
     """The best tenth, rounded up, of each commodity's households: by score, then by spending."""
-    candidates = scores.select("commodity_desc", "household_key", "score", "amount_paid_360d")
+    candidates = scores.select(*_KEYS, "score", "amount_paid_360d")
     order = [F.desc("score"), F.desc("amount_paid_360d"), "household_key"]
     return (
         with_rank(candidates, ["commodity_desc"], order)
         .withColumnRenamed("group_size", "candidates")
         .where(f"(rank - 1) * {one_in} < candidates")
-        .select("commodity_desc", "household_key", "rank", "score", "amount_paid_360d", "candidates")
+        .select(*_KEYS, "rank", "score", "amount_paid_360d", "candidates")
     )
 
 
 def _audience_id(commodity: Column) -> Column:
-    """A folder name. The text itself may be blank, too long, or differ from another only in case."""
+    """A folder name. The text may be blank, too long, or differ from another only in case."""
     return F.md5(commodity)
 
 

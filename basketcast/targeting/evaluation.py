@@ -21,7 +21,8 @@ def ranking_quality(outcomes: DataFrame) -> DataFrame:
     Both follow exactly from the counts at each of the baseline's thirteen score levels, so no
     pairs are sorted or compared.
     """
-    levels = outcomes.groupingSets([["commodity_desc", "score"], ["score"]], "commodity_desc", "score")
+    level = ["commodity_desc", "score"]
+    levels = outcomes.groupingSets([level, ["score"]], *level)
     so_far = "sum(others) OVER (PARTITION BY commodity_desc ORDER BY score)"
     return (
         levels.agg(*named(buyers=f"sum({LABEL})", others=f"sum(1 - {LABEL})"))

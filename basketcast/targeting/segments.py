@@ -43,7 +43,7 @@ def commodity_mixes(lines: DataFrame, index: CommodityIndex) -> DataFrame:
 
 
 def segment(mixes: DataFrame, width: int, count: int = 8) -> tuple[DataFrame, np.ndarray]:
-    """Each household's ``segment`` and squared ``distance`` to its mean, and the segments' means."""
+    """Each household's ``segment`` and squared ``distance`` to its mean, and those means."""
     centres = _first_centres(mixes, width, count)
     for _ in range(_MAX_REFINEMENTS):
         nearest = F.expr("INT(array_position(distances, array_min(distances))) - 1")

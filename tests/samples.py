@@ -98,7 +98,7 @@ def write_tables(folder: str | Path, **tables: list[dict]) -> str:
 
 
 def raw_tables(spark: SparkSession, folder: Path, lines: list[dict], **tables) -> RawTables:
-    """Tables with these lines and, unless given, a catalogue of soup, tea and one unnamed product."""
+    """Tables with these lines and, unless given, a catalogue of soup, tea and a nameless item."""
     tables.setdefault("product", [product(1, "SOUP"), product(2, "TEA"), product(3, None)])
     return RawTables(spark, write_tables(folder, transaction_data=lines, **tables))
 
@@ -236,7 +236,7 @@ def _deliveries() -> list[dict]:
         " \n"
         "1,5,1.50,2,Monday,3"
     )
-    updates = "Household_Key,income_desc,AGE_DESC\n"
+    header = "Household_Key,income_desc,AGE_DESC\n"
     files = [
         ("transaction_data", "a.csv", 3, purchases),
         ("transaction_data", "a.csv", 1, purchases),
@@ -245,8 +245,8 @@ def _deliveries() -> list[dict]:
         ("transaction_data", "header.csv", 2, "day,only_here\n"),
         ("coupon_redempt", "a.csv", 2, "day,posting_day,coupon_upc\n9,2018-01-01,51000000000\n"),
         ("Other feed", "a.csv", 2, "x\n1.5\n1,2\n"),
-        ("hh_demographic", "h.csv", 5, updates + '2,"1,000", late \n3,a,first\n003,,last\n90,n,n\n'),
-        ("hh_demographic", "h.csv", 4, updates + "2,x,early\n 4,x,x\n5,x\n-6,x,x\n7,y,y\n90,o,o\n"),
+        ("hh_demographic", "h.csv", 5, header + '2,"1,000", late \n3,a,first\n003,,last\n90,n,n\n'),
+        ("hh_demographic", "h.csv", 4, header + "2,x,early\n 4,x,x\n5,x\n-6,x,x\n7,y,y\n90,o,o\n"),
         ("hh_demographic", "i.csv", 4, "household_key\n7\n" + "9" * 19),
     ]
     return [

@@ -211,12 +211,13 @@ def test_coupon_response_model_ranks_held_out_campaigns(spark, chain_dir, wareho
 
 
 def test_response_inputs_end_the_day_before_the_campaign(spark, tmp_path):
+    enrolled = [{"household_key": key, "campaign": c} for key in (1, 2, 2, None) for c in (1, 2)]
     raw = raw_tables(
         spark,
         tmp_path,
         [line(99), line(100), line(None)],
         campaign_desc=[{"campaign": 1, "start_day": 100}, {"campaign": 2, "start_day": 101}],
-        campaign_table=[{"household_key": k, "campaign": c} for k in (1, 2, 2, None) for c in (1, 2)],
+        campaign_table=enrolled,
         coupon_redempt=[
             {"household_key": key, "campaign": campaign, "day": day}
             for key, campaign, day in [(1, 1, 129), (2, 1, 99), (2, 1, 130), (2, 2, 100)]
@@ -247,7 +248,8 @@ def test_new_commodities_are_unbought_and_beat_chance(spark, store_dir, odd_dir)
         after = pairs.after.unstack(fill_value=False).loc[before.index, before.columns]
         listed = to_pandas(new_commodity_scores(spark, folder), ["household_key", "rank"])
         counts = np.minimum((~before).sum(axis=1), 10)
-        assert list(listed.index) == [(key, n + 1) for key in counts.index for n in range(counts[key])]
+        ranks = [(key, n + 1) for key, count in counts.items() for n in range(count)]
+        assert list(listed.index) == ranks
         for household, rows in listed.groupby(level=0):
             assert rows.commodity_desc.is_unique and rows.score.is_monotonic_decreasing
             assert not before.loc[household, rows.commodity_desc].any()
@@ -259,7 +261,7 @@ def test_new_commodities_are_unbought_and_beat_chance(spark, store_dir, odd_dir)
 def test_new_commodity_follows_the_households_own_taste(spark, tmp_path):
     tastes = {key: (1, 2) if key % 2 else (3, 4) for key in range(40)} | {100: (1,), 101: (3,)}
     lines = [line(1, key, product_id=bought) for key, taste in tastes.items() for bought in taste]
-    catalogue = [product(n, name) for n, name in enumerate(["TEA", "MILK", "BEER", "NUTS", "NEW"], 1)]
+    catalogue = [product(*entry) for entry in enumerate(["TEA", "MILK", "BEER", "NUTS", "NEW"], 1)]
     raw = raw_tables(spark, tmp_path, lines, product=catalogue)
     listed = to_pandas(recommend(raw.lines, raw.products, on(1)), ["household_key", "rank"])
     assert (listed.commodity_desc[100, 1], listed.commodity_desc[101, 1]) == ("MILK", "NUTS")
@@ -278,7 +280,7 @@ def test_ties_count_half_and_one_label_gives_no_area(spark):
 def planted(spark):
     """Examples whose label depends on the third feature alone, and not in a straight line."""
     features = feature_set(COMMODITY_LEVEL, ["30d"])[:8]
-    noise = {name: F.nullif(F.rint(F.rand(n) * 9), F.lit(0)) for n, name in enumerate(names_of(features))}
+    noise = {f.name: F.nullif(F.rint(F.rand(n) * 9), F.lit(0)) for n, f in enumerate(features)}
     rows = spark.range(0, 2000, numPartitions=1).toDF("household_key").withColumns(noise)
     label = F.expr(f"IF({features[2].name} BETWEEN 5 AND 7, 1, 0)")
     return features, materialize(rows.withColumn("purchased", label))

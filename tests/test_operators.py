@@ -131,8 +131,8 @@ def test_lookup_sees_only_snapshots_from_before_the_day(spark):
     asked = [(1, on(7)), (1, on(8)), (1, on(14)), (1, on(400)), (2, on(8)), (None, on(8))]
     events = small_frame(spark, asked, key="int", day="date")
     found = {row[:2]: row[2:] for row in join_latest_before(events, snapshots, ["key"]).collect()}
-    nothing, first = (None, None), (on(7), "first")
-    assert [found[row] for row in asked] == [nothing, first, first, (on(14), None), nothing, nothing]
+    nothing, first, second = (None, None), (on(7), "first"), (on(14), None)
+    assert [found[row] for row in asked] == [nothing, first, first, second, nothing, nothing]
 
 
 def test_days_are_counted_across_bitmap_words(spark):

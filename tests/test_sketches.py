@@ -114,8 +114,8 @@ def test_heavy_keys(spark, chain_dir, odd_dir):
 
 
 def test_heavy_key_stands_out_among_more_keys_than_counters(spark):
-    keys = spark.range(1_000_000).selectExpr("IF(id % 200 = 0, -1, IF(id % 500 = 1, -2, id)) AS key")
-    (found,) = heavy_keys(keys, ["key"]).collect()
+    key = "IF(id % 200 = 0, -1, IF(id % 500 = 1, -2, id)) AS key"
+    (found,) = heavy_keys(spark.range(1_000_000).selectExpr(key), ["key"]).collect()
     assert found.key_value == -1 and abs(found.estimated_lines - 5000) <= 1000
 
 

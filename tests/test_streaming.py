@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partialmethod
 
 import pytest
@@ -28,6 +30,18 @@ JOBS = all_jobs()
 
 _ARRIVING = ("transaction_data", "coupon_redempt", "csv_files")
 
+_WITH_FILE_SINK = "stream_adjust_transactions"
+_WITH_OWN_TABLES = [
+    "stream_csv_deliveries",
+    "stream_drop_redeliveries",
+    "stream_daily_totals",
+    "stream_window_features",
+    "stream_days_since_discount",
+    "stream_commodity_profile",
+    "stream_matured_labels",
+    "stream_redemption_match",
+]
+
 
 def instalments(rows: list[dict]) -> list[list[dict]]:
     """Three deliveries: the first ends early, the second has the latest day, the third is late."""
@@ -40,7 +54,8 @@ def instalments(rows: list[dict]) -> list[list[dict]]:
     return parts
 
 
-def crash_after_storing(monkeypatch, batch_id: int) -> None:
+@contextmanager
+def crashing_after_batch(batch_id: int) -> Iterator[None]:
     """Fail a batch after its tables are written and before Spark records it as done."""
     foreach_batch = DataStreamWriter.foreachBatch
 
@@ -52,33 +67,22 @@ def crash_after_storing(monkeypatch, batch_id: int) -> None:
 
         return foreach_batch(writer, store_and_crash)
 
-    monkeypatch.setattr(DataStreamWriter, "foreachBatch", crashing)
-
-
-@pytest.mark.parametrize(
-    ("name", "crashes"),
-    [
-        ("stream_adjust_transactions", False),
-        ("stream_csv_deliveries", True),
-        ("stream_drop_redeliveries", True),
-        ("stream_daily_totals", True),
-        ("stream_window_features", True),
-        ("stream_days_since_discount", True),
-        ("stream_commodity_profile", True),
-        ("stream_matured_labels", True),
-        ("stream_redemption_match", True),
-    ],
-)
-def test_stream_is_right_after_every_delivery(spark, warehouse, tmp_path, monkeypatch, name, crashes):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataStreamWriter, "foreachBatch", crashing)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            yield
+
+
+@pytest.mark.parametrize("name", [_WITH_FILE_SINK, *_WITH_OWN_TABLES])
+def test_stream_is_right_after_every_delivery(spark, warehouse, tmp_path, name):
     tables = samples.odd_tables()
     arriving = {table: instalments(tables.pop(table)) for table in _ARRIVING}
     folder = samples.write_tables(tmp_path, **tables)
     for number in range(3):
         for table, parts in arriving.items():
             add_file(folder, table, parts[number])
-        if crashes and number == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="test"):
-                crash_after_storing(patch, number)
+        if number == 1 and name in _WITH_OWN_TABLES:
+            with crashing_after_batch(number):
                 JOBS[name](spark, folder, warehouse)
             warehouse = in_new_session(warehouse)
         assert_same_rows(JOBS[name](spark, folder, warehouse), run_sql(folder, definition(name)))
@@ -92,8 +96,7 @@ def test_each_checkout_is_answered_once(spark, warehouse, tmp_path, monkeypatch)
     for part in later:
         add_file(folder, "transaction_data", part)
     monkeypatch.setattr(RawTables, "stream", partialmethod(RawTables.stream, files_per_batch=1))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="test"):
-        crash_after_storing(patch, 1)
+    with crashing_after_batch(1):
         JOBS[name](spark, folder, warehouse)
     answers = JOBS[name](spark, folder, in_new_session(warehouse))
     assert_same_rows(answers, run_sql(folder, definition(name)))
