@@ -25,7 +25,7 @@ def coming_coupons(
     """Per pair, the distinct coupons of the household's campaigns in the next 30 days.
 
     Households in the same campaigns hold the same coupons, so coupons are counted once for each
-    such mix of campaigns rather than for each household.
+    such mix of campaigns rather than for each household. The coming campaigns bound a mix.
     """
     coming = campaign_periods(campaigns).where(runs_during(*next_days().bounds(as_of)))
     households = (

@@ -13,6 +13,7 @@ from basketcast.operators.pairs import HOUSEHOLD, household_lines
 from basketcast.operators.windows import WINDOWS
 from basketcast.sources.raw import RawTables
 from basketcast.sources.schemas import HOUSEHOLD_ATTRIBUTES
+from basketcast.sources.scratch import materialize
 
 UNKNOWN = "unknown"
 
@@ -35,12 +36,13 @@ def peer_spending(lines: DataFrame, demographics: DataFrame, as_of: date) -> Dat
     first, last = map(date_sql, WINDOWS["90d"].bounds(as_of))
     paid = total(f"IF(day BETWEEN {first} AND {last}, amount_paid, NULL)").alias("amount_paid_90d")
     spending = household_lines(lines).groupBy(*HOUSEHOLD).agg(paid)
-    households = with_demographics(spending, demographics)
-    # Aggregated and joined back: a window would put all unknown households into one task.
+    households = materialize(with_demographics(spending, demographics))
+    # A window would put all unknown households into one task. The peer groups are joined back
+    # instead, from storage, where Spark can see whether they are small enough to broadcast.
     peers = households.groupBy(*_PEER_GROUP).agg(
         *named(peers="count(*)", peer_amount_paid_90d="DOUBLE(sum(amount_paid_90d)) / count(*)")
     )
-    return households.join(peers, _PEER_GROUP).select(
+    return households.join(materialize(peers), _PEER_GROUP).select(
         *HOUSEHOLD,
         "has_demographics",
         *HOUSEHOLD_ATTRIBUTES,

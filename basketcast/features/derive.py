@@ -12,12 +12,7 @@ from pyspark.sql import DataFrame
 
 from basketcast.features import metrics
 from basketcast.features.metrics import COMMODITY_LEVEL, HOUSEHOLD_LEVEL, Feature, Level
-from basketcast.features.state import (
-    feature_state,
-    first_without_column,
-    last_with_column,
-    totals_column,
-)
+from basketcast.features.state import feature_state, totals_column
 from basketcast.functions.days import latest_day
 from basketcast.operators.windows import DateWindow, SnapshotDays, resolve_window
 
@@ -84,19 +79,13 @@ def feature_rows(
     ``value`` is the feature's value and ``place`` its position in ``feature_set(level, windows)``.
     Without ``nulls``, features that have no value are left out.
     """
-    per_window = [
-        f"struct({number * len(metrics.METRICS)} AS first_place, "
-        f"{totals_column(level, window)} AS totals, {window.length}D AS {metrics.WINDOW_LENGTH}, "
-        + ", ".join(f"{_feature_sql(Feature(m, level, window))} AS {m}" for m in metrics.DAYS_SINCE)
-        + ")"
-        for number, window in enumerate(windows)
-    ]
+    per_window = ", ".join(_window_sql(level, window, n) for n, window in enumerate(windows))
     parts = ", ".join(f"totals.{part}" if part in metrics.TOTALS else part for part in _PARTS)
     wanted = _quotients_sql(metrics.METRICS)
     if not nulls:
         wanted = f"IF(is_empty, {_quotients_sql(metrics.DAYS_SINCE)}, {wanted})"
     rows = (
-        state.selectExpr(*keep, f"1D AS {_ONE}", f"inline(array({', '.join(per_window)}))")
+        state.selectExpr(*keep, f"inline(array({per_window}))")
         .selectExpr(*keep, "first_place", "totals IS NULL AS is_empty", f"array({parts}) AS parts")
         .selectExpr("*", f"inline({wanted})")
         .selectExpr(
@@ -108,30 +97,28 @@ def feature_rows(
     return rows if nulls else rows.where("value IS NOT NULL")
 
 
-def days_since_sql(last_with: str, first_without: str, window: DateWindow) -> str:
-    """SQL for the days from a key's last discount to the end of the window on ``as_of``.
-
-    Any line without the discount caps this at the window's length less one. It can only be
-    greater when every line so far had the discount, and is null before the first line.
-    """
-    end = f"date_sub(as_of, {window.lag})"
-    cap = f"IF({first_without} <= {end}, {window.length - 1}, NULL)"
-    return f"DOUBLE(least(datediff({end}, {last_with}), {cap}))"
-
-
 def _feature_sql(feature: Feature) -> str:
-    level, window = feature.level, feature.window
-    totals = totals_column(level, window)
+    if feature.metric in metrics.DAYS_SINCE:
+        return feature.name
+    totals = totals_column(feature.level, feature.window)
     if feature.metric in metrics.TOTALS:
         return f"{totals}.{feature.metric}"
-    if feature.metric in metrics.RATIOS:
-        dividend, divisor = metrics.RATIOS[feature.metric]
-        if divisor == metrics.WINDOW_LENGTH:
-            return f"{totals}.{dividend} / {window.length}D"
-        return f"try_divide({totals}.{dividend}, {totals}.{divisor})"
-    discount = metrics.DAYS_SINCE[feature.metric]
-    last_with = last_with_column(discount, level, window)
-    return days_since_sql(last_with, first_without_column(discount, level), window)
+    dividend, divisor = metrics.RATIOS[feature.metric]
+    if divisor == metrics.WINDOW_LENGTH:
+        return f"{totals}.{dividend} / {feature.window.length}D"
+    return f"try_divide({totals}.{dividend}, {totals}.{divisor})"
+
+
+def _window_sql(level: Level, window: DateWindow, number: int) -> str:
+    """A struct of one window's state, under names that are the same for every window."""
+    fields = [
+        f"{number * len(metrics.METRICS)} AS first_place",
+        f"{totals_column(level, window)} AS totals",
+        *(f"{Feature(metric, level, window).name} AS {metric}" for metric in metrics.DAYS_SINCE),
+        f"{window.length}D AS {metrics.WINDOW_LENGTH}",
+        f"1D AS {_ONE}",
+    ]
+    return f"struct({', '.join(fields)})"
 
 
 def _quotients_sql(names: Sequence[str]) -> str:

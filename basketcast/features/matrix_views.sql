@@ -10,12 +10,20 @@ matrix AS (
     WHERE suffix NOT LIKE '_cmd%'
 ),
 matrix_values AS NOT MATERIALIZED (
-    SELECT household_key, commodity_desc, metric || suffix AS feature, value
+    SELECT household_key, commodity_desc, metric, metric || suffix AS feature, value
     FROM matrix
     UNPIVOT INCLUDE NULLS (
         value FOR metric IN (COLUMNS(* EXCLUDE (as_of, suffix, household_key, commodity_desc)))
     )
 ),
+feature_names AS (
+    SELECT metric || level || '_' || window_name AS feature
+    FROM (
+        SELECT count(COLUMNS(* EXCLUDE (as_of, suffix, household_key, commodity_desc))) AS "\0"
+        FROM features
+    )
+    UNPIVOT (value FOR metric IN (COLUMNS(*))), window_kinds, (VALUES (''), ('_cmd')) levels (level)
+),
 matrix_preview AS (
     SELECT
         household_key, commodity_desc,

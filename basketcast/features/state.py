@@ -1,8 +1,8 @@
-"""The few totals and dates per key and snapshot day that all features are worked out from.
+"""The compact rows, one per key and snapshot day, that all features are worked out from.
 
-A state row has one struct of totals per window, null where the window is empty, and a handful of
-dates. Only these compact rows are shuffled, joined and sorted; the hundreds of feature columns
-are laid out last, in the task that writes them.
+A state row has the key's ``first_day``, its days-since features, and one struct of totals per
+window, which is null where the window is empty. Only such rows are shuffled, joined and sorted;
+the hundreds of feature columns are laid out last, in the task that writes them.
 """
 
 from __future__ import annotations
@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from basketcast.features import metrics
+from basketcast.features.days_since import History
 from basketcast.features.metrics import Feature, Level
-from basketcast.functions.days import date_sql
 from basketcast.functions.literals import named
 from basketcast.operators.pairs import HOUSEHOLD, household_lines
 from basketcast.operators.window_totals import LINE_ITEMS, on_each_day, total_spans
@@ -26,31 +25,17 @@ def totals_column(level: Level, window: DateWindow) -> str:
     return f"totals{level.suffix}_{window.name}"
 
 
-def first_day_column(level: Level) -> str:
-    """The key's first day with a line, which may be after the snapshot."""
-    return f"first_day{level.suffix}"
-
-
-def first_without_column(discount: str, level: Level) -> str:
-    """The key's first day with a line that lacks the discount, which may be after the snapshot."""
-    return f"first_without_{discount}{level.suffix}"
-
-
-def last_with_column(discount: str, level: Level, window: DateWindow) -> str:
-    """The key's last day with the discount, up to the window's end."""
-    return f"last_{discount}{level.suffix}_{window.name if window.lag else 'now'}"
-
-
 def feature_state(
     lines: DataFrame, features: Sequence[Feature], snapshots: SnapshotDays
 ) -> DataFrame:
     """The state that features of one level need, for every key in ``lines`` and every ``as_of``.
 
-    A key that holds a null has a row with nothing in it.
+    A key that holds a null has a row with nothing in it. ``first_day`` may be after ``as_of``.
     """
-    needs = _Needs(features)
+    if len({feature.level for feature in features}) != 1:
+        raise ValueError("give at least one feature, and features of one level only")
     chunks = (
-        _on_one_day(lines, needs, chunk) if chunk.count == 1 else _on_many_days(lines, needs, chunk)
+        (_on_one_day if chunk.count == 1 else _on_many_days)(lines, features, chunk)
         for chunk in snapshots.chunks()
     )
     return reduce(DataFrame.unionByName, chunks)
@@ -64,125 +49,61 @@ def with_household_state(
     A household has at most one row per commodity and snapshot day, so the join cannot be skewed
     by how much it buys.
     """
-    households = feature_state(household_lines(lines), features, snapshots)
+    households = feature_state(household_lines(lines), features, snapshots).drop("first_day")
     if snapshots.count == 1:
         return pairs.join(households.drop("as_of"), HOUSEHOLD, "left")
     # The size estimate misses that rows are repeated per day, so it must not choose a broadcast.
     return pairs.join(households.hint("merge"), ["as_of", *HOUSEHOLD], "left")
 
 
-class _Needs:
-    """The level, windows, totals and discounts behind some features."""
-
-    def __init__(self, features: Sequence[Feature]) -> None:
-        levels = {feature.level for feature in features}
-        if len(levels) != 1:
-            raise ValueError("give at least one feature, and features of one level only")
-        self.level = levels.pop()
-        self.keys = list(self.level.keys)
-        self.windows = list(dict.fromkeys(feature.window for feature in features))
-        totals = {LINE_ITEMS.name}.union(*(feature.totals for feature in features))
-        self.totals = [name for name in metrics.TOTALS if name in totals]
-        discounts = {metrics.DAYS_SINCE.get(feature.metric) for feature in features}
-        self.discounts = [name for name in metrics.DISCOUNTS if name in discounts]
-
-    @property
-    def first_days(self) -> dict[str, str]:
-        """SQL aggregates for the first days, by column."""
-        without = {
-            first_without_column(discount, self.level): f"min(IF({discount}, NULL, day))"
-            for discount in self.discounts
-        }
-        return {first_day_column(self.level): "min(day)", **without}
-
-    @property
-    def last_days(self) -> dict[str, tuple[str, DateWindow]]:
-        """The discount and window of each column that holds a last day."""
-        return {
-            last_with_column(discount, self.level, window): (discount, window)
-            for window in self.windows
-            for discount in self.discounts
-        }
-
-    @property
-    def latest_totals(self) -> dict[str, str]:
-        """SQL aggregates that pick each window's totals from rows of all windows, by column."""
-        return {
-            totals_column(self.level, w): f"last(IF(window_name = '{w.name}', totals, NULL), true)"
-            for w in self.windows
-        }
-
-
-def _totals(lines: DataFrame, needs: _Needs, snapshots: SnapshotDays) -> DataFrame:
-    measures = [metrics.TOTALS[name] for name in needs.totals]
-    fields = ", ".join(f"{metrics.total_sql(name)} AS {name}" for name in needs.totals)
-    spans = total_spans(lines, needs.keys, measures, needs.windows, snapshots)
-    return spans.selectExpr(*needs.keys, "window_name", "since", f"struct({fields}) AS totals")
-
-
-def _history(lines: DataFrame, needs: _Needs) -> DataFrame:
-    """Every line's keys and day, and whether it has each discount."""
-    whole_key = " AND ".join(f"{key} IS NOT NULL" for key in needs.keys)
-    return lines.selectExpr(
-        *needs.keys,
-        f"IF({whole_key}, day, NULL) AS day",
-        *(f"{metrics.DISCOUNTED[discount]} AS {discount}" for discount in needs.discounts),
+def _on_one_day(lines: DataFrame, features: Sequence[Feature], snapshot: SnapshotDays) -> DataFrame:
+    keys = list(features[0].level.keys)
+    history = History(keys, features)
+    totals = _totals(lines, features, snapshot).groupBy(*keys).agg(*named(**_by_window(features)))
+    return (
+        history.on(lines, snapshot.last)
+        .selectExpr(*keys, "as_of", "first_day", *history.features_sql())
+        .join(totals, keys, "left")
     )
 
 
-def _on_one_day(lines: DataFrame, needs: _Needs, snapshot: SnapshotDays) -> DataFrame:
-    last_days = {
-        column: f"max(IF({discount} AND day <= {date_sql(w.last_day(snapshot.last))}, day, NULL))"
-        for column, (discount, w) in needs.last_days.items()
-    }
-    days = _history(lines, needs).groupBy(*needs.keys).agg(*named(**needs.first_days, **last_days))
-    totals = _totals(lines, needs, snapshot).groupBy(*needs.keys).agg(*named(**needs.latest_totals))
-    return days.join(totals, needs.keys, "left").withColumn("as_of", F.lit(snapshot.last))
-
-
-def _on_many_days(lines: DataFrame, needs: _Needs, snapshots: SnapshotDays) -> DataFrame:
+def _on_many_days(lines: DataFrame, features: Sequence[Feature], days: SnapshotDays) -> DataFrame:
     """Run through each key's changes, a few per snapshot at most, and repeat what stays put."""
-    changes = _totals(lines, needs, snapshots).unionByName(
-        _day_changes(lines, needs, snapshots), allowMissingColumns=True
+    keys = features[0].level.keys
+    history, totals = History(keys, features), _by_window(features)
+    changes = _totals(lines, features, days).unionByName(
+        history.changes(lines, days), allowMissingColumns=True
     )
-    current = {
-        **{column: f"min({column})" for column in needs.first_days},
-        **{column: f"max({column})" for column in needs.last_days},
-        **needs.latest_totals,
-    }
-    in_order = f"PARTITION BY {', '.join(needs.keys)} ORDER BY since"
-    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY since"
     spans = changes.selectExpr(
-        *needs.keys,
+        *keys,
         "since",
-        f"lead(since, 1, {snapshots.count}) OVER ({in_order}) AS until",
-        *(f"{aggregate} {so_far} AS {column}" for column, aggregate in current.items()),
-    )
-    unless_empty = {c: F.expr(f"IF({c}.line_items > 0, {c}, NULL)") for c in needs.latest_totals}
-    return on_each_day(spans.withColumns(unless_empty), snapshots)
-
-
-def _day_changes(lines: DataFrame, needs: _Needs, snapshots: SnapshotDays) -> DataFrame:
-    """First and last days of each key, with the snapshot ``since`` which they apply."""
-    lags = dict.fromkeys(window.lag for _, window in needs.last_days.values())
-    # The first snapshot on which a window with that lag has reached a line.
-    reached = {lag: f"reached_{number}" for number, lag in enumerate(lags)}
-    eras = (
-        _history(lines, needs)
-        .groupBy(*needs.keys, *named(**{reached[n]: snapshots.number_sql("day", n) for n in lags}))
-        .agg(*named(**needs.first_days, **{d: f"max(IF({d}, day, NULL))" for d in needs.discounts}))
+        f"lead(since, 1, {days.count}) OVER ({in_order}) AS until",
+        *(
+            f"{aggregate} OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {column}"
+            for column, aggregate in (history.running_sql() | totals).items()
+        ),
     )
-    starts = ", ".join(["0", *reached.values()])
-    return (
-        eras.selectExpr("*", f"explode(array_distinct(array({starts}))) AS since")
-        .where(f"since < {snapshots.count}")
-        .selectExpr(
-            *needs.keys,
-            "since",
-            *needs.first_days,
-            *(
-                f"IF({reached[window.lag]} <= since, {discount}, NULL) AS {column}"
-                for column, (discount, window) in needs.last_days.items()
-            ),
-        )
+    return on_each_day(spans, days).selectExpr(
+        *keys,
+        "as_of",
+        "first_day",
+        *history.features_sql(),
+        *(f"IF({column}.line_items > 0, {column}, NULL) AS {column}" for column in totals),
     )
+
+
+def _totals(lines: DataFrame, features: Sequence[Feature], snapshots: SnapshotDays) -> DataFrame:
+    """Per key and window, a struct of the ``totals`` that the features need, ``since`` when."""
+    needed = {LINE_ITEMS.name}.union(*(feature.totals for feature in features))
+    names = [name for name in metrics.TOTALS if name in needed]
+    keys, windows = features[0].level.keys, list(dict.fromkeys(f.window for f in features))
+    fields = ", ".join(f"{metrics.total_sql(name)} AS {name}" for name in names)
+    spans = total_spans(lines, keys, metrics.totals_named(*names), windows, snapshots)
+    return spans.selectExpr(*keys, "window_name", "since", f"struct({fields}) AS totals")
+
+
+def _by_window(features: Sequence[Feature]) -> dict[str, str]:
+    """SQL aggregates that pick each window's latest totals from rows of all windows, by column."""
+    names = {totals_column(f.level, f.window): f.window.name for f in features}
+    return {c: f"last(IF(window_name = '{name}', totals, NULL), true)" for c, name in names.items()}

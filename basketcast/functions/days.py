@@ -19,9 +19,6 @@ BEFORE_ALL_DATA = date(1900, 1, 1)
 # Readers of raw files keep the stored day number under this name, beside the date in ``day``.
 STORED_DAY = "_day_number"
 
-# Day numbers further from zero than this would leave the four-digit years.
-_LARGEST_DAY_NUMBER = 700_000
-
 
 def shift(day: date, days: int) -> date:
     return day + timedelta(days=days)
@@ -57,13 +54,14 @@ def is_day_column(name: str) -> bool:
 
 def convert_days(frame: DataFrame, epoch: date = EPOCH) -> DataFrame:
     """Turn every day-number column into dates. Values that are no day number become null."""
+    lowest, highest = ((limit - epoch).days + 1 for limit in (date.min, date.max))
     converted = {}
     for name, kind in frame.dtypes:
         if is_day_column(name) and kind != "date":
             number = f"`{name}`"
             if kind != "int":
                 number = f"try_cast(try_cast(STRING({number}) AS DOUBLE) AS INT)"
-            in_calendar = f"{number} BETWEEN -{_LARGEST_DAY_NUMBER} AND {_LARGEST_DAY_NUMBER}"
+            in_calendar = f"{number} BETWEEN {lowest} AND {highest}"
             converted[name] = date_of(F.expr(f"IF({in_calendar}, {number}, NULL)"), epoch)
     return frame.withColumns(converted) if converted else frame
 

@@ -44,7 +44,10 @@ def recommend(lines: DataFrame, products: DataFrame, as_of: date, count: int = 1
 
 
 def _histories(lines: DataFrame, as_of: date) -> DataFrame:
-    """Per household, the places of the commodities it bought ``before`` and ``after``."""
+    """Per household, the places of the commodities it bought ``before`` and ``after``.
+
+    Each commodity is listed once, so the catalogue bounds a list.
+    """
     periods = {"before": F.min("day") <= as_of, "after": F.max("day") > as_of}
     return (
         on_days(lines, last=shift(as_of, HORIZON))

@@ -52,10 +52,13 @@ def _sliced(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
 
 
 def _offsets(sliced: DataFrame, group: Sequence[str], weight: Column) -> DataFrame:
-    """One row per slice of a group, with the weight of the group's slices ``before`` it."""
+    """One row per slice of a group, with the weight of the group's slices ``before`` it.
+
+    It is stored so that Spark knows its size, and need not shuffle the rows to join it.
+    """
     whole_group = Window.partitionBy(*group)
     so_far = F.sum("weight").over(whole_group.orderBy("slice"))
-    return (
+    return materialize(
         sliced.groupBy("slice", *group)
         .agg(F.sum(weight).alias("weight"), F.min("place").alias("first_place"))
         .withColumn("before", so_far - F.col("weight"))

@@ -9,6 +9,6 @@ SELECT
     if(min(filled) < max(filled) AND min(purchased) < max(purchased), corr(filled, purchased), NULL)
         AS correlation
 FROM (SELECT *, coalesce(value, 0) AS filled FROM matrix_values)
-JOIN ($purchase_labels) USING (household_key, commodity_desc)
-WHERE seen_before
+JOIN (SELECT * FROM ($purchase_labels) WHERE seen_before) USING (household_key, commodity_desc)
+RIGHT JOIN feature_names USING (feature)
 GROUP BY feature

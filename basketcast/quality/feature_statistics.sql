@@ -4,11 +4,11 @@ $matrix_views
 SELECT
     feature,
     count(value) AS value_count,
-    count(*) - count(value) AS null_count,
+    count(metric) - count(value) AS null_count,
     count(*) FILTER (value = 0) AS zero_count,
     min(value) AS min_value,
     max(value) AS max_value,
     avg(value) AS mean,
     stddev_samp(value) AS stddev
-FROM matrix_values
+FROM feature_names LEFT JOIN matrix_values USING (feature)
 GROUP BY ALL

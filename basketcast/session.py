@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 
 # No result depends on these; they only affect speed and how timestamps are shown.
 RECOMMENDED = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Feature tables have hundreds of columns, and their generated classes are reused across days.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

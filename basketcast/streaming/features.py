@@ -8,7 +8,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.features.derive import days_since_sql
+from basketcast.features.days_since import days_since_sql
 from basketcast.features.metrics import DISCOUNTED, DISCOUNTS
 from basketcast.functions.day_bits import distinct_days_sql
 from basketcast.functions.days import date_sql, on_days

@@ -31,7 +31,10 @@ _MAX_REFINEMENTS = 100
 
 
 def commodity_mixes(lines: DataFrame, index: CommodityIndex) -> DataFrame:
-    """Per household, its ``line_items`` and its ``mix``: their share by commodity's place."""
+    """Per household, its ``line_items`` and its ``mix``: their share by commodity's place.
+
+    Lines are counted per commodity first, so the catalogue bounds what a household gathers.
+    """
     return (
         index.with_place(lines)
         .groupBy(*HOUSEHOLD, "place")

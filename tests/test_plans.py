@@ -66,6 +66,14 @@ def test_household_features_take_two_scans_and_three_shuffles(plan_of):
     assert "GreaterThanOrEqual(day,471)" in plan
 
 
+def test_generated_code_for_a_window_is_small_enough_to_be_compiled(spark, odd_dir, capsys):
+    with default_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        JOBS["window_feature_table"](spark, odd_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only ever interprets a method of more than 8000 bytes.
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_profile_reads_one_column_of_the_lines(plan_of):
     (scan,) = scans_of_lines(plan_of("commodity_profile"))
     assert scan.endswith("ReadSchema: struct<product_id:bigint>")
