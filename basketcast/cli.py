@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.config import Settings
-from basketcast.jobs import all_jobs, run_job, summary
+from basketcast.jobs import all_jobs, parameters, summary
 from basketcast.operators.windows import SNAPSHOT_DAYS
 from basketcast.plans.feature_run import build_features
 from basketcast.plans.preparation import prepare
@@ -40,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     running = add("run", parents=[shared], help="run one job")
     running.add_argument("job", choices=all_jobs(), metavar="job", help="see the list command")
     running.add_argument("--data", metavar="DIR", help="raw Parquet tables; default: the database")
+    running.add_argument("--as-of", type=date.fromisoformat, help="one day to label or snapshot")
     running.add_argument("--save-as", metavar="TABLE", help="store the job's result as this table")
     return parser
 
@@ -52,8 +54,10 @@ def _execute(spark: SparkSession, settings: Settings, arguments: argparse.Namesp
     if arguments.command == "score":
         return score_daily(spark, settings, arguments.csv_dir)
     warehouse = Warehouse(spark, settings)
-    data_dir = arguments.data or warehouse.folder
-    result = run_job(all_jobs()[arguments.job], spark, data_dir, warehouse)
+    job = all_jobs()[arguments.job]
+    offered = {"warehouse": warehouse, "as_of": arguments.as_of}
+    options = {name: value for name, value in offered.items() if name in parameters(job)}
+    result = job(spark, arguments.data or warehouse.folder, **options)
     return warehouse.replace(arguments.save_as, result) if arguments.save_as else result
 
 
@@ -64,6 +68,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name:30}{summary(job)}")
         return
+    if getattr(arguments, "as_of", None) and "as_of" not in parameters(all_jobs()[arguments.job]):
+        parser.error(f"{arguments.job} does not take --as-of")
     try:
         settings = Settings(arguments.storage, arguments.database)
     except ValueError as error:

@@ -54,6 +54,8 @@ def coverage(lines: DataFrame, windows: Sequence[str | DateWindow] = tuple(WINDO
     )
 
 
-def window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_coverage(
+    spark: SparkSession, data_dir: str, windows: Sequence[str] = tuple(WINDOWS)
+) -> DataFrame:
     """The dates of the four feature windows, and the lines, days and households in each."""
-    return coverage(RawTables(spark, data_dir).lines)
+    return coverage(RawTables(spark, data_dir).transactions, windows)

@@ -11,10 +11,9 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 import basketcast
-from basketcast.sources.warehouse import Warehouse
 
 Job = Callable[..., DataFrame]
 
@@ -24,7 +23,7 @@ def all_jobs() -> dict[str, Job]:
     for found in pkgutil.walk_packages(basketcast.__path__, f"{basketcast.__name__}."):
         module = importlib.import_module(found.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            if not name.startswith("_") and _parameters(function)[:2] == ["spark", "data_dir"]:
+            if not name.startswith("_") and parameters(function)[:2] == ["spark", "data_dir"]:
                 jobs[name] = function
     return jobs
 
@@ -33,11 +32,5 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def run_job(job: Job, spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
-    """Run a job, handing it the warehouse if it has a use for one."""
-    stores = "warehouse" in _parameters(job)
-    return job(spark, data_dir, warehouse=warehouse) if stores else job(spark, data_dir)
-
-
-def _parameters(function: Callable) -> list[str]:
+def parameters(function: Callable) -> list[str]:
     return list(inspect.signature(function).parameters)

@@ -89,11 +89,18 @@ def purchase_labels(spark: SparkSession, data_dir: str, as_of: date | None = Non
 
 
 def snapshot_labels(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Label and store the 30 newest daily snapshots whose prediction period has passed."""
+    """Label and store the 30 newest daily snapshots whose prediction period has passed.
+
+    With ``as_of`` only that day is labelled and replaced.
+    """
     raw = RawTables(spark, data_dir)
-    snapshots = SnapshotDays(shift(raw.latest_day, -HORIZON), SNAPSHOT_DAYS)
+    newest = SnapshotDays(shift(raw.latest_day, -HORIZON), SNAPSHOT_DAYS)
+    snapshots = SnapshotDays(as_of) if as_of else newest
     labels = label_pairs(raw.if_dated(raw.pair_lines), snapshots, raw.latest_day)
     table = SnapshotTable(warehouse or Warehouse.temporary(spark), "snapshot_labels")
     table.overwrite(labels.drop("seen_before"), snapshots.dates)

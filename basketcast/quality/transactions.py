@@ -63,5 +63,5 @@ def _report(groups: DataFrame, failing: Mapping[str, str]) -> DataFrame:
 
 def transaction_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many purchase lines fail each of twelve checks. A line can fail several."""
-    transactions = RawTables(spark, data_dir).dated("transaction_data")
+    transactions = RawTables(spark, data_dir).transactions
     return check_lines(transactions).unionByName(check_baskets(transactions))

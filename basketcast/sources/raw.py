@@ -59,10 +59,15 @@ class RawTables:
         # A file stream takes a folder or a pattern; the pattern also matches a single file.
         return convert_days(reader.parquet(f"{self.folder}/{{{name}}}.parquet"))
 
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return self.dated("transaction_data")
+
     @cached_property
     def lines(self) -> DataFrame:
         """The adjusted purchase lines, with the time at which each was received."""
-        return adjust_lines(self.dated("transaction_data"), keep=["received_at", STORED_DAY])
+        keep = [name for name in ("received_at", STORED_DAY) if name in self.transactions.columns]
+        return adjust_lines(self.transactions, keep)
 
     @cached_property
     def arriving_lines(self) -> DataFrame:
@@ -84,7 +89,7 @@ class RawTables:
     @cached_property
     def bounds(self) -> tuple[date | None, date | None]:
         """The first and last day with a purchase line. Asking runs one small job."""
-        return day_bounds(self.dated("transaction_data"))
+        return day_bounds(self.transactions)
 
     @property
     def earliest_day(self) -> date:

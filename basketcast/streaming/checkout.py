@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketcast.functions.days import EPOCH, period_end
+from basketcast.functions.days import EPOCH, day_bounds, period_end, shift
 from basketcast.operators.pairs import HOUSEHOLD
 from basketcast.operators.windows import HORIZON, SnapshotDays
 from basketcast.sources.raw import RawTables
@@ -25,12 +25,12 @@ def ranked_scores(pair_lines: DataFrame, periods: SnapshotDays) -> DataFrame:
     return period_scores(pair_lines, periods).withColumn("rank", F.row_number().over(best_first))
 
 
-def answer(checkouts: DataFrame, scores: DataFrame) -> DataFrame:
-    """Add the last ``as_of`` before each checkout's day, and the best offer stored for it."""
+def answer(checkouts: DataFrame, offers: DataFrame) -> DataFrame:
+    """Add the last ``as_of`` before each checkout's day, and the household's offer for that day."""
     previous_end = F.date_sub(period_end(HORIZON), HORIZON)
     return (
         checkouts.withColumn("as_of", F.when(previous_end >= EPOCH, previous_end))
-        .join(scores.where("rank = 1"), ["as_of", *HOUSEHOLD], "left")
+        .join(offers, ["as_of", *HOUSEHOLD], "left")
         .select(*_CHECKOUT, "as_of", "commodity_desc", "score")
     )
 
@@ -44,9 +44,14 @@ def stream_checkout_offers(
     periods = SnapshotDays.period_ends(HORIZON, raw.earliest_day, raw.latest_day)
     scores = SnapshotTable(warehouse, "baseline_scores")
     scores.overwrite(ranked_scores(raw.pair_lines, periods), periods.dates)
-
+    best = warehouse.replace("best_offers", scores.read(periods.dates).where("rank = 1"))
     answers = BatchTable(warehouse, "checkout_offers")
-    checkouts = raw.stream("transaction_data").select(*_CHECKOUT).dropna()
-    store = partial(append_unseen, answers, complete=partial(answer, scores=scores.read()))
-    for_new_rows(checkouts, warehouse, answers.name, store)
+
+    def store(checkouts: DataFrame, batch_id: int) -> None:
+        oldest = day_bounds(checkouts)[0] or raw.latest_day
+        offers = best.where(F.col("as_of") >= shift(oldest, -HORIZON))
+        append_unseen(answers, checkouts, batch_id, partial(answer, offers=offers))
+
+    arriving = raw.stream("transaction_data").select(*_CHECKOUT).dropna()
+    for_new_rows(arriving, warehouse, answers.name, store)
     return answers.rows()

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from basketcast.functions.days import BEFORE_ALL_DATA, latest_day
 from basketcast.session import default_options
 from basketcast.sources.scratch import cached
-from basketcast.sources.tables import BatchTable, same_keys
+from basketcast.sources.tables import BatchTable
 from basketcast.sources.warehouse import Warehouse
 
 _STATE_ON_DISK = {
@@ -95,6 +95,6 @@ def append_unseen(
         table.append(complete(rows.distinct()).sortWithinPartitions("day"), batch_id)
         return
     with cached(rows.distinct()) as batch:
-        seen = on_same_days(stored, batch)
-        unseen = batch.join(seen, same_keys(batch, seen, rows.columns), "left_anti")
-        table.append(complete(unseen).sortWithinPartitions("day"), batch_id)
+        # In this order a small batch is sent to the stored rows, which then need no shuffle.
+        seen = on_same_days(stored, batch).select(*rows.columns).intersect(batch)
+        table.append(complete(batch.subtract(seen)).sortWithinPartitions("day"), batch_id)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from basketcast.definitions import definition
-from basketcast.labels.purchases import label_horizons, purchase_labels
+from basketcast.features.snapshots import household_feature_snapshots
+from basketcast.labels.purchases import label_horizons, purchase_labels, snapshot_labels
 from basketcast.labels.training import training_rows
 from basketcast.sources.raw import RawTables
 from basketcast.sources.tables import SnapshotTable
@@ -75,6 +76,20 @@ def test_daily_refresh_goes_on_from_the_last_finished_run(odd, warehouse, monkey
     assert_same_rows(table.read().select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "table_name"),
+    [(household_feature_snapshots, "household_features"), (snapshot_labels, "snapshot_labels")],
+)
+def test_rerun_of_one_day_replaces_only_that_day(spark, odd_dir, warehouse, job, table_name):
+    before = job(spark, odd_dir, warehouse).toArrow()
+    table = SnapshotTable(warehouse, table_name)
+    day, files = table.finished()[3], set(table.read().inputFiles())
+    job(spark, odd_dir, warehouse, as_of=day)
+    changed = files.symmetric_difference(table.read().inputFiles())
+    assert changed and all(f"/as_of={day}/" in path for path in changed)
+    assert_same_rows(table.read().select(*before.column_names), before)
+
+
 def test_open_period_is_not_labelled(spark, odd):
     with pytest.raises(ValueError, match="not followed by 30 days"):
         purchase_labels(spark, odd.folder, as_of=on(LAST_DAY - 29))
