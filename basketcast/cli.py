@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -74,5 +75,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = Settings(arguments.storage, arguments.database)
     except ValueError as error:
         parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = _execute(build_session(arguments.master), settings, arguments)
     result.show(arguments.show, truncate=40)

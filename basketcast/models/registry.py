@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable
 from dataclasses import asdict
 from datetime import date
@@ -16,6 +17,8 @@ from basketcast.sources import files
 from basketcast.sources.tables import BatchTable
 from basketcast.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 TRIAL_TABLE = "model_trials"
 
 _TRIAL_COLUMNS = {
@@ -49,6 +52,7 @@ class ModelRegistry:
             classifier.model.save(f"{folder}/model")
         card = {"recipe": asdict(classifier.recipe), "rate": classifier.rate}
         self.warehouse.mark(folder, json.dumps(card))
+        log.info("saved model %s as version %d", name, version)
         return version
 
     def version(self, name: str) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from functools import cached_property
 
@@ -35,6 +36,8 @@ from basketcast.sources import files
 from basketcast.sources.tables import SnapshotTable
 from basketcast.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The model's features by snapshot day, with the labels of the days whose period has closed.
 EXAMPLE_TABLE = "purchase_examples"
 
@@ -79,6 +82,7 @@ class ScoringRun:
                 self.warehouse.mark(self._marker(name), "")
         pending = names[start : names.index(stop_after or names[-1]) + 1]
         for name in pending:
+            log.info("starting stage %s", name)
             self.stages[name]()
             self.warehouse.mark(self._marker(name), inputs)
         return pending

@@ -6,25 +6,37 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketcast.functions.literals import named
 from basketcast.sources.raw import RawTables
 
 KEY_COLUMNS = ("household_key", "product_id", "store_id")
 
+# The tasks' sketches are merged in this many groups first, so that no one task merges them all.
+_MERGERS = 1000
+
 
 def heavy_keys(
     lines: DataFrame, columns: Sequence[str] = KEY_COLUMNS, share: float = 0.005
 ) -> DataFrame:
     """Every value on at least ``share`` of the lines, and none on less than half of that.
 
-    Each task keeps a frequent-items sketch per column, so no keys are shuffled. With 50 counters
+    Each task keeps a frequent-items sketch per column, so no keys are shuffled. With 25 counters
     for each ``share`` of the lines, a count is off by less than a tenth of ``share``.
     """
-    listed, counters = math.ceil(2 / share), math.ceil(50 / share)
-    sketches = {name: f"approx_top_k(BIGINT({name}), {listed}, {counters})" for name in columns}
+    listed, counters = math.ceil(2 / share), math.ceil(25 / share)
+    sketches = {name: f"approx_top_k_accumulate(BIGINT({name}), {counters})" for name in columns}
+    tops = {
+        name: f"approx_top_k_estimate(approx_top_k_combine({name}, {counters}), {listed})"
+        for name in columns
+    }
     return (
-        lines.agg(*named(total_lines="count(*)", **sketches))
+        lines.withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_MERGERS)))
+        .groupBy("merger")
+        .agg(*named(lines="count(*)", **sketches))
+        .groupBy(F.lit("all"))
+        .agg(*named(total_lines="sum(lines)", **tops))
         .unpivot("total_lines", list(columns), "key_column", "top")
         .selectExpr("key_column", "inline(top) AS (key_value, estimated_lines)", "total_lines")
         .where(f"key_value IS NOT NULL AND estimated_lines >= total_lines * {0.75 * share}D")

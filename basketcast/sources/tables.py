@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import Generic, TypeVar
@@ -14,6 +15,8 @@ from basketcast.session import default_options
 from basketcast.sources import files
 from basketcast.sources.warehouse import MARKER, Layout, Warehouse
 
+log = logging.getLogger(__name__)
+
 Value = TypeVar("Value", date, int)
 
 
@@ -81,6 +84,7 @@ class PartitionedTable(Generic[Value]):
             self.warehouse.mark(folder, note)
         if not self.warehouse.register(self.name, layout):
             self.warehouse.add_partitions(self.name, folders)
+        log.info("stored %s for %s %s to %s", self.name, self.column, min(values), max(values))
 
     def _open(self, rows: DataFrame) -> Layout:
         wanted = self.warehouse.layout_for(rows, self.column, incremental=True)

@@ -8,6 +8,7 @@ and resumed in a new session, with or without a metastore.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
@@ -20,6 +21,8 @@ from basketcast.session import default_options
 from basketcast.sources import files
 from basketcast.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 # Holds a note while the data beside it is complete. Emptying it withdraws that data.
 MARKER = "_FINISHED"
 
@@ -100,6 +103,7 @@ class Warehouse:
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.settings.database}` CASCADE")
         self._generation += 1
         self._create()
+        log.info("reset %s; its tables now go to %s", self.settings.database, self.folder)
 
     def use(self) -> None:
         """Make this the session's current database, so that SQL can name its tables alone."""
@@ -159,6 +163,7 @@ class Warehouse:
                 partitionOverwriteMode="static",
             )
         self.declare(table, layout)
+        log.info("replaced %s", self.qualified(table))
         return self.spark.table(self.qualified(table))
 
     def read(self, table: str) -> DataFrame:
