@@ -46,7 +46,11 @@ def with_running_total(
 
 def _sliced(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """The rows with their ``slice``, and a ``place`` that rises by one from row to row in it."""
-    in_order = frame.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    spark = frame.sparkSession
+    slices = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    )
+    in_order = frame.repartitionByRange(slices, *group, *order).sortWithinPartitions(*group, *order)
     numbers = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     return materialize(in_order.withColumns(numbers))
 

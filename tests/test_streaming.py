@@ -121,7 +121,8 @@ def test_delivered_lines_reach_their_feeds_table_once(spark, odd_dir, warehouse)
     def stored(table):
         return BatchTable(warehouse, table).rows().collect()
 
-    assert [(row.day, row.campaign) for row in stored(feed_table("coupon_redempt"))] == [("9", None)]
+    (redemption,) = stored(feed_table("coupon_redempt"))
+    assert (redemption.day, redemption.campaign) == ("9", None)
     assert len(stored(feed_table("transaction_data"))) == 12
     assert [(row.feed, row.line) for row in stored(OTHER_FEEDS_TABLE)] == [("Other feed", "1.5")]
     rejected = sorted((row.file_name, row.line) for row in stored(QUARANTINE_TABLE))
