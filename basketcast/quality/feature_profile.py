@@ -6,6 +6,7 @@ and a household's features are worked out once and weighted by its number of mat
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 
@@ -24,9 +25,9 @@ from basketcast.features.metrics import (
 from basketcast.features.state import feature_state
 from basketcast.functions.days import shift
 from basketcast.functions.literals import named, small_frame
-from basketcast.labels.purchases import LABEL
+from basketcast.labels.purchases import LABEL, label_pairs
 from basketcast.labels.training import labelled_state
-from basketcast.operators.pairs import HOUSEHOLD, household_lines, pair_lines, with_commodity
+from basketcast.operators.pairs import HOUSEHOLD, PAIR, household_lines, pair_lines, with_commodity
 from basketcast.operators.windows import HORIZON, WINDOWS, SnapshotDays
 from basketcast.sources.raw import RawTables
 from basketcast.sources.scratch import materialize
@@ -34,13 +35,14 @@ from basketcast.sources.scratch import materialize
 
 def describe_features(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     """Counts, range, mean and sample standard deviation of each feature of the matrix."""
-    snapshot = SnapshotDays(as_of)
     known_products = with_commodity(lines, products)
-    pairs = materialize(feature_state(known_products, COMMODITY_FEATURES, snapshot))
-    return _moments(pairs, lines, snapshot).selectExpr(
+    weights = _rows_per_household(known_products.select(*PAIR).distinct())
+    rows = weights.agg(F.sum("weight")).first()[0] or 0
+    pairs = feature_state(known_products, COMMODITY_FEATURES, SnapshotDays(as_of))
+    return _moments(_weighted_values(pairs, lines, weights, as_of)).selectExpr(
         "feature",
         "value_count",
-        f"{pairs.count()}L - value_count AS null_count",
+        f"{rows}L - value_count AS null_count",
         "zero_count",
         "min_value",
         "max_value",
@@ -49,37 +51,41 @@ def describe_features(lines: DataFrame, products: DataFrame, as_of: date) -> Dat
     )
 
 
-def correlate_with_label(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
+def correlate_with_label(
+    lines: DataFrame, products: DataFrame, as_of: date, data_ends: date
+) -> DataFrame:
     """Each feature's mean by label and its correlation with the label, null counting as 0."""
-    pairs = materialize(labelled_state(pair_lines(lines, products), as_of))
-    rows, buyers = pairs.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
-    others = rows - buyers
+    of_pairs = pair_lines(lines, products)
+    labels = label_pairs(of_pairs, SnapshotDays(as_of), data_ends).where("seen_before")
+    weights = _rows_per_household(labels, [LABEL])
+    counts = Counter(dict(weights.groupBy(LABEL).sum("weight").collect()))
+    buyers, others, rows = counts[1], counts[0], counts.total()
+    values = _weighted_values(labelled_state(of_pairs, as_of), lines, weights, as_of, [LABEL])
+
     # The squared deviations grow by this much when the nulls join the values as zeros.
     zeros = f"mean * mean * value_count * try_divide({rows}L - value_count, {rows}L)"
     varies = f"min_value < max_value OR (value_count < {rows}L AND min_value != 0)"
-    balance = f"try_divide({buyers}D * {others}D, {rows}D)"
-    return (
-        _moments(pairs, lines, SnapshotDays(as_of), [LABEL])
-        .withColumn("mean_buyers", F.expr(f"try_divide(coalesce(sum_buyers, 0), {buyers}L)"))
-        .withColumn("mean_others", F.expr(f"try_divide(coalesce(sum_others, 0), {others}L)"))
-        .withColumn("scale", F.expr(f"sqrt(try_divide({balance}, squares + {zeros}))"))
-        .selectExpr(
-            "feature",
-            "value_count",
-            "mean_buyers",
-            "mean_others",
-            f"IF({varies}, (mean_buyers - mean_others) * scale, NULL) AS correlation",
-        )
+    # With a label of 0 and 1, Pearson's correlation is this multiple of the gap between the means.
+    scale = f"sqrt(try_divide({buyers * others}D, {rows}D * (squares + {zeros})))"
+    return _moments(values, [LABEL]).selectExpr(
+        "feature",
+        "value_count",
+        f"try_divide(coalesce(sum_buyers, 0), {buyers}L) AS mean_buyers",
+        f"try_divide(coalesce(sum_others, 0), {others}L) AS mean_others",
+        f"IF({varies}, (mean_buyers - mean_others) * {scale}, NULL) AS correlation",
     )
 
 
+def _rows_per_household(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return materialize(pairs.groupBy(*HOUSEHOLD, *by).agg(F.count("*").alias("weight")))
+
+
 def _weighted_values(
-    pairs: DataFrame, lines: DataFrame, snapshot: SnapshotDays, by: Sequence[str]
+    pairs: DataFrame, lines: DataFrame, weights: DataFrame, as_of: date, by: Sequence[str] = ()
 ) -> DataFrame:
     """Each non-null feature ``value``, with its ``place`` and its ``weight`` in matrix rows."""
     windows = list(WINDOWS.values())
-    weights = pairs.groupBy(*HOUSEHOLD, *by).agg(F.count("*").alias("weight"))
-    households = feature_state(household_lines(lines), HOUSEHOLD_FEATURES, snapshot)
+    households = feature_state(household_lines(lines), HOUSEHOLD_FEATURES, SnapshotDays(as_of))
     of_households = feature_rows(
         households.join(weights, HOUSEHOLD), HOUSEHOLD_LEVEL, windows, [*by, "weight"], nulls=False
     )
@@ -89,26 +95,20 @@ def _weighted_values(
     return of_households.unionByName(of_pairs)
 
 
-def _moments(
-    pairs: DataFrame, lines: DataFrame, snapshot: SnapshotDays, by: Sequence[str] = ()
-) -> DataFrame:
+def _moments(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per feature; ``squares`` sums the squared deviations of its values from their mean.
 
     Values of equal weight are summarised first and the summaries pooled, which avoids the
     cancellation of a plain sum of squares. Weights never exceed the number of commodities.
     """
-    parts = (
-        _weighted_values(pairs, lines, snapshot, by)
-        .groupBy("place", "weight", *by)
-        .agg(
-            *named(
-                n="count(*) * weight",
-                zeros="count_if(value = 0) * weight",
-                least="min(value)",
-                greatest="max(value)",
-                centre="IF(min(value) = max(value), min(value), avg(value))",
-                variance="var_pop(value)",
-            )
+    parts = values.groupBy("place", "weight", *by).agg(
+        *named(
+            n="count(*) * weight",
+            zeros="count_if(value = 0) * weight",
+            least="min(value)",
+            greatest="max(value)",
+            centre="IF(min(value) = max(value), min(value), avg(value))",
+            variance="var_pop(value)",
         )
     )
     pooled = "sum(n * centre) OVER (PARTITION BY place) / sum(n) OVER (PARTITION BY place)"
@@ -126,7 +126,7 @@ def _moments(
         totals["sum_others"] = f"sum(n * centre * (1 - {LABEL}))"
     moments = parts.withColumn("pooled", F.expr(pooled)).groupBy("place").agg(*named(**totals))
     names = list(enumerate(names_of(ALL_FEATURES)))
-    features = small_frame(pairs.sparkSession, names, place="int", feature="string")
+    features = small_frame(values.sparkSession, names, place="int", feature="string")
     return features.join(moments, "place", "left").fillna(0, ["value_count", "zero_count"])
 
 
@@ -139,4 +139,5 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all 752 features against the label, to find useless or leaking ones."""
     raw = RawTables(spark, data_dir)
-    return correlate_with_label(raw.lines, raw.products, shift(raw.latest_day, -HORIZON))
+    as_of = shift(raw.latest_day, -HORIZON)
+    return correlate_with_label(raw.lines, raw.products, as_of, raw.latest_day)

@@ -36,7 +36,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` in the executors' cache while it is in use; lost parts are computed again."""
+    """Keep ``frame`` in the executors' cache while it is in use; lost parts are computed again.
+
+    This is for small rows only. The cache packs 10,000 rows at a time and checks its memory
+    rarely, so long vectors or whole files would exhaust the heap; materialize those instead.
+    """
     frame.persist()
     try:
         yield frame

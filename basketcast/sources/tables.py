@@ -67,6 +67,7 @@ class PartitionedTable(Generic[Value]):
         Old rows stay readable until the job commits. The table is created if it is absent.
         """
         layout = self._open(rows)
+        # What a stopped job left behind gets an empty marker, so that it is recognised below.
         present = set(files.sizes(self.spark, self._pattern(values)))
         for folder in present - self._with_marker(values):
             self.warehouse.mark(folder, "")
@@ -107,14 +108,12 @@ class SnapshotTable(PartitionedTable[date]):
     column = "as_of"
     _parse = staticmethod(date.fromisoformat)
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], days: Sequence[date], note: str = "finished"
-    ) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], days: Sequence[date]) -> None:
         """Like :meth:`overwrite`, but stored rows whose key is not in ``rows`` are kept."""
         if stored := self.finished(days):
             kept = self.read(stored).join(rows, [self.column, *keys], "left_anti")
             rows = rows.unionByName(kept)
-        self.overwrite(rows, days, note)
+        self.overwrite(rows, days)
 
 
 class BatchTable(PartitionedTable[int]):

@@ -10,7 +10,7 @@ from basketcast.functions.literals import named
 from basketcast.ingest.deliveries import field_sql, file_lines
 from basketcast.sources.raw import RawTables
 from basketcast.sources.schemas import FEEDS
-from basketcast.sources.scratch import cached
+from basketcast.sources.scratch import cached, materialize
 from basketcast.sources.tables import BatchTable, KeyedTable
 from basketcast.sources.warehouse import Warehouse
 from basketcast.streaming.runner import for_new_rows
@@ -47,23 +47,22 @@ class DeliveryLoader:
         self.ledger = KeyedTable(warehouse, LEDGER_TABLE, _FILE)
 
     def store(self, files: DataFrame, batch_id: int) -> None:
-        distinct_files = (
+        arrived = materialize(
             files.groupBy(*_FILE, "file_text")
             .agg(*named(deliveries="count(*)", first_received_at="min(received_at)"))
             .withColumn("digest", F.sha2("file_text", 256))
         )
-        with cached(distinct_files) as arrived:
-            seen = self.versions.before(batch_id)
-            new = arrived if seen is None else arrived.join(seen, _VERSION, "left_anti")
-            parsed = file_lines(new.select(*_VERSION, "file_text")).where("line_no > 1")
-            with cached(parsed) as lines:
-                self._update_ledger(arrived, new, lines, batch_id)
-                appends = {self.versions.name: new.select(*_VERSION), **_by_table(lines)}
-                side_by_side(
-                    self.warehouse.spark,
-                    lambda name: BatchTable(self.warehouse, name).append(appends[name], batch_id),
-                    appends,
-                )
+        seen = self.versions.before(batch_id)
+        new = arrived if seen is None else arrived.join(seen, _VERSION, "left_anti")
+        parsed = file_lines(new.select(*_VERSION, "file_text")).where("line_no > 1")
+        with cached(parsed) as lines:
+            self._update_ledger(arrived, new, lines, batch_id)
+            appends = {self.versions.name: new.select(*_VERSION), **_by_table(lines)}
+            side_by_side(
+                self.warehouse.spark,
+                lambda name: BatchTable(self.warehouse, name).append(appends[name], batch_id),
+                appends,
+            )
 
     def _update_ledger(
         self, arrived: DataFrame, new: DataFrame, lines: DataFrame, batch_id: int

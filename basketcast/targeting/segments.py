@@ -72,7 +72,7 @@ def _first_centres(mixes: DataFrame, width: int, count: int) -> np.ndarray:
         return np.zeros((0, width))
     dense = F.expr(f"transform(sequence(0, {width - 1}), place -> coalesce(mix[place], 0D))")
     vectors = materialize(mixes.select(array_to_vector(dense).alias("features")))
-    return np.array(KMeans(k=count, maxIter=30, seed=1).fit(vectors).clusterCenters())
+    return np.array(KMeans(k=count, maxIter=100, seed=1).fit(vectors).clusterCenters())
 
 
 def _distances(centres: np.ndarray) -> Column:

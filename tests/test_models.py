@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketcast.features.metrics import COMMODITY_LEVEL, feature_set, names_of
+from basketcast.functions.days import shift
 from basketcast.functions.literals import small_frame
-from basketcast.models import logistic, selection
+from basketcast.models import from_store, logistic, selection
 from basketcast.models.classifier import Recipe, measure
 from basketcast.models.coupon_response import (
     RESPONSE_MODEL,
@@ -27,6 +28,7 @@ from basketcast.models.purchase import (
 )
 from basketcast.models.registry import TRIAL_TABLE, ModelRegistry
 from basketcast.operators.pairs import PAIR
+from basketcast.sources.raw import RawTables
 from basketcast.sources.scratch import materialize
 from basketcast.sources.tables import BatchTable, SnapshotTable
 from tests import samples
@@ -123,6 +125,20 @@ def test_scores_are_calibrated_and_reuse_the_saved_model(spark, store_dir, odd_d
     assert SnapshotTable(warehouse, SCORE_TABLE).read().count() == len(scored) + other_day
 
 
+def test_model_learns_from_an_aged_day_of_the_feature_table(spark, store_dir, warehouse):
+    scored = to_pandas(from_store.score_from_feature_store(spark, store_dir, warehouse), PAIR)
+    past, present = known_pairs(store_dir, 30), known_pairs(store_dir, 0)
+    scores = scored.score[present.index]
+    assert 0.75 < scores.mean() / past.purchased.mean() < 1.25
+    assert scores[present.days_cmd_90d >= 3].mean() > 2 * scores[present.days_cmd_90d == 0].mean()
+
+    raw = RawTables(spark, store_dir)
+    aged = shift(raw.latest_day, -30)
+    examples = from_store.aged_examples(warehouse, raw.pair_lines, aged, raw.latest_day)
+    learnt_from = to_pandas(examples.select(*PAIR, *past.columns), PAIR).fillna(0)
+    pd.testing.assert_frame_equal(learnt_from, past, check_dtype=False)
+
+
 def test_quality_holds_at_every_cut_off(spark, store_dir, warehouse):
     scored = to_pandas(rolling_backtest(spark, store_dir, warehouse), ["as_of", *PAIR])
     recorded = {row.as_of: row.auc for row in BatchTable(warehouse, TRIAL_TABLE).rows().collect()}
