@@ -105,10 +105,10 @@ def logistic_purchase_model(
     """Fit a five-input logistic model to convergence, save it, and score the coming 30 days."""
     raw = RawTables(spark, data_dir)
     examples, present = _past_and_present(raw, raw.latest_day)
-    fitted = coefficient_frame(spark, _POOL, fit_pooled(examples, POOLED_TERMS))
-    warehouse = warehouse or Warehouse.temporary(spark)
-    saved = warehouse.replace(LOGISTIC_TABLE, fitted.withColumn("terms", F.lit(POOLED_TERMS)))
-    scored = present.join(saved, _POOL, "left")
+    model = fit_pooled(examples, POOLED_TERMS)
+    described = coefficient_frame(spark, _POOL, model).withColumn("terms", F.lit(POOLED_TERMS))
+    (warehouse or Warehouse.temporary(spark)).replace(LOGISTIC_TABLE, described.drop(_POOL))
+    scored = with_coefficients(present, _POOL, model, "left")
     return scored.select(*PAIR, probability(POOLED_TERMS).alias("probability"))
 
 

@@ -24,6 +24,9 @@ _MAX_STEPS = 50
 # Far from the optimum a full step can overshoot, so no coefficient moves further than this.
 _LONGEST_MOVE = 3.0
 
+# Up to this many models, a few megabytes of coefficients, are sent to every task.
+_MAX_BROADCAST_MODELS = 50_000
+
 
 def fit_logistic(
     examples: DataFrame,
@@ -67,6 +70,14 @@ def coefficient_frame(spark: SparkSession, by: str, models: Coefficients) -> Dat
     return small_frame(spark, rows, **{by: "string"}, intercept="double", weights="array<double>")
 
 
+def with_coefficients(rows: DataFrame, by: str, models: Coefficients, how: str) -> DataFrame:
+    """Join each row with its model. Shuffling few models' rows would crowd them into few tasks."""
+    coefficients = coefficient_frame(rows.sparkSession, by, models)
+    if len(models) <= _MAX_BROADCAST_MODELS:
+        coefficients = F.broadcast(coefficients)
+    return rows.join(coefficients, by, how)
+
+
 def probability(terms: Sequence[str]) -> Column:
     """A model's prediction, in rows that also hold its ``intercept`` and ``weights``."""
     products = " + ".join(f"get(weights, {place}) * {term}" for place, term in enumerate(terms))
@@ -80,9 +91,9 @@ def _derivatives(
     xs = [f"x{place}" for place in range(len(terms) + 1)]
     slopes = [f"sum((p - {LABEL}) * {x})" for x in xs]
     bends = [f"sum(p * (1 - p) * {xs[i]} * {xs[j]})" for i, j in zip(*np.triu_indices(len(xs)))]
+    rows = examples.selectExpr(by, LABEL, *(f"{t} AS {x}" for t, x in zip(["1D", *terms], xs)))
     return (
-        examples.selectExpr(by, LABEL, *(f"{term} AS {x}" for term, x in zip(["1D", *terms], xs)))
-        .join(coefficient_frame(examples.sparkSession, by, models), by)
+        with_coefficients(rows, by, models, "inner")
         .withColumn("p", probability(xs[1:]))
         .groupBy(by)
         .agg(*named(slopes=f"array({', '.join(slopes)})", bends=f"array({', '.join(bends)})"))

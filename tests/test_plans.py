@@ -74,6 +74,10 @@ def test_generated_code_for_a_window_is_small_enough_to_be_compiled(spark, odd_d
     assert max(map(int, sizes)) <= 8000
 
 
+def test_rows_are_not_shuffled_to_their_one_model(plan_of):
+    assert "Exchange hashpartitioning" not in plan_of("logistic_purchase_model")
+
+
 def test_profile_reads_one_column_of_the_lines(plan_of):
     (scan,) = scans_of_lines(plan_of("commodity_profile"))
     assert scan.endswith("ReadSchema: struct<product_id:bigint>")
