@@ -13,7 +13,13 @@ from basketcast.functions.days import shift
 from basketcast.functions.literals import named
 from basketcast.labels.purchases import LABEL
 from basketcast.models.inputs import periods_ending, purchase_examples
-from basketcast.models.newton import Coefficients, coefficient_frame, fit_logistic, probability
+from basketcast.models.newton import (
+    Coefficients,
+    coefficient_frame,
+    fit_logistic,
+    probability,
+    with_coefficients,
+)
 from basketcast.operators.pairs import PAIR
 from basketcast.operators.windows import HORIZON
 from basketcast.sources.raw import RawTables
