@@ -21,6 +21,10 @@ _FEATURES = ("days", "baskets", "line_items", "amount_paid")
 # Added to every bin's count, so that an empty bin has a finite logarithm.
 _SMOOTHING = 0.5
 
+# Bins 0 to 8 end at the nine deciles; those that equal deciles leave empty do not count as bins.
+_OVERFLOW_BIN = 9
+_NULL_BIN = 10
+
 
 def stability(pair_lines: DataFrame, base: date, current: date) -> DataFrame:
     """The index ``psi`` of each 30-day feature, between the pairs known on two snapshot days.
@@ -32,22 +36,23 @@ def stability(pair_lines: DataFrame, base: date, current: date) -> DataFrame:
     known = (F.count_if(F.col("first_day") <= day) for day in (base, current))
     base_pairs, current_pairs = first_days.agg(*known).first()
 
-    names = [[name] for name in _FEATURES]
-    features = small_frame(pair_lines.sparkSession, names, feature="string")
-    binned = features.join(_bins(_value_counts(pair_lines, base, current)), "feature", "left")
-    last_bins = (
-        "array(struct(base_over AS base, current_over AS current), "
-        f"struct({base_pairs}L - base AS base, {current_pairs}L - current AS current))"
+    # Every pair starts in the null bin, and is moved out of it by having a value.
+    starts = {_OVERFLOW_BIN: (0, 0), _NULL_BIN: (base_pairs, current_pairs)}
+    rows = [(feature, number, *starts[number]) for feature in _FEATURES for number in starts]
+    moves = _binned(_value_counts(pair_lines, base, current)).selectExpr(
+        "feature",
+        f"stack(2, bin, base, current, {_NULL_BIN}, -base, -current) AS (bin, base, current)",
     )
-    then = f"((bin.base + {_SMOOTHING}D) / (base_pairs + {_SMOOTHING}D * bins))"
-    now = f"((bin.current + {_SMOOTHING}D) / (current_pairs + {_SMOOTHING}D * bins))"
-    psi = f"aggregate(counts, 0D, (psi, bin) -> psi + ({now} - {then}) * ln({now} / {then}))"
+    then = f"(base + {_SMOOTHING}D) / (base_pairs + {_SMOOTHING}D * bins)"
+    now = f"(current + {_SMOOTHING}D) / (current_pairs + {_SMOOTHING}D * bins)"
     return (
-        binned.fillna(0)
-        .withColumn("counts", F.expr(f"coalesce(concat(deciles, {last_bins}), {last_bins})"))
+        moves.unionByName(small_frame(moves.sparkSession, rows, **dict(moves.dtypes)))
+        .groupBy("feature", "bin")
+        .agg(*named(base="sum(base)", current="sum(current)"))
         .select("*", *named(base_pairs=f"{base_pairs}L", current_pairs=f"{current_pairs}L"))
-        .withColumn("bins", F.size("counts"))
-        .select("feature", "base_pairs", "current_pairs", "bins", *named(psi=psi))
+        .withColumn("bins", F.expr("INT(count(*) OVER (PARTITION BY feature))"))
+        .groupBy("feature", "base_pairs", "current_pairs", "bins")
+        .agg(*named(psi=f"sum(({now} - {then}) * ln(({now}) / ({then})))"))
     )
 
 
@@ -62,25 +67,11 @@ def _value_counts(pair_lines: DataFrame, base: date, current: date) -> DataFrame
     )
 
 
-def _bins(value_counts: DataFrame) -> DataFrame:
-    """Per feature, the counts in at most nine decile bins, above the last decile, and in all."""
-    # The deciles that lie below a value are those that the smaller base values have reached.
-    below = "IF(group_total = 0, 9, least(10 * (running_total - base) DIV group_total, 9))"
-    return (
-        with_running_total(value_counts, ["feature"], ["value"], F.col("base"))
-        .groupBy("feature", F.expr(f"{below} AS below"))
-        .agg(*named(base="sum(base)", current="sum(current)"))
-        .groupBy("feature")
-        .agg(
-            *named(
-                deciles="sort_array(collect_list(IF(below < 9, struct(base, current), NULL)))",
-                base_over="sum(IF(below = 9, base, 0))",
-                current_over="sum(IF(below = 9, current, 0))",
-                base="sum(base)",
-                current="sum(current)",
-            )
-        )
-    )
+def _binned(value_counts: DataFrame) -> DataFrame:
+    """Add each value's ``bin``: the number of deciles that the smaller base values have reached."""
+    reached = f"least(10 * (running_total - base) DIV group_total, {_OVERFLOW_BIN})"
+    totals = with_running_total(value_counts, ["feature"], ["value"], F.col("base"))
+    return totals.withColumn("bin", F.expr(f"INT(IF(group_total > 0, {reached}, {_OVERFLOW_BIN}))"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,11 @@ def commodity_mixes(lines: DataFrame, index: CommodityIndex) -> DataFrame:
 
 
 def segment(mixes: DataFrame, width: int, count: int = 8) -> tuple[DataFrame, np.ndarray]:
-    """Each household's ``segment`` and squared ``distance`` to its mean, and those means."""
+    """Each household's ``segment`` and squared ``distance`` to its mean, and those means.
+
+    Each refinement is one step of k-means. A centre without households is dropped, and the
+    household furthest from its mean then starts a new segment.
+    """
     centres = _first_centres(mixes, width, count)
     for _ in range(_MAX_REFINEMENTS):
         nearest = F.expr("INT(array_position(distances, array_min(distances))) - 1")
