@@ -1,6 +1,6 @@
 """Finding the jobs by name.
 
-A job is any public function of the package that starts with the parameters ``spark`` and
+A job is any public function in one of ``GROUPS`` that starts with the parameters ``spark`` and
 ``data_dir``, the folder of raw tables. One that stores something also takes a ``warehouse``.
 """
 
@@ -9,19 +9,19 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import basketcast
-
 Job = Callable[..., DataFrame]
 
+GROUPS = "ingest quality features labels store models targeting sketches streaming plans".split()
+
 
 def all_jobs() -> dict[str, Job]:
     jobs = {}
-    for found in pkgutil.walk_packages(basketcast.__path__, f"{basketcast.__name__}."):
-        module = importlib.import_module(found.name)
+    for module in _modules():
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if not name.startswith("_") and parameters(function)[:2] == ["spark", "data_dir"]:
                 jobs[name] = function
@@ -34,3 +34,10 @@ def summary(job: Job) -> str:
 
 def parameters(function: Callable) -> list[str]:
     return list(inspect.signature(function).parameters)
+
+
+def _modules() -> Iterator[ModuleType]:
+    for group in GROUPS:
+        package = importlib.import_module(f"{__package__}.{group}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(found.name)

@@ -8,8 +8,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketcast.session import default_options
 from basketcast.sources import files
 
+# Once the rows are stored, the shuffles that led to them need not occupy the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -30,7 +34,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
+    with default_options(spark, _RELEASE_SHUFFLES):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
