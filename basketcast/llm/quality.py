@@ -27,17 +27,18 @@ REPEAT_WINDOW = 5
 MIN_CONTENT_SHARE = 0.5
 TRAINING_DOCUMENTS = 2000
 
-# The features of a line, each with the weight that training starts from and is drawn back to.
+# The features of a line, each with the weight that training starts from and is drawn back to. The
+# rates are multiplied by ``log_words``, so that a long line outweighs its neighbours.
 PRIOR_WEIGHTS = {
-    "constant": 1.0,
-    "log_words": 0.2,
+    "constant": 0.5,
     "ends_sentence": 1.0,
-    "symbols_per_word": -6.0,
-    "exclamations_per_word": -4.0,
-    "capitals_share": -4.0,
-    "digits_share": -4.0,
-    "stutter_share": -8.0,
     "repeats_earlier_line": -1.0,
+    "log_words": 0.5,
+    "symbols_per_word": -3.0,
+    "exclamations_per_word": -2.0,
+    "capitals_per_byte": -2.0,
+    "digits_per_byte": -2.0,
+    "stutters_per_word": -4.0,
 }
 
 _SYMBOLS = b"#*$%&|<>"
@@ -79,9 +80,9 @@ def train_line_model(
     """Fit the line model on at most ``max_documents`` labelled documents, drawn by id hash.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); rows with a null are skipped, and
-    of several labels the lowest counts. Lines take their document's label, and the documents are
-    laid end to end, so that the chain sees runs of either kind begin and end. With no labelled
-    document the model has ``PRIOR_WEIGHTS``.
+    of several labels the lowest counts. Lines take their document's label. Since a bad document
+    has good lines too, a first fit on shuffled lines clears those that pass on their own merits.
+    With no labelled document the model has ``PRIOR_WEIGHTS``.
     """
     drawn = (
         labels.dropna(subset=["doc_id", "quality"])
@@ -101,7 +102,7 @@ def train_line_model(
     rows = rows.combine_chunks()
     features = rows.flatten().to_numpy().reshape(-1, len(PRIOR_WEIGHTS))
     marks = np.repeat(good.to_numpy(), rows.value_lengths().to_numpy() // len(PRIOR_WEIGHTS))
-    return fit_chain([(features, marks)], np.array(list(PRIOR_WEIGHTS.values())))
+    return _fit_lines(features, marks)
 
 
 def labelled_line_model(spark: SparkSession, folder: str) -> ChainCrf:
@@ -115,6 +116,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(documents, labelled_line_model(spark, data_dir)).drop("boilerplate_lines")
 
 
+def _fit_lines(features: np.ndarray, in_good_document: np.ndarray) -> ChainCrf:
+    prior = np.array(list(PRIOR_WEIGHTS.values()))
+    shuffled = np.random.default_rng(0).permutation(len(features))
+    without_context = fit_chain([(features[shuffled], in_good_document[shuffled])], prior)
+    is_content = in_good_document.copy()
+    is_content[shuffled] |= without_context.decode(features[shuffled])
+    return fit_chain([(features, is_content)], prior)
+
+
 def _judgement(model: ChainCrf, min_content_share: float) -> Column:
     return per_text(partial(_judge, model, min_content_share), whole_text(), _MEASURES)
 
@@ -150,19 +160,16 @@ def _worded_lines(text: bytes) -> list[tuple[int, bytes, list[bytes]]]:
 def _line_features(lines: list[tuple[int, bytes, list[bytes]]]) -> np.ndarray:
     rows, seen = [], set()
     for _, line, words in lines:
-        rows.append(
-            (
-                1.0,
-                math.log(min(len(words), 64)),
-                words[-1].endswith(_SENTENCE_ENDS),
-                min(_count(line, _SYMBOLS) / len(words), 1.0),
-                min(line.count(b"!") / len(words), 1.0),
-                _count(line, _CAPITALS) / len(line),
-                _count(line, _DIGITS) / len(line),
-                sum(map(operator.eq, words, words[1:])) / len(words),
-                line in seen,
-            )
+        rates = (
+            min(_count(line, _SYMBOLS) / len(words), 1.0),
+            min(line.count(b"!") / len(words), 1.0),
+            _count(line, _CAPITALS) / len(line),
+            _count(line, _DIGITS) / len(line),
+            sum(map(operator.eq, words, words[1:])) / len(words),
         )
+        log_words = math.log1p(len(words))
+        flags = (1.0, words[-1].endswith(_SENTENCE_ENDS), line in seen)
+        rows.append([*flags, log_words, *[rate * log_words for rate in rates]])
         seen.add(line)
     return np.array(rows, float).reshape(-1, len(PRIOR_WEIGHTS))
 
