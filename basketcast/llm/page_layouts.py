@@ -58,11 +58,12 @@ class _Composer:
         if self._style == "semantic" and self._chance(0.4):
             middle = f"<main>{middle}</main>"
         columns = self._random.sample([middle, self._some(self._sidebar, self._menu)], 2)
-        if self._chance(0.15):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
         bottom = self._some(self._unnamed_box, self._menu, self._footer, self._notice)
+        body = top + "".join(columns) + bottom
+        if self._chance(0.2):
+            body = f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
         wrapper = self._random.choice(["{}", "{}", "<div>{}</div>", '<div id="page">{}</div>'])
-        return f"<html><body>{wrapper.format(top + ''.join(columns) + bottom)}</body></html>"
+        return f"<html><body>{wrapper.format(body)}</body></html>"
 
     def _article(self) -> str:
         title = self._kept("h1", self._words(2, 10)) if self._chance(0.85) else ""
@@ -119,7 +120,7 @@ class _Composer:
         return self._part("sidebar", blurb + (self._link_list(9) if self._chance(0.7) else ""))
 
     def _footer(self) -> str:
-        legal = self._random.choice(["&copy; ", ""]) + self._sentence()
+        legal = self._random.choice(["&copy; ", "&copy; ", ""]) + self._phrase()
         return self._part("footer", self._some(self._menu, self._prose) + legal)
 
     def _notice(self) -> str:
@@ -128,12 +129,12 @@ class _Composer:
         return self._part("notice", wording + self._some(lambda: "<button>OK</button>"))
 
     def _advert(self) -> str:
-        pitch = self._random.choice([self._sentence(), self._link(8), self._prose()])
+        pitch = self._random.choice([self._phrase(), self._link(8), self._prose()])
         return self._part("advert", pitch)
 
     def _unnamed_box(self) -> str:
         """A notice or advert whose class name says nothing."""
-        inner = self._random.choice([self._sentence(), self._prose()])
+        inner = self._random.choice([self._phrase(), self._phrase(), self._prose()])
         return f'<div class="c{self._random.randrange(99)}">{inner}</div>'
 
     def _form(self) -> str:
@@ -172,6 +173,9 @@ class _Composer:
     def _link(self, most_words: int = 2) -> str:
         return f'<a href="/">{self._words(1, most_words)}</a>'
 
+    def _phrase(self) -> str:
+        return self._random.choice([self._sentence(), self._words(1, 3), self._words(3, 12)])
+
     def _sentence(self) -> str:
         return f"{self._words(3, 18)}."
 
