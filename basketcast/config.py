@@ -10,9 +10,6 @@ from basketcast.functions.days import EPOCH
 
 _PLAIN_NAME = re.compile(r"[a-z_][a-z0-9_]*")
 
-# Tables with more columns than this are stored in the wide format.
-WIDE_COLUMNS = 100
-
 
 def plain_name(name: str) -> str:
     """Return ``name`` if it is safe both as a SQL identifier and as a folder name."""
@@ -29,8 +26,8 @@ class Settings:
         storage: Folder that all executors can reach, on any file system Spark can write to.
         database: Catalog database that holds the tables.
         table_format: File format of the tables, such as ``parquet`` or ``orc``.
-        wide_format: File format of the feature tables. Spark writes hundreds of columns about
-            twice as fast in ORC as in Parquet.
+        wide_format: File format of the feature tables, whose writers ask for it by name. Spark
+            writes hundreds of columns about twice as fast in ORC as in Parquet.
         epoch: The date that day number 1 stands for when CSV files are loaded.
     """
 
@@ -45,6 +42,3 @@ class Settings:
             raise ValueError("a storage folder is required")
         for name in (self.database, self.table_format, self.wide_format):
             plain_name(name)
-
-    def format_for(self, column_count: int) -> str:
-        return self.wide_format if column_count > WIDE_COLUMNS else self.table_format

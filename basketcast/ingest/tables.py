@@ -23,10 +23,11 @@ def load_table(
 ) -> DataFrame:
     """Replace ``table`` with the CSV text at ``path``, with dates in place of day numbers.
 
-    Column types are taken from the text unless ``columns`` declares them.
+    Column types are taken from the text unless ``columns`` declares them. A malformed line stops
+    the load and leaves the old table in place.
     """
     rows = read_csv(warehouse.spark, path, columns, free_text=table != TRANSACTIONS)
-    return warehouse.replace(table, convert_days(rows, warehouse.settings.epoch))
+    return warehouse.replace(table, _in_day_order(convert_days(rows, warehouse.settings.epoch)))
 
 
 def load_transactions(warehouse: Warehouse, path: str) -> DataFrame:
@@ -40,7 +41,12 @@ def load_products(warehouse: Warehouse, path: str) -> DataFrame:
 
 
 def store_adjusted(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
-    return warehouse.replace(ADJUSTED, adjust_lines(transactions))
+    return warehouse.replace(ADJUSTED, adjust_lines(_in_day_order(transactions)))
+
+
+def _in_day_order(rows: DataFrame) -> DataFrame:
+    """Sort each file by day, so that a window's filter skips most of it by its statistics."""
+    return rows.sortWithinPartitions("day") if "day" in rows.columns else rows
 
 
 def transactions_adj(

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketcast.session import task_count
 from basketcast.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -46,10 +47,7 @@ def with_running_total(
 
 def _sliced(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """The rows with their ``slice``, and a ``place`` that rises by one from row to row in it."""
-    spark = frame.sparkSession
-    slices = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
+    slices = task_count(frame.sparkSession)
     in_order = frame.repartitionByRange(slices, *group, *order).sortWithinPartitions(*group, *order)
     numbers = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     return materialize(in_order.withColumns(numbers))

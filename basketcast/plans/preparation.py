@@ -10,27 +10,32 @@ from basketcast.concurrency import side_by_side
 from basketcast.config import Settings
 from basketcast.functions.literals import quoted
 from basketcast.ingest.tables import TRANSACTIONS, load_table, store_adjusted
+from basketcast.labels.training import TRAINING_TABLE
 from basketcast.sources.schemas import TABLE_OF_FILE
 from basketcast.sources.warehouse import Warehouse
 from basketcast.store.backfill import FEATURE_TABLE
 
 
 def prepare(
-    spark: SparkSession, settings: Settings, csv_dir: str, reset: bool = False
+    spark: SparkSession, settings: Settings, csv_dir: str, reset: bool = False, use: bool = False
 ) -> DataFrame:
     """Load the source files as tables, add the adjusted transactions, and list the database.
 
     Every table is replaced, so the run can be repeated or started again after a stop. The stored
-    feature table is dropped, since it was built from the data that is being replaced.
+    feature and training tables are dropped, since they were built from the data being replaced.
 
     Args:
         csv_dir: Holds a file or folder ``<name>.csv`` for each source, such as ``product.csv``.
         reset: Drop the whole database first, with any other tables in it.
+        use: Make the database the session's current one, so that SQL can name its tables alone.
     """
     warehouse = Warehouse(spark, settings)
     if reset:
         warehouse.reset()
-    warehouse.drop(FEATURE_TABLE)
+    if use:
+        warehouse.use()
+    for derived in (FEATURE_TABLE, TRAINING_TABLE):
+        warehouse.drop(derived)
 
     def load(source: str) -> None:
         table = TABLE_OF_FILE[source]

@@ -26,6 +26,12 @@ def build_session(
     return builder.config(map={**RECOMMENDED, **(options or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many parts to cut work into: the shuffle partitions, and at least one for each core."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL options for the length of a block, except those that the session has set itself."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.functions.literals import ddl
@@ -18,6 +18,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Unless all columns are parsed, a line with the wrong number of fields goes unnoticed.
+_STRICT = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
+
 
 def read_csv(
     spark: SparkSession,
@@ -27,6 +30,9 @@ def read_csv(
 ) -> DataFrame:
     """Read a file, or a folder of files with the same header. Names come back in lower case.
 
+    A line with too few or too many fields, or a value that its column's type cannot hold exactly,
+    stops the job with an error that shows it.
+
     Args:
         path: Where to read. Files whose headers disagree stop the job.
         columns: Names and types to read, found in the header whatever their case and order;
@@ -35,14 +41,26 @@ def read_csv(
         free_text: Whether fields may hold line breaks. False saves a pass that looks for them.
     """
     spanning = free_text and _has_spanning_fields(spark, path)
-    reader = spark.read.options(**_DIALECT, multiLine=spanning, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, **_STRICT, multiLine=spanning)
     if columns is None:
         table = reader.options(inferSchema=True, preferDate=False).csv(path)
         return table.toDF(*(name.lower() for name in table.columns))
 
     header = [name.lower() for name in reader.csv(path).columns]
-    table = reader.schema(ddl({name: columns.get(name, "string") for name in header})).csv(path)
-    return conform(table, columns)
+    # Spark's reader would round a decimal with too many places, so those are read as text first.
+    decimals = [name for name in header if columns.get(name, "").startswith("decimal")]
+    kinds = {name: "string" if name in decimals else columns.get(name, "string") for name in header}
+    table = reader.schema(ddl(kinds)).csv(path)
+    return conform(table.withColumns({n: _exact(n, columns[n]) for n in decimals}), columns)
+
+
+def _exact(name: str, kind: str) -> Column:
+    """A text column as a decimal type, without rounding."""
+    scale = int(kind.rstrip(")").split(",")[1])
+    text = F.col(name)
+    plain = text.rlike(rf"\A\s*[+-]?[0-9]*(\.[0-9]{{0,{scale}}}0*)?\s*\z")
+    complaint = F.raise_error(F.concat(F.lit(f"{name} is not a {kind}: "), text))
+    return F.coalesce(F.when(plain, text.try_cast(kind)), F.when(text.isNotNull(), complaint))
 
 
 def _has_spanning_fields(spark: SparkSession, path: str) -> bool:

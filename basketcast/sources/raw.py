@@ -14,6 +14,7 @@ from basketcast.functions.literals import ddl
 from basketcast.operators.adjust import adjust_lines
 from basketcast.operators.pairs import household_lines, pair_lines
 from basketcast.operators.windows import SNAPSHOT_DAYS, SnapshotDays
+from basketcast.sources import files
 from basketcast.sources.schemas import RAW_TABLES, TABLE_OF_FILE, conform
 from basketcast.sources.warehouse import Layout
 
@@ -35,13 +36,21 @@ class RawTables:
 
     def read(self, name: str) -> DataFrame:
         """A table with its days as they are stored."""
+        location, layout = self._locate(name)
+        if layout is None:
+            return self.spark.read.schema(ddl(RAW_TABLES[name])).parquet(location)
+        table = self.spark.read.load(location, layout.file_format, ddl(layout.columns))
+        dates = {column: kind for column, kind in table.dtypes if kind == "date"}
+        return conform(table, RAW_TABLES[name] | dates)
+
+    def fingerprint(self, *names: str) -> str:
+        """A digest that changes whenever a file of these tables does."""
+        return files.fingerprint(self.spark, [self._locate(name)[0] for name in names])
+
+    def _locate(self, name: str) -> tuple[str, Layout | None]:
         loaded = f"{self.folder}/{TABLE_OF_FILE.get(name, name)}"
-        if layout := Layout.at(self.spark, loaded):
-            table = self.spark.read.load(loaded, layout.file_format, ddl(layout.columns))
-            dates = {column: kind for column, kind in table.dtypes if kind == "date"}
-            return conform(table, RAW_TABLES[name] | dates)
-        reader = self.spark.read.schema(ddl(RAW_TABLES[name]))
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        layout = Layout.at(self.spark, loaded)
+        return layout.location(loaded) if layout else f"{self.folder}/{name}.parquet", layout
 
     def dated(self, name: str) -> DataFrame:
         """A table with dates in place of day numbers."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from typing import Generic, TypeVar
 
@@ -26,10 +26,11 @@ class PartitionedTable(Generic[Value]):
     column: str
     _parse: Callable[[str], Value]
 
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, wide: bool = False) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.name = name
+        self._wide = wide
         self._path = warehouse.path(name)
 
     def _folder(self, value: Value | str) -> str:
@@ -60,7 +61,9 @@ class PartitionedTable(Generic[Value]):
         reader = self.spark.read.format(layout.file_format).schema(ddl(layout.columns))
         return reader.load([self._folder(value) for value in finished], basePath=self._path)
 
-    def overwrite(self, rows: DataFrame, values: Sequence[Value], note: str = "finished") -> None:
+    def overwrite(
+        self, rows: DataFrame, values: Sequence[Value], notes: Mapping[Value, str] | None = None
+    ) -> None:
         """Replace the partitions of ``values`` with ``rows`` and leave all others untouched.
 
         ``rows`` must hold no other value. A value without rows is stored as an empty partition.
@@ -81,18 +84,20 @@ class PartitionedTable(Generic[Value]):
             nothing = rows.drop(self.column).limit(0)
             nothing.write.format(layout.file_format).mode("overwrite").save(folder)
         folders = [self._folder(value) for value in values]
-        for folder in folders:
-            self.warehouse.mark(folder, note)
+        for value, folder in zip(values, folders):
+            self.warehouse.mark(folder, notes[value] if notes else "finished")
         if not self.warehouse.register(self.name, layout):
             self.warehouse.add_partitions(self.name, folders)
         log.info("stored %s for %s %s to %s", self.name, self.column, min(values), max(values))
 
     def _open(self, rows: DataFrame) -> Layout:
-        wanted = self.warehouse.layout_for(rows, self.column, incremental=True)
+        wanted = self.warehouse.layout_for(
+            rows, self._wide, partition_by=[self.column], incremental=True
+        )
         stored = self.warehouse.layout(self.name)
         if stored is None:
             self.warehouse.declare(self.name, wanted)
-        elif stored.columns != wanted.columns:
+        elif stored.columns != wanted.columns or not stored.incremental:
             raise ValueError(f"table {self.name} is stored with other columns; drop it first")
         return stored or wanted
 
@@ -126,7 +131,7 @@ class BatchTable(PartitionedTable[int]):
         return max(self.finished(), default=-1) + 1
 
     def append(self, rows: DataFrame, batch_id: int, note: str = "finished") -> None:
-        self.overwrite(rows.withColumn(self.column, F.lit(batch_id)), [batch_id], note)
+        self.overwrite(rows.withColumn(self.column, F.lit(batch_id)), [batch_id], {batch_id: note})
 
     def rows(self, batches: Sequence[int] | None = None) -> DataFrame:
         return self.read(batches).drop(self.column)
@@ -142,7 +147,8 @@ class KeyedTable:
 
     An upsert writes only the changed rows, as a new batch, and reading takes each key's row from
     the newest batch that has one. No stored row is rewritten in place, so a stop cannot lose any.
-    Every ``merge_every`` batches the whole table is written, which keeps reads short.
+    Every ``merge_every`` batches the whole table is written, which keeps reads short. That suits
+    tables of current values; one that grows with the days belongs in ``sources.day_tables``.
     """
 
     _WHOLE = "whole table"
@@ -162,7 +168,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table from this batch on."""
         self._batches.append(rows, batch_id, self._WHOLE)
-        self._publish(rows.columns, [batch_id])
+        self._publish(rows, [batch_id])
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert ``rows``, one per key, in place of any stored rows with the same keys."""
@@ -176,7 +182,7 @@ class KeyedTable:
             self.replace(self._newest(versions), batch_id)
         else:
             self._batches.append(rows, batch_id, "changed rows")
-            self._publish(rows.columns, [*live, batch_id])
+            self._publish(rows, [*live, batch_id])
 
     def read(self) -> DataFrame:
         return self._merged(self._live())
@@ -209,12 +215,14 @@ class KeyedTable:
         aged = versions.withColumn("age", F.expr(self._age_sql()))
         return aged.where("age = 1").drop("age", self._batches.column)
 
-    def _publish(self, columns: Sequence[str], live: Sequence[int]) -> None:
-        """Point a catalog view with the table's name at the current rows."""
-        self.warehouse.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.warehouse.qualified(self.name)} AS "
-            f"SELECT {', '.join(columns)} FROM ("
+    def _publish(self, rows: DataFrame, live: Sequence[int]) -> None:
+        """Point a view with the table's name at the current rows."""
+        view = (
+            f"SELECT {', '.join(rows.columns)} FROM ("
             f"SELECT *, {self._age_sql()} AS age "
             f"FROM {self.warehouse.qualified(self._batches.name)} "
             f"WHERE {self._batches.column} BETWEEN {live[0]} AND {live[-1]}) WHERE age = 1"
         )
+        layout = self.warehouse.layout_for(rows, view_of=self._batches.name, view=view)
+        self.warehouse.declare(self.name, layout)
+        self.warehouse.register(self.name, layout)

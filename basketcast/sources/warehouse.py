@@ -1,8 +1,9 @@
 """A catalog database whose tables live under one storage folder.
 
 Storage is the source of truth. A table, or a partition of one, counts as stored only while its
-marker file says so, and the marker is written last. Jobs can therefore be stopped at any point
-and resumed in a new session, with or without a metastore.
+marker file says so, and the marker is written last. A table is replaced by writing a new version
+beside the old one. Jobs can therefore be stopped at any point and resumed in a new session, with
+or without a metastore.
 """
 
 from __future__ import annotations
@@ -10,12 +11,12 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketcast.config import WIDE_COLUMNS, Settings, plain_name
+from basketcast.config import Settings, plain_name
 from basketcast.functions.literals import ddl, quoted
 from basketcast.session import default_options
 from basketcast.sources import files
@@ -26,6 +27,11 @@ log = logging.getLogger(__name__)
 # Holds a note while the data beside it is complete. Emptying it withdraws that data.
 MARKER = "_FINISHED"
 
+# What stands for null in the name of a partition's folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_VERSION = "version-"
+
 _WIDE_WRITE = {
     # Feature rows grow a hundredfold after their last shuffle, so partitions that look small there
     # must not be merged into fewer tasks than the cluster has cores.
@@ -39,24 +45,49 @@ _WIDE_WRITE = {
 class Layout:
     """What a new session needs to know in order to read a table.
 
-    An ``incremental`` table is written a partition at a time, each with a marker of its own.
+    Attributes:
+        incremental: The table is written a partition at a time, each with a marker of its own.
+        wide: It is a feature table, with hundreds of columns.
+        version: Which version holds the rows, for a table that is replaced whole.
+        built_from: A fingerprint of the input, for jobs that reuse a table while it is current.
+        view_of: The table that this one is a view of, by the SQL in ``view``.
     """
 
     file_format: str
     columns: dict[str, str]
-    partition_by: str | None = None
+    partition_by: Sequence[str] = ()
     incremental: bool = False
+    wide: bool = False
+    version: int = 0
+    built_from: str = ""
+    view_of: str = ""
+    view: str = ""
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Layout | None:
         """The layout of the table in a folder, or None if it holds no complete table."""
         note = files.read_text(spark, f"{folder}/{MARKER}")
+        if not note and (newest := _newest_version(_marked(spark, f"{folder}/{_VERSION}*"))):
+            note = files.read_text(spark, f"{folder}/{_VERSION}{newest}/{MARKER}")
         return cls(**json.loads(note)) if note else None
 
+    def location(self, folder: str) -> str:
+        """Where in the table's folder its rows are."""
+        return f"{folder}/{_VERSION}{self.version}" if self.version else folder
+
     @property
     def write_options(self) -> dict[str, str]:
         """The session options that suit writing such a table."""
-        return _WIDE_WRITE if len(self.columns) > WIDE_COLUMNS else {}
+        return _WIDE_WRITE if self.wide else {}
+
+
+def _marked(spark: SparkSession, pattern: str) -> list[str]:
+    markers = files.sizes(spark, f"{pattern}/{MARKER}")
+    return [path.removesuffix(f"/{MARKER}") for path, size in markers.items() if size]
+
+
+def _newest_version(folders: Iterable[str]) -> int:
+    return max((int(folder.rsplit(_VERSION, 1)[1]) for folder in folders), default=0)
 
 
 def temporary_settings(spark: SparkSession) -> Settings:
@@ -65,7 +96,7 @@ def temporary_settings(spark: SparkSession) -> Settings:
 
 
 class Warehouse:
-    """Opens the database named in the settings, creating it if need be."""
+    """Opens the database named in the settings, creating it and listing its tables if need be."""
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark = spark
@@ -74,6 +105,7 @@ class Warehouse:
         generations = files.sizes(spark, f"{self._root}/v[0-9]*")
         self._generation = max((int(path.rsplit("/v", 1)[1]) for path in generations), default=1)
         self._create()
+        self._register_stored()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -98,6 +130,13 @@ class Warehouse:
         if not files.exists(self.spark, location):
             raise ValueError(f"database {database} already exists with another storage folder")
 
+    def _register_stored(self) -> None:
+        folders = files.sizes(self.spark, f"{self.folder}/*")
+        layouts = {path.rsplit("/", 1)[1]: Layout.at(self.spark, path) for path in folders}
+        stored = [(table, layout) for table, layout in layouts.items() if layout]
+        for table, layout in sorted(stored, key=lambda entry: bool(entry[1].view)):
+            self.register(table, layout)
+
     def reset(self) -> None:
         """Drop the database with all its tables, and create it again in a new, empty folder."""
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.settings.database}` CASCADE")
@@ -113,11 +152,10 @@ class Warehouse:
         shown = self.spark.sql(f"SHOW TABLES IN `{self.settings.database}`").collect()
         return sorted(row.tableName for row in shown if not row.isTemporary)
 
-    def layout_for(
-        self, rows: DataFrame, partition_by: str | None = None, incremental: bool = False
-    ) -> Layout:
-        columns = dict(rows.dtypes)
-        return Layout(self.settings.format_for(len(columns)), columns, partition_by, incremental)
+    def layout_for(self, rows: DataFrame, wide: bool = False, **details) -> Layout:
+        """The layout for storing ``rows``, with any further ``details`` of a :class:`Layout`."""
+        file_format = self.settings.wide_format if wide else self.settings.table_format
+        return Layout(file_format, dict(rows.dtypes), wide=wide, **details)
 
     def layout(self, table: str) -> Layout | None:
         """How a table is stored, or None if it is not."""
@@ -125,17 +163,21 @@ class Warehouse:
 
     def declare(self, table: str, layout: Layout) -> None:
         """Record that a table is stored, and how."""
-        self.mark(self.path(table), json.dumps(asdict(layout)))
+        self.mark(layout.location(self.path(table)), json.dumps(asdict(layout)))
 
     def register(self, table: str, layout: Layout) -> bool:
         """Add a table and its complete partitions to the catalog. False if it was there."""
         name = self.qualified(table)
+        if layout.view:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {layout.view}")
+            return True
         if self.spark.catalog.tableExists(name):
             return False
-        partitioned = f"PARTITIONED BY ({layout.partition_by})" if layout.partition_by else ""
+        by = ", ".join(layout.partition_by)
         self.spark.sql(
             f"CREATE TABLE {name} ({ddl(layout.columns)}) USING {layout.file_format} "
-            f"{partitioned} LOCATION {quoted(self.path(table))}"
+            f"{by and f'PARTITIONED BY ({by})'} "
+            f"LOCATION {quoted(layout.location(self.path(table)))}"
         )
         if layout.incremental:
             self.add_partitions(table, self.marked(f"{self.path(table)}/*=*"))
@@ -145,24 +187,42 @@ class Warehouse:
 
     def add_partitions(self, table: str, folders: Iterable[str]) -> None:
         """Show the partitions in ``<column>=<value>`` folders to readers that use the catalog."""
-        specs = (folder.rsplit("/", 1)[1].split("=") for folder in folders)
-        if added := " ".join(f"PARTITION ({column} = '{value}')" for column, value in specs):
+
+        def spec(folder: str) -> str:
+            levels = folder.removeprefix(f"{self.path(table)}/").split("/")
+            return ", ".join("{} = '{}'".format(*level.split("=")) for level in levels)
+
+        if added := " ".join(f"PARTITION ({spec(folder)})" for folder in folders):
+            added = added.replace(quoted(NULL_PARTITION), "null")
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {added}")
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a table, schema included, and return it as read back."""
-        layout = self.layout_for(rows, partition_by)
-        self.drop(table)
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        wide: bool = False,
+        built_from: str = "",
+    ) -> DataFrame:
+        """Replace a table, schema included, and return it as read back.
+
+        The old rows are left alone, so ``rows`` may be derived from them and a failed write
+        changes nothing.
+        """
+        folder = self.path(table)
+        layout = self.layout_for(
+            rows,
+            wide,
+            partition_by=[partition_by] if partition_by else [],
+            version=_newest_version(files.sizes(self.spark, f"{folder}/{_VERSION}*")) + 1,
+            built_from=built_from,
+        )
         with default_options(self.spark, layout.write_options):
-            rows.write.saveAsTable(
-                self.qualified(table),
-                format=layout.file_format,
-                mode="overwrite",
-                partitionBy=partition_by,
-                path=self.path(table),
-                partitionOverwriteMode="static",
-            )
+            rows.write.save(layout.location(folder), layout.file_format, partitionBy=partition_by)
+        self._unregister(table)
         self.declare(table, layout)
+        self._withdraw(table, spare=layout.location(folder))
+        self.register(table, layout)
         log.info("replaced %s", self.qualified(table))
         return self.spark.table(self.qualified(table))
 
@@ -175,11 +235,25 @@ class Warehouse:
         return self.spark.table(self.qualified(table))
 
     def drop(self, table: str) -> None:
-        """Drop a table if there is one. Its files stay until they are written over."""
-        for pattern in (f"{self.path(table)}/*=*", self.path(table)):
-            for folder in self.marked(pattern):
-                self.mark(folder, "")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        """Drop a table if there is one, and what it is a view of. Its files stay."""
+        layout = self.layout(table)
+        self._unregister(table)
+        self._withdraw(table)
+        if layout and layout.view_of:
+            self.drop(layout.view_of)
+
+    def _unregister(self, table: str) -> None:
+        name, catalog = self.qualified(table), self.spark.catalog
+        if catalog.tableExists(name):
+            kind = "VIEW" if catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {name}")
+
+    def _withdraw(self, table: str, spare: str = "") -> None:
+        folder = self.path(table)
+        for pattern in (f"{folder}/*=*", folder, f"{folder}/{_VERSION}*"):
+            for complete in self.marked(pattern):
+                if complete != spare:
+                    self.mark(complete, "")
 
     def mark(self, folder: str, note: str = "finished") -> None:
         files.write_text(self.spark, f"{folder}/{MARKER}", note)
@@ -190,5 +264,4 @@ class Warehouse:
 
     def marked(self, pattern: str) -> list[str]:
         """The complete folders among those that match a glob pattern."""
-        markers = files.sizes(self.spark, f"{pattern}/{MARKER}")
-        return [path.removesuffix(f"/{MARKER}") for path, size in markers.items() if size]
+        return _marked(self.spark, pattern)

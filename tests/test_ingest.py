@@ -52,6 +52,17 @@ def test_declared_columns_are_found_by_name(warehouse, tmp_path):
     assert (str(loaded.sales_value), loaded.day, loaded.basket_id) == ("1.50", on(2), None)
 
 
+@pytest.mark.parametrize("bad", ["abc,2,x", "1.505,2,x", '"1,50",2,x', "1,two,x", "1,2", "1,2,x,y"])
+def test_malformed_line_stops_the_load_and_keeps_the_old_table(warehouse, tmp_path, bad):
+    # These lines are broken on purpose.
+    for name, text in [("good", " -1.500,2,x"), ("bad", bad)]:
+        (tmp_path / f"{name}.csv").write_text(f"SALES_VALUE,DAY,EXTRA\n{text}\n")
+    load_transactions(warehouse, str(tmp_path / "good.csv"))
+    with pytest.raises(Exception, match="sales_value is not a decimal|MALFORMED"):
+        load_transactions(warehouse, str(tmp_path / "bad.csv"))
+    assert warehouse.read("transactions").first().sales_value == -1.5
+
+
 def test_types_are_inferred_and_days_follow_the_epoch(spark, warehouse, tmp_path):
     path = tmp_path / "other.csv"
     path.write_text("Posting_DAY,day_no,price,code\n2,2,1.5,51000000000\n,3,2,1\n")
@@ -80,8 +91,10 @@ def test_preparation_builds_the_database_anew(spark, odd, warehouse, tmp_path):
     assert_same_rows(warehouse.read(ADJUSTED), run_sql(odd.folder, definition("transactions_adj")))
 
     del tables["bystander"]
-    again = prepare(spark, warehouse.settings, str(tmp_path), reset=True)
+    session = spark.newSession()
+    again = prepare(session, warehouse.settings, str(tmp_path), reset=True, use=True)
     assert sorted(again.collect()) == sorted(tables.values())
+    assert session.table("products").count() == tables["products"].row_count
 
 
 def test_bad_lines_are_quarantined_once_with_their_text(spark, odd_dir, warehouse):

@@ -77,3 +77,11 @@ def test_job_is_run_and_its_result_saved(spark, odd_dir, warehouse, monkeypatch,
     cli.main(["run", "window_coverage", "--data", odd_dir, "--save-as", "coverage", *where])
     assert "1yr" in capsys.readouterr().out
     assert warehouse.read("coverage").count() == 4
+
+
+def test_job_can_be_saved_as_its_own_table(spark, odd, warehouse, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    where = ["--storage", warehouse.settings.storage, "--database", warehouse.settings.database]
+    name = "transactions_adj"
+    cli.main(["run", name, "--data", odd.folder, "--save-as", name, *where])
+    assert warehouse.read(name).count() == odd.transactions.count()
