@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketcast.functions.days import EPOCH, day_bounds, period_end, shift
-from basketcast.operators.pairs import HOUSEHOLD
+from basketcast.functions.days import EPOCH, last_period_end, on_days, period_end, shift
+from basketcast.operators.lookup import look_up
+from basketcast.operators.pairs import HOUSEHOLD, PAIR
 from basketcast.operators.windows import HORIZON, SnapshotDays
+from basketcast.sources.day_tables import DayLog, Days
 from basketcast.sources.raw import RawTables
-from basketcast.sources.tables import BatchTable, SnapshotTable
+from basketcast.sources.tables import SnapshotTable
 from basketcast.sources.warehouse import Warehouse
 from basketcast.streaming.runner import append_unseen, for_new_rows
-from basketcast.targeting.baseline import period_scores
+from basketcast.targeting.baseline import PERIODS, period_scores
+
+BASELINE_TABLE = "baseline_scores"
 
 _CHECKOUT = [*HOUSEHOLD, "basket_id", "day"]
+_OFFERED_TO = ["as_of", *HOUSEHOLD]
 
 
 def ranked_scores(pair_lines: DataFrame, periods: SnapshotDays) -> DataFrame:
@@ -25,33 +32,53 @@ def ranked_scores(pair_lines: DataFrame, periods: SnapshotDays) -> DataFrame:
     return period_scores(pair_lines, periods).withColumn("rank", F.row_number().over(best_first))
 
 
+def refresh_scores(table: SnapshotTable, pair_lines: DataFrame, days: SnapshotDays) -> list[date]:
+    """Store the scores of those ``days`` whose lines have changed since, and return these days.
+
+    A day is noted with checksums of the periods behind it, which take one scan of the lines.
+    """
+    checksum = F.sum(F.xxhash64(*PAIR).cast("decimal(20,0)"))
+    by_period = dict(pair_lines.groupBy(period_end(HORIZON)).agg(checksum).collect())
+    notes = {}
+    for day in days.dates:
+        behind = [by_period.get(end) for end in SnapshotDays(day, PERIODS, HORIZON).dates]
+        notes[day] = hashlib.sha256(repr(behind).encode()).hexdigest()
+    if stale := [day for day, note in notes.items() if table.note(day) != note]:
+        scores = ranked_scores(on_days(pair_lines, shift(stale[0], -PERIODS * HORIZON)), days)
+        table.overwrite(scores.where(F.col("as_of").isin(stale)), stale, notes)
+    return stale
+
+
 def answer(checkouts: DataFrame, offers: DataFrame) -> DataFrame:
-    """Add the last ``as_of`` before each checkout's day, and the household's offer for that day."""
-    previous_end = F.date_sub(period_end(HORIZON), HORIZON)
+    """Add the last ``as_of`` before each checkout's day, and the household's offer for that day.
+
+    The checkouts of the busiest cards are answered where they are, not in one task per card.
+    """
+    dated = checkouts.withColumn("as_of", F.date_sub(period_end(HORIZON), HORIZON))
+    wanted = dated.groupBy(*_OFFERED_TO).count().join(offers, _OFFERED_TO, "left")
     return (
-        checkouts.withColumn("as_of", F.when(previous_end >= EPOCH, previous_end))
-        .join(offers, ["as_of", *HOUSEHOLD], "left")
+        look_up(dated, wanted, _OFFERED_TO, weight="count", spread="basket_id")
+        .withColumn("as_of", F.when(F.col("as_of") >= EPOCH, F.col("as_of")))
         .select(*_CHECKOUT, "as_of", "commodity_desc", "score")
     )
 
 
+def _answer_from(scores: SnapshotTable, checkouts: DataFrame, days: Days) -> DataFrame:
+    periods = {last_period_end(HORIZON, shift(day, -1)) for day in days}
+    return answer(checkouts, scores.read(scores.finished(periods)).where("rank = 1"))
+
+
 def stream_checkout_offers(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store scores for every 30th day, then answer each arriving basket once from them."""
+    """Bring the scores of every 30th day up to date, then answer each arriving basket once."""
     raw = RawTables(spark, data_dir)
     warehouse = warehouse or Warehouse.temporary(spark)
     periods = SnapshotDays.period_ends(HORIZON, raw.earliest_day, raw.latest_day)
-    scores = SnapshotTable(warehouse, "baseline_scores")
-    scores.overwrite(ranked_scores(raw.pair_lines, periods), periods.dates)
-    best = warehouse.replace("best_offers", scores.read(periods.dates).where("rank = 1"))
-    answers = BatchTable(warehouse, "checkout_offers")
-
-    def store(checkouts: DataFrame, batch_id: int) -> None:
-        oldest = day_bounds(checkouts)[0] or raw.latest_day
-        offers = best.where(F.col("as_of") >= shift(oldest, -HORIZON))
-        append_unseen(answers, checkouts, batch_id, partial(answer, offers=offers))
-
+    scores = SnapshotTable(warehouse, BASELINE_TABLE)
+    refresh_scores(scores, raw.pair_lines, periods)
+    answers = DayLog(warehouse, "checkout_offers")
+    store = partial(append_unseen, answers, complete=partial(_answer_from, scores))
     arriving = raw.stream("transaction_data").select(*_CHECKOUT).dropna()
     for_new_rows(arriving, warehouse, answers.name, store)
-    return answers.rows()
+    return answers.read()

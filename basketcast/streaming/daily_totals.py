@@ -9,10 +9,10 @@ from basketcast.functions.days import is_late
 from basketcast.functions.literals import named
 from basketcast.functions.money import cents_sql, from_cents
 from basketcast.operators.pairs import HOUSEHOLD
+from basketcast.sources.day_tables import DayLog, DayTable, days_in
 from basketcast.sources.raw import RawTables
-from basketcast.sources.tables import BatchTable, KeyedTable
 from basketcast.sources.warehouse import Warehouse
-from basketcast.streaming.runner import for_new_rows, on_same_days
+from basketcast.streaming.runner import for_new_rows
 
 _KEYS = [*HOUSEHOLD, "day"]
 _AMOUNTS = ("amount_list", "instore_discount", "amount_paid")
@@ -42,19 +42,15 @@ def day_totals(parts: DataFrame) -> DataFrame:
 def stream_daily_totals(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep each household's daily totals current. A batch rewrites only the days it touches."""
+    """Keep each household's daily totals current. A batch opens only the days it touches."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    stored_parts = BatchTable(warehouse, "basket_parts")
-    totals = KeyedTable(warehouse, "household_daily_totals", _KEYS)
+    parts = DayLog(warehouse, "basket_parts")
+    totals = DayTable(warehouse, "household_daily_totals")
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        stored_parts.append(basket_parts(lines).sortWithinPartitions("day"), batch_id)
-        parts = stored_parts.rows([batch_id])
-        if (earlier := stored_parts.before(batch_id)) is not None:
-            touched = parts.select(*_KEYS).distinct()
-            same_days = on_same_days(earlier, parts)
-            parts = parts.unionByName(same_days.join(touched, _KEYS, "left_semi"))
-        totals.upsert(day_totals(parts), batch_id)
+        days = days_in(lines)
+        parts.append(basket_parts(lines), days, batch_id)
+        totals.overwrite(day_totals(parts.read(days)), days)
 
     for_new_rows(RawTables(spark, data_dir).arriving_lines, warehouse, totals.name, store)
     return totals.read()

@@ -48,9 +48,10 @@ class DeliveryLoader:
 
     def store(self, files: DataFrame, batch_id: int) -> None:
         arrived = materialize(
-            files.groupBy(*_FILE, "file_text")
-            .agg(*named(deliveries="count(*)", first_received_at="min(received_at)"))
-            .withColumn("digest", F.sha2("file_text", 256))
+            files.groupBy(*_FILE, F.sha2("file_text", 256).alias("digest")).agg(
+                *named(deliveries="count(*)", first_received_at="min(received_at)"),
+                F.first("file_text").alias("file_text"),
+            )
         )
         seen = self.versions.before(batch_id)
         new = arrived if seen is None else arrived.join(seen, _VERSION, "left_anti")

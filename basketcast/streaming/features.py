@@ -17,9 +17,9 @@ from basketcast.functions.money import cents_sql
 from basketcast.operators.pairs import HOUSEHOLD, PAIR, household_lines, pair_lines
 from basketcast.operators.windows import WINDOWS
 from basketcast.sources.raw import RawTables
-from basketcast.sources.tables import KeyedTable
+from basketcast.sources.tables import BatchTable, KeyedTable
 from basketcast.sources.warehouse import Warehouse
-from basketcast.streaming.runner import DatedBatches, for_changed_groups, for_new_rows
+from basketcast.streaming.runner import Progress, for_changed_groups, for_new_rows
 
 _ROLLING = [WINDOWS[name] for name in ("30d", "60d", "90d")]
 
@@ -41,23 +41,24 @@ class RollingFeatures:
 
     def __init__(self, warehouse: Warehouse, products: DataFrame) -> None:
         self.products = products
-        self.pair_days = DatedBatches(warehouse, "recent_pair_days")
+        self.pair_days = BatchTable(warehouse, "recent_pair_days")
+        self.progress = Progress(warehouse, self.pair_days.name)
         self.features = KeyedTable(warehouse, "current_pair_features", PAIR)
 
     def store(self, lines: DataFrame, batch_id: int) -> None:
         """Update the batch's pairs, or all pairs when the batch moves the windows on."""
-        previous, as_of = self.pair_days.progress(lines, batch_id)
+        previous, as_of = self.progress.advance(lines, batch_id)
         oldest = _ROLLING[-1].first_day(as_of)
         totals = (
             pair_lines(on_days(lines, oldest), self.products)
             .groupBy(*PAIR, "day")
             .agg(*named(lines="count(*)", cents=f"sum({cents_sql('amount_paid')})"))
         )
-        self.pair_days.append(totals, batch_id, as_of.isoformat())
+        self.pair_days.append(totals, batch_id)
 
         # Batches that ended before the longest window starts are never read again.
         newest_first = range(batch_id, -1, -1)
-        live = takewhile(lambda batch: self.pair_days.latest_day(batch) >= oldest, newest_first)
+        live = takewhile(lambda batch: self.progress.latest_day(batch) >= oldest, newest_first)
         recent = on_days(self.pair_days.rows(list(live)), oldest)
         if as_of > previous:
             self.features.replace(rolling_features(recent, as_of), batch_id)

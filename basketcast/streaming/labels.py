@@ -16,10 +16,10 @@ from basketcast.functions.literals import named
 from basketcast.labels.purchases import LABEL
 from basketcast.operators.pairs import PAIR, pair_lines
 from basketcast.operators.windows import HORIZON, SnapshotDays
+from basketcast.sources.day_tables import DayLog, DayTable, days_in
 from basketcast.sources.raw import RawTables
-from basketcast.sources.tables import KeyedTable
 from basketcast.sources.warehouse import Warehouse
-from basketcast.streaming.runner import DatedBatches, for_new_rows
+from basketcast.streaming.runner import Progress, for_new_rows
 
 _KEYS = ["as_of", *PAIR]
 
@@ -30,50 +30,42 @@ def mature_days(latest: date) -> list[date]:
     return SnapshotDays.period_ends(HORIZON, EPOCH, newest).dates if newest >= EPOCH else []
 
 
-def _by_snapshot(counts: DataFrame, days: list[date]) -> DataFrame:
-    """The counts that bear on some snapshots, under each ``as_of`` they end on or follow."""
-    periods = [shift(day, ahead) for day in days for ahead in (0, HORIZON)]
+def labels_on(counts: DataFrame, days: list[date]) -> DataFrame:
+    """The labels of some snapshots, from the counts of the periods that end on or follow them."""
+    totals = {"line_items_cmd_30d": "sum(lines * (1 - follows))", LABEL: "max(follows)"}
     return (
-        counts.where(F.col("period").isin(sorted(set(periods))))
-        .selectExpr("*", "explode(array(0, 1)) AS follows")
+        counts.selectExpr("*", "explode(array(0, 1)) AS follows")
         .withColumn("as_of", F.date_sub("period", F.col("follows") * HORIZON))
         .where(F.col("as_of").isin(days))
+        .groupBy(*_KEYS)
+        .agg(*named(**totals))
+        .where("line_items_cmd_30d > 0")
     )
 
 
 class LabelRelease:
     """Stores each batch's line counts per pair and period, and derives the labels that are due.
 
-    A batch that closes no period and has no late line reads no earlier counts.
+    A batch reads and writes only the snapshots that it closes or has late lines for.
     """
 
     def __init__(self, warehouse: Warehouse, products: DataFrame) -> None:
         self.products = products
-        self.counts = DatedBatches(warehouse, "pair_period_counts")
-        self.labels = KeyedTable(warehouse, "matured_labels", _KEYS)
+        self.counts = DayLog(warehouse, "pair_period_counts", "period")
+        self.labels = DayTable(warehouse, "matured_labels", "as_of")
+        self.progress = Progress(warehouse, self.labels.name)
 
     def store(self, lines: DataFrame, batch_id: int) -> None:
-        previous, latest = self.counts.progress(lines, batch_id)
-        counts = (
-            on_days(pair_lines(lines, self.products))
-            .groupBy(period_end(HORIZON).alias("period"), *PAIR)
-            .agg(F.count("*").alias("lines"))
-        )
-        self.counts.append(counts.sortWithinPartitions("period"), batch_id, latest.isoformat())
-
-        released = mature_days(previous)
-        due = _by_snapshot(self.counts.rows(), mature_days(latest)[len(released) :])
-        if released:
-            due = due.unionByName(self._corrections(batch_id, released))
-        totals = {"line_items_cmd_30d": "sum(lines * (1 - follows))", LABEL: "max(follows)"}
-        labels = due.groupBy(*_KEYS).agg(*named(**totals))
-        self.labels.upsert(labels.where("line_items_cmd_30d > 0"), batch_id)
-
-    def _corrections(self, batch_id: int, released: list[date]) -> DataFrame:
-        """All counts behind those released labels that a batch has late lines for."""
-        stale = _by_snapshot(self.counts.rows([batch_id]), released)
-        days = [row.as_of for row in stale.select("as_of").distinct().collect()]
-        return _by_snapshot(self.counts.rows(), days).join(stale, _KEYS, "left_semi")
+        released, mature = map(mature_days, self.progress.advance(lines, batch_id))
+        bought = on_days(pair_lines(lines, self.products)).withColumn("period", period_end(HORIZON))
+        touched = set(days_in(bought, "period"))
+        counts = bought.groupBy("period", *PAIR).agg(F.count("*").alias("lines"))
+        self.counts.append(counts, touched, batch_id)
+
+        periods = {day: {day, shift(day, HORIZON)} for day in mature}
+        due = [day for day in mature if day not in released or periods[day] & touched]
+        needed = set().union(*(periods[day] for day in due))
+        self.labels.overwrite(labels_on(self.counts.read(needed), due), due)
 
 
 def stream_matured_labels(

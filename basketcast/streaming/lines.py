@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.operators.adjust import adjust_lines
 from basketcast.operators.pairs import with_commodity
+from basketcast.sources.day_tables import DayLog
 from basketcast.sources.raw import RawTables
 from basketcast.sources.schemas import PURCHASE_LINE
-from basketcast.sources.tables import BatchTable
 from basketcast.sources.warehouse import Warehouse
 from basketcast.streaming.runner import append_unseen, drain, for_new_rows
 
@@ -44,7 +44,7 @@ def stream_drop_redeliveries(
 ) -> DataFrame:
     """Keep one copy of each purchase line, however much later the feed sends it again."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    table = BatchTable(warehouse, UNIQUE_LINE_TABLE)
+    table = DayLog(warehouse, UNIQUE_LINE_TABLE)
     lines = RawTables(spark, data_dir).stream("transaction_data").select(*PURCHASE_LINE)
     for_new_rows(lines, warehouse, table.name, partial(append_unseen, table))
-    return table.rows()
+    return table.read()

@@ -1,4 +1,8 @@
-"""Matching reported coupon redemptions with the purchase lines that confirm them."""
+"""Matching reported coupon redemptions with the purchase lines that confirm them.
+
+A join of two streams needs a limit on their delay, and there is none. So both are logged by day,
+and each batch matches its own days again. The stream keeps no state.
+"""
 
 from __future__ import annotations
 
@@ -8,32 +12,35 @@ from basketcast.functions.literals import named
 from basketcast.functions.money import total
 from basketcast.operators.campaigns import OFFER, offered_products
 from basketcast.operators.pairs import HOUSEHOLD
+from basketcast.sources.day_tables import DayLog, DayTable, days_in
 from basketcast.sources.raw import RawTables
-from basketcast.sources.tables import KeyedTable
 from basketcast.sources.warehouse import Warehouse
-from basketcast.streaming.runner import for_changed_groups
+from basketcast.streaming.runner import for_new_rows
 
 _REDEMPTION = [*HOUSEHOLD, "day", *OFFER]
+_USE = [*HOUSEHOLD, "day", "product_id", "coupon_disc"]
 
 
-def match_redemptions(
-    redemptions: DataFrame, transactions: DataFrame, coupons: DataFrame
-) -> DataFrame:
+def coupon_events(redemptions: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Complete redemptions, and purchase lines with a coupon discount, in one frame."""
+    used = transactions.where("coupon_disc < 0").select(*_USE).dropna()
+    return used.unionByName(redemptions.select(*_REDEMPTION).dropna(), allowMissingColumns=True)
+
+
+def match_redemptions(events: DataFrame, coupons: DataFrame) -> DataFrame:
     """Each distinct redemption with the number and the coupon amount of its matching lines.
 
-    An outer join of two streams needs a limit on their delay, and there is none. Instead a line
-    is filed under every redemption that it could confirm, and both streams meet in one aggregation.
+    ``events`` are :func:`coupon_events` with their ``count``. A line is filed under every
+    redemption that it could confirm, and both meet in one aggregation.
     """
-    used = transactions.where("coupon_disc < 0").join(offered_products(coupons), "product_id")
-    reported = redemptions.selectExpr(*_REDEMPTION, "true AS reported")
+    used = events.select(*_USE, "count").join(offered_products(coupons), "product_id")
+    reported = events.where("product_id IS NULL").selectExpr(*_REDEMPTION, "true AS reported")
     return (
-        used.select(*_REDEMPTION, "coupon_disc")
-        .unionByName(reported, allowMissingColumns=True)
-        .dropna(subset=_REDEMPTION)
+        used.unionByName(reported, allowMissingColumns=True)
         .groupBy(*_REDEMPTION)
         .agg(
-            *named(reported="bool_or(reported)", matched_lines="count(coupon_disc)"),
-            total("-coupon_disc").alias("coupon_amount"),
+            *named(reported="bool_or(reported)", matched_lines="coalesce(sum(count), 0)"),
+            total("-coupon_disc * count").alias("coupon_amount"),
         )
         .where("reported")
         .drop("reported")
@@ -46,8 +53,14 @@ def stream_redemption_match(
     """Keep each redemption's matching purchase lines current, whichever side arrives first."""
     raw = RawTables(spark, data_dir)
     warehouse = warehouse or Warehouse.temporary(spark)
-    table = KeyedTable(warehouse, "redemption_matches", _REDEMPTION)
-    streams = raw.stream("coupon_redempt"), raw.stream("transaction_data")
-    matches = match_redemptions(*streams, raw.read("coupon"))
-    for_changed_groups(matches, warehouse, table.name, table.upsert)
-    return table.read()
+    log = DayLog(warehouse, "coupon_events")
+    matches = DayTable(warehouse, "redemption_matches")
+
+    def store(events: DataFrame, batch_id: int) -> None:
+        days = days_in(events)
+        log.append(events.groupBy(*events.columns).count(), days, batch_id)
+        matches.overwrite(match_redemptions(log.read(days), raw.read("coupon")), days)
+
+    arriving = coupon_events(raw.stream("coupon_redempt"), raw.stream("transaction_data"))
+    for_new_rows(arriving, warehouse, matches.name, store)
+    return matches.read()

@@ -1,7 +1,8 @@
 """Running a stream over the files that have arrived, and resuming it where it stopped.
 
 Spark's checkpoint gives a batch that is replayed after a stop the same number and the same input.
-Every table here is written by batch number, so the replay replaces its first try.
+Every table here is written by batch number, or follows from one that is, so the replay replaces
+its first try.
 """
 
 from __future__ import annotations
@@ -10,13 +11,12 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketcast.functions.days import BEFORE_ALL_DATA, latest_day
 from basketcast.session import default_options
+from basketcast.sources.day_tables import DayLog, Days, days_in
 from basketcast.sources.scratch import cached
-from basketcast.sources.tables import BatchTable
 from basketcast.sources.warehouse import Warehouse
 
 _STATE_ON_DISK = {
@@ -58,43 +58,39 @@ def for_changed_groups(
     drain(totals.writeStream.outputMode("update").foreachBatch(store), warehouse, name)
 
 
-class DatedBatches(BatchTable):
-    """Batches that are each noted with the latest day that the stream had seen by then."""
+class Progress:
+    """Notes for each batch the latest day that a stream had seen by then."""
+
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self._warehouse = warehouse
+        self._folder = f"{warehouse.folder}/progress/{name}"
 
     def latest_day(self, batch_id: int) -> date:
-        return date.fromisoformat(self.note(batch_id)) if batch_id >= 0 else BEFORE_ALL_DATA
+        if batch_id < 0:
+            return BEFORE_ALL_DATA
+        return date.fromisoformat(self._warehouse.note(f"{self._folder}/{batch_id}"))
 
-    def progress(self, lines: DataFrame, batch_id: int) -> tuple[date, date]:
+    def advance(self, lines: DataFrame, batch_id: int) -> tuple[date, date]:
         """The latest day seen before a batch of lines, and with it."""
         previous = self.latest_day(batch_id - 1)
-        return previous, max(previous, latest_day(lines))
-
-
-def on_same_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows on the days, null among them, that a batch has.
-
-    The days become literals, so files of other days are skipped by their statistics.
-    """
-    days = [row.day for row in batch.select("day").distinct().collect()]
-    dated = F.col("day").isin([day for day in days if day is not None])
-    return stored.where(dated | F.col("day").isNull() if None in days else dated)
+        latest = max(previous, latest_day(lines))
+        self._warehouse.mark(f"{self._folder}/{batch_id}", latest.isoformat())
+        return previous, latest
 
 
 def append_unseen(
-    table: BatchTable,
+    table: DayLog,
     rows: DataFrame,
     batch_id: int,
-    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    complete: Callable[[DataFrame, Days], DataFrame] = lambda rows, days: rows,
 ) -> None:
     """Append once each of the dated ``rows`` that the table does not hold yet.
 
     The table is its own memory, so no state grows beside it. ``complete`` may add columns.
     """
-    stored = table.before(batch_id)
-    if stored is None:
-        table.append(complete(rows.distinct()).sortWithinPartitions("day"), batch_id)
-        return
     with cached(rows.distinct()) as batch:
-        # In this order a small batch is sent to the stored rows, which then need no shuffle.
-        seen = on_same_days(stored, batch).select(*rows.columns).intersect(batch)
-        table.append(complete(batch.subtract(seen)).sortWithinPartitions("day"), batch_id)
+        days, unseen = days_in(batch), batch
+        if (stored := table.before(batch_id, days)) is not None:
+            # In this order a small batch is sent to the stored rows, which then need no shuffle.
+            unseen = batch.subtract(stored.select(*rows.columns).intersect(batch))
+        table.append(complete(unseen, days), days, batch_id)

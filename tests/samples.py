@@ -109,6 +109,14 @@ def in_new_session(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.settings)
 
 
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session that joins and partitions small tables as it would large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     """All raw tables. Household 1 has over a third of the lines, and every column has nulls."""
     rng = random.Random(seed)

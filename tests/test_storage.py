@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketcast.config import Settings
 from basketcast.functions.literals import small_frame
 from basketcast.session import default_options
+from basketcast.sources.day_tables import DayLog
 from basketcast.sources.scratch import materialize
 from basketcast.sources.tables import BatchTable, KeyedTable, SnapshotTable
 from basketcast.sources.warehouse import Warehouse
@@ -42,6 +43,52 @@ def test_replacing_a_table_replaces_its_schema(spark, warehouse):
     assert [row.asDict() for row in stored.collect()] == [{"key": 1, "value": "new"}]
 
 
+def test_failed_replacement_keeps_the_old_rows(spark, warehouse):
+    warehouse.replace("things", keyed(spark, (1, "old")))
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.replace("things", spark.range(3).select(F.raise_error("stopped").cast("int")))
+    assert values(warehouse.read("things")) == ["old"]
+    assert values(in_new_session(warehouse).read("things")) == ["old"]
+
+
+def test_table_can_be_replaced_by_rows_derived_from_it(spark, warehouse):
+    warehouse.replace("things", keyed(spark, (1, "old")))
+    warehouse.replace("things", warehouse.read("things").withColumn("value", F.upper("value")))
+    assert values(spark.table(warehouse.qualified("things"))) == ["OLD"]
+
+
+def test_writer_chooses_the_format_whatever_the_width(spark, warehouse):
+    broad = spark.range(1).selectExpr(*(f"id AS c{number}" for number in range(120)))
+    assert warehouse.replace("broad", broad).inputFiles()[0].endswith(".parquet")
+    assert warehouse.replace("slim", spark.range(1), wide=True).inputFiles()[0].endswith(".orc")
+
+
+def test_new_session_lists_reads_and_drops_every_kind_of_table(spark, warehouse):
+    rows = snapshots(spark, (1, "a", 1))
+    warehouse.replace("whole", rows)
+    SnapshotTable(warehouse, "daily").overwrite(rows, [on(1)])
+    KeyedTable(warehouse, "current", ["key"]).upsert(rows, 0)
+    DayLog(warehouse, "log", "as_of").append(rows, [on(1)], 0)
+
+    warehouse = in_new_session(warehouse)
+    assert warehouse.table_names() == ["current", "current_batches", "daily", "log", "whole"]
+    for table in ("whole", "daily", "current", "log"):
+        assert values(warehouse.read(table)) == ["a"]
+        warehouse.drop(table)
+    assert warehouse.table_names() == in_new_session(warehouse).table_names() == []
+
+
+def test_day_log_keeps_null_days_and_replaces_a_replayed_batch(spark, warehouse):
+    log = DayLog(warehouse, "log")
+    batches = [(0, {on(1): "a"}), (1, {None: "first try"}), (1, {None: "b", on(1): "c"}), (2, {})]
+    for batch_id, rows in batches:
+        log.append(small_frame(spark, [*rows.items()], day="date", value="string"), rows, batch_id)
+    assert values(log.read()) == values(warehouse.read("log")) == ["a", "b", "c"]
+    assert values(warehouse.read("log").where("day IS NULL")) == values(log.read([None])) == ["b"]
+    assert values(log.before(1, [on(1), None])) == ["a"]
+    assert values(log.read([])) == values(log.read([on(2)])) == []
+
+
 def test_dropped_table_is_gone_and_dropping_again_is_no_error(spark, warehouse):
     warehouse.replace("things", spark.range(3))
     warehouse.drop("things")

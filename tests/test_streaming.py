@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partialmethod
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,8 +15,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from basketcast.definitions import definition
 from basketcast.jobs import all_jobs
+from basketcast.operators.windows import SnapshotDays
 from basketcast.sources.raw import RawTables
-from basketcast.sources.tables import BatchTable
+from basketcast.sources.tables import BatchTable, SnapshotTable
+from basketcast.streaming.checkout import BASELINE_TABLE, answer, refresh_scores
 from basketcast.streaming.deliveries import (
     OTHER_FEEDS_TABLE,
     QUARANTINE_TABLE,
@@ -22,6 +26,7 @@ from basketcast.streaming.deliveries import (
     stream_csv_deliveries,
 )
 from basketcast.streaming.labels import stream_matured_labels
+from basketcast.streaming.lines import ADJUSTED_STREAM_TABLE
 from tests import samples
 from tests.compare import assert_same_rows, run_sql
 from tests.samples import add_file, in_new_session, line, on
@@ -43,6 +48,10 @@ _WITH_OWN_TABLES = [
 ]
 
 
+def local(folder: str) -> Path:
+    return Path(folder.removeprefix("file:"))
+
+
 def instalments(rows: list[dict]) -> list[list[dict]]:
     """Three deliveries: the first ends early, the second has the latest day, the third is late."""
     rng = random.Random(3)
@@ -102,6 +111,70 @@ def test_each_checkout_is_answered_once(spark, warehouse, tmp_path, monkeypatch)
     assert_same_rows(answers, run_sql(folder, definition(name)))
 
 
+def test_file_sink_does_not_double_a_batch_that_is_replayed(spark, warehouse, tmp_path):
+    folder = samples.raw_tables(spark, tmp_path, [line(1)]).folder
+    JOBS[_WITH_FILE_SINK](spark, folder, warehouse)
+    # As if the job had stopped after writing its files and before recording the batch as done.
+    commits = local(warehouse.folder) / "checkpoints" / ADJUSTED_STREAM_TABLE / "commits"
+    for record in commits.iterdir():
+        record.unlink()
+    add_file(folder, "transaction_data", [line(2)])
+    stored = JOBS[_WITH_FILE_SINK](spark, folder, in_new_session(warehouse))
+    assert sorted(row.day for row in stored.collect()) == [on(1), on(2)]
+
+
+@pytest.mark.parametrize(
+    ("name", "batches"),
+    [
+        ("stream_daily_totals", 20),
+        ("stream_drop_redeliveries", 3),
+        ("stream_redemption_match", 3),
+        ("stream_matured_labels", 3),
+    ],
+)
+def test_other_days_are_neither_read_nor_rewritten(
+    spark, warehouse, tmp_path, monkeypatch, name, batches
+):
+    monkeypatch.setattr(RawTables, "stream", partialmethod(RawTables.stream, files_per_batch=1))
+    offer = {"coupon_upc": 7, "campaign": 1, "product_id": 1, "household_key": 1, "day": 5}
+    old = [line(5, coupon_disc=-1), line(200, None)]
+    folder = samples.raw_tables(spark, tmp_path, old, coupon=[offer], coupon_redempt=[offer]).folder
+    JOBS[name](spark, folder, warehouse)
+    stored = {path: path.read_bytes() for path in local(warehouse.folder).rglob("part-*.parquet")}
+    # Files made unreadable on purpose: a batch that opened one would fail.
+    for path in stored:
+        path.write_bytes(b"unreadable")
+
+    for number in range(batches):
+        add_file(folder, "transaction_data", [line(201 + number // 2 * 40, coupon_disc=-1)])
+    JOBS[name](spark, folder, warehouse)
+    assert stored and all(path.read_bytes() == b"unreadable" for path in stored)
+    for path, content in stored.items():
+        path.write_bytes(content)
+    result = JOBS[name](spark, folder, warehouse)
+    assert_same_rows(result, run_sql(folder, definition(name)))
+
+
+def test_only_scores_that_a_line_bears_on_are_stored_again(spark, warehouse, tmp_path):
+    folder = samples.raw_tables(spark, tmp_path, [line(1)]).folder
+    table, days = SnapshotTable(warehouse, BASELINE_TABLE), SnapshotDays(on(90), 3, 30)
+    assert refresh_scores(table, RawTables(spark, folder).pair_lines, days) == days.dates
+    assert refresh_scores(table, RawTables(spark, folder).pair_lines, days) == []
+    add_file(folder, "transaction_data", [line(61)])
+    assert refresh_scores(table, RawTables(spark, folder).pair_lines, days) == [on(90)]
+    assert sorted(row.score * 12 for row in table.read().collect()) == [1, 1, 2]
+
+
+def test_checkouts_of_a_house_card_are_answered_in_several_tasks(spark):
+    session = samples.without_broadcasts(spark)
+    card = "1L AS household_key"
+    checkouts = session.range(300).selectExpr(card, "id AS basket_id", f"DATE'{on(31)}' AS day")
+    offer = [f"DATE'{on(30)}' AS as_of", card, "'SOUP' AS commodity_desc", "0.5D AS score"]
+    answered = answer(checkouts, session.range(1).selectExpr(*offer))
+    tasks = Counter(answered.selectExpr("commodity_desc", "spark_partition_id()").collect())
+    assert {commodity for commodity, _ in tasks} == {"SOUP"} and max(tasks.values()) < 150
+
+
 def test_label_waits_for_its_period_and_follows_late_lines(spark, warehouse, tmp_path):
     folder = samples.raw_tables(spark, tmp_path, []).folder
 
