@@ -11,6 +11,7 @@ from basketcast.functions.days import days_before, on_days
 from basketcast.operators.campaigns import OFFER, campaign_periods, runs_during
 from basketcast.operators.pairs import HOUSEHOLD, PAIR, household_lines, with_commodity
 from basketcast.operators.windows import WINDOWS, next_days
+from basketcast.session import task_count
 from basketcast.sources.raw import RawTables
 
 
@@ -25,24 +26,27 @@ def coming_coupons(
     """Per pair, the distinct coupons of the household's campaigns in the next 30 days.
 
     Households in the same campaigns hold the same coupons, so coupons are counted once for each
-    such mix of campaigns rather than for each household. The coming campaigns bound a mix.
+    such mix of campaigns rather than for each household. The coming campaigns bound a mix. There
+    are few mixes, so their counts are copied to lanes over which each mix's households are spread.
     """
     coming = campaign_periods(campaigns).where(runs_during(*next_days().bounds(as_of)))
+    lanes = task_count(offers.sparkSession)
     households = (
         household_lines(campaign_households)
         .join(coming, "campaign", "left_semi")
         .groupBy(*HOUSEHOLD)
         .agg(F.sort_array(F.collect_set("campaign")).alias("mix"))
+        .withColumn("lane", F.pmod(F.hash(*HOUSEHOLD), F.lit(lanes)))
     )
     held = (
-        households.select("mix")
+        households.select("mix", F.explode("mix").alias("campaign"))
         .distinct()
-        .withColumn("campaign", F.explode("mix"))
         .join(offers, "campaign")
         .groupBy("mix", "commodity_desc")
         .agg(F.count_distinct("coupon_upc").alias("coupons_next_30d"))
+        .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
     )
-    return households.join(held, "mix").drop("mix")
+    return households.join(held, ["mix", "lane"]).drop("mix", "lane")
 
 
 def recent_redemptions(offers: DataFrame, redemptions: DataFrame, as_of: date) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.features.derive import feature_columns
-from basketcast.features.metrics import ALL_FEATURES, COMMODITY_FEATURES, HOUSEHOLD_FEATURES
+from basketcast.features.metrics import ALL_FEATURES, COMMODITY_FEATURES
 from basketcast.features.state import feature_state, with_household_state
 from basketcast.functions.days import latest_day
 from basketcast.operators.pairs import PAIR, with_commodity
@@ -43,7 +43,7 @@ def combined_features(
     """
     snapshot = SnapshotDays(as_of or latest_day(lines))
     pairs = feature_state(with_commodity(lines, products), COMMODITY_FEATURES, snapshot)
-    state = with_household_state(pairs, lines, HOUSEHOLD_FEATURES, snapshot)
+    state = with_household_state(pairs, lines, snapshot.last)
     return feature_columns(state, ALL_FEATURES, PAIR)
 
 
@@ -53,5 +53,5 @@ def feature_matrix(
     """Store the 752-feature matrix as of the latest day, and show some of its columns."""
     raw = RawTables(spark, data_dir)
     warehouse = warehouse or Warehouse.temporary(spark)
-    stored = warehouse.replace("feature_matrix", combined_features(raw.lines, raw.products))
-    return stored.select(*PAIR, *MATRIX_PREVIEW)
+    matrix = combined_features(raw.lines, raw.products)
+    return warehouse.replace("feature_matrix", matrix, wide=True).select(*PAIR, *MATRIX_PREVIEW)

@@ -14,6 +14,7 @@ from basketcast.functions.money import total
 from basketcast.operators.pairs import HOUSEHOLD, household_lines
 from basketcast.operators.windows import WINDOWS
 from basketcast.sources.raw import RawTables
+from basketcast.sources.scratch import materialize
 
 PRODUCT_LEVELS = ("department", "commodity_desc", "sub_commodity_desc", "manufacturer")
 
@@ -27,20 +28,25 @@ def level_features(
     """
     first, last = WINDOWS["90d"].bounds(as_of)
     recent = on_days(household_lines(lines), first, last)
-    groups = (
+    groups = materialize(
         products.selectExpr("product_id", *(f"STRING({level}) AS {level}" for level in levels))
         .unpivot("product_id", list(levels), "level", "level_value")
         .dropna(subset="level_value")
+        # Names can be thousands of characters long, so a group goes by its first product.
+        .selectExpr("*", "min(product_id) OVER (PARTITION BY level, level_value) AS group_id")
     )
+    names = groups.where("product_id = group_id").drop("product_id")
     counts = named(
         days=distinct_days_sql(first, last),
         baskets="count(DISTINCT basket_id)",
         line_items="count(*)",
     )
     totals = (
-        recent.join(groups, "product_id")
-        .groupBy(*HOUSEHOLD, "level", "level_value")
+        recent.join(groups.drop("level_value"), "product_id")
+        .groupBy(*HOUSEHOLD, "level", "group_id")
         .agg(*counts, total("amount_paid").alias("amount_paid"))
+        .join(names, ["level", "group_id"])
+        .select(*HOUSEHOLD, "level", "level_value", "days", "baskets", "line_items", "amount_paid")
     )
     all_paid = recent.groupBy(*HOUSEHOLD).agg(total("amount_paid").alias("all_paid"))
     share = "try_divide(DOUBLE(amount_paid), DOUBLE(all_paid)) AS share_of_paid"

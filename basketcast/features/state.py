@@ -8,13 +8,14 @@ the hundreds of feature columns are laid out last, in the task that writes them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from basketcast.features import metrics
 from basketcast.features.days_since import History
-from basketcast.features.metrics import Feature, Level
+from basketcast.features.metrics import COMMODITY_FEATURES, HOUSEHOLD_FEATURES, Feature, Level
 from basketcast.functions.literals import named
 from basketcast.operators.pairs import HOUSEHOLD, household_lines
 from basketcast.operators.window_totals import LINE_ITEMS, on_each_day, total_spans
@@ -41,25 +42,46 @@ def feature_state(
     return reduce(DataFrame.unionByName, chunks)
 
 
-def with_household_state(
-    pairs: DataFrame, lines: DataFrame, features: Sequence[Feature], snapshots: SnapshotDays
+def with_household_state(pairs: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
+    """Add to one day's state of each household and commodity that of the whole household.
+
+    A household has at most one row per commodity, so the join cannot be skewed by how much it buys.
+    """
+    households = _household_state(lines, SnapshotDays(as_of))
+    return pairs.join(households.drop("as_of"), HOUSEHOLD, "left")
+
+
+def state_of_both_levels(
+    pair_lines: DataFrame, lines: DataFrame, snapshots: SnapshotDays
 ) -> DataFrame:
-    """Add to the state of each household and commodity that of the whole household.
+    """The state of all 752 features, for every pair and ``as_of``.
 
-    A household has at most one row per commodity and snapshot day, so the join cannot be skewed
-    by how much it buys.
+    Both levels are partitioned by household while a row still stands for a span of days. Joining
+    a pair's spans to its household's days then repeats them in place, with no further shuffle.
     """
-    households = feature_state(household_lines(lines), features, snapshots).drop("first_day")
-    if snapshots.count == 1:
-        return pairs.join(households.drop("as_of"), HOUSEHOLD, "left")
-    # The size estimate misses that rows are repeated per day, so it must not choose a broadcast.
-    return pairs.join(households.hint("merge"), ["as_of", *HOUSEHOLD], "left")
+    chunks = []
+    for days in snapshots.chunks():
+        # The size estimate misses that rows are repeated per day, so it must not pick a broadcast.
+        households = _household_state(lines, days).hint("merge")
+        during = f"as_of >= {days.date_sql('since')} AND as_of < {days.date_sql('until')}"
+        joined = _spans(pair_lines, COMMODITY_FEATURES, days).join(households, HOUSEHOLD)
+        columns = _state_sql(COMMODITY_FEATURES) + households.drop("as_of", *HOUSEHOLD).columns
+        chunks.append(joined.where(during).selectExpr(*columns))
+    return reduce(DataFrame.unionByName, chunks)
+
+
+def _household_state(lines: DataFrame, snapshots: SnapshotDays) -> DataFrame:
+    return feature_state(household_lines(lines), HOUSEHOLD_FEATURES, snapshots).drop("first_day")
 
 
 def _on_one_day(lines: DataFrame, features: Sequence[Feature], snapshot: SnapshotDays) -> DataFrame:
     keys = list(features[0].level.keys)
-    history = History(keys, features)
-    totals = _totals(lines, features, snapshot).groupBy(*keys).agg(*named(**_by_window(features)))
+    history, by_window = History(keys, features), _by_window(features)
+    totals = _totals(lines, features, snapshot)
+    if len(by_window) == 1:
+        totals = totals.select(*keys, "totals").toDF(*keys, *by_window)
+    else:
+        totals = totals.groupBy(*keys).agg(*named(**by_window))
     return (
         history.on(lines, snapshot.last)
         .selectExpr(*keys, "as_of", "first_day", *history.features_sql())
@@ -68,29 +90,39 @@ def _on_one_day(lines: DataFrame, features: Sequence[Feature], snapshot: Snapsho
 
 
 def _on_many_days(lines: DataFrame, features: Sequence[Feature], days: SnapshotDays) -> DataFrame:
-    """Run through each key's changes, a few per snapshot at most, and repeat what stays put."""
+    return on_each_day(_spans(lines, features, days), days).selectExpr(*_state_sql(features))
+
+
+def _spans(lines: DataFrame, features: Sequence[Feature], days: SnapshotDays) -> DataFrame:
+    """Run through each key's changes, a few per snapshot at most; each holds ``until`` the next."""
     keys = features[0].level.keys
-    history, totals = History(keys, features), _by_window(features)
+    history = History(keys, features)
     changes = _totals(lines, features, days).unionByName(
         history.changes(lines, days), allowMissingColumns=True
     )
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY since"
-    spans = changes.selectExpr(
+    spans = changes.repartition(*HOUSEHOLD).selectExpr(
         *keys,
         "since",
         f"lead(since, 1, {days.count}) OVER ({in_order}) AS until",
         *(
             f"{aggregate} OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {column}"
-            for column, aggregate in (history.running_sql() | totals).items()
+            for column, aggregate in (history.running_sql() | _by_window(features)).items()
         ),
     )
-    return on_each_day(spans, days).selectExpr(
+    return spans.where("since < until")
+
+
+def _state_sql(features: Sequence[Feature]) -> list[str]:
+    """A state row, from a span and one of its days ``as_of``."""
+    keys = features[0].level.keys
+    return [
         *keys,
         "as_of",
         "first_day",
-        *history.features_sql(),
-        *(f"IF({column}.line_items > 0, {column}, NULL) AS {column}" for column in totals),
-    )
+        *History(keys, features).features_sql(),
+        *(f"IF({name}.line_items > 0, {name}, NULL) AS {name}" for name in _by_window(features)),
+    ]
 
 
 def _totals(lines: DataFrame, features: Sequence[Feature], snapshots: SnapshotDays) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ def label_pairs(
         data_ends: The last day that the data covers; by default that of ``pair_lines``.
     """
     require_closed(snapshots.last, data_ends or latest_day(pair_lines), horizon)
+    chunks = (_labelled(pair_lines, chunk, horizon) for chunk in snapshots.chunks())
+    return reduce(DataFrame.unionByName, chunks)
+
+
+def _labelled(pair_lines: DataFrame, snapshots: SnapshotDays, horizon: int) -> DataFrame:
     pairs = pair_lines.groupBy(*PAIR).agg(
         F.min("day").alias("first_day"),
         F.expr(f"bit_or({snapshots.mask_sql(next_days(horizon))}) AS bought"),

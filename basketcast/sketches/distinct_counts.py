@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,10 @@ def daily_reach(pair_lines: DataFrame) -> DataFrame:
 
 def estimate_reach(daily: DataFrame, snapshots: SnapshotDays) -> DataFrame:
     """Each commodity's buying households in the last 30 and 90 days, from daily summaries alone."""
+    return reduce(DataFrame.unionByName, (_reach(daily, chunk) for chunk in snapshots.chunks()))
+
+
+def _reach(daily: DataFrame, snapshots: SnapshotDays) -> DataFrame:
     masks = {f"in_{window.name}": snapshots.mask_sql(window) for window in _REACH_WINDOWS}
     reach = {
         f"households_{window.name}": "hll_sketch_estimate(hll_union_agg("

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketcast.functions.days import on_days
 from basketcast.functions.literals import named
 from basketcast.functions.money import cents_sql, from_cents
 from basketcast.operators.campaigns import campaign_periods, enrolments
@@ -14,8 +15,9 @@ from basketcast.sources.raw import RawTables
 _ENROLMENT = [*HOUSEHOLD, "campaign"]
 _AMOUNTS = ("paid_during", "paid_before", "covered_paid_during", "covered_paid_before")
 
+_LEAD_IN = "date_sub(start_day, datediff(end_day, start_day) + 1)"
 _DURING = "day BETWEEN start_day AND end_day"
-_BEFORE = "day < start_day AND day >= date_sub(start_day, datediff(end_day, start_day) + 1)"
+_BEFORE = f"day < start_day AND day >= {_LEAD_IN}"
 
 
 def measure_response(
@@ -32,7 +34,8 @@ def measure_response(
     """
     periods = campaign_periods(campaigns)
     enrolled = enrolments(campaign_households)
-    paid = household_lines(lines).withColumn("cents", F.expr(cents_sql("amount_paid")))
+    compared = on_days(lines, *periods.selectExpr(f"min({_LEAD_IN})", "max(end_day)").first())
+    paid = household_lines(compared).withColumn("cents", F.expr(cents_sql("amount_paid")))
 
     def sums(prefix: str) -> list:
         when = {f"{prefix}_during": _DURING, f"{prefix}_before": _BEFORE}

@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from basketcast.features.snapshots import matrix_snapshots
 from basketcast.jobs import all_jobs
 from basketcast.session import default_options
+from basketcast.sources.raw import RawTables
+from tests.samples import without_broadcasts
 
 JOBS = all_jobs()
 
@@ -66,6 +69,23 @@ def test_household_features_take_two_scans_and_three_shuffles(plan_of):
     assert "GreaterThanOrEqual(day,471)" in plan
 
 
+@pytest.mark.parametrize("name", ["features_household_30d", "features_commodity_30d"])
+def test_one_window_is_aggregated_by_hash(plan_of, name):
+    assert "SortAggregate" not in plan_of(name)
+
+
+def test_households_with_the_same_campaigns_are_not_sent_to_one_task(plan_of):
+    assert not re.search(r"hashpartitioning\(mix#\d+, \d+\)", plan_of("coupon_features"))
+
+
+def test_feature_rows_are_not_shuffled_once_they_are_repeated_per_day(spark, odd_dir, capsys):
+    raw = RawTables(without_broadcasts(spark), odd_dir)
+    matrix_snapshots(raw.lines, raw.products, raw.recent_days).explain()
+    shuffles = re.findall("Exchange hashpartitioning.*", capsys.readouterr().out)
+    assert re.match(r"Exchange hashpartitioning\(household_key#\d+L, \d+\), REPART", shuffles[0])
+    assert not any("as_of" in shuffle for shuffle in shuffles)
+
+
 def test_generated_code_for_a_window_is_small_enough_to_be_compiled(spark, odd_dir, capsys):
     with default_options(spark, {"spark.sql.adaptive.enabled": "false"}):
         JOBS["window_feature_table"](spark, odd_dir).explain("codegen")

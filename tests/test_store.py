@@ -5,9 +5,16 @@ from __future__ import annotations
 import pytest
 
 from basketcast.definitions import definition
-from basketcast.features.snapshots import household_feature_snapshots
-from basketcast.labels.purchases import label_horizons, purchase_labels, snapshot_labels
-from basketcast.labels.training import training_rows
+from basketcast.features.snapshots import commodity_feature_snapshots, household_feature_snapshots
+from basketcast.labels.purchases import (
+    label_horizons,
+    label_pairs,
+    purchase_labels,
+    snapshot_labels,
+)
+from basketcast.labels.training import stored_training_set, training_rows
+from basketcast.operators.windows import SnapshotDays
+from basketcast.sketches.distinct_counts import daily_reach, estimate_reach
 from basketcast.sources.raw import RawTables
 from basketcast.sources.tables import SnapshotTable
 from basketcast.sources.warehouse import Warehouse
@@ -78,7 +85,11 @@ def test_daily_refresh_goes_on_from_the_last_finished_run(odd, warehouse, monkey
 
 @pytest.mark.parametrize(
     ("job", "table_name"),
-    [(household_feature_snapshots, "household_features"), (snapshot_labels, "snapshot_labels")],
+    [
+        (household_feature_snapshots, "household_features"),
+        (commodity_feature_snapshots, "commodity_features"),
+        (snapshot_labels, "snapshot_labels"),
+    ],
 )
 def test_rerun_of_one_day_replaces_only_that_day(spark, odd_dir, warehouse, job, table_name):
     before = job(spark, odd_dir, warehouse).toArrow()
@@ -106,6 +117,22 @@ def test_label_period_starts_after_the_snapshot_and_lasts_30_days(spark, tmp_pat
     assert {row.household_key: row.purchased for row in labels} == {0: 0, 1: 1, 30: 1, 31: 0}
 
 
+def test_ninety_snapshots_are_labelled_and_estimated(spark, tmp_path):
+    lines = samples.raw_tables(spark, tmp_path, [samples.line(80)]).pair_lines
+    days = SnapshotDays(on(90), 90)
+    labels = {row.as_of: row.purchased for row in label_pairs(lines, days, on(120)).collect()}
+    assert labels == {on(day): 50 <= day < 80 for day in range(1, 91)}
+    reach = estimate_reach(daily_reach(lines), days).collect()
+    assert {row.as_of: row.households_30d for row in reach} == {on(day): 1 for day in range(80, 91)}
+
+
+def test_late_line_changes_the_stored_training_labels(spark, warehouse, tmp_path):
+    folder = samples.raw_tables(spark, tmp_path, [samples.line(10), samples.line(100, 2)]).folder
+    assert stored_training_set(RawTables(spark, folder), warehouse).first().purchased == 0
+    samples.add_file(folder, "transaction_data", [samples.line(90)])
+    assert stored_training_set(RawTables(spark, folder), warehouse).first().purchased == 1
+
+
 def test_each_audience_is_read_from_its_own_files(spark, odd_dir, warehouse):
     everyone = commodity_audiences(spark, odd_dir, warehouse).collect()
     warehouse = in_new_session(warehouse)
