@@ -1,34 +1,34 @@
 """Commodities that a household has never bought but is likely to, judging by other households.
 
-Each commodity is regressed on all the others with a ridge penalty, which has a closed form
-(Steck, "Embarrassingly Shallow Autoencoders for Sparse Data", 2019). The data is centred, so a
-score is the commodity's popularity plus what the household's own history adds. Training is one
-pass that sums a commodity-by-commodity matrix; scoring is another and needs no shuffle.
+A score is the commodity's popularity plus what the household's own history adds. That part is a
+ridge regression of each commodity on the others, reduced to the few directions of taste in which
+households differ most. Subspace iteration finds them with sums over the pairs that exist, so the
+model is a table with a few numbers per commodity, whatever the size of the catalogue.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from datetime import date
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketcast.functions.days import on_days, shift
 from basketcast.labels.purchases import LABEL
-from basketcast.operators.commodity_index import CommodityIndex
-from basketcast.operators.pairs import HOUSEHOLD
+from basketcast.operators.grid import fill_grid
+from basketcast.operators.lookup import look_up
+from basketcast.operators.pairs import HOUSEHOLD, PAIR, pair_lines
 from basketcast.operators.windows import HORIZON
 from basketcast.sources.raw import RawTables
 from basketcast.sources.scratch import materialize
 
 RIDGE = 500.0
+DIRECTIONS = 8
 
-Batches = Iterator[pa.RecordBatch]
+_ITERATIONS = 4
+_LOADINGS = [f"loading_{number}" for number in range(DIRECTIONS)]
+_TASTES = [f"taste_{number}" for number in range(DIRECTIONS)]
 
 
 def recommend(lines: DataFrame, products: DataFrame, as_of: date, count: int = 10) -> DataFrame:
@@ -36,102 +36,64 @@ def recommend(lines: DataFrame, products: DataFrame, as_of: date, count: int = 1
 
     ``purchased`` tells whether it went on to buy them in the next 30 days.
     """
-    index = CommodityIndex(products)
-    histories = materialize(_histories(index.with_place(lines), as_of))
-    weights, intercepts = _fit(_buyers_in_common(histories, len(index)), histories.count())
-    best = index.with_name(_best_unbought(histories, weights, intercepts, count))
-    return best.select(*HOUSEHOLD, "rank", "commodity_desc", "score", LABEL)
+    pairs = materialize(
+        on_days(pair_lines(lines, products), last=shift(as_of, HORIZON))
+        .groupBy(*PAIR)
+        .agg((F.min("day") <= as_of).alias("before"), (F.max("day") > as_of).alias("after"))
+    )
+    history = pairs.where("before").select(*PAIR)
+    model, variances = _fit(history)
+    shrunk = zip((variances / (variances + RIDGE)).tolist(), _LOADINGS, _TASTES)
+    score = " + ".join(f"{share!r}D * {loading} * {taste}" for share, loading, taste in shrunk)
+    best_first = Window.partitionBy(*HOUSEHOLD).orderBy(F.desc("score"), "commodity_desc")
+    return (
+        fill_grid(_tastes(history, model), HOUSEHOLD, model.select("commodity_desc"), pairs)
+        .where("before IS NOT TRUE")
+        .join(model, "commodity_desc")
+        .selectExpr(*PAIR, f"popularity + {score} AS score", f"INT(after IS TRUE) AS {LABEL}")
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= count)
+        .select(*HOUSEHOLD, "rank", "commodity_desc", "score", LABEL)
+    )
 
 
-def _histories(lines: DataFrame, as_of: date) -> DataFrame:
-    """Per household, the places of the commodities it bought ``before`` and ``after``.
+def _fit(history: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Each commodity's ``popularity`` and loadings, and the scatter along each direction."""
+    households = max(history.select(*HOUSEHOLD).distinct().count(), 1)
+    popularity = (F.count("*") / households).alias("popularity")
+    at_random = (F.expr(f"hash(commodity_desc, '{name}') / 2e9 AS {name}") for name in _LOADINGS)
+    model = materialize(history.groupBy("commodity_desc").agg(popularity).select("*", *at_random))
+    for _ in range(_ITERATIONS):
+        sums = (F.sum(taste).alias(loading) for taste, loading in zip(_TASTES, _LOADINGS))
+        buyers = history.join(_tastes(history, model), HOUSEHOLD).groupBy("commodity_desc")
+        model, variances = _orthonormal(materialize(buyers.agg(popularity, *sums)))
+    return model, variances
 
-    Each commodity is listed once, so the catalogue bounds a list.
-    """
-    periods = {"before": F.min("day") <= as_of, "after": F.max("day") > as_of}
+
+def _tastes(history: DataFrame, model: DataFrame) -> DataFrame:
+    """How far each household lies from the average one, along each direction."""
+    averages = model.agg(*(F.sum(F.col("popularity") * F.col(name)) for name in _LOADINGS)).first()
+    sums = zip(_LOADINGS, averages, _TASTES)
     return (
-        on_days(lines, last=shift(as_of, HORIZON))
-        .groupBy(*HOUSEHOLD, "place")
-        .agg(*(bought.alias(name) for name, bought in periods.items()))
+        look_up(history, model, ["commodity_desc"], weight="popularity", spread="household_key")
         .groupBy(*HOUSEHOLD)
-        .agg(*(F.collect_list(F.when(F.col(name), F.col("place"))).alias(name) for name in periods))
-        .where("size(before) > 0")
+        .agg(*((F.sum(loading) - average).alias(taste) for loading, average, taste in sums))
     )
 
 
-def _indicator_reader(width: int) -> Callable[[pa.ListArray], np.ndarray]:
-    """A function from lists of places to rows of 0 and 1.
-
-    Like all code that runs in tasks it is a closure, so executors need not have this package.
-    """
-
-    def indicators(lists: pa.ListArray) -> np.ndarray:
-        rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        matrix = np.zeros((len(lists), width), np.float32)
-        matrix[rows, lists.flatten().to_numpy()] = 1
-        return matrix
-
-    return indicators
-
-
-def _buyers_in_common(histories: DataFrame, width: int) -> np.ndarray:
-    """For every two commodities, the number of households that bought both."""
-    indicators = _indicator_reader(width)
-
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros((width, width))
-        for batch in batches:
-            bought = indicators(batch["before"])
-            counts += bought.T @ bought
-        places = np.flatnonzero(counts.diagonal())
-        rows = pa.array(list(counts[places]), pa.list_(pa.float64()))
-        yield pa.record_batch({"place": pa.array(places, pa.int32()), "counts": rows})
-
-    partial = histories.select("before").mapInArrow(count, "place int, counts array<double>")
-    summed = partial.groupBy("place").agg(Summarizer.sum(array_to_vector(F.col("counts"))))
-    in_common = np.zeros((width, width))
-    for place, counts in summed.collect():
-        in_common[place] = counts.toArray()
-    return in_common
-
-
-def _fit(in_common: np.ndarray, households: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and intercepts. A commodity that nobody bought scores minus infinity."""
-    popularity = in_common.diagonal() / max(households, 1)
-    scatter = in_common - households * np.outer(popularity, popularity)
-    identity = np.eye(len(popularity))
-    precision = np.linalg.inv(scatter + RIDGE * identity)
-    weights = identity - precision / precision.diagonal()
-    intercepts = np.where(popularity > 0, popularity - popularity @ weights, -np.inf)
-    return weights.astype(np.float32), intercepts
-
-
-def _best_unbought(
-    histories: DataFrame, weights: np.ndarray, intercepts: np.ndarray, count: int
-) -> DataFrame:
-    # The commodity index has checked the size of this matrix.
-    shared = histories.sparkSession.sparkContext.broadcast(weights)
-    indicators = _indicator_reader(len(intercepts))
-
-    def choose(batches: Batches) -> Batches:
-        for batch in batches:
-            bought = indicators(batch["before"])
-            scores = np.where(bought > 0, -np.inf, bought @ shared.value + intercepts)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            rows, ranks = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-            places = best[rows, ranks]
-            yield pa.record_batch(
-                {
-                    "household_key": batch["household_key"].take(rows),
-                    "rank": (ranks + 1).astype(np.int32),
-                    "place": places.astype(np.int32),
-                    "score": scores[rows, places],
-                    LABEL: indicators(batch["after"])[rows, places].astype(np.int32),
-                }
-            )
-
-    schema = f"household_key bigint, rank int, place int, score double, {LABEL} int"
-    return histories.mapInArrow(choose, schema)
+def _orthonormal(model: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The loadings turned into orthogonal unit vectors, and the lengths that these had."""
+    products = ", ".join(f"sum({a} * {b})" for a in _LOADINGS for b in _LOADINGS)
+    gram = np.nan_to_num(np.array(model.selectExpr(f"array({products})").first()[0], float))
+    squares, axes = np.linalg.eigh(gram.reshape(DIRECTIONS, DIRECTIONS))
+    # With few commodities or households, some directions are only rounding errors.
+    lengths = np.sqrt(np.where(squares > 1e-12 * max(squares[-1], 1), squares, 0))
+    turn = np.divide(axes, lengths, out=np.zeros_like(axes), where=lengths > 0)
+    turned = {
+        name: F.expr(" + ".join(f"{weight!r}D * {old}" for weight, old in zip(weights, _LOADINGS)))
+        for name, weights in zip(_LOADINGS, turn.T.tolist())
+    }
+    return model.withColumns(turned), lengths
 
 
 def new_commodity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

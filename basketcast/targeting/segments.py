@@ -1,7 +1,8 @@
 """Segments of households that buy a similar mix of commodities.
 
 MLlib's k-means does the bulk of the work. It does not say how settled its result is and may
-leave a segment empty, so the result is checked here and refined until it holds.
+leave a segment empty, so the result is checked here and refined until it holds. A household is a
+sparse vector; only the segments' means have a number for every commodity that is sold.
 """
 
 from __future__ import annotations
@@ -10,13 +11,15 @@ import json
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketcast.functions.literals import named, small_frame
-from basketcast.operators.commodity_index import CommodityIndex
-from basketcast.operators.pairs import HOUSEHOLD
+from basketcast.operators.lookup import look_up
+from basketcast.operators.pairs import HOUSEHOLD, PAIR
+from basketcast.operators.ranking import with_rank
 from basketcast.sources.raw import RawTables
 from basketcast.sources.scratch import materialize
 from basketcast.sources.warehouse import Warehouse
@@ -30,15 +33,20 @@ _NEGLIGIBLE = 1e-12
 _MAX_REFINEMENTS = 100
 
 
-def commodity_mixes(lines: DataFrame, index: CommodityIndex) -> DataFrame:
+def commodity_places(pairs: DataFrame) -> DataFrame:
+    """Each commodity's ``place`` in a vector, by name, and its number of ``buyers``."""
+    sold = pairs.groupBy("commodity_desc").agg(F.count("*").alias("buyers"))
+    ranked = with_rank(sold, [], ["commodity_desc"])
+    return ranked.selectExpr("commodity_desc", "buyers", "INT(rank - 1) AS place")
+
+
+def commodity_mixes(pairs: DataFrame, places: DataFrame) -> DataFrame:
     """Per household, its ``line_items`` and its ``mix``: their share by commodity's place.
 
-    Lines are counted per commodity first, so the catalogue bounds what a household gathers.
+    ``pairs`` has the ``lines`` of each, so the catalogue bounds what a household gathers.
     """
     return (
-        index.with_place(lines)
-        .groupBy(*HOUSEHOLD, "place")
-        .agg(F.count("*").alias("lines"))
+        look_up(pairs, places, ["commodity_desc"], weight="buyers", spread="household_key")
         .groupBy(*HOUSEHOLD)
         .agg(*named(line_items="sum(lines)", mix="map_from_entries(collect_list((place, lines)))"))
         .withColumn("mix", F.expr("transform_values(mix, (place, lines) -> lines / line_items)"))
@@ -74,11 +82,18 @@ def segment(mixes: DataFrame, width: int, count: int = 8) -> tuple[DataFrame, np
 def _first_centres(mixes: DataFrame, width: int, count: int) -> np.ndarray:
     if mixes.isEmpty():
         return np.zeros((0, width))
-    dense = F.expr(f"transform(sequence(0, {width - 1}), place -> coalesce(mix[place], 0D))")
-    vectors = materialize(mixes.select(array_to_vector(dense).alias("features")))
+    vectors = materialize(mixes.select(_sparse_vector(width).alias("features")))
     return np.array(KMeans(k=count, maxIter=100, seed=1).fit(vectors).clusterCenters())
 
 
+def _sparse_vector(width: int) -> Column:
+    """``mix`` as MLlib's sparse vector, which Spark can build only by reading its JSON form."""
+    entries = "sort_array(map_entries(mix))"
+    fields = f"0 AS type, {width} AS size, {entries}.key AS indices, {entries}.value AS values"
+    text = F.expr(f"to_json(struct(struct({fields}) AS vector))")
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _distances(centres: np.ndarray) -> Column:
     """The squared distance of ``mix`` to each centre, visiting only the commodities bought."""
     described = [{"shares": centre.tolist(), "norm": centre @ centre} for centre in centres]
@@ -110,9 +125,11 @@ def household_segments(
 ) -> DataFrame:
     """Group households into eight segments by what they buy, and store each segment's mean mix."""
     raw = RawTables(spark, data_dir)
-    index = CommodityIndex(raw.products)
-    households, means = segment(materialize(commodity_mixes(raw.lines, index)), len(index))
-    rows = [(n, index.names[place], share) for (n, place), share in np.ndenumerate(means)]
-    stored = small_frame(spark, rows, segment="int", commodity_desc="string", share="double")
+    pairs = materialize(raw.pair_lines.groupBy(*PAIR).agg(F.count("*").alias("lines")))
+    places = commodity_places(pairs)
+    households, means = segment(materialize(commodity_mixes(pairs, places)), places.count())
+    rows = [(*cell, share) for cell, share in np.ndenumerate(means)]
+    shares = small_frame(spark, rows, segment="int", place="int", share="double")
+    stored = shares.join(places, "place").select("segment", "commodity_desc", "share")
     (warehouse or Warehouse.temporary(spark)).replace(MEANS_TABLE, stored)
     return households

@@ -46,6 +46,8 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -67,6 +69,17 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("odd"), **samples.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def broad_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Ten households that between them buy a catalogue of 20,000 commodities."""
+    catalogue = [samples.product(number, f"C{number}") for number in range(20_000)]
+    lines = [samples.line(1, number % 10, product_id=number) for number in range(20_000)]
+    lines += [samples.line(1, household, product_id=0) for household in range(5)]
+    lines += [samples.line(31, 9, product_id=0)]
+    folder = tmp_path_factory.mktemp("broad")
+    return samples.write_tables(folder, transaction_data=lines, product=catalogue)
+
+
 @pytest.fixture(scope="session")
 def odd(spark: SparkSession, odd_dir: str) -> RawTables:
     return RawTables(spark, odd_dir)

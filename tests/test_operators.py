@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import accumulate, product
 
@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from basketcast.functions.day_bits import distinct_days_sql
 from basketcast.functions.days import convert_days, last_period_end, period_end
 from basketcast.functions.literals import small_frame
+from basketcast.operators import lookup
 from basketcast.operators.as_of import join_latest_before
-from basketcast.operators.commodity_index import CommodityIndex
 from basketcast.operators.grid import fill_grid
 from basketcast.operators.ranking import with_rank, with_running_total
 from basketcast.operators.window_totals import DAY, Distinct, Sum, window_totals
 from basketcast.operators.windows import DateWindow, SnapshotDays
-from tests.samples import at, on
+from tests.samples import at, on, without_broadcasts
 
 _MEASURES = [
     Sum("amount", "coalesce(amount, 0)"),
@@ -155,6 +155,13 @@ def test_columns_named_like_a_day_become_dates(spark):
     ]
 
 
-def test_commodity_index_checks_its_size(odd):
-    with pytest.raises(ValueError, match="at most 5 commodities"):
-        CommodityIndex(odd.products, limit=5)
+def test_lookup_answers_every_row_and_scatters_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "HOT_KEYS", 1)
+    session = without_broadcasts(spark)
+    rows = session.range(900).selectExpr("id", "IF(id < 600, 0, nullif(id % 4, 0)) AS key")
+    table = rows.where("key < 3").groupBy("key").count()
+    found = lookup.look_up(rows, table, ["key"], weight="count", spread="id")
+    placed = found.selectExpr("key", "count", "spark_partition_id()").collect()
+    answers = {(0, 600): 600, (1, 75): 75, (2, 75): 75, (3, None): 75, (None, None): 75}
+    assert Counter(row[:2] for row in placed) == answers
+    assert max(Counter(placed).values()) < 300

@@ -37,6 +37,10 @@ def test_empty_segments_are_filled_after_a_poor_start(spark, odd_dir, warehouse,
     assert_settled(spark, odd_dir, warehouse, 8)
 
 
+def test_a_catalogue_of_20000_commodities(spark, broad_dir, warehouse):
+    assert_settled(spark, broad_dir, warehouse, 8)
+
+
 def test_fewer_distinct_mixes_than_segments(spark, tmp_path, warehouse):
     lines = [line(1, 1), line(None, 2), line(1, 3, product_id=2), line(1, 4, product_id=3)]
     assert_settled(spark, raw_tables(spark, tmp_path, lines).folder, warehouse, 2)
