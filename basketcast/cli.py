@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.config import Settings
 from basketcast.jobs import all_jobs, parameters, summary
+from basketcast.models.purchase import TRAINING_PERIODS
 from basketcast.operators.windows import SNAPSHOT_DAYS
 from basketcast.plans.feature_run import build_features
 from basketcast.plans.preparation import prepare
@@ -37,13 +38,22 @@ def _parser() -> argparse.ArgumentParser:
     filling = add("features", parents=[shared], help="fill the feature table from the database")
     filling.add_argument("--days", type=int, default=SNAPSHOT_DAYS, help="default: %(default)s")
 
-    add("score", parents=[shared], help="go from CSV files to scores").add_argument("csv_dir")
+    scoring = add("score", parents=[shared], help="go from CSV files to scores")
+    scoring.add_argument("csv_dir")
 
     running = add("run", parents=[shared], help="run one job")
     running.add_argument("job", choices=all_jobs(), metavar="job", help="see the list command")
     running.add_argument("--data", metavar="DIR", help="raw Parquet tables; default: the database")
     running.add_argument("--as-of", type=date.fromisoformat, help="one day to label or snapshot")
     running.add_argument("--save-as", metavar="TABLE", help="store the job's result as this table")
+    for training in (scoring, running):
+        training.add_argument(
+            "--training-periods",
+            type=int,
+            default=TRAINING_PERIODS,
+            metavar="N",
+            help="closed periods that a purchase model learns from; default: %(default)s",
+        )
     return parser
 
 
@@ -53,10 +63,14 @@ def _execute(spark: SparkSession, settings: Settings, arguments: argparse.Namesp
     if arguments.command == "features":
         return build_features(spark, settings, arguments.days)
     if arguments.command == "score":
-        return score_daily(spark, settings, arguments.csv_dir)
+        return score_daily(spark, settings, arguments.csv_dir, arguments.training_periods)
     warehouse = Warehouse(spark, settings)
     job = all_jobs()[arguments.job]
-    offered = {"warehouse": warehouse, "as_of": arguments.as_of}
+    offered = {
+        "warehouse": warehouse,
+        "as_of": arguments.as_of,
+        "training_periods": arguments.training_periods,
+    }
     options = {name: value for name, value in offered.items() if name in parameters(job)}
     result = job(spark, arguments.data or warehouse.folder, **options)
     return warehouse.replace(arguments.save_as, result) if arguments.save_as else result

@@ -12,7 +12,7 @@ from basketcast.functions.days import shift
 from basketcast.functions.literals import named
 from basketcast.functions.money import cents_sql
 from basketcast.models.classifier import Recipe, measure
-from basketcast.models.registry import ModelRegistry
+from basketcast.models.registry import ModelRegistry, Trial
 from basketcast.operators.campaigns import enrolments
 from basketcast.operators.pairs import HOUSEHOLD, household_lines
 from basketcast.sources.raw import RawTables
@@ -105,6 +105,6 @@ def coupon_response_model(
     model = RECIPE.fit(examples.where(F.col("start_day") <= shift(cut_off, 1 - RESPONSE_DAYS)))
     scored = model.score(examples.where(F.col("start_day") > cut_off))
     registry = ModelRegistry(warehouse or Warehouse.temporary(spark))
-    registry.save(RESPONSE_MODEL, model)
-    registry.record(RESPONSE_MODEL, [(cut_off, RECIPE, measure(scored, RECIPE.label))])
+    registry.save(RESPONSE_MODEL, model, cut_off)
+    registry.record(RESPONSE_MODEL, [Trial(cut_off, RECIPE, measure(scored, RECIPE.label))])
     return scored.select(*HOUSEHOLD, "campaign", RECIPE.label, "score")

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import asdict
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,8 @@ _TRIAL_COLUMNS = {
     "model": "string",
     "trial": "int",
     "as_of": "date",
+    "label": "string",
+    "tested_on": "string",
     "family": "string",
     "settings": "string",
     "features": "array<string>",
@@ -35,6 +38,15 @@ _TRIAL_COLUMNS = {
 }
 
 
+class Trial(NamedTuple):
+    """How a recipe did on the rows of one day, or on the part of them named by ``tested_on``."""
+
+    as_of: date
+    recipe: Recipe
+    quality: Quality
+    tested_on: str = "all rows"
+
+
 class ModelRegistry:
     """Each save adds a numbered version, which counts once its marker holds its recipe."""
 
@@ -44,14 +56,14 @@ class ModelRegistry:
     def _folder(self, name: str, version: int | str) -> str:
         return f"{self.warehouse.folder}/models/{plain_name(name)}/{version}"
 
-    def save(self, name: str, classifier: Classifier) -> int:
-        """Save a model with its feature list and settings, and return its version."""
+    def save(self, name: str, classifier: Classifier, as_of: date | None = None) -> int:
+        """Save a model with its recipe and the day it was trained as of, and return its version."""
         version = _newest(files.sizes(self.warehouse.spark, self._folder(name, "*"))) + 1
         folder = self._folder(name, version)
         if classifier.model is not None:
             classifier.model.save(f"{folder}/model")
-        card = {"recipe": asdict(classifier.recipe), "rate": classifier.rate}
-        self.warehouse.mark(folder, json.dumps(card))
+        card = {"recipe": asdict(classifier.recipe), "rate": classifier.rate, "as_of": as_of}
+        self.warehouse.mark(folder, json.dumps(card, default=str))
         log.info("saved model %s as version %d", name, version)
         return version
 
@@ -59,29 +71,44 @@ class ModelRegistry:
         """The newest complete version of a model; 0 if there is none."""
         return _newest(self.warehouse.marked(self._folder(name, "*")))
 
-    def load(self, name: str) -> Classifier:
-        if not (version := self.version(name)):
-            raise LookupError(f"no model named {name!r} has been saved")
+    def is_trained(self, name: str, version: int | None = None) -> bool:
+        """Whether a version, by default the newest, is more than a stand-in's constant rate."""
+        folder = self._folder(name, version or self.version(name))
+        return files.exists(self.warehouse.spark, f"{folder}/model")
+
+    def training_day(self, name: str, version: int | None = None) -> date | None:
+        """The day that a version, by default the newest, was trained as of; None if unknown."""
+        note = self.warehouse.note(self._folder(name, version or self.version(name)))
+        day = json.loads(note or "{}").get("as_of")
+        return date.fromisoformat(day) if day else None
+
+    def load(self, name: str, version: int | None = None) -> Classifier:
+        """A saved version, by default the newest."""
+        version = version or self.version(name)
         folder = self._folder(name, version)
-        card = json.loads(self.warehouse.note(folder))
+        if not (note := self.warehouse.note(folder)):
+            raise LookupError(f"no such version of a model named {name!r} has been saved")
+        card = json.loads(note)
         recipe = Recipe(**card["recipe"])
-        fitted = files.exists(self.warehouse.spark, f"{folder}/model")
-        model = FAMILIES[recipe.family][1].load(f"{folder}/model") if fitted else None
+        trained = self.is_trained(name, version)
+        model = FAMILIES[recipe.family][1].load(f"{folder}/model") if trained else None
         return Classifier(recipe, card["rate"], model)
 
-    def record(self, name: str, trials: Iterable[tuple[date, Recipe, Quality]]) -> DataFrame:
+    def record(self, name: str, trials: Iterable[Trial]) -> DataFrame:
         """Append the settings and test metrics of some trials, and return them as stored."""
         rows = [
             (
                 name,
                 number,
                 as_of,
+                recipe.label,
+                tested_on,
                 recipe.family,
                 json.dumps(recipe.settings, sort_keys=True),
                 [*recipe.features, *recipe.categories],
                 *quality,
             )
-            for number, (as_of, recipe, quality) in enumerate(trials, start=1)
+            for number, (as_of, recipe, quality, tested_on) in enumerate(trials, start=1)
         ]
         table = BatchTable(self.warehouse, TRIAL_TABLE)
         batch_id = table.next_batch()

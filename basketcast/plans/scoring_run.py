@@ -50,10 +50,18 @@ class ScoringRun:
 
     Args:
         csv_dir: Holds ``transaction_data.csv`` and ``product.csv``, as files or folders.
+        training_periods: How many of the newest closed periods the model learns from.
     """
 
-    def __init__(self, spark: SparkSession, settings: Settings, csv_dir: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: Settings,
+        csv_dir: str,
+        training_periods: int = TRAINING_PERIODS,
+    ) -> None:
         self.spark = spark
+        self._training_periods = training_periods
         self.warehouse = Warehouse(spark, settings)
         self._loaders = {
             f"{csv_dir}/transaction_data.csv": load_transactions,
@@ -73,7 +81,7 @@ class ScoringRun:
         names = list(self.stages)
         if stop_after not in (None, *names):
             raise ValueError(f"unknown stage {stop_after!r}: choose one of {', '.join(names)}")
-        inputs = files.fingerprint(self.spark, list(self._loaders))
+        inputs = f"{files.fingerprint(self.spark, list(self._loaders))} {self._training_periods}"
         notes = [self.warehouse.note(self._marker(name)) for name in names]
         start = next((place for place, note in enumerate(notes) if note != inputs), len(names))
         # What follows an unfinished stage is out of date too.
@@ -116,21 +124,23 @@ class ScoringRun:
 
     def _store_features_and_labels(self) -> None:
         lines, products = self.warehouse.read(ADJUSTED), self.warehouse.read(PRODUCTS)
-        periods = periods_ending(self._as_of, TRAINING_PERIODS + 1)
+        periods = periods_ending(self._as_of, self._training_periods + 1)
         examples = purchase_examples(lines, products, periods, self._as_of)
         self._examples.overwrite(examples, periods.dates)
 
     def _train(self) -> None:
-        periods = periods_ending(shift(self._as_of, -HORIZON), TRAINING_PERIODS)
-        model = fit_as_of(self._examples.read(periods.dates), self._as_of)
-        ModelRegistry(self.warehouse).save(PURCHASE_MODEL, model)
+        periods = periods_ending(shift(self._as_of, -HORIZON), self._training_periods)
+        model = fit_as_of(self._examples.read(periods.dates), self._as_of, periods.count)
+        ModelRegistry(self.warehouse).save(PURCHASE_MODEL, model, self._as_of)
 
     def _publish(self) -> None:
         publish_scores(self.warehouse, self._examples.read([self._as_of]), self._as_of)
 
 
-def score_daily(spark: SparkSession, settings: Settings, csv_dir: str) -> DataFrame:
+def score_daily(
+    spark: SparkSession, settings: Settings, csv_dir: str, training_periods: int = TRAINING_PERIODS
+) -> DataFrame:
     """Run or resume the scoring run, and report the expected buyers of each commodity."""
-    run = ScoringRun(spark, settings, csv_dir)
+    run = ScoringRun(spark, settings, csv_dir, training_periods)
     run.run()
     return run.expected_buyers()

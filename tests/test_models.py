@@ -72,6 +72,15 @@ def known_pairs(data_dir: str, days_back: int) -> pd.DataFrame:
     return exactly(data_dir, sql, PAIR)
 
 
+def with_another_ending(folder, days: int) -> str:
+    """The odd tables with other purchases, and no redemptions, in their last days."""
+    tables = samples.odd_tables()
+    for name in ("transaction_data", "coupon_redempt"):
+        tables[name] = [row for row in tables[name] if (row.get("day") or 0) <= LAST_DAY - days]
+    tables["transaction_data"] += [line(LAST_DAY, 2), line(LAST_DAY + 1 - days, 500)]
+    return samples.write_tables(folder, **tables)
+
+
 def descend(inputs: np.ndarray, labels: np.ndarray, ridge: float, prior=0.0) -> np.ndarray:
     """Minimise the mean log loss plus a ridge penalty by plain gradient descent."""
     design = np.column_stack([np.ones(len(inputs)), inputs])
@@ -95,19 +104,17 @@ def test_purchase_model_beats_recent_frequency(spark, store_dir, warehouse):
     assert log_loss(scored.score, labels) < log_loss(labels.mean(), labels)
 
     (trial,) = BatchTable(in_new_session(warehouse), TRIAL_TABLE).rows().collect()
-    assert trial.auc == pytest.approx(auc(scored.score, labels), abs=1e-4)
+    assert trial.auc == pytest.approx(auc(scored.score, labels), abs=1e-12)
     assert trial.log_loss == pytest.approx(log_loss(scored.score, labels))
     assert trial.features == ModelRegistry(warehouse).load(PURCHASE_MODEL).recipe.features
 
 
-@pytest.mark.parametrize("job", [train_purchase_model, logistic.commodity_models])
+@pytest.mark.parametrize("job", [train_purchase_model, logistic.commodity_models, rolling_backtest])
 def test_later_lines_change_no_score(spark, odd_dir, tmp_path, monkeypatch, job):
     monkeypatch.setattr(logistic, "MIN_EXAMPLES", 3)
-    tables = samples.odd_tables()
-    earlier = [row for row in tables["transaction_data"] if (row.get("day") or 0) <= LAST_DAY - 30]
-    tables["transaction_data"] = [*earlier, line(LAST_DAY, 2), line(LAST_DAY - 29, 500)]
-    changed = to_pandas(job(spark, samples.write_tables(tmp_path, **tables)), PAIR)
-    original = to_pandas(job(spark, odd_dir), PAIR)
+    keys = ["as_of", *PAIR] if job is rolling_backtest else PAIR
+    changed = to_pandas(job(spark, with_another_ending(tmp_path, 30)), keys)
+    original = to_pandas(job(spark, odd_dir), keys)
     assert not changed.purchased.equals(original.purchased)
     pd.testing.assert_series_equal(changed.score, original.score, rtol=1e-6)
 
@@ -145,7 +152,7 @@ def test_quality_holds_at_every_cut_off(spark, store_dir, warehouse):
     for as_of, days_back in zip(sorted(recorded), (90, 60, 30), strict=True):
         truth, ours = known_pairs(store_dir, days_back), scored.loc[as_of]
         assert ours.purchased.equals(truth.purchased)
-        assert recorded[as_of] == pytest.approx(auc(ours.score, truth.purchased), abs=1e-4)
+        assert recorded[as_of] == pytest.approx(auc(ours.score, truth.purchased), abs=1e-12)
         assert recorded[as_of] > auc(truth.days_cmd_90d, truth.purchased)
 
 
@@ -168,9 +175,13 @@ def test_logistic_model_without_both_labels(spark, tmp_path, lines, expected):
     assert {row.probability for row in scored.collect()} == {expected}
 
 
-def test_purchase_model_without_history_still_scores(spark, tmp_path):
-    scored = score_households(spark, raw_tables(spark, tmp_path, [line(100)]).folder)
+def test_stand_in_model_is_replaced_once_there_is_history(spark, odd_dir, warehouse, tmp_path):
+    scored = score_households(spark, raw_tables(spark, tmp_path, [line(100)]).folder, warehouse)
     assert [row.score for row in scored.collect()] == [0.0]
+    later = to_pandas(score_households(spark, odd_dir, warehouse, training_periods=1), PAIR)
+    past = known_pairs(odd_dir, 30).purchased.mean()
+    assert ModelRegistry(warehouse).load(PURCHASE_MODEL).rate == pytest.approx(past)
+    assert 0.75 < later.score.mean() / past < 1.25
 
 
 def test_models_fitted_together_equal_models_fitted_alone(spark):
@@ -288,6 +299,7 @@ def test_ties_count_half_and_one_label_gives_no_area(spark):
     assert measure(scored)[:3] == (4, 2, 3.5 / 4)
     assert measure(scored.where("purchased = 1")).auc is None
     assert measure(scored.where("false")) == (0, 0, None, None)
+    assert measure(scored.withColumn("score", F.col("score") / 1e9)).auc == 3.5 / 4
 
 
 @pytest.fixture(scope="module")
@@ -306,25 +318,37 @@ def test_search_keeps_the_family_that_fits(warehouse, planted):
     trials = [("logistic", {}), ("boosted", {"maxIter": 3, "maxDepth": 2})]
     recorded = selection.search(registry, examples, on(1), features, trials).collect()
     assert {row.family: row.is_best for row in recorded} == {"logistic": False, "boosted": True}
-    assert measure(registry.load(selection.BEST_MODEL).score(examples)).auc == 1.0
+    assert measure(registry.load(from_store.FEATURE_MODEL).score(examples)).auc == 1.0
 
 
-def test_importance_finds_the_feature_that_decides(spark, planted):
+@pytest.mark.parametrize("trial", [("forest", {"numTrees": 8, "seed": 1}), ("logistic", {})])
+def test_importance_finds_the_feature_that_decides(planted, trial):
     features, examples = planted
-    forest = Recipe(names_of(features), "forest", {"numTrees": 8, "seed": 1}).fit(examples)
-    first = selection.rank_features(spark, forest, features).first()
-    assert (first.rank, first.feature) == (1, features[2].name) and first.importance > 0.5
+    shares = selection.reliance(Recipe(names_of(features), *trial).fit(examples), examples)
+    assert shares[2] > 0.5 and shares.sum() == pytest.approx(1)
 
 
-def test_selection_on_the_stored_training_set(spark, data_root, warehouse):
+def test_winner_of_the_search_is_ranked_and_scores(spark, data_root, warehouse):
     folder = str(data_root / "sf0.001")
     trials = to_pandas(selection.model_search(spark, folder, warehouse), ["trial"])
     assert len(trials) == len(selection.TRIALS) and trials.family.nunique() == 3
     assert list(trials.index[trials.is_best]) == [trials.log_loss.idxmin()]
-    assert trials.auc[trials.is_best].item() > 0.6
+    assert trials.auc[trials.is_best].item() > 0.6 and set(trials.features) == {752}
 
     files = warehouse.read("training_set").inputFiles()
     ranking = to_pandas(selection.feature_importance(spark, folder, warehouse), ["rank"])
     assert set(warehouse.read("training_set").inputFiles()) == set(files)
     assert ranking.feature.nunique() == 752 and ranking.importance.is_monotonic_decreasing
     assert ranking.cumulative_importance.iloc[-1] == pytest.approx(1)
+
+    scores = from_store.score_from_feature_store(spark, folder, warehouse)
+    assert {row.model_version for row in scores.collect()} == set(ranking.model_version) == {1}
+    in_service = ModelRegistry(warehouse).load(from_store.FEATURE_MODEL, 1)
+    assert in_service.recipe.family == trials.family[trials.is_best].item()
+
+
+def test_new_commodities_in_a_catalogue_of_20000(spark, broad_dir):
+    listed = to_pandas(new_commodity_scores(spark, broad_dir), ["household_key", "rank"])
+    assert list(listed.index) == [(key, rank) for key in range(10) for rank in range(1, 11)]
+    assert all(int(name[1:]) % 10 != key for (key, _), name in listed.commodity_desc.items())
+    assert (listed.commodity_desc[9, 1], listed.purchased.sum()) == ("C0", 1)
