@@ -2,14 +2,16 @@
 
 Near repeats are found by a segment-partition edit join. A line that is allowed k edits is cut
 into k + 1 segments, of which a close line must contain one at nearly the same place. Only hashes
-of segments are shuffled at first; the text is fetched just for lines that share one. Candidates
+of segments are shuffled at first; the text is fetched just for lines that share one. Where too
+many do, as lines filled into a template, what sets them apart is partitioned again. Candidates
 then pass a length filter and a character-count filter inside the join, and are verified by a
-banded bit-parallel edit distance. All filters are exact, so no close pair is missed.
+banded bit-parallel edit distance. Every step is exact, so no close pair is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,22 +22,27 @@ from basketcast.llm.edit_distance import (
     allowed_edits,
     bounded_distance,
     character_sketch,
+    finer_segments,
     index_keys,
     probe_keys,
+    shared_length,
 )
 from basketcast.operators.lookup import look_up
 from basketcast.sources.scratch import materialize
 
 MAX_EDITS = 2
-# The lines listed under one segment are dealt out to tasks in tiles of about this many.
-TILE_LINES = 256
+# More lines than this under one key are partitioned again instead of being compared.
+BUCKET_LINES = 1024
+
+# The comparisons of a full bucket are dealt out to this many tasks.
+_TILES = 4
 
 # Two independent 64-bit hashes stand for a line's text.
 _LINE = ["line", "check"]
 
 
 def dedup_lines(
-    documents: DataFrame, max_edits: int = MAX_EDITS, tile_lines: int = TILE_LINES
+    documents: DataFrame, max_edits: int = MAX_EDITS, bucket_lines: int = BUCKET_LINES
 ) -> DataFrame:
     """One row per input row: ``doc_id``, the ``removed`` lines, ``n_lines`` and the ``text`` left.
 
@@ -49,7 +56,7 @@ def dedup_lines(
     places, distinct = _census(documents)
     later = F.when(F.col("a.first") > F.col("b.first"), F.col("a")).otherwise(F.col("b"))
     near = (
-        _verified_pairs(documents, distinct, max_edits, tile_lines)
+        _verified_pairs(documents, distinct, max_edits, bucket_lines)
         .select(*(later[name].alias(name) for name in _LINE), F.lit(True).alias("near"))
         .distinct()
     )
@@ -76,14 +83,14 @@ def dedup_lines(
 
 
 def similar_lines(
-    documents: DataFrame, max_edits: int = MAX_EDITS, tile_lines: int = TILE_LINES
+    documents: DataFrame, max_edits: int = MAX_EDITS, bucket_lines: int = BUCKET_LINES
 ) -> DataFrame:
     """Every pair of different lines that are close, once: ``line``, ``other`` and ``distance``.
 
     Lines are close if they are at most ``max_edits`` edits apart, and at most one edit for each
     16 characters of the shorter.
     """
-    pairs = _verified_pairs(documents, _census(documents)[1], max_edits, tile_lines)
+    pairs = _verified_pairs(documents, _census(documents)[1], max_edits, bucket_lines)
     return pairs.selectExpr(
         "least(a.text, b.text) AS line", "greatest(a.text, b.text) AS other", "distance"
     )
@@ -124,14 +131,14 @@ def _census(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _verified_pairs(
-    documents: DataFrame, distinct: DataFrame, max_edits: int, tile_lines: int
+    documents: DataFrame, distinct: DataFrame, max_edits: int, bucket_lines: int
 ) -> DataFrame:
     """Close lines as the structs ``a`` and ``b``, with their ``distance``."""
     if not 1 <= max_edits < CHARS_PER_EDIT:
         raise ValueError(f"max_edits must be between 1 and {CHARS_PER_EDIT - 1}")
     entries = materialize(_shared_segments(documents, max_edits))
     lines = materialize(_fetched(documents, distinct.join(entries, "line", "semi")))
-    candidates = _candidates(entries, lines, max_edits, tile_lines)
+    candidates = _candidates(entries, lines, max_edits, bucket_lines)
     for side in "ab":
         described = F.struct(*_LINE, "first", "length", "text").alias(side)
         known = lines.select(F.col("line").alias(f"line_{side}"), described)
@@ -192,13 +199,13 @@ def _fetched(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(entries: DataFrame, lines: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
+def _candidates(
+    entries: DataFrame, lines: DataFrame, max_edits: int, bucket_lines: int
+) -> DataFrame:
     """Pairs of a listed ``line_a`` and a ``line_b`` that probes for it, if both filters pass."""
-    sizes = entries.groupBy("key").agg(
-        F.count("*").alias("uses"), F.ceil(F.count_if("listed") / tile_lines).alias("tiles")
+    sized = _bounded_buckets(entries, lines, max_edits, bucket_lines).withColumn(
+        "tiles", F.ceil(F.col("members") * _TILES / bucket_lines)
     )
-    sketched = entries.join(lines.select("line", "length", "sketch"), "line")
-    sized = materialize(look_up(sketched, sizes, ["key"], weight="uses", spread="line"))
     traits = F.struct("length", "line", "sketch")
     index = sized.where("listed").select(
         "key", F.pmod("line", "tiles").alias("tile"), traits.alias("a")
@@ -214,3 +221,48 @@ def _candidates(entries: DataFrame, lines: DataFrame, max_edits: int, tile_lines
         .selectExpr("a.line AS line_a", "b.line AS line_b")
         .distinct()
     )
+
+
+def _bounded_buckets(
+    entries: DataFrame, lines: DataFrame, max_edits: int, bucket_lines: int
+) -> DataFrame:
+    """The entries with their key's number of ``members``, and crowded keys replaced by finer ones.
+
+    Each round shortens the ``core`` that is left of a line. A bucket stays crowded only if its
+    listed cores have at most ``max_edits`` characters, so that their lines really are all close.
+    """
+    ready = []
+    pending = entries.join(lines.selectExpr("line", "length", "sketch", "length AS extent"), "line")
+    while True:
+        sizes = pending.groupBy("key").agg(
+            F.count("*").alias("members"), F.expr("max(IF(listed, extent, NULL))").alias("longest")
+        )
+        sized = look_up(pending, sizes, ["key"], weight="members", spread="line")
+        sized = materialize(sized.where("members > 1 AND longest IS NOT NULL"))
+        is_crowded = (F.col("members") > bucket_lines) & (F.col("longest") > max_edits)
+        ready.append(sized.where(~is_crowded).drop("core"))
+        crowded = sized.where(is_crowded)
+        if crowded.isEmpty():
+            return reduce(lambda rows, more: rows.unionByName(more), ready)
+        if "core" not in crowded.columns:
+            crowded = crowded.join(lines.selectExpr("line", "text AS core"), "line")
+        pending = _partitioned_again(crowded, max_edits)
+
+
+def _partitioned_again(crowded: DataFrame, max_edits: int) -> DataFrame:
+    """Set aside how all cores of a bucket begin and end, and key what remains by its segments."""
+    forwards, backwards = F.col("core"), F.reverse("core")
+    frames = crowded.groupBy("key").agg(
+        F.count("*").alias("uses"),
+        F.min("extent").alias("shortest"),
+        shared_length(F.min(forwards), F.max(forwards)).alias("head"),
+        shared_length(F.min(backwards), F.max(backwards)).alias("tail"),
+    )
+    middle = F.expr("substring(core, head + 1, extent - least(head + tail, shortest))")
+    return (
+        look_up(crowded, frames, ["key"], weight="uses", spread="line")
+        .withColumn("part", F.explode(let(middle, lambda core: finer_segments(core, max_edits))))
+        .withColumns({"key": F.xxhash64("key", "part.key"), "core": F.col("part.rest")})
+        .groupBy("key", "line", "length", "sketch", "core")
+        .agg(F.expr("max(listed AND part.own)").alias("listed"), F.length("core").alias("extent"))
+    )
