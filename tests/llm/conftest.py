@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from basketcast.llm.bpe import Vocabulary
 from tests.llm import corpora
 
 
@@ -14,6 +16,13 @@ def corpus_dir(data_root: Path) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def vocabulary(spark: SparkSession) -> Vocabulary:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name a folder of rank files")
+    return Vocabulary.load(spark)
+
+
 @pytest.fixture(scope="session")
 def corpus(corpus_dir: str) -> list[corpora.Document]:
     return corpora.stored(corpus_dir, "documents", "doc_id", "text")

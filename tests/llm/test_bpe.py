@@ -15,11 +15,6 @@ from tests.llm.brute_force import sha256
 from tests.llm.corpora import assert_rows, frame, prose
 
 
-@pytest.fixture(scope="module")
-def vocabulary(spark):
-    return Vocabulary.load(spark)
-
-
 def library_encoder(vocabulary: Vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
     options = {"pat_str": vocabulary.pattern, "mergeable_ranks": ranks, "special_tokens": {}}
