@@ -36,7 +36,7 @@ _POSITION_BITS = 20
 _STRETCH_BITS = 11
 _STRETCHES_AT_ONCE = 96
 
-# Arrays of: the stretch's row in the shard, start, end, and the id order of the span's owner.
+# Arrays of: the stretch's row in the shard, start, end, and the owner's id order (0 if unowned).
 Spans = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -81,16 +81,8 @@ def found_spans(documents: DataFrame, plan: WindowSearch) -> DataFrame:
 
 def with_removed_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and ``text``, with its ``spans`` sorted and merged where they touch."""
-    in_order = Window.partitionBy("doc").orderBy("start", "end")
-    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    merged = (
-        spans.withColumn("opens", F.coalesce(F.col("start") > covered, F.lit(True)))
-        .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy("doc", "run")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+    merged = _merged(spans, "doc").groupBy("doc").agg(in_order.alias("spans"))
     return (
         keyed_texts(documents)
         .join(merged, "doc", "left")
@@ -109,6 +101,18 @@ def outside_spans(spans: Column, size: Column, cut: Callable[[Column, Column], C
     return F.zip_with(starts, ends, lambda start, end: cut(start, end - start))
 
 
+def _merged(spans: DataFrame, *group: str) -> DataFrame:
+    """One ``start`` and ``end`` for each run of a group's spans that overlap or touch."""
+    in_order = Window.partitionBy(*group).orderBy("start", "end")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.coalesce(F.col("start") > covered, F.lit(True)))
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy(*group, "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+
+
 def _spans(texts: DataFrame, plan: WindowSearch, slack: int) -> DataFrame:
     """The spans of each ``key``, routed by grams that are ``slack`` units shorter than a window."""
     stretches = materialize(_cut_out(texts, _recurring_stretches(texts, plan, slack), plan))
@@ -126,9 +130,10 @@ def _spans(texts: DataFrame, plan: WindowSearch, slack: int) -> DataFrame:
     else:
         marked = materialize(look_up(distinct, heavy, ["anchor"], "units", spread="digest"))
         again = marked.where("units IS NOT NULL").withColumnRenamed("digest", "key")
-        found = _searched(marked.where("units IS NULL"), plan).unionByName(
-            _spans(again.select(*texts.columns), plan, slack // 8)
-        )
+        finer = _spans(again.select(*texts.columns), plan, slack // 8)
+        # Merged here, a stretch's many short spans are not repeated for each of its copies.
+        finer = _merged(finer, "key", "copies", "owner").drop("run")
+        found = _searched(marked.where("units IS NULL"), plan).unionByName(finer)
     by_stretch = found.groupBy(F.col("key").alias("digest")).agg(
         F.max("copies").alias("uses"),
         F.collect_list(F.struct("start", "end", "owner")).alias("spans"),

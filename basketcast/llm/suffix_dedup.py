@@ -124,4 +124,4 @@ def _repeated_spans(min_bytes: int, shard: pa.RecordBatch) -> Spans:
     begins = begins[repeated[begins]]
     rows = row[begins]
     starts = position[begins] - (np.cumsum(lengths) - lengths)[rows]
-    return rows, starts, starts + strings + min_bytes - 1, shard["first"].to_numpy()[rows]
+    return rows, starts, starts + strings + min_bytes - 1, np.zeros_like(rows)
