@@ -8,7 +8,7 @@ import itertools
 import os
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,16 +58,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     any length are merged whole, and of equal pairs the leftmost first. Rows are encoded on their
     own, so repeated rows and null ids pass through; other columns are ignored.
     """
-    ranks, pattern = MergeRanks(vocabulary.tokens), vocabulary.pattern
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = regex.compile(pattern)
-        for part in itertools.chain.from_iterable(map(_slices, batches)):
-            token_ids = _encode_texts(part["text"], splitter, ranks)
-            yield pa.record_batch({"doc_id": part["doc_id"], "token_ids": token_ids})
-
-    texts = documents.select(doc_id(), whole_text().cast("binary").alias("text"))
-    return texts.mapInArrow(encode_batches, "doc_id long, token_ids array<int>")
+    return _encoded(documents, vocabulary, lambda ids: {"token_ids": ids}, "token_ids array<int>")
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -75,8 +66,7 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     tokens = pa.array(vocabulary.tokens, pa.binary())
 
     def decode_batch(ids: pa.Array) -> pa.Array:
-        spelled = pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values), mask=ids.is_null())
-        return pc.binary_join(spelled, b"")
+        return _decode_ids(ids, tokens)
 
     return F.arrow_udf(decode_batch, "binary")(token_ids)
 
@@ -84,16 +74,21 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encode``, with the number of ids and the SHA-256 of the ids and of their decoding.
 
-    Ids are digested as little-endian unsigned 32-bit integers.
+    Ids are digested as little-endian unsigned 32-bit integers. Each slice of texts is decoded by
+    the worker that has just encoded it.
     """
-    ids = F.col("token_ids")
-    return encode(documents, vocabulary).select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")(ids).alias("ids_sha256"),
-        F.sha2(decode(ids, vocabulary), 256).alias("decoded_sha256"),
-        ids,
-    )
+    tokens = pa.array(vocabulary.tokens, pa.binary())
+
+    def described(ids: pa.ListArray) -> dict[str, pa.Array]:
+        return {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": _digests(row.values.to_numpy().astype("<u4") for row in ids),
+            "decoded_sha256": _digests(text.as_buffer() for text in _decode_ids(ids, tokens)),
+            "token_ids": ids,
+        }
+
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string, token_ids array<int>"
+    return _encoded(documents, vocabulary, described, schema)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +97,25 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_trip(documents, Vocabulary.load(spark)).drop("token_ids")
 
 
+def _encoded(
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    columns: Callable[[pa.ListArray], dict[str, pa.Array]],
+    schema: str,
+) -> DataFrame:
+    """Each ``doc_id`` with the ``columns`` that are derived from its token ids."""
+    ranks, pattern = MergeRanks(vocabulary.tokens), vocabulary.pattern
+
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter = regex.compile(pattern)
+        for part in itertools.chain.from_iterable(map(_slices, batches)):
+            ids = _encode_texts(part["text"], splitter, ranks)
+            yield pa.record_batch({"doc_id": part["doc_id"], **columns(ids)})
+
+    texts = documents.select(doc_id(), whole_text().cast("binary").alias("text"))
+    return texts.mapInArrow(encode_batches, f"doc_id long, {schema}")
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _SLICE_BYTES
     for start, end in itertools.pairwise([*np.flatnonzero(changes(filled)), len(batch)]):
@@ -122,7 +136,10 @@ def _encode_texts(texts: pa.Array, splitter: regex.Pattern, ranks: MergeRanks) -
     return pa.ListArray.from_arrays(in_order.offsets.take(bounds), in_order.values)
 
 
-def _digest_ids(ids: pa.Array) -> pa.Array:
-    values = ids.values.to_numpy().astype("<i4", copy=False)
-    spans = itertools.pairwise(ids.offsets.to_pylist())
-    return pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in spans], pa.string())
+def _decode_ids(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    spelled = pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values), mask=ids.is_null())
+    return pc.binary_join(spelled, b"")
+
+
+def _digests(contents: Iterable[np.ndarray | pa.Buffer]) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
