@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -146,14 +147,14 @@ def _wrappers(page: Page) -> set[Element]:
 
 
 def _core(page: Page, regions: dict[Element, frozenset[str]]) -> set[Element]:
-    """The elements of the container with the most running text, widened to its whole article."""
+    """The elements of the article, or else the container, with the most running text."""
     scores: dict[Element, float] = defaultdict(float)
-    titled = set()
+    titled, paragraphs = set(), _paragraph_divs(page)
     for block in page.blocks:
         found, holder = regions[block.element], block.element.holder
         if found & _ASIDES:
             continue
-        container = _container(holder)
+        container = _container(holder.parent.holder if holder in paragraphs else holder)
         weight = 4 if "article" in found else 1
         scores[container] += weight * len(block.text) * (1 - block.link_share) ** 2
         if holder.tag == "h1" and container.tag not in ("", "body"):
@@ -174,6 +175,21 @@ def _core(page: Page, regions: dict[Element, frozenset[str]]) -> set[Element]:
     return core
 
 
+def _paragraph_divs(page: Page) -> set[Element]:
+    """The ``div`` elements that stand for paragraphs: alike, in a row, and of one block each."""
+    holders = [block.element.holder for block in page.blocks]
+    blocks_in = Counter(holders)
+    return {
+        holder
+        for one, other in itertools.pairwise(holders)
+        if one.tag == other.tag == "div"
+        and (one.parent, one.names) == (other.parent, other.names)
+        and blocks_in[one] == blocks_in[other] == 1
+        and one.parent.tag != "body"
+        for holder in (one, other)
+    }
+
+
 def _container(holder: Element) -> Element:
     """The element that groups a block with its siblings, looking through a few levels of lists."""
     for _ in range(4):

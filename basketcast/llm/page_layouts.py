@@ -25,6 +25,7 @@ _PARTS = {
     "advert": ("", "ad ad-slot advert sponsored promo"),
     "comments": ("", "comments comment-list discussion"),
 }
+_OTHER_PARAGRAPHS = ("<div>{}</div>", "{}<br><br>")
 _SYLLABLES = "ba de fi go ku la me ni po ra se ti vo".split()
 
 
@@ -48,7 +49,9 @@ def compose_page(seed: int) -> tuple[str, str]:
 class _Composer:
     def __init__(self, seed: int) -> None:
         self._random = random.Random(seed)
-        self._style = self._random.choice(["semantic", "semantic", "named", "named", "nameless"])
+        self._style = self._random.choice(["semantic", "named", "nameless"])
+        self._paragraph_markup = self._random.choice([*["<p>{}</p>"] * 3, *_OTHER_PARAGRAPHS])
+        self._clutter = self._random.choice([0.1, 0.5, 0.7])
         self.main_text: list[str] = []
 
     def page(self) -> str:
@@ -66,8 +69,8 @@ class _Composer:
         return f"<html><body>{wrapper.format(body)}</body></html>"
 
     def _article(self) -> str:
-        title = self._kept("h1", self._words(2, 10)) if self._chance(0.85) else ""
-        blocks = self._random.choice([0, 1, 3, 6, 12])
+        title = self._kept("h1", self._words(2, 10)) if self._chance(0.7) else ""
+        blocks = self._random.choice([0, 2, 4, 6, 12])
         body = self._paragraph() + "".join(self._article_block() for _ in range(blocks))
         if self._chance(0.25):
             body = self._random.choice(["<div>{}</div>", "<section>{}</section>"]).format(body)
@@ -102,7 +105,7 @@ class _Composer:
         if len(words) > 3 and self._chance(0.3):
             linked = self._random.randint(1, min(len(words) // 2, 8))
             text = f'<a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}'
-        return self._random.choice(["<p>{}</p>"] * 9 + ["{}<br><br>"]).format(text)
+        return self._paragraph_markup.format(text)
 
     def _header(self) -> str:
         name = self._random.choice([self._link(), self._words(1, 3)])
@@ -185,7 +188,7 @@ class _Composer:
         return " ".join(words).capitalize()
 
     def _some(self, *parts: Callable[[], str]) -> str:
-        return "".join(part() for part in parts if self._chance(0.6))
+        return "".join(part() for part in parts if self._chance(self._clutter))
 
     def _several(self, part: Callable[[], str]) -> str:
         return "".join(part() for _ in range(self._random.randint(2, 6)))

@@ -78,6 +78,12 @@ def test_layouts_that_training_has_not_seen(spark, model):
         assert row.text.split("\n") == [TITLE, *BODY], LAYOUTS[row.page_id]
 
 
+def test_text_without_a_title_or_paragraph_tags(spark, model):
+    layouts = ["<div>{divs}</div>", "<table><tr><td>{links}<td>{breaks}</table>"]
+    rows = [(number, "", layout.format(**PARTS)) for number, layout in enumerate(layouts)]
+    assert_rows(extract_pages(pages(spark, rows), model).select("text"), [("\n".join(BODY),)] * 2)
+
+
 def test_accuracy_on_held_out_pages(spark, model):
     held_out = composed_pages(spark, 200, first_seed=TRAINING_PAGES)
     texts = held_out.select(main_text(F.col("html"), model), "main_text").collect()
