@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -71,11 +72,13 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def broad_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """Ten households that between them buy a catalogue of 20,000 commodities."""
+    """A hundred households that between them buy 20,000 commodities, of which 30 are popular."""
     catalogue = [samples.product(number, f"C{number}") for number in range(20_000)]
-    lines = [samples.line(1, number % 10, product_id=number) for number in range(20_000)]
-    lines += [samples.line(1, household, product_id=0) for household in range(5)]
-    lines += [samples.line(31, 9, product_id=0)]
+    lines = [samples.line(1, number % 100, product_id=number) for number in range(30, 20_000)]
+    for household in range(100):
+        popular = random.Random(household).sample(range(30), 15)
+        days = [1] * 10 + [31] * 5
+        lines += [samples.line(day, household, product_id=n) for day, n in zip(days, popular)]
     folder = tmp_path_factory.mktemp("broad")
     return samples.write_tables(folder, transaction_data=lines, product=catalogue)
 

@@ -17,8 +17,8 @@ from basketcast.sources.raw import RawTables
 from basketcast.sources.tables import BatchTable, SnapshotTable
 from basketcast.sources.warehouse import Warehouse
 from tests.compare import exactly, to_pandas
+from tests.held_out import auc, known_pairs, with_another_ending
 from tests.samples import in_new_session
-from tests.test_models import auc, known_pairs, with_another_ending
 
 BY_DAY = ["as_of", *PAIR]
 

@@ -33,52 +33,8 @@ from basketcast.sources.scratch import materialize
 from basketcast.sources.tables import BatchTable, SnapshotTable
 from tests import samples
 from tests.compare import exactly, to_pandas
-from tests.samples import LAST_DAY, in_new_session, line, on, product, raw_tables
-
-
-def auc(scores: pd.Series, labels: pd.Series) -> float:
-    positives = labels.sum()
-    wins = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
-    return wins / (positives * (len(labels) - positives))
-
-
-def log_loss(scores, labels) -> float:
-    return -np.log(np.where(labels == 1, scores, 1 - scores)).mean()
-
-
-def known_pairs(data_dir: str, days_back: int) -> pd.DataFrame:
-    """The pairs seen some days before the latest, with their purchase days and their label."""
-    sql = f"""
-        WITH aged AS (
-            SELECT *, last_day - {days_back} - day AS age
-            FROM lines LEFT JOIN product USING (product_id), calendar
-        )
-        SELECT
-            household_key, commodity_desc,
-            count(DISTINCT day) FILTER (age BETWEEN 0 AND 29) AS days_cmd_30d,
-            count(DISTINCT day) FILTER (age BETWEEN 0 AND 59) AS days_cmd_60d,
-            count(DISTINCT day) FILTER (age BETWEEN 0 AND 89) AS days_cmd_90d,
-            count(DISTINCT day) FILTER (age BETWEEN 335 AND 364) AS days_cmd_1yr,
-            max(days_90d) AS days_90d,
-            max(if(age BETWEEN -30 AND -1, 1, 0)) AS purchased
-        FROM aged
-        JOIN (
-            SELECT household_key, count(DISTINCT day) FILTER (age BETWEEN 0 AND 89) AS days_90d
-            FROM aged GROUP BY ALL
-        ) USING (household_key)
-        WHERE commodity_desc IS NOT NULL
-        GROUP BY ALL HAVING max(age) >= 0
-    """
-    return exactly(data_dir, sql, PAIR)
-
-
-def with_another_ending(folder, days: int) -> str:
-    """The odd tables with other purchases, and no redemptions, in their last days."""
-    tables = samples.odd_tables()
-    for name in ("transaction_data", "coupon_redempt"):
-        tables[name] = [row for row in tables[name] if (row.get("day") or 0) <= LAST_DAY - days]
-    tables["transaction_data"] += [line(LAST_DAY, 2), line(LAST_DAY + 1 - days, 500)]
-    return samples.write_tables(folder, **tables)
+from tests.held_out import auc, known_pairs, log_loss, with_another_ending
+from tests.samples import in_new_session, line, on, product, raw_tables
 
 
 def descend(inputs: np.ndarray, labels: np.ndarray, ridge: float, prior=0.0) -> np.ndarray:
@@ -260,14 +216,14 @@ def test_response_inputs_end_the_day_before_the_campaign(spark, tmp_path):
     assert sorted(map(tuple, rows.collect())) == [(1, 1, 0, 1), (2, 0, 1, 0)]
 
 
-def test_new_commodities_are_unbought_and_beat_chance(spark, store_dir, odd_dir):
+def test_new_commodities_are_unbought_and_beat_chance(spark, store_dir, odd_dir, broad_dir):
     sql = """
         SELECT
             household_key, commodity_desc,
             bool_or(day <= last_day - 30) AS before, bool_or(day > last_day - 30) AS after
         FROM pair_lines, calendar WHERE day IS NOT NULL GROUP BY ALL
     """
-    for folder in (odd_dir, store_dir):
+    for folder in (odd_dir, store_dir, broad_dir):
         pairs = exactly(folder, sql, PAIR)
         before = pairs.before[pairs.before].unstack(fill_value=False)
         after = pairs.after.unstack(fill_value=False).loc[before.index, before.columns]
@@ -277,10 +233,11 @@ def test_new_commodities_are_unbought_and_beat_chance(spark, store_dir, odd_dir)
         assert list(listed.index) == ranks
         for household, rows in listed.groupby(level=0):
             assert rows.commodity_desc.is_unique and rows.score.is_monotonic_decreasing
-            assert not before.loc[household, rows.commodity_desc].any()
-            assert list(rows.purchased) == list(after.loc[household, rows.commodity_desc])
-    by_chance = (counts * (after & ~before).sum(axis=1) / (~before).sum(axis=1)).sum()
-    assert listed.purchased.sum() > 1.5 * by_chance
+            own = pairs.loc[household].reindex(rows.commodity_desc, fill_value=False)
+            assert not own.before.any() and rows.commodity_desc.isin(before.columns).all()
+            assert list(rows.purchased) == list(own.after)
+        by_chance = (counts * (after & ~before).sum(axis=1) / (~before).sum(axis=1)).sum()
+        assert listed.purchased.sum() > 1.5 * by_chance or folder == odd_dir
 
 
 def test_new_commodity_follows_the_households_own_taste(spark, tmp_path):
@@ -345,10 +302,3 @@ def test_winner_of_the_search_is_ranked_and_scores(spark, data_root, warehouse):
     assert {row.model_version for row in scores.collect()} == set(ranking.model_version) == {1}
     in_service = ModelRegistry(warehouse).load(from_store.FEATURE_MODEL, 1)
     assert in_service.recipe.family == trials.family[trials.is_best].item()
-
-
-def test_new_commodities_in_a_catalogue_of_20000(spark, broad_dir):
-    listed = to_pandas(new_commodity_scores(spark, broad_dir), ["household_key", "rank"])
-    assert list(listed.index) == [(key, rank) for key in range(10) for rank in range(1, 11)]
-    assert all(int(name[1:]) % 10 != key for (key, _), name in listed.commodity_desc.items())
-    assert (listed.commodity_desc[9, 1], listed.purchased.sum()) == ("C0", 1)
