@@ -31,7 +31,6 @@ from basketcast.operators.pairs import PAIR
 from basketcast.sources.raw import RawTables
 from basketcast.sources.scratch import materialize
 from basketcast.sources.tables import BatchTable, SnapshotTable
-from tests import samples
 from tests.compare import exactly, to_pandas
 from tests.held_out import auc, known_pairs, log_loss, with_another_ending
 from tests.samples import in_new_session, line, on, product, raw_tables
