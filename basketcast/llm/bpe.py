@@ -56,7 +56,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The names of special tokens are ordinary text. A null or empty text has no ids. Pre-tokens of
     any length are merged whole, and of equal pairs the leftmost first. Rows are encoded on their
-    own, so repeated rows and null ids pass through; other columns are ignored.
+    own, so repeated rows and null ids pass through; other columns are ignored. An empty table gives
+    no rows.
     """
     return _encoded(documents, vocabulary, lambda ids: {"token_ids": ids}, "token_ids array<int>")
 

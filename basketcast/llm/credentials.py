@@ -94,11 +94,11 @@ def find_credentials(
     """One row per input row: ``doc_id`` and the ``spans`` to report in its whole text.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points from 0, and is
-    ``linked`` if a complementary part lies in its scope, at most ``link_distance`` characters
-    away and not overlapping it. Strong matches are always reported, weak ones only if linked.
-    Matches of a kind are leftmost and do not overlap; spans are sorted by start, and ties by the
-    order of ``detectors``. A null or empty text has no spans. Repeated rows get the same spans,
-    a null id passes through, and other columns are ignored.
+    ``linked`` if a complementary part lies in its scope, at most ``link_distance`` characters away
+    and not overlapping it. Strong matches are always reported, weak ones only if linked. Matches of
+    a kind are leftmost and do not overlap; spans are sorted by start, and ties by the order of
+    ``detectors``. A null or empty text has no spans. Repeated rows get the same spans, a null id
+    passes through, and other columns are ignored. An empty table gives no rows.
     """
     if link_distance < 1:
         raise ValueError("link_distance must be at least 1")

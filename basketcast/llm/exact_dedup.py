@@ -51,9 +51,10 @@ def exact_groups(
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
     Texts are equal if their bytes are, after lower-casing A-Z under ``fold_case``. A null text
-    equals an empty one, and a text of any length is digested whole. Of equal texts the id named
-    by ``keep`` stays; a null id stays only if the group has no other. Rows that tie for that id
-    are all marked ``kept``, and all count towards ``group_size``. Other columns are ignored.
+    equals an empty one, and a text of any length is digested whole. Of equal texts the id named by
+    ``keep`` stays; a null id stays only if the group has no other. Rows that tie for that id are
+    all marked ``kept``, and all count towards ``group_size``. Other columns are ignored. An empty
+    table gives no rows.
 
     ``fan_in`` runs meet in each merge, and there are enough nodes for runs of ``run_entries``.
     """

@@ -36,8 +36,9 @@ def extract_pages(pages: DataFrame, model: ChainCrf) -> DataFrame:
 
     Character references are decoded, and white space inside a block becomes one space. The text is
     empty if ``html`` is null or empty or has no content. A page is read whole, however long or
-    malformed, and on its own: repeated rows and null ids or addresses pass through. A block that
-    is as likely boilerplate as content is dropped. Other columns are ignored.
+    malformed, and on its own: repeated rows and null ids or addresses pass through. A block that is
+    as likely boilerplate as content is dropped. Other columns are ignored. An empty table gives no
+    rows.
     """
     extracted = pages.select("page_id", "url", main_text(whole_text("html"), model).alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -49,9 +49,9 @@ def dedup_lines(
     Lines end at ``\\n`` and are ordered by id, null last, and then by number. A line goes if an
     earlier input line is equal to it or one of its ``similar_lines``. Each of ``removed`` has the
     line's ``number`` from 0, and says whether it was an ``exact`` repeat. Lines without a word
-    always stay. Of different texts under one id, a hash decides which is earlier; repeated rows
-    get the same answer. A null text is empty, and lines of any length are compared whole. Other
-    columns are ignored.
+    always stay. Of different texts under one id, a hash decides which is earlier; repeated rows get
+    the same answer. A null text is empty, and lines of any length are compared whole. Other columns
+    are ignored. An empty table gives no rows.
     """
     places, distinct = _census(documents)
     later = F.when(F.col("a.first") > F.col("b.first"), F.col("a")).otherwise(F.col("b"))

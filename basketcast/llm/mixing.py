@@ -50,7 +50,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight gets nothing, nor does a
     null or empty text. Ties in size are broken by a hash, and repeated rows and null ids are drawn
-    like any others. The same ``seed`` gives the same mix. Other columns are ignored.
+    like any others. The same ``seed`` gives the same mix. Other columns are ignored. An empty table
+    gives no rows.
     """
     return _drawn(documents, weights, budget, max_repeats, seed).select(
         "doc.doc_id",

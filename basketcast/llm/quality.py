@@ -60,8 +60,9 @@ def judge_quality(
     ``base_failed`` marks fewer than ten words, or over a fifth of them in five-word windows that
     recur in the text. Any other document is kept if ``content_share``, the share of its words on
     content lines, reaches ``min_content_share``; a tie keeps it. ``boilerplate_lines`` numbers the
-    other lines from 0. A null or empty text has no words and fails. Each row is judged whole and
-    on its own, so long texts, repeated rows and null ids need no rule; other columns are ignored.
+    other lines from 0. A null or empty text has no words and fails. Each row is judged whole and on
+    its own, so long texts, repeated rows and null ids need no rule; other columns are ignored. An
+    empty table gives no rows.
     """
     judged = documents.select(doc_id(), _judgement(model, min_content_share).alias("judgement"))
     return judged.select("doc_id", "judgement.*")

@@ -41,10 +41,11 @@ def simhash_groups(
     """One row per input row: ``doc_id``, its ``fingerprint`` in hex and its ``component_id``.
 
     A bit is set if it is set in over half the XXH64 hashes of the whole text's shingles, after
-    lower-casing A-Z; a tie gives 0. A text with fewer words is one shingle, and a null or empty
-    one has fingerprint 0. Fingerprints link at ``max_distance`` differing bits or fewer, and
-    ``component_id`` is the smallest id within reach, or null if all of them are null. Repeated
-    rows get the same answer and all count towards ``component_size``; other columns are ignored.
+    lower-casing A-Z; a tie gives 0. A text with fewer words is one shingle, and a null or empty one
+    has fingerprint 0. Fingerprints link at ``max_distance`` differing bits or fewer, and
+    ``component_id`` is the smallest id within reach, or null if all of them are null. Repeated rows
+    get the same answer and all count towards ``component_size``; other columns are ignored. An
+    empty table gives no rows.
     """
     return _grouped(documents, shingle_words, max_distance, bucket_size).select(
         "doc.doc_id",

@@ -42,7 +42,8 @@ def remove_repeated_passages(
     A word goes, with the white space after it, if it lies in a window of ``min_words`` that also
     starts in an input document with a smaller id. Rows that tie in their id never remove from each
     other, and a null id comes after all others. Spans are maximal, count words from 0 and exclude
-    their end. A null text is empty, and a long one is searched whole. Other columns are ignored.
+    their end. A null text is empty, and a long one is searched whole. Other columns are ignored. An
+    empty table gives no rows.
     """
     plan = WindowSearch(
         window=min_words,

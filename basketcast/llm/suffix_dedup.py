@@ -43,8 +43,9 @@ def remove_repeated_bytes(
     A byte of the UTF-8 text goes if it lies in a string of ``min_bytes`` that also starts anywhere
     else in the input, in the same document or another. No occurrence is spared, so there are no
     ties, repeated rows remove each other, and ids, null or not, play no part. Spans are maximal,
-    count from 0 and exclude their end; they may cut a character, which is why ``kept`` is binary.
-    A null text is empty, and a long one is searched whole. Other columns are ignored.
+    count from 0 and exclude their end; they may cut a character, which is why ``kept`` is binary. A
+    null text is empty, and a long one is searched whole. Other columns are ignored. An empty table
+    gives no rows.
     """
     plan = WindowSearch(
         window=min_bytes,
