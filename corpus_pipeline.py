@@ -4,7 +4,8 @@
 
 Each stage takes all that the stage before it kept, and is stored as Parquet in the shared folder
 ``spark.checkpoint.dir``, so a lost executor costs no more than a part of one stage. All but the
-last return their input's columns, whatever these are called, and no stage minds an empty input.
+last return their input's columns unchanged, whatever these are called. Every stage reads texts
+whole, lets null ids and other null columns pass, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from basketcast.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and those that are mostly boilerplate."""
+    """Drop null, short, repetitive and mostly boilerplate texts; repeated rows fare alike."""
     return drop_low_quality(docs, labelled_line_model(spark, sf_dir))
 
 
