@@ -33,39 +33,45 @@ class DayTable:
         self.spark = warehouse.spark
         self.name = name
         self.column = column
-        self._path = warehouse.path(name)
 
     def overwrite(self, rows: DataFrame, days: Days, **subfolders: int) -> None:
         """Replace the folders that ``rows``, which lie on ``days``, fall into."""
         filed = rows.withColumns({name: F.lit(value) for name, value in subfolders.items()})
-        layout = self.warehouse.layout_for(filed, partition_by=[self.column, *subfolders])
+        stored = self.warehouse.layout(self.name)
+        layout = stored or self.warehouse.layout_for(
+            filed,
+            partition_by=[self.column, *subfolders],
+            version=self.warehouse.next_version(self.name),
+        )
+        location = layout.location(self.warehouse.path(self.name))
         # Ranges give a small day one file and spread a large one over many tasks.
         order = [self.column, F.hash(*rows.columns)]
         in_ranges = filed.repartitionByRange(task_count(self.spark), *order)
         writer = in_ranges.write.format(layout.file_format).partitionBy(layout.partition_by)
-        writer.save(self._path, mode="overwrite", partitionOverwriteMode="dynamic")
-        if not self.warehouse.layout(self.name):
+        writer.save(location, mode="overwrite", partitionOverwriteMode="dynamic")
+        if not stored:
             self.warehouse.declare(self.name, layout)
         if not self.warehouse.register(self.name, layout):
             below = "".join(f"/{name}={value}" for name, value in subfolders.items())
-            self.warehouse.add_partitions(self.name, self._folders(days, below))
+            self.warehouse.add_partitions(self.name, self._folders(location, days, below))
 
     def read(self, days: Days | None = None) -> DataFrame:
         """All rows, or those of ``days``; the folders of other days are not even listed."""
         layout = self.warehouse.layout(self.name)
         if layout is None:
             raise LookupError(f"table {self.name} has not been stored")
-        if not (folders := self._folders(days)):
+        location = layout.location(self.warehouse.path(self.name))
+        if not (folders := self._folders(location, days)):
             return small_frame(self.spark, [], **layout.columns)
         reader = self.spark.read.format(layout.file_format).schema(ddl(layout.columns))
         # By default Spark starts a task for every folder that it lists.
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "16"}
         with default_options(self.spark, listing):
-            return reader.load(folders, basePath=self._path).select(*layout.columns)
+            return reader.load(folders, basePath=location).select(*layout.columns)
 
-    def _folders(self, days: Days | None, below: str = "") -> list[str]:
+    def _folders(self, location: str, days: Days | None, below: str = "") -> list[str]:
         names = "*" if days is None else ",".join(str(day or NULL_PARTITION) for day in days)
-        return list(files.sizes(self.spark, f"{self._path}/{self.column}={{{names}}}{below}"))
+        return list(files.sizes(self.spark, f"{location}/{self.column}={{{names}}}{below}"))
 
 
 class DayLog:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
@@ -48,7 +49,7 @@ class Layout:
     Attributes:
         incremental: The table is written a partition at a time, each with a marker of its own.
         wide: It is a feature table, with hundreds of columns.
-        version: Which version holds the rows, for a table that is replaced whole.
+        version: Which numbered folder holds the rows; 0 if the table's own folder does.
         built_from: A fingerprint of the input, for jobs that reuse a table while it is current.
         view_of: The table that this one is a view of, by the SQL in ``view``.
     """
@@ -161,6 +162,10 @@ class Warehouse:
         """How a table is stored, or None if it is not."""
         return Layout.at(self.spark, self.path(table))
 
+    def next_version(self, table: str) -> int:
+        """A version of the table that no write has used yet, finished or not."""
+        return _newest_version(files.sizes(self.spark, f"{self.path(table)}/{_VERSION}*")) + 1
+
     def declare(self, table: str, layout: Layout) -> None:
         """Record that a table is stored, and how."""
         self.mark(layout.location(self.path(table)), json.dumps(asdict(layout)))
@@ -189,8 +194,8 @@ class Warehouse:
         """Show the partitions in ``<column>=<value>`` folders to readers that use the catalog."""
 
         def spec(folder: str) -> str:
-            levels = folder.removeprefix(f"{self.path(table)}/").split("/")
-            return ", ".join("{} = '{}'".format(*level.split("=")) for level in levels)
+            levels = re.findall(r"/(\w+)=([^/]*)", folder.removeprefix(self.path(table)))
+            return ", ".join(f"{column} = {quoted(value)}" for column, value in levels)
 
         if added := " ".join(f"PARTITION ({spec(folder)})" for folder in folders):
             added = added.replace(quoted(NULL_PARTITION), "null")
@@ -214,7 +219,7 @@ class Warehouse:
             rows,
             wide,
             partition_by=[partition_by] if partition_by else [],
-            version=_newest_version(files.sizes(self.spark, f"{folder}/{_VERSION}*")) + 1,
+            version=self.next_version(table),
             built_from=built_from,
         )
         with default_options(self.spark, layout.write_options):

@@ -88,6 +88,10 @@ def test_day_log_keeps_null_days_and_replaces_a_replayed_batch(spark, warehouse)
     assert values(log.before(1, [on(1), None])) == ["a"]
     assert values(log.read([])) == values(log.read([on(2)])) == []
 
+    warehouse.drop("log")
+    log.append(small_frame(spark, [(on(2), "d")], day="date", value="string"), [on(2)], 0)
+    assert values(log.read()) == values(warehouse.read("log")) == ["d"]
+
 
 def test_dropped_table_is_gone_and_dropping_again_is_no_error(spark, warehouse):
     warehouse.replace("things", spark.range(3))
