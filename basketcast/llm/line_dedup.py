@@ -39,6 +39,7 @@ _TILES = 4
 
 # Two independent 64-bit hashes stand for a line's text.
 _LINE = ["line", "check"]
+_TRAITS = [*_LINE, "first", "length", "sketch"]
 
 
 def dedup_lines(
@@ -54,12 +55,7 @@ def dedup_lines(
     are ignored. An empty table gives no rows.
     """
     places, distinct = _census(documents)
-    later = F.when(F.col("a.first") > F.col("b.first"), F.col("a")).otherwise(F.col("b"))
-    near = (
-        _verified_pairs(documents, distinct, max_edits, bucket_lines)
-        .select(*(later[name].alias(name) for name in _LINE), F.lit(True).alias("near"))
-        .distinct()
-    )
+    near = _near_repeats(*_indexed(documents, distinct, max_edits, bucket_lines), max_edits)
     repeats = distinct.join(materialize(near), _LINE, "left").where("copies > 1 OR near")
     removed = (
         look_up(places, materialize(repeats), _LINE, weight="copies", spread="place")
@@ -90,9 +86,10 @@ def similar_lines(
     Lines are close if they are at most ``max_edits`` edits apart, and at most one edit for each
     16 characters of the shorter.
     """
-    pairs = _verified_pairs(documents, _census(documents)[1], max_edits, bucket_lines)
-    return pairs.selectExpr(
-        "least(a.text, b.text) AS line", "greatest(a.text, b.text) AS other", "distance"
+    lines, buckets = _indexed(documents, _census(documents)[1], max_edits, bucket_lines)
+    texts = ("earlier.text", "later.text")
+    return _verified(_candidates(buckets, max_edits), lines, max_edits).select(
+        F.least(*texts).alias("line"), F.greatest(*texts).alias("other"), "distance"
     )
 
 
@@ -130,23 +127,48 @@ def _census(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return places, materialize(places.groupBy(*_LINE).agg(*totals))
 
 
-def _verified_pairs(
+def _indexed(
     documents: DataFrame, distinct: DataFrame, max_edits: int, bucket_lines: int
-) -> DataFrame:
-    """Close lines as the structs ``a`` and ``b``, with their ``distance``."""
+) -> tuple[DataFrame, DataFrame]:
+    """The lines that share a segment with another, and the buckets in which they meet."""
     if not 1 <= max_edits < CHARS_PER_EDIT:
         raise ValueError(f"max_edits must be between 1 and {CHARS_PER_EDIT - 1}")
     entries = materialize(_shared_segments(documents, max_edits))
     lines = materialize(_fetched(documents, distinct.join(entries, "line", "semi")))
-    candidates = _candidates(entries, lines, max_edits, bucket_lines)
-    for side in "ab":
-        described = F.struct(*_LINE, "first", "length", "text").alias(side)
-        known = lines.select(F.col("line").alias(f"line_{side}"), described)
-        candidates = candidates.join(known, f"line_{side}")
-    distance = bounded_distance(F.col("a.text"), F.col("b.text"), max_edits)
+    buckets = _bounded_buckets(entries, lines, max_edits, bucket_lines)
+    return lines, buckets.withColumn("tiles", F.ceil(F.col("members") * _TILES / bucket_lines))
+
+
+def _near_repeats(lines: DataFrame, buckets: DataFrame, max_edits: int) -> DataFrame:
+    """The lines that are ``near`` an earlier one.
+
+    One witness is enough, so each line tries its likeliest candidate first. Only a line which that
+    leaves open tries all the others, and a family of close lines is never laid out in pairs.
+    """
+
+    def confirmed(candidates: DataFrame) -> DataFrame:
+        close = _verified(candidates, lines, max_edits).select("later.*")
+        return close.select(*_LINE, F.lit(True).alias("near")).distinct()
+
+    likeliest = F.min_by("earlier_line", "flipped").alias("earlier_line")
+    first_tries = _candidates(buckets, max_edits).groupBy("later_line").agg(likeliest)
+    settled = materialize(confirmed(first_tries))
+    others = _candidates(buckets.join(settled, _LINE, "left"), max_edits, "near")
+    return settled.union(confirmed(others.where("later.near IS NULL"))).distinct()
+
+
+def _verified(candidates: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """The close pairs, once each, as the lines ``earlier`` and ``later`` and their ``distance``."""
+    pairs = candidates.select("earlier_line", "later_line").distinct()
+    for side in ("earlier", "later"):
+        described = F.struct(*_LINE, "length", "text").alias(side)
+        known = lines.select(F.col("line").alias(f"{side}_line"), described)
+        pairs = pairs.join(known, f"{side}_line")
+    distance = bounded_distance(F.col("earlier.text"), F.col("later.text"), max_edits)
+    allowed = allowed_edits(F.least("earlier.length", "later.length"), max_edits)
     # Exploding the one value keeps Spark from computing it again for the filter.
-    measured = candidates.select("a", "b", F.explode(F.array(distance)).alias("distance"))
-    return measured.where(F.col("distance") <= allowed_edits(F.col("a.length"), max_edits))
+    measured = pairs.select("earlier", "later", F.explode(F.array(distance)).alias("distance"))
+    return measured.where(F.col("distance") <= allowed)
 
 
 def _shared_segments(documents: DataFrame, max_edits: int) -> DataFrame:
@@ -199,27 +221,29 @@ def _fetched(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(
-    entries: DataFrame, lines: DataFrame, max_edits: int, bucket_lines: int
-) -> DataFrame:
-    """Pairs of a listed ``line_a`` and a ``line_b`` that probes for it, if both filters pass."""
-    sized = _bounded_buckets(entries, lines, max_edits, bucket_lines).withColumn(
-        "tiles", F.ceil(F.col("members") * _TILES / bucket_lines)
-    )
-    traits = F.struct("length", "line", "sketch")
-    index = sized.where("listed").select(
+def _candidates(buckets: DataFrame, max_edits: int, *carried: str) -> DataFrame:
+    """A listed line and one that probes for it, wherever both filters let them pass.
+
+    ``flipped`` says how far apart their sketches are, and ``later`` has the ``carried`` columns.
+    """
+    traits = F.struct("length", "line", "sketch", "first", *carried)
+    index = buckets.where("listed").select(
         "key", F.pmod("line", "tiles").alias("tile"), traits.alias("a")
     )
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    probes = sized.select("key", every_tile.alias("tile"), traits.alias("b"))
+    probes = buckets.select("key", every_tile.alias("tile"), traits.alias("b"))
     surplus = F.col("b.length") - F.col("a.length")
-    flipped = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
     return (
         index.join(probes, ["key", "tile"])
-        .where((surplus <= max_edits) & (flipped + surplus <= 2 * max_edits))
+        .withColumn("flipped", F.expr("bit_count(a.sketch ^ b.sketch)"))
+        .where((surplus <= max_edits) & (F.col("flipped") + surplus <= 2 * max_edits))
         .where("a < b")
-        .selectExpr("a.line AS line_a", "b.line AS line_b")
-        .distinct()
+        .selectExpr(
+            "IF(a.first < b.first, a.line, b.line) AS earlier_line",
+            "IF(a.first < b.first, b.line, a.line) AS later_line",
+            "IF(a.first < b.first, b, a) AS later",
+            "flipped",
+        )
     )
 
 
@@ -232,7 +256,7 @@ def _bounded_buckets(
     listed cores have at most ``max_edits`` characters, so that their lines really are all close.
     """
     ready = []
-    pending = entries.join(lines.selectExpr("line", "length", "sketch", "length AS extent"), "line")
+    pending = entries.join(lines.selectExpr(*_TRAITS, "length AS extent"), "line")
     while True:
         sizes = pending.groupBy("key").agg(
             F.count("*").alias("members"), F.expr("max(IF(listed, extent, NULL))").alias("longest")
@@ -263,6 +287,6 @@ def _partitioned_again(crowded: DataFrame, max_edits: int) -> DataFrame:
         look_up(crowded, frames, ["key"], weight="uses", spread="line")
         .withColumn("part", F.explode(let(middle, lambda core: finer_segments(core, max_edits))))
         .withColumns({"key": F.xxhash64("key", "part.key"), "core": F.col("part.rest")})
-        .groupBy("key", "line", "length", "sketch", "core")
+        .groupBy("key", *_TRAITS, "core")
         .agg(F.expr("max(listed AND part.own)").alias("listed"), F.length("core").alias("extent"))
     )
