@@ -5,7 +5,7 @@ Expressions are SQL text, since building hundreds of them through the Column API
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -81,17 +81,19 @@ def feature_rows(
     """
     per_window = ", ".join(_window_sql(level, window, n) for n, window in enumerate(windows))
     parts = ", ".join(f"totals.{part}" if part in metrics.TOTALS else part for part in _PARTS)
-    wanted = _quotients_sql(metrics.METRICS)
+    wanted = f"sequence(0, {len(metrics.METRICS) - 1})"
     if not nulls:
-        wanted = f"IF(is_empty, {_quotients_sql(metrics.DAYS_SINCE)}, {wanted})"
+        wanted = f"IF(is_empty, {_positions_sql(metrics.DAYS_SINCE, metrics.METRICS)}, {wanted})"
+    quotients = (metrics.RATIOS.get(name, (name, _ONE)) for name in metrics.METRICS)
+    dividend, divisor = (
+        f"get(parts, get({_positions_sql(side, _PARTS)}, metric))" for side in zip(*quotients)
+    )
     rows = (
         state.selectExpr(*keep, f"inline(array({per_window}))")
         .selectExpr(*keep, "first_place", "totals IS NULL AS is_empty", f"array({parts}) AS parts")
-        .selectExpr("*", f"inline({wanted})")
+        .selectExpr("*", f"explode({wanted}) AS metric")
         .selectExpr(
-            *keep,
-            "first_place + metric AS place",
-            "try_divide(get(parts, dividend), get(parts, divisor)) AS value",
+            *keep, "first_place + metric AS place", f"try_divide({dividend}, {divisor}) AS value"
         )
     )
     return rows if nulls else rows.where("value IS NOT NULL")
@@ -121,11 +123,6 @@ def _window_sql(level: Level, window: DateWindow, number: int) -> str:
     return f"struct({', '.join(fields)})"
 
 
-def _quotients_sql(names: Sequence[str]) -> str:
-    """A constant array with each metric's position and those of its dividend and divisor."""
-    structs = []
-    for name in names:
-        dividend, divisor = map(_PARTS.index, metrics.RATIOS.get(name, (name, _ONE)))
-        metric = metrics.METRICS.index(name)
-        structs.append(f"struct({metric} AS metric, {dividend} AS dividend, {divisor} AS divisor)")
-    return f"array({', '.join(structs)})"
+def _positions_sql(names: Iterable[str], among: Sequence[str]) -> str:
+    """A constant array with the position of each name."""
+    return f"array({', '.join(str(among.index(name)) for name in names)})"
