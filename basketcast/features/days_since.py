@@ -48,25 +48,28 @@ class History:
             for discount in self._discounts
         }
 
-    def features_sql(self) -> list[str]:
-        """The features, from ``as_of`` and the dates as they stood then."""
+    def features_sql(self, where: str = "true") -> list[str]:
+        """The features, from ``as_of`` and the dates as they stood then; null unless ``where``."""
         columns = []
         for feature in self._features:
             discount, window = DAYS_SINCE[feature.metric], feature.window
             last_with = f"last_{discount}_{self._lags.index(window.lag)}"
             value = days_since_sql(last_with, f"first_without_{discount}", window)
-            columns.append(f"{value} AS {feature.name}")
+            columns.append(f"IF({where}, {value}, NULL) AS {feature.name}")
         return columns
 
-    def on(self, lines: DataFrame, as_of: date) -> DataFrame:
-        """The dates of every key in ``lines`` as of one day."""
+    def on(self, lines: DataFrame, as_of: date, *also_by: str, **aggregates: str) -> DataFrame:
+        """The dates of every key in ``lines`` as of one day, and any further SQL ``aggregates``.
+
+        Columns ``also_by`` split a key into several rows, which :meth:`running_sql` combines again.
+        """
         ends = [f"date_sub({date_sql(as_of)}, {lag})" for lag in self._lags]
         last_days = {
             column: f"max(IF({discount} AND day <= {ends[number]}, day, NULL))"
             for column, (discount, number) in self._last_days.items()
         }
-        groups = self._flagged(lines).groupBy(*self._keys)
-        return groups.agg(*named(**self._first_days, **last_days)).withColumn("as_of", F.lit(as_of))
+        columns = named(as_of=date_sql(as_of), **self._first_days, **last_days, **aggregates)
+        return self._flagged(lines).groupBy(*self._keys, *also_by).agg(*columns)
 
     def changes(self, lines: DataFrame, snapshots: SnapshotDays) -> DataFrame:
         """Dates with the snapshot ``since`` which they count. Every key has a row since the first.
@@ -103,8 +106,5 @@ class History:
     def _flagged(self, lines: DataFrame) -> DataFrame:
         """Whether each line has each discount. A line whose key holds a null gets no day."""
         whole_key = " AND ".join(f"{key} IS NOT NULL" for key in self._keys)
-        return lines.selectExpr(
-            *self._keys,
-            f"IF({whole_key}, day, NULL) AS day",
-            *(f"{DISCOUNTED[discount]} AS {discount}" for discount in self._discounts),
-        )
+        flags = {discount: F.expr(DISCOUNTED[discount]) for discount in self._discounts}
+        return lines.withColumns({"day": F.expr(f"IF({whole_key}, day, NULL)"), **flags})

@@ -7,11 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.features.derive import feature_columns
-from basketcast.features.metrics import ALL_FEATURES, COMMODITY_FEATURES
-from basketcast.features.state import feature_state, with_household_state
+from basketcast.features.metrics import ALL_FEATURES
+from basketcast.features.state import matrix_state
 from basketcast.functions.days import latest_day
-from basketcast.operators.pairs import PAIR, with_commodity
-from basketcast.operators.windows import SnapshotDays
+from basketcast.operators.pairs import PAIR
 from basketcast.sources.raw import RawTables
 from basketcast.sources.warehouse import Warehouse
 
@@ -41,9 +40,7 @@ def combined_features(
     Household features cover all of the household's lines, unknown products included. Rows with a
     null household or commodity are kept; the features grouped by that key are null.
     """
-    snapshot = SnapshotDays(as_of or latest_day(lines))
-    pairs = feature_state(with_commodity(lines, products), COMMODITY_FEATURES, snapshot)
-    state = with_household_state(pairs, lines, snapshot.last)
+    state = matrix_state(lines, products, as_of or latest_day(lines))
     return feature_columns(state, ALL_FEATURES, PAIR)
 
 

@@ -50,16 +50,17 @@ def totals_named(*names: str) -> list[Measure]:
     return [TOTALS[name] for name in names]
 
 
-def total_sql(name: str) -> str:
-    """SQL that turns a whole-number total into its metric.
+def total_sql(name: str, ending: str = "") -> str:
+    """SQL that turns a whole-number total, in the column ``name + ending``, into its metric.
 
     Cents become amounts, and a count of discounted lines is null rather than 0.
     """
+    column = name + ending
     if name in AMOUNTS:
-        return f"DOUBLE({name}) / 100"
+        return f"DOUBLE({column}) / 100"
     if name in with_discounts("line_items"):
-        return f"IF({name} > 0, DOUBLE({name}), NULL)"
-    return f"DOUBLE({name})"
+        return f"IF({column} > 0, DOUBLE({column}), NULL)"
+    return f"DOUBLE({column})"
 
 
 # The ratios, as (divisor, name ending, totals that are divided by it).

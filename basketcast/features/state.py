@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from basketcast.features import metrics
 from basketcast.features.days_since import History
 from basketcast.features.metrics import COMMODITY_FEATURES, HOUSEHOLD_FEATURES, Feature, Level
-from basketcast.functions.literals import named
-from basketcast.operators.pairs import HOUSEHOLD, household_lines
-from basketcast.operators.window_totals import LINE_ITEMS, on_each_day, total_spans
+from basketcast.operators.pairs import HOUSEHOLD, PAIR, household_lines, with_commodity
+from basketcast.operators.window_totals import LINE_ITEMS, on_each_day, total_columns, total_spans
 from basketcast.operators.windows import DateWindow, SnapshotDays
 
 
@@ -42,6 +41,35 @@ def feature_state(
     return reduce(DataFrame.unionByName, chunks)
 
 
+def matrix_state(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
+    """One day's state of all 752 features, for each household and commodity that share a line.
+
+    The whole history is read once. Lines of unknown products count under the null commodity, so
+    a household's dates follow from those of its commodities, for which it has one row each.
+    """
+    of_pair = History(PAIR, COMMODITY_FEATURES)
+    of_household = History(HOUSEHOLD, HOUSEHOLD_FEATURES)
+    catalogue = products.selectExpr("product_id", "commodity_desc", "true AS known")
+    all_lines = lines.join(catalogue, "product_id", "left")
+    pair_totals = _day_totals(with_commodity(lines, products), COMMODITY_FEATURES, as_of)
+    dates = of_household.running_sql()
+    return (
+        of_household.on(all_lines, as_of, "commodity_desc", known="bool_or(known)")
+        .join(pair_totals, PAIR, "left")
+        .selectExpr(
+            "as_of",
+            "known",
+            *pair_totals.columns,
+            *of_pair.features_sql(where="commodity_desc IS NOT NULL"),
+            *(f"{sql} OVER (PARTITION BY household_key) AS {name}" for name, sql in dates.items()),
+        )
+        .where("known")
+        .selectExpr("*", *of_household.features_sql())
+        .drop("known", *dates)
+        .join(_day_totals(lines, HOUSEHOLD_FEATURES, as_of), HOUSEHOLD, "left")
+    )
+
+
 def with_household_state(pairs: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
     """Add to one day's state of each household and commodity that of the whole household.
 
@@ -76,17 +104,25 @@ def _household_state(lines: DataFrame, snapshots: SnapshotDays) -> DataFrame:
 
 def _on_one_day(lines: DataFrame, features: Sequence[Feature], snapshot: SnapshotDays) -> DataFrame:
     keys = list(features[0].level.keys)
-    history, by_window = History(keys, features), _by_window(features)
-    totals = _totals(lines, features, snapshot)
-    if len(by_window) == 1:
-        totals = totals.select(*keys, "totals").toDF(*keys, *by_window)
-    else:
-        totals = totals.groupBy(*keys).agg(*named(**by_window))
+    history = History(keys, features)
     return (
         history.on(lines, snapshot.last)
         .selectExpr(*keys, "as_of", "first_day", *history.features_sql())
-        .join(totals, keys, "left")
+        .join(_day_totals(lines, features, snapshot.last), keys, "left")
+    )
+
+
+def _day_totals(lines: DataFrame, features: Sequence[Feature], as_of: date) -> DataFrame:
+    """One row per key with a line in some window, and a struct of totals for each window."""
+    level, windows, names = features[0].level, _windows(features), _total_names(features)
+    totals = total_columns(lines, level.keys, metrics.totals_named(*names), windows, as_of)
+    structs = (
+        f"IF(line_items_{window.name} > 0, {_struct_sql(names, f'_{window.name}')}, NULL)"
+        f" AS {totals_column(level, window)}"
+        for window in windows
     )
+    # These rows grow with the data and are already partitioned for their join: no broadcast.
+    return totals.selectExpr(*level.keys, *structs).hint("merge")
 
 
 def _on_many_days(lines: DataFrame, features: Sequence[Feature], days: SnapshotDays) -> DataFrame:
@@ -127,12 +163,24 @@ def _state_sql(features: Sequence[Feature]) -> list[str]:
 
 def _totals(lines: DataFrame, features: Sequence[Feature], snapshots: SnapshotDays) -> DataFrame:
     """Per key and window, a struct of the ``totals`` that the features need, ``since`` when."""
+    keys, names = features[0].level.keys, _total_names(features)
+    spans = total_spans(lines, keys, metrics.totals_named(*names), _windows(features), snapshots)
+    return spans.selectExpr(*keys, "window_name", "since", f"{_struct_sql(names)} AS totals")
+
+
+def _windows(features: Sequence[Feature]) -> list[DateWindow]:
+    return list(dict.fromkeys(feature.window for feature in features))
+
+
+def _total_names(features: Sequence[Feature]) -> list[str]:
     needed = {LINE_ITEMS.name}.union(*(feature.totals for feature in features))
-    names = [name for name in metrics.TOTALS if name in needed]
-    keys, windows = features[0].level.keys, list(dict.fromkeys(f.window for f in features))
-    fields = ", ".join(f"{metrics.total_sql(name)} AS {name}" for name in names)
-    spans = total_spans(lines, keys, metrics.totals_named(*names), windows, snapshots)
-    return spans.selectExpr(*keys, "window_name", "since", f"struct({fields}) AS totals")
+    return [name for name in metrics.TOTALS if name in needed]
+
+
+def _struct_sql(names: Sequence[str], ending: str = "") -> str:
+    """A struct of totals, from the columns that have their names and this ``ending``."""
+    fields = (f"{metrics.total_sql(name, ending)} AS {name}" for name in names)
+    return f"struct({', '.join(fields)})"
 
 
 def _by_window(features: Sequence[Feature]) -> dict[str, str]:

@@ -70,6 +70,27 @@ def window_totals(
     return reduce(DataFrame.unionByName, frames)
 
 
+def total_columns(
+    lines: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[Measure],
+    windows: Sequence[DateWindow],
+    as_of: date,
+) -> DataFrame:
+    """One day's :func:`window_totals` side by side, as ``<measure>_<window>``; 0 if it is empty.
+
+    There is one row per key, and the rows stay partitioned by the keys, ready for joins on them.
+    """
+    counting = _Counting(measures, windows)
+    sums = {
+        f"{measure.name}_{window.name}": f"sum({counting.change_sql(measure, window)})"
+        for window in windows
+        for measure in counting.measures
+    }
+    values = _group_by_value(lines, keys, counting, SnapshotDays(as_of))
+    return values.groupBy(*keys).agg(*named(**sums))
+
+
 def total_spans(
     lines: DataFrame,
     keys: Sequence[str],
@@ -82,9 +103,8 @@ def total_spans(
     A row holds from the snapshot numbered ``since`` to the one before ``until``. When a window
     loses its last line, a row of zeros follows.
     """
-    counting = _Counting(list(dict.fromkeys([*measures, LINE_ITEMS])), windows)
-    covered = in_any_window(lines, windows, snapshots).dropna(subset=list(keys))
-    steps = _one_row_per_window(_group_by_value(covered, keys, counting, snapshots), counting)
+    counting = _Counting(measures, windows)
+    steps = _one_row_per_window(_group_by_value(lines, keys, counting, snapshots), counting)
     # With one window the result stays partitioned by the keys alone, ready for joins on them.
     group = [*keys, "window_name"] if len(windows) > 1 else list(keys)
     labels = group if len(windows) > 1 else [*keys, f"'{windows[0].name}' AS window_name"]
@@ -127,9 +147,9 @@ class _Counting:
     """The values that some measures count and the conditions they need, each listed once."""
 
     def __init__(self, measures: Sequence[Measure], windows: Sequence[DateWindow]) -> None:
-        self.measures = measures
+        self.measures = list(dict.fromkeys([*measures, LINE_ITEMS]))
         self.windows = windows
-        self.sums = [measure for measure in measures if isinstance(measure, Sum)]
+        self.sums = [measure for measure in self.measures if isinstance(measure, Sum)]
         # Lines are summed in groups that enter and leave all windows together.
         by_receipt = any(window.grace is not None for window in windows)
         summed_by = Distinct("sums", _DAY_AND_RECEIPT if by_receipt else DAY)
@@ -143,11 +163,15 @@ class _Counting:
         wanted = dict.fromkeys(f"({c.where})" for c in self._counted if c.value == value)
         return f"IF({' OR '.join(wanted)}, BIGINT({value}), NULL)"
 
-    def change_sql(self, measure: Measure) -> str:
-        """What a row adds to a measure once its masks have become +1, -1 or 0."""
+    def change_sql(self, measure: Measure, window: DateWindow | None = None) -> str:
+        """What a row adds to a measure once its masks have become +1, -1 or 0.
+
+        Name the ``window`` if the row still holds the masks of all windows.
+        """
+        masks = [f"{mask}_{window.name}" for mask in self.masks] if window else self.masks
         if isinstance(measure, Sum):
-            return f"{measure.name} * {self.masks[0]}"
-        step = self.masks[self.conditions.index(measure.where)]
+            return f"{measure.name} * {masks[0]}"
+        step = masks[self.conditions.index(measure.where)]
         return f"IF(kind = {self.values.index(measure.value)}, {step}, 0L)"
 
 
@@ -155,7 +179,8 @@ def _group_by_value(
     lines: DataFrame, keys: Sequence[str], counting: _Counting, snapshots: SnapshotDays
 ) -> DataFrame:
     """One row per key and counted value, with its sums and a mask per condition and window."""
-    marked = lines.selectExpr(
+    covered = in_any_window(lines, counting.windows, snapshots).dropna(subset=list(keys))
+    marked = covered.selectExpr(
         *keys,
         f"array({', '.join(map(counting.value_sql, counting.values))}) AS counted",
         *(f"{where} AS sets_{mask}" for mask, where in zip(counting.masks, counting.conditions)),

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
 from basketcast.features.snapshots import matrix_snapshots
+from basketcast.features.state import matrix_state
 from basketcast.jobs import all_jobs
 from basketcast.session import default_options
 from basketcast.sources.raw import RawTables
@@ -74,6 +76,23 @@ def test_one_window_is_aggregated_by_hash(plan_of, name):
     assert "SortAggregate" not in plan_of(name)
 
 
+def test_totals_are_not_broadcast_however_few_they_are(spark, odd_dir, capsys):
+    JOBS["features_household_30d"](spark, odd_dir).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_matrix_reads_the_whole_history_once_and_aggregates_by_hash(spark, odd_dir, capsys):
+    raw = RawTables(without_broadcasts(spark), odd_dir)
+    with default_options(raw.spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        matrix_state(raw.lines, raw.products, raw.latest_day).explain()
+    plan = capsys.readouterr().out
+    pruned = ["GreaterThanOrEqual(day" in scan for scan in scans_of_lines(plan)]
+    assert sorted(pruned) == [False, True, True]
+    shuffled_by = Counter(re.findall(r"Exchange hashpartitioning\((\w+)", plan))
+    assert shuffled_by == {"household_key": 6, "product_id": 4}
+    assert "SortAggregate" not in plan
+
+
 def test_households_with_the_same_campaigns_are_not_sent_to_one_task(plan_of):
     assert not re.search(r"hashpartitioning\(mix#\d+, \d+\)", plan_of("coupon_features"))
 
