@@ -1,16 +1,15 @@
 """Removing lines that repeat an earlier line exactly or nearly, in DataFrame operations only.
 
-Near repeats are found by a segment-partition edit join. A line that is allowed k edits is cut
-into k + 1 segments, of which a close line must contain one at nearly the same place. Only hashes
-of segments are shuffled at first; the text is fetched just for lines that share one. Where too
-many do, as lines filled into a template, what sets them apart is partitioned again. Candidates
-then pass a length filter and a character-count filter inside the join, and are verified by a
-banded bit-parallel edit distance. Every step is exact, so no close pair is missed.
+Near repeats are found by a segment-partition edit join. A line is allowed one edit for each 16
+characters, however long it is. With k edits it is cut into at least k + 2 segments, of which a
+close line must contain all but k at nearly the same place. Only hashes of segments are shuffled at
+first. Candidates pass a length filter and, if short, a character-count filter inside the join. The
+text is fetched just for lines that share enough segments, and verified by a banded edit distance.
+Every step is exact, so no close pair is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,31 +18,39 @@ from pyspark.sql import functions as F
 from basketcast.llm.corpus import SPACE, id_order, keyed_texts, let, read_table
 from basketcast.llm.edit_distance import (
     CHARS_PER_EDIT,
+    SPARE_SEGMENTS,
     allowed_edits,
     bounded_distance,
     character_sketch,
-    finer_segments,
     index_keys,
+    length_band,
     probe_keys,
-    shared_length,
+    surviving_segments,
 )
 from basketcast.operators.lookup import look_up
 from basketcast.sources.scratch import materialize
 
-MAX_EDITS = 2
-# More lines than this under one key are partitioned again instead of being compared.
+# So many lines under one key make a full bucket.
 BUCKET_LINES = 1024
 
-# The comparisons of a full bucket are dealt out to this many tasks.
+# The comparisons of a full bucket are dealt out to this many tasks, and of a larger one to more.
 _TILES = 4
 
+# Probes outweigh the text, so the length bands take turns on the executors' disks: one turn for
+# each so many characters. Beyond the most turns, the fullest band alone sets the space needed.
+_TURN_CHARS = 2**25
+_MOST_TURNS = 10
+
+# Only shorter lines get a sketch: its 64 bits tell little about lines that are allowed many edits.
+_SKETCH_CHARS = 128
+
 # Two independent 64-bit hashes stand for a line's text.
 _LINE = ["line", "check"]
-_TRAITS = [*_LINE, "first", "length", "sketch"]
+_TRAITS = ["length", "line", "sketch", "first"]
 
 
 def dedup_lines(
-    documents: DataFrame, max_edits: int = MAX_EDITS, bucket_lines: int = BUCKET_LINES
+    documents: DataFrame, max_edits: int | None = None, bucket_lines: int = BUCKET_LINES
 ) -> DataFrame:
     """One row per input row: ``doc_id``, the ``removed`` lines, ``n_lines`` and the ``text`` left.
 
@@ -55,8 +62,10 @@ def dedup_lines(
     are ignored. An empty table gives no rows.
     """
     places, distinct = _census(documents)
-    near = _near_repeats(*_indexed(documents, distinct, max_edits, bucket_lines), max_edits)
-    repeats = distinct.join(materialize(near), _LINE, "left").where("copies > 1 OR near")
+    buckets = _buckets(documents, distinct, max_edits, bucket_lines)
+    near = materialize(_near_repeats(documents, distinct, buckets, max_edits))
+    repeats = distinct.drop("length", "sketch").join(near, _LINE, "left")
+    repeats = repeats.where("copies > 1 OR near")
     removed = (
         look_up(places, materialize(repeats), _LINE, weight="copies", spread="place")
         .withColumn("exact", F.col("place") > F.col("first"))
@@ -79,22 +88,24 @@ def dedup_lines(
 
 
 def similar_lines(
-    documents: DataFrame, max_edits: int = MAX_EDITS, bucket_lines: int = BUCKET_LINES
+    documents: DataFrame, max_edits: int | None = None, bucket_lines: int = BUCKET_LINES
 ) -> DataFrame:
     """Every pair of different lines that are close, once: ``line``, ``other`` and ``distance``.
 
-    Lines are close if they are at most ``max_edits`` edits apart, and at most one edit for each
-    16 characters of the shorter.
+    Lines are close if they are at most one edit apart for each 16 characters of the shorter, and
+    at most ``max_edits`` edits if that is given.
     """
-    lines, buckets = _indexed(documents, _census(documents)[1], max_edits, bucket_lines)
+    distinct = _census(documents)[1]
+    buckets = _buckets(documents, distinct, max_edits, bucket_lines)
+    candidates = _candidates(_meetings(buckets, buckets, max_edits), max_edits)
     texts = ("earlier.text", "later.text")
-    return _verified(_candidates(buckets, max_edits), lines, max_edits).select(
+    return _verified(documents, distinct, candidates, max_edits).select(
         F.least(*texts).alias("line"), F.greatest(*texts).alias("other"), "distance"
     )
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove lines within two edits of an earlier line, and return what is left of each text."""
+    """Remove lines within one edit per 16 characters of an earlier line; return what is left."""
     exact = F.size(F.filter("removed", lambda line: line.exact))
     return dedup_lines(read_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -113,6 +124,7 @@ def _split_lines() -> Column:
 def _census(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``place`` of every line with a word; each distinct line's ``first`` and ``copies``."""
     place = F.struct(id_order("doc.doc_id").alias("order"), "doc", "number")
+    length = F.length("text")
     places = materialize(
         keyed_texts(documents)
         .select("doc", F.posexplode(_split_lines()).alias("number", "text"))
@@ -121,25 +133,37 @@ def _census(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
             place.alias("place"),
             F.xxhash64("text").alias("line"),
             F.xxhash64(F.octet_length("text"), "text").alias("check"),
+            length.alias("length"),
+            F.when(length < _SKETCH_CHARS, character_sketch(F.col("text"))).alias("sketch"),
         )
     )
     totals = [F.min("place").alias("first"), F.count("*").alias("copies")]
-    return places, materialize(places.groupBy(*_LINE).agg(*totals))
+    distinct = materialize(places.groupBy(*_LINE, "length", "sketch").agg(*totals))
+    return places.drop("length", "sketch"), distinct
 
 
-def _indexed(
-    documents: DataFrame, distinct: DataFrame, max_edits: int, bucket_lines: int
-) -> tuple[DataFrame, DataFrame]:
-    """The lines that share a segment with another, and the buckets in which they meet."""
-    if not 1 <= max_edits < CHARS_PER_EDIT:
-        raise ValueError(f"max_edits must be between 1 and {CHARS_PER_EDIT - 1}")
-    entries = materialize(_shared_segments(documents, max_edits))
-    lines = materialize(_fetched(documents, distinct.join(entries, "line", "semi")))
-    buckets = _bounded_buckets(entries, lines, max_edits, bucket_lines)
-    return lines, buckets.withColumn("tiles", F.ceil(F.col("members") * _TILES / bucket_lines))
+def _buckets(
+    documents: DataFrame, distinct: DataFrame, max_edits: int | None, bucket_lines: int
+) -> DataFrame:
+    """The shared segments, with the traits of their lines and their key's number of ``tiles``."""
+    if max_edits is not None and max_edits < 1:
+        raise ValueError("max_edits must be at least 1")
+    chars = distinct.agg(F.sum(F.col("length") * F.col("copies"))).first()[0] or 0
+    turns = min(chars // _TURN_CHARS + 1, _MOST_TURNS)
+    lines = _banded_lines(documents, max_edits)
+    shares = (lines.where(F.col("band") % turns == turn) for turn in range(turns))
+    entries = reduce(lambda rows, more: rows.unionByName(more), map(_shared_segments, shares))
+    sizes = entries.groupBy("key").agg(F.ceil(F.count("*") * _TILES / bucket_lines).alias("tiles"))
+    return (
+        entries.join(materialize(sizes.where("tiles > 1")), "key", "left")
+        .fillna(1, "tiles")
+        .join(distinct.select(*_TRAITS), "line")
+    )
 
 
-def _near_repeats(lines: DataFrame, buckets: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(
+    documents: DataFrame, distinct: DataFrame, buckets: DataFrame, max_edits: int | None
+) -> DataFrame:
     """The lines that are ``near`` an earlier one.
 
     One witness is enough, so each line tries its likeliest candidate first. Only a line which that
@@ -147,64 +171,94 @@ def _near_repeats(lines: DataFrame, buckets: DataFrame, max_edits: int) -> DataF
     """
 
     def confirmed(candidates: DataFrame) -> DataFrame:
-        close = _verified(candidates, lines, max_edits).select("later.*")
+        close = _verified(documents, distinct, candidates, max_edits).select("later.*")
         return close.select(*_LINE, F.lit(True).alias("near")).distinct()
 
-    likeliest = F.min_by("earlier_line", "flipped").alias("earlier_line")
-    first_tries = _candidates(buckets, max_edits).groupBy("later_line").agg(likeliest)
-    settled = materialize(confirmed(first_tries))
-    others = _candidates(buckets.join(settled, _LINE, "left"), max_edits, "near")
-    return settled.union(confirmed(others.where("later.near IS NULL"))).distinct()
+    settled = materialize(confirmed(_likeliest(buckets)))
+    unsettled = buckets.join(settled, "line", "anti")
+    as_shorter = _meetings(unsettled, buckets, max_edits).where("a.first > b.first")
+    as_longer = _meetings(buckets, unsettled, max_edits).where("a.first <= b.first")
+    return settled.union(confirmed(_candidates(as_shorter.union(as_longer), max_edits)))
 
 
-def _verified(candidates: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+def _likeliest(buckets: DataFrame) -> DataFrame:
+    """For each line, the other line that is the earliest in most of its buckets."""
+    leaders = buckets.groupBy("key").agg(
+        F.min_by("line", "first").alias("earlier_line"), F.count("*").alias("members")
+    )
+    return (
+        look_up(buckets.select("key", "line"), leaders, ["key"], weight="members", spread="line")
+        .where("line <> earlier_line")
+        .groupBy(F.col("line").alias("later_line"), "earlier_line")
+        .count()
+        .where(F.col("count") >= SPARE_SEGMENTS)
+        .groupBy("later_line")
+        .agg(F.max_by("earlier_line", "count").alias("earlier_line"))
+    )
+
+
+def _verified(
+    documents: DataFrame, distinct: DataFrame, candidates: DataFrame, max_edits: int | None
+) -> DataFrame:
     """The close pairs, once each, as the lines ``earlier`` and ``later`` and their ``distance``."""
-    pairs = candidates.select("earlier_line", "later_line").distinct()
+    pairs = materialize(candidates)
+    wanted = pairs.select(F.explode(F.array("earlier_line", "later_line")).alias("line")).distinct()
+    lines = materialize(_fetched(documents, distinct.join(wanted, "line", "semi")))
     for side in ("earlier", "later"):
         described = F.struct(*_LINE, "length", "text").alias(side)
         known = lines.select(F.col("line").alias(f"{side}_line"), described)
         pairs = pairs.join(known, f"{side}_line")
-    distance = bounded_distance(F.col("earlier.text"), F.col("later.text"), max_edits)
     allowed = allowed_edits(F.least("earlier.length", "later.length"), max_edits)
+    distance = bounded_distance(F.col("earlier.text"), F.col("later.text"), allowed)
     # Exploding the one value keeps Spark from computing it again for the filter.
     measured = pairs.select("earlier", "later", F.explode(F.array(distance)).alias("distance"))
     return measured.where(F.col("distance") <= allowed)
 
 
-def _shared_segments(documents: DataFrame, max_edits: int) -> DataFrame:
-    """``key``, ``line`` and whether it is ``listed`` there, for keys that link different lines."""
-    lines = (
+def _banded_lines(documents: DataFrame, max_edits: int | None) -> DataFrame:
+    """Each line that is allowed ``edits``, in its own ``band`` and that of a longer close line."""
+    length, edits = F.col("length"), F.col("edits")
+    return (
         keyed_texts(documents)
-        .select(F.hash("doc.doc_id").alias("lot"), F.explode(_split_lines()).alias("text"))
+        .select(F.explode(_split_lines()).alias("text"))
         .withColumns({"line": F.xxhash64("text"), "length": F.length("text")})
+        .where(length >= CHARS_PER_EDIT)
+        .withColumn("edits", allowed_edits(length, max_edits))
+        .withColumn("band", F.explode(F.sequence(length_band(length), length_band(length + edits))))
     )
 
-    def keyed(keys: Callable[[Column, Column, int], Column]) -> DataFrame:
-        found = keys(F.col("text"), F.col("length"), max_edits)
-        return lines.select("lot", "line", F.explode(found).alias("key"))
 
-    listed = materialize(keyed(index_keys))
-    index = listed.groupBy("key").agg(
-        F.min("line").alias("least"),
-        (F.min("line") < F.max("line")).alias("several"),
-        F.count("*").alias("uses"),
+def _shared_segments(lines: DataFrame) -> DataFrame:
+    """``key`` and ``line``, for keys that link different lines.
+
+    ``listed`` is 0 for a probe, and else no less than the line's number of segments with that key.
+    """
+    text, band = F.col("text"), F.col("band")
+    segments = F.posexplode(index_keys(text, band, F.col("edits"))).alias("segment", "keys")
+    listed = lines.select("line", segments).withColumn("key", F.explode("keys")).drop("keys")
+    # Grouping by the complement gives the join its own shuffle, in which Spark can split a hot key.
+    index = (
+        listed.groupBy(F.bitwise_not("key").alias("complement"))
+        .agg(F.when(F.min("line") == F.max("line"), F.min("line")).alias("only"))
+        .select(F.bitwise_not("complement").alias("key"), "only")
     )
-    probes = listed.withColumn("listed", F.lit(True)).union(
-        keyed(probe_keys).withColumn("listed", F.lit(False))
+    found = materialize(
+        lines.where(band == length_band(F.col("length")))
+        .select("line", F.explode(probe_keys(text, band)).alias("key"))
+        .join(index.hint("shuffle_hash"), "key")
+        .where("NOT only <=> line")
+        .select("key", "line")
     )
-    # A line that is alone under its key is known only through the probe that finds it.
-    both_ends = "inline(array(struct(line, listed), struct(least AS line, true AS listed)))"
-    return (
-        look_up(probes, index, ["key"], weight="uses", spread="lot")
-        .where("several OR least <> line")
-        .selectExpr("key", both_ends)
+    sought = materialize(
+        listed.join(found.select("key").distinct().hint("shuffle_hash"), "key", "semi")
         .groupBy("key", "line")
-        .agg(F.max("listed").alias("listed"))
+        .agg((F.max("segment") - F.min("segment") + 1).alias("listed"))
     )
+    return sought.unionByName(found.distinct().withColumn("listed", F.lit(0)))
 
 
 def _fetched(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``wanted`` distinct lines with their ``text``, ``length`` and ``sketch``."""
+    """The ``wanted`` distinct lines with their ``text`` and ``length``."""
     by_document = wanted.groupBy("first.doc").agg(
         F.collect_list(F.struct(*_LINE, "first")).alias("wanted")
     )
@@ -217,76 +271,38 @@ def _fetched(documents: DataFrame, wanted: DataFrame) -> DataFrame:
         .join(materialize(by_document), "doc")
         .select(F.inline(let(_split_lines(), with_texts)))
         .distinct()
-        .withColumns({"length": F.length("text"), "sketch": character_sketch(F.col("text"))})
+        .withColumn("length", F.length("text"))
     )
 
 
-def _candidates(buckets: DataFrame, max_edits: int, *carried: str) -> DataFrame:
-    """A listed line and one that probes for it, wherever both filters let them pass.
-
-    ``flipped`` says how far apart their sketches are, and ``later`` has the ``carried`` columns.
-    """
-    traits = F.struct("length", "line", "sketch", "first", *carried)
-    index = buckets.where("listed").select(
-        "key", F.pmod("line", "tiles").alias("tile"), traits.alias("a")
+def _meetings(shorter: DataFrame, longer: DataFrame, max_edits: int | None) -> DataFrame:
+    """A listed line ``a`` and a line ``b`` that probes for it, wherever both filters pass them."""
+    traits = F.struct(*_TRAITS)
+    index = shorter.where("listed > 0").select(
+        "key", F.pmod("line", "tiles").alias("tile"), "listed", traits.alias("a")
     )
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    probes = buckets.select("key", every_tile.alias("tile"), traits.alias("b"))
+    probes = longer.where("listed = 0").select("key", every_tile.alias("tile"), traits.alias("b"))
+    edits = allowed_edits(F.col("a.length"), max_edits)
     surplus = F.col("b.length") - F.col("a.length")
+    flipped = F.expr("coalesce(bit_count(a.sketch ^ b.sketch), 0)")
     return (
         index.join(probes, ["key", "tile"])
-        .withColumn("flipped", F.expr("bit_count(a.sketch ^ b.sketch)"))
-        .where((surplus <= max_edits) & (F.col("flipped") + surplus <= 2 * max_edits))
+        .where((surplus <= edits) & (flipped + surplus <= 2 * edits))
         .where("a < b")
-        .selectExpr(
-            "IF(a.first < b.first, a.line, b.line) AS earlier_line",
-            "IF(a.first < b.first, b.line, a.line) AS later_line",
-            "IF(a.first < b.first, b, a) AS later",
-            "flipped",
-        )
     )
 
 
-def _bounded_buckets(
-    entries: DataFrame, lines: DataFrame, max_edits: int, bucket_lines: int
-) -> DataFrame:
-    """The entries with their key's number of ``members``, and crowded keys replaced by finer ones.
-
-    Each round shortens the ``core`` that is left of a line. A bucket stays crowded only if its
-    listed cores have at most ``max_edits`` characters, so that their lines really are all close.
-    """
-    ready = []
-    pending = entries.join(lines.selectExpr(*_TRAITS, "length AS extent"), "line")
-    while True:
-        sizes = pending.groupBy("key").agg(
-            F.count("*").alias("members"), F.expr("max(IF(listed, extent, NULL))").alias("longest")
-        )
-        sized = look_up(pending, sizes, ["key"], weight="members", spread="line")
-        sized = materialize(sized.where("members > 1 AND longest IS NOT NULL"))
-        is_crowded = (F.col("members") > bucket_lines) & (F.col("longest") > max_edits)
-        ready.append(sized.where(~is_crowded).drop("core"))
-        crowded = sized.where(is_crowded)
-        if crowded.isEmpty():
-            return reduce(lambda rows, more: rows.unionByName(more), ready)
-        if "core" not in crowded.columns:
-            crowded = crowded.join(lines.selectExpr("line", "text AS core"), "line")
-        pending = _partitioned_again(crowded, max_edits)
-
-
-def _partitioned_again(crowded: DataFrame, max_edits: int) -> DataFrame:
-    """Set aside how all cores of a bucket begin and end, and key what remains by its segments."""
-    forwards, backwards = F.col("core"), F.reverse("core")
-    frames = crowded.groupBy("key").agg(
-        F.count("*").alias("uses"),
-        F.min("extent").alias("shortest"),
-        shared_length(F.min(forwards), F.max(forwards)).alias("head"),
-        shared_length(F.min(backwards), F.max(backwards)).alias("tail"),
-    )
-    middle = F.expr("substring(core, head + 1, extent - least(head + tail, shortest))")
+def _candidates(meetings: DataFrame, max_edits: int | None) -> DataFrame:
+    """The pairs, once each, that meet in as many segments as close lines must."""
+    length = F.col("a.length")
+    band, edits = length_band(F.col("b.length")), allowed_edits(length, max_edits)
     return (
-        look_up(crowded, frames, ["key"], weight="uses", spread="line")
-        .withColumn("part", F.explode(let(middle, lambda core: finer_segments(core, max_edits))))
-        .withColumns({"key": F.xxhash64("key", "part.key"), "core": F.col("part.rest")})
-        .groupBy("key", *_TRAITS, "core")
-        .agg(F.expr("max(listed AND part.own)").alias("listed"), F.length("core").alias("extent"))
+        meetings.groupBy(
+            F.expr("IF(a.first <= b.first, a.line, b.line)").alias("earlier_line"),
+            F.expr("IF(a.first <= b.first, b.line, a.line)").alias("later_line"),
+        )
+        .agg((F.sum("listed") >= F.min(surviving_segments(length, band, edits))).alias("enough"))
+        .where("enough")
+        .drop("enough")
     )

@@ -132,24 +132,33 @@ def levenshtein(a: str, b: str, limit: int) -> int:
     """The edit distance, or ``limit`` + 1 if it is greater."""
     if abs(len(a) - len(b)) > limit:
         return limit + 1
-    same = sum(1 for _ in itertools.takewhile(lambda pair: pair[0] == pair[1], zip(a, b)))
-    a, b = a[same:], b[same:]
-    if not a or not b:
-        return len(a) + len(b)
-    return 1 + min(levenshtein(a[i:], b[j:], limit - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
-
-
-def similar_lines(documents: Sequence[Document], max_edits: int) -> list[tuple]:
+    # The furthest place in a that so many edits reach, by how far b is ahead there.
+    furthest = {0: -1}
+    for edits in range(limit + 1):
+        before, furthest = furthest, {}
+        for ahead in range(max(-edits, -len(a)), min(edits, len(b)) + 1):
+            steps = ((ahead, 1), (ahead + 1, 1), (ahead - 1, 0))
+            at = max(before[source] + step for source, step in steps if source in before)
+            end = min(len(a), len(b) - ahead)
+            while at < end and a[at] == b[at + ahead]:
+                at += 1
+            furthest[ahead] = min(at, end)
+        if furthest.get(len(b) - len(a)) == len(a):
+            return edits
+    return limit + 1
+
+
+def similar_lines(documents: Sequence[Document], max_edits: int | None) -> list[tuple]:
     lines = {line for _, text in documents for line in (text or "").split("\n") if words(line)}
     pairs = []
     for a, b in itertools.combinations(sorted(lines), 2):
-        allowed = min(max_edits, len(a) // 16, len(b) // 16)
+        allowed = min(len(a) // 16, len(b) // 16, max_edits or len(a))
         if (distance := levenshtein(a, b, allowed)) <= allowed:
             pairs.append((a, b, distance))
     return pairs
 
 
-def deduplicated_lines(documents: Sequence[Document], max_edits: int) -> list[tuple]:
+def deduplicated_lines(documents: Sequence[Document], max_edits: int | None) -> list[tuple]:
     first: dict[str, tuple] = {}
     for doc_id, text in sorted(documents, key=lambda row: order(row[0])):
         for number, line in enumerate((text or "").split("\n")):
