@@ -2,7 +2,7 @@
 
 Some strings are secrets by their form alone. Others, such as a user name, a host or a short
 password, are harmless on their own and usable together. These weak candidates are reported only
-when an interval join finds a complementary part close by in the same scope.
+when a complementary part lies in the same scope.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from basketcast.llm.corpus import document_key, keyed_texts, let, read_table
 from basketcast.sources.scratch import materialize
 
-LINK_DISTANCE = 300
-
 
 @dataclass(frozen=True)
 class Detector:
@@ -30,6 +28,7 @@ class Detector:
         pattern: A Java regular expression that never matches the empty string.
         strong: Whether a match is reported without any other part.
         accept: A pattern that must be found in a match; other matches are dropped.
+        lead: A pattern for the beginning of a match that is context and not part of its span.
     """
 
     kind: str
@@ -37,6 +36,7 @@ class Detector:
     pattern: str
     strong: bool = False
     accept: str = ""
+    lead: str = ""
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
@@ -64,7 +64,7 @@ DETECTORS = (
     Detector(
         "key_blob",
         "secret",
-        "(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,88}+={0,2}(?![A-Za-z0-9+/])",
+        "(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}+={0,2}(?![A-Za-z0-9+/])",
         accept="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
     ),
     Detector(
@@ -72,14 +72,14 @@ DETECTORS = (
         "secret",
         rf"""(?i)(?:passw(?:or)?d|pwd|secret){_ASSIGNED}+(?!{_VALUE}{{12}})[^\s"';,]{{4,}}""",
     ),
-    Detector("url_login", "secret", r"://[^\s:/@]{1,128}+:[^\s/@]{1,256}+(?=@)"),
+    Detector("url_login", "secret", r"://[^\s:/@]++:[^\s/@]++(?=@)"),
     Detector(
         "endpoint",
         "endpoint",
-        rf"""(?i){_SCHEME}://[^\s"'<>@]{{1,2048}}+(?!@)"""
+        rf"""(?i){_SCHEME}://[^\s"'<>@]++(?!@)"""
         rf"|(?:host(?:name)?|server|endpoint){_ASSIGNED}[\w.:/-]{{3,}}",
     ),
-    Detector("url_host", "endpoint", r"@(?<=://[^\s/@]{3,385}@)[\w.-]+(?::[0-9]+)?"),
+    Detector("url_host", "endpoint", r"://[^\s/@]{3,}+@[\w.-]+(?::[0-9]+)?", lead="^[^@]+"),
 )
 
 # A scope ends at a blank line, and where a section of a settings file begins.
@@ -89,24 +89,26 @@ _SCOPE_BREAK = Detector("", "scope", r"\n[\t\r ]*+(?:\n|(?=\[[\w .-]{1,64}\]))")
 def find_credentials(
     documents: DataFrame,
     detectors: Sequence[Detector] = DETECTORS,
-    link_distance: int = LINK_DISTANCE,
+    link_distance: int | None = None,
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``spans`` to report in its whole text.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points from 0, and is
-    ``linked`` if a complementary part lies in its scope, at most ``link_distance`` characters away
-    and not overlapping it. Strong matches are always reported, weak ones only if linked. Matches of
-    a kind are leftmost and do not overlap; spans are sorted by start, and ties by the order of
+    ``linked`` if a complementary part lies anywhere in its scope without overlapping it. If a
+    ``link_distance`` is given, that part must be at most so many characters away. Parts may have
+    any length. Strong matches are always reported, weak ones only if linked. Matches of a kind are
+    leftmost and do not overlap; spans are sorted by start, and ties by the order of
     ``detectors``. A null or empty text has no spans. Repeated rows get the same spans, a null id
     passes through, and other columns are ignored. An empty table gives no rows.
     """
-    if link_distance < 1:
+    if link_distance is not None and link_distance < 1:
         raise ValueError("link_distance must be at least 1")
     parts = materialize(_parts(documents, detectors))
+    linked = _linked(parts) if link_distance is None else _linked_within(parts, link_distance)
     kinds = F.lit([detector.kind for detector in detectors])
     found = F.struct("start", "detector", "end", F.col("linked").isNotNull().alias("linked"))
     reported = (
-        parts.join(_linked(parts, link_distance), ["doc", "detector", "start"], "left")
+        parts.join(linked, ["doc", "detector", "start"], "left")
         .where("strong OR linked")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(found)).alias("found"))
@@ -171,12 +173,13 @@ def _matches(detector: Detector, number: int) -> Column:
     """A detector's matches in order, each with its length and that of the ``gap`` before it."""
 
     def described(match: Column, gap: Column) -> Column:
+        lead = F.length(F.regexp_extract(match, detector.lead, 0)) if detector.lead else F.lit(0)
         return F.struct(
             F.lit(number).alias("detector"),
             F.lit(detector.role).alias("role"),
             F.lit(detector.strong).alias("strong"),
-            F.length(gap).alias("gap"),
-            F.length(match).alias("length"),
+            (F.length(gap) + lead).alias("gap"),
+            (F.length(match) - lead).alias("length"),
             match.rlike(detector.accept).alias("accepted"),
         )
 
@@ -187,8 +190,21 @@ def _matches(detector: Detector, number: int) -> Column:
     return let(F.regexp_extract_all("text", F.lit(detector.pattern), 0), with_gaps)
 
 
-def _linked(parts: DataFrame, distance: int) -> DataFrame:
-    """The parts that have a complement: an interval join, as an equi-join on cells of the text.
+def _linked(parts: DataFrame) -> DataFrame:
+    """The parts with a complement in their scope: its first end and last start tell, not pairs."""
+    scope, secret = Window.partitionBy("doc", "scope"), F.col("role") == "secret"
+
+    def beside(complement: Column) -> Column:
+        first_end = F.min(F.when(complement, F.col("end"))).over(scope)
+        last_start = F.max(F.when(complement, F.col("start"))).over(scope)
+        return (first_end <= F.col("start")) | (last_start >= F.col("end"))
+
+    linked = F.when(secret, beside(~secret)).otherwise(beside(secret))
+    return parts.select("doc", "detector", "start", linked.alias("linked")).where("linked")
+
+
+def _linked_within(parts: DataFrame, distance: int) -> DataFrame:
+    """The parts with a complement close by: an interval join, as an equi-join on cells of the text.
 
     A part that starts at most ``distance`` after another ends does so in the same cell or the
     next, and a cell holds few parts however many the document has.

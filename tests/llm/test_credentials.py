@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from basketcast.llm.credentials import find_credentials, secret_spans
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import assert_rows, frame
@@ -30,6 +32,14 @@ def strong_summary(text: str) -> tuple:
     return *counts, sha256(",".join(name for _, _, name in found))
 
 
+def assert_spans(spark, cases: dict[str, list[tuple]], **options) -> None:
+    texts = list(cases)
+    found = find_credentials(frame(spark, list(enumerate(texts))), **options)
+    for doc_id, spans in found.collect():
+        text = texts[doc_id]
+        assert [(s.kind, text[s.start : s.end], s.linked) for s in spans] == cases[text], text
+
+
 def test_strong_matches_in_odd_rows_and_a_corpus(spark, odd_rows, corpus, tmp_path):
     texts = [
         f'🙂é TOKEN"  :  \'{HEX}\' and Api_Key={ACCESS}{ACCESS}',
@@ -43,7 +53,8 @@ def test_strong_matches_in_odd_rows_and_a_corpus(spark, odd_rows, corpus, tmp_pa
     assert_rows(summaries, [(doc_id, *strong_summary(text or "")) for doc_id, text in rows])
 
 
-def test_weak_parts_count_only_beside_their_complement(spark):
+@pytest.mark.parametrize("distance", [300, None])
+def test_weak_parts_count_only_beside_their_complement(spark, distance):
     cases = {
         BLOB: [],
         "user=alice at https://db.example.com": [],
@@ -63,10 +74,27 @@ def test_weak_parts_count_only_beside_their_complement(spark):
         ],
         f"https://example.com/?id={HEX}": [("hex", HEX, False)],
     }
-    texts = list(cases)
-    for doc_id, spans in find_credentials(frame(spark, list(enumerate(texts)))).collect():
-        text = texts[doc_id]
-        assert [(s.kind, text[s.start : s.end], s.linked) for s in spans] == cases[text], text
+    if distance is None:
+        for gap in (301, 50_000):
+            cases[f"{BLOB}{' ' * gap}{ACCESS}"] = cases[f"{BLOB}{' ' * 300}{ACCESS}"]
+    assert_spans(spark, cases, link_distance=distance)
+
+
+def test_parts_of_any_length_link_across_their_whole_scope(spark):
+    session, token, url = "ASIA" + "MADEUP00" * 2, BLOB * 30, "https://example.com/" + "x." * 3000
+    login = f"://{'u' * 200}:{'made-up' * 100}"
+    cases = {
+        f"{session} {token}": [("session_id", session, True), ("key_blob", token, True)],
+        f"{url} {BLOB}": [("endpoint", url, True), ("key_blob", BLOB, True)],
+        f"redis{login}@example.com redis{login}@example.com": 2
+        * [("url_login", login, True), ("url_host", "@example.com", True)],
+        f"user=alice {'and so on ' * 500}{BLOB}": [
+            ("account", "user=alice", True),
+            ("key_blob", BLOB, True),
+        ],
+        f"{session}\n\n{token}": [],
+    }
+    assert_spans(spark, cases)
 
 
 def test_empty_table(no_documents):
