@@ -30,7 +30,7 @@ from basketcast.labels.training import labelled_state
 from basketcast.operators.pairs import HOUSEHOLD, PAIR, household_lines, pair_lines, with_commodity
 from basketcast.operators.windows import HORIZON, WINDOWS, SnapshotDays
 from basketcast.sources.raw import RawTables
-from basketcast.sources.scratch import materialize
+from basketcast.sources.scratch import materialize_in_small_tasks
 
 
 def describe_features(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
@@ -77,7 +77,8 @@ def correlate_with_label(
 
 
 def _rows_per_household(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return materialize(pairs.groupBy(*HOUSEHOLD, *by).agg(F.count("*").alias("weight")))
+    weights = pairs.groupBy(*HOUSEHOLD, *by).agg(F.count("*").alias("weight"))
+    return materialize_in_small_tasks(weights)
 
 
 def _weighted_values(
@@ -125,6 +126,7 @@ def _moments(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         totals["sum_buyers"] = f"sum(n * centre * {LABEL})"
         totals["sum_others"] = f"sum(n * centre * (1 - {LABEL}))"
     moments = parts.withColumn("pooled", F.expr(pooled)).groupBy("place").agg(*named(**totals))
+    moments = materialize_in_small_tasks(moments)
     names = list(enumerate(names_of(ALL_FEATURES)))
     features = small_frame(values.sparkSession, names, place="int", feature="string")
     return features.join(moments, "place", "left").fillna(0, ["value_count", "zero_count"])

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from basketcast.features.matrix import feature_matrix
+from basketcast.quality.feature_profile import feature_statistics
 from basketcast.sources import task_sizes
 
 PIECES = 40
@@ -54,3 +55,9 @@ def test_the_smaller_task_size_wins(spark, own, used):
 def test_the_matrix_is_built_in_small_tasks(spark, odd_dir, most_tasks):
     feature_matrix(spark, odd_dir)
     assert most_tasks() >= PIECES
+
+
+def test_statistics_are_gathered_in_small_tasks(spark, odd_dir, most_tasks):
+    statistics = feature_statistics(spark, odd_dir)
+    assert most_tasks() >= PIECES
+    assert not any(odd_dir in name for name in statistics.inputFiles())
