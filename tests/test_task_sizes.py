@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from basketcast.features.matrix import feature_matrix
-from basketcast.quality.feature_profile import feature_statistics
+from basketcast.quality.feature_profile import feature_label_correlation, feature_statistics
 from basketcast.sources import task_sizes
 
 PIECES = 40
@@ -61,3 +61,9 @@ def test_statistics_are_gathered_in_small_tasks(spark, odd_dir, most_tasks):
     statistics = feature_statistics(spark, odd_dir)
     assert most_tasks() >= PIECES
     assert not any(odd_dir in name for name in statistics.inputFiles())
+
+
+def test_correlations_are_gathered_in_small_tasks(spark, odd_dir, most_tasks):
+    correlations = feature_label_correlation(spark, odd_dir)
+    assert most_tasks() >= PIECES
+    assert not any(odd_dir in name for name in correlations.inputFiles())
