@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from basketcast.features.matrix import feature_matrix
+from basketcast.ingest.tables import transactions_adj
 from basketcast.labels.training import training_set
 from basketcast.quality.feature_profile import feature_label_correlation, feature_statistics
 from basketcast.sources import task_sizes
@@ -73,3 +74,8 @@ def test_correlations_are_gathered_in_small_tasks(spark, odd_dir, most_tasks):
 def test_the_training_set_is_built_in_small_tasks(spark, odd_dir, most_tasks):
     training_set(spark, odd_dir)
     assert most_tasks() >= PIECES
+
+
+def test_adjusted_lines_are_sorted_in_small_tasks(spark, odd_dir, most_tasks):
+    transactions_adj(spark, odd_dir)
+    assert most_tasks() >= PIECES
