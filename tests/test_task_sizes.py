@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from basketcast.features.matrix import feature_matrix
-from basketcast.ingest.tables import transactions_adj
+from basketcast.ingest.tables import load_table, transactions_adj
 from basketcast.labels.training import training_set
 from basketcast.quality.feature_profile import feature_label_correlation, feature_statistics
 from basketcast.sources import task_sizes
+from basketcast.sources.csv_files import write_csv
 
 PIECES = 40
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -79,3 +80,11 @@ def test_the_training_set_is_built_in_small_tasks(spark, odd_dir, most_tasks):
 def test_adjusted_lines_are_sorted_in_small_tasks(spark, odd_dir, most_tasks):
     transactions_adj(spark, odd_dir)
     assert most_tasks() >= PIECES
+
+
+def test_loaded_lines_are_sorted_in_small_tasks(odd, warehouse, tmp_path, most_tasks):
+    lines = odd.read("transaction_data")
+    write_csv(lines, str(tmp_path / "lines.csv"))
+    loaded = load_table(warehouse, "transactions", str(tmp_path / "lines.csv"))
+    assert most_tasks() >= PIECES
+    assert loaded.count() == lines.count()
