@@ -23,7 +23,7 @@ from basketcast.operators.pairs import HOUSEHOLD, PAIR
 from basketcast.operators.windows import HORIZON, WINDOWS, next_days
 from basketcast.sources.raw import RawTables
 from basketcast.sources.schemas import HOUSEHOLD_ATTRIBUTES
-from basketcast.sources.scratch import materialize
+from basketcast.sources.scratch import materialize, materialize_in_small_tasks
 from basketcast.sources.warehouse import Warehouse
 
 BASE_MODEL = "purchase_base"
@@ -79,7 +79,7 @@ def enriched_purchase_model(
     raw = RawTables(spark, data_dir)
     registry = ModelRegistry(warehouse or Warehouse.temporary(spark))
     as_of = shift(raw.latest_day, -HORIZON)
-    examples = materialize(enriched_examples(raw, as_of, training_periods + 1))
+    examples = materialize_in_small_tasks(enriched_examples(raw, as_of, training_periods + 1))
 
     def train(name: str) -> Classifier:
         model = fit_as_of(examples, as_of, training_periods, RECIPES[name])

@@ -8,6 +8,7 @@ import pytest
 from basketcast.features.matrix import feature_matrix
 from basketcast.ingest.tables import load_table, transactions_adj
 from basketcast.labels.training import training_set
+from basketcast.models.enriched import enriched_purchase_model
 from basketcast.quality.feature_profile import feature_label_correlation, feature_statistics
 from basketcast.sources import task_sizes
 from basketcast.sources.csv_files import write_csv
@@ -88,3 +89,8 @@ def test_loaded_lines_are_sorted_in_small_tasks(odd, warehouse, tmp_path, most_t
     loaded = load_table(warehouse, "transactions", str(tmp_path / "lines.csv"))
     assert most_tasks() >= PIECES
     assert loaded.count() == lines.count()
+
+
+def test_enriched_examples_are_joined_in_small_tasks(spark, odd_dir, most_tasks):
+    enriched_purchase_model(spark, odd_dir)
+    assert most_tasks() >= PIECES
