@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions.literals import ddl, small_frame
-from basketcast.session import default_options, task_count
+from basketcast.session import default_options
 from basketcast.sources import files
+from basketcast.sources.task_sizes import in_ranges, small_tasks
 from basketcast.sources.warehouse import NULL_PARTITION, Warehouse
 
 Days = Collection[date | None]
@@ -46,9 +47,9 @@ class DayTable:
         location = layout.location(self.warehouse.path(self.name))
         # Ranges give a small day one file and spread a large one over many tasks.
         order = [self.column, F.hash(*rows.columns)]
-        in_ranges = filed.repartitionByRange(task_count(self.spark), *order)
-        writer = in_ranges.write.format(layout.file_format).partitionBy(layout.partition_by)
-        writer.save(location, mode="overwrite", partitionOverwriteMode="dynamic")
+        with small_tasks(rows):
+            writer = in_ranges(filed, *order).write.partitionBy(layout.partition_by)
+            writer.save(location, layout.file_format, "overwrite", partitionOverwriteMode="dynamic")
         if not stored:
             self.warehouse.declare(self.name, layout)
         if not self.warehouse.register(self.name, layout):

@@ -43,6 +43,9 @@ class RawTables:
         dates = {column: kind for column, kind in table.dtypes if kind == "date"}
         return conform(table, RAW_TABLES[name] | dates)
 
+    def has(self, name: str) -> bool:
+        return files.exists(self.spark, self._locate(name)[0])
+
     def fingerprint(self, *names: str) -> str:
         """A digest that changes whenever a file of these tables does."""
         return files.fingerprint(self.spark, [self._locate(name)[0] for name in names])

@@ -18,6 +18,7 @@ from basketcast.operators.pairs import PAIR, pair_lines
 from basketcast.operators.windows import HORIZON, SnapshotDays
 from basketcast.sources.day_tables import DayLog, DayTable, days_in
 from basketcast.sources.raw import RawTables
+from basketcast.sources.task_sizes import small_tasks
 from basketcast.sources.warehouse import Warehouse
 from basketcast.streaming.runner import Progress, for_new_rows
 
@@ -37,6 +38,8 @@ def labels_on(counts: DataFrame, days: list[date]) -> DataFrame:
         counts.selectExpr("*", "explode(array(0, 1)) AS follows")
         .withColumn("as_of", F.date_sub("period", F.col("follows") * HORIZON))
         .where(F.col("as_of").isin(days))
+        # Few rows share a key, so grouping them before the shuffle would only fill the memory.
+        .repartition(*_KEYS)
         .groupBy(*_KEYS)
         .agg(*named(**totals))
         .where("line_items_cmd_30d > 0")
@@ -75,5 +78,7 @@ def stream_matured_labels(
     raw = RawTables(spark, data_dir)
     warehouse = warehouse or Warehouse.temporary(spark)
     release = LabelRelease(warehouse, raw.products)
-    for_new_rows(raw.stream("transaction_data"), warehouse, release.labels.name, release.store)
+    # A stream keeps the options that it starts with, and one batch may hold all lines so far.
+    with small_tasks(raw.transactions if raw.has("transaction_data") else raw.products):
+        for_new_rows(raw.stream("transaction_data"), warehouse, release.labels.name, release.store)
     return release.labels.read()

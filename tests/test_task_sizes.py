@@ -12,6 +12,7 @@ from basketcast.models.enriched import enriched_purchase_model
 from basketcast.quality.feature_profile import feature_label_correlation, feature_statistics
 from basketcast.sources import task_sizes
 from basketcast.sources.csv_files import write_csv
+from basketcast.streaming.labels import stream_matured_labels
 
 PIECES = 40
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -94,3 +95,8 @@ def test_loaded_lines_are_sorted_in_small_tasks(odd, warehouse, tmp_path, most_t
 def test_enriched_examples_are_joined_in_small_tasks(spark, odd_dir, most_tasks):
     enriched_purchase_model(spark, odd_dir)
     assert most_tasks() >= PIECES
+
+
+def test_matured_labels_are_grouped_in_small_tasks(spark, odd_dir, most_tasks):
+    stream_matured_labels(spark, odd_dir)
+    assert most_tasks() >= PIECES
