@@ -56,3 +56,11 @@ def test_a_passage_with_many_surroundings_is_split_without_loss(spark):
 
 def test_empty_table(no_documents):
     assert remove_repeated_bytes(no_documents).collect() == []
+
+
+def test_passages_are_judged_by_bytes_and_sizes_are_those_of_the_input(spark, tmp_path):
+    short, long = (" ".join(f"{stem}{n:02}" for n in range(60)) for stem in ("w", "longer"))
+    rows = [(1, short), (2, short), (3, long), (4, long)]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    counts = repeated_bytes(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed")
+    assert_rows(counts, [(1, 239, 0), (2, 239, 0), (3, 539, 539), (4, 539, 539)])
