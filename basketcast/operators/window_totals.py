@@ -15,6 +15,7 @@ Both aggregations are combined on the map side. Step 3 is left out for a single
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -188,19 +189,34 @@ def _group_by_value(
         *(f"{measure.value} AS {measure.name}" for measure in counting.sums),
     )
     masks = {
-        f"{mask}_{window.name}": f"bit_or(IF(sets_{mask}, in_{window.name}, 0L))"
+        f"{mask}_{window.name}": f"IF(sets_{mask}, in_{window.name}, 0L)"
         for mask in counting.masks
         for window in counting.windows
     }
+    words, unpacked = _packed_masks(masks, snapshots.count)
     sums = {measure.name: f"sum(IF(kind = 0, {measure.name}, 0L))" for measure in counting.sums}
     return (
         marked.selectExpr("*", "posexplode_outer(counted) AS (kind, value)")
         .where("value IS NOT NULL")
         .groupBy(*keys, "kind", "value")
-        .agg(*named(**masks, **sums))
+        .agg(*named(**words, **sums))
+        .selectExpr(*keys, "kind", "value", *unpacked, *sums)
     )
 
 
+def _packed_masks(masks: dict[str, str], bits: int) -> tuple[dict[str, str], list[str]]:
+    """SQL aggregates that OR masks side by side in few bigints, and SQL that parts them again.
+
+    There are more groups than lines, so a bigint for each mask would fill most of a task's memory.
+    """
+    per_word, words, unpacked = 63 // bits, defaultdict(list), []
+    for number, (name, mask) in enumerate(masks.items()):
+        word, offset = f"masks_{number // per_word}", number % per_word * bits
+        words[word].append(f"shiftleft({mask}, {offset})")
+        unpacked.append(f"shiftright({word}, {offset}) & {2**bits - 1}L AS {name}")
+    return {word: f"bit_or({' | '.join(parts)})" for word, parts in words.items()}, unpacked
+
+
 def _one_row_per_window(values: DataFrame, counting: _Counting) -> DataFrame:
     """A row with ``window_name`` and that window's masks for each window that holds a value."""
     columns = [
