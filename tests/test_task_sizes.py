@@ -100,3 +100,9 @@ def test_enriched_examples_are_joined_in_small_tasks(spark, odd_dir, most_tasks)
 def test_matured_labels_are_grouped_in_small_tasks(spark, odd_dir, most_tasks):
     stream_matured_labels(spark, odd_dir)
     assert most_tasks() >= PIECES
+
+
+def test_a_task_reads_half_as_much_of_a_shuffle_as_of_files(spark, odd):
+    with task_sizes.small_tasks(odd.lines):
+        shuffled = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        assert 2 * int(shuffled) == int(spark.conf.get(SPLIT))
