@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketcast.functions.days import convert_days
 from basketcast.operators.adjust import adjust_lines
 from basketcast.sources.csv_files import read_csv
 from basketcast.sources.raw import RawTables
 from basketcast.sources.schemas import PURCHASE_LINE, RAW_TABLES, TABLE_OF_FILE
+from basketcast.sources.task_sizes import small_tasks
 from basketcast.sources.warehouse import Warehouse
 
 TRANSACTIONS = TABLE_OF_FILE["transaction_data"]
 PRODUCTS = TABLE_OF_FILE["product"]
 ADJUSTED = "transactions_adj"
 
+# A task sorts at most about so many lines, at some 140 bytes each.
+MOST_SORTED_LINES = 3_000_000
+
 
 def load_table(
     warehouse: Warehouse, table: str, path: str, columns: Mapping[str, str] | None = None
@@ -49,9 +55,20 @@ def _in_day_order(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions("day") if "day" in rows.columns else rows
 
 
+def _in_sortable_parts(lines: DataFrame) -> DataFrame:
+    """Spark cannot split a file's row group, so the lines of very large ones are dealt out anew."""
+    with small_tasks(lines):
+        sizes = lines.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if (largest or 0) <= MOST_SORTED_LINES:
+        return lines
+    # Ranges come from a sample, so they are planned half full.
+    return lines.repartitionByRange(math.ceil(2 * total / MOST_SORTED_LINES), "day", "basket_id")
+
+
 def transactions_adj(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the purchase lines with list prices rebuilt and discounts split by kind."""
-    transactions = RawTables(spark, data_dir).dated("transaction_data")
+    transactions = _in_sortable_parts(RawTables(spark, data_dir).dated("transaction_data"))
     return store_adjusted(warehouse or Warehouse.temporary(spark), transactions)
