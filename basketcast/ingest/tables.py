@@ -47,7 +47,8 @@ def load_products(warehouse: Warehouse, path: str) -> DataFrame:
 
 
 def store_adjusted(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
-    return warehouse.replace(ADJUSTED, adjust_lines(_in_day_order(transactions)))
+    """Store the adjusted lines in the order they come in, which for loaded ones is by day."""
+    return warehouse.replace(ADJUSTED, adjust_lines(transactions))
 
 
 def _in_day_order(rows: DataFrame) -> DataFrame:
@@ -71,4 +72,4 @@ def transactions_adj(
 ) -> DataFrame:
     """Store the purchase lines with list prices rebuilt and discounts split by kind."""
     transactions = _in_sortable_parts(RawTables(spark, data_dir).dated("transaction_data"))
-    return store_adjusted(warehouse or Warehouse.temporary(spark), transactions)
+    return store_adjusted(warehouse or Warehouse.temporary(spark), _in_day_order(transactions))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrameWriter
 
+from basketcast.ingest.tables import store_adjusted
 from basketcast.labels.purchases import snapshot_labels
 
 
@@ -18,3 +19,9 @@ def test_labels_of_all_days_are_written_without_a_sort(spark, odd_dir, warehouse
     assert "WriteFiles" in plans[0]
     assert "Sort" not in plans[0]
     assert labels.select("as_of").distinct().count() == 30
+
+
+def test_loaded_lines_are_adjusted_without_a_second_sort(odd, warehouse, monkeypatch, capsys):
+    monkeypatch.setattr(warehouse, "replace", lambda table, rows: rows)
+    store_adjusted(warehouse, odd.transactions).explain()
+    assert "Sort" not in capsys.readouterr().out
