@@ -10,7 +10,9 @@ it belongs to as a bit mask:
    turns off. These changes are summed per key, window and snapshot.
 3. A running sum over a key's few changes gives its totals on every snapshot day.
 
-Both aggregations are combined on the map side. Step 3 is left out for a single snapshot day.
+Lines are shuffled before step 1 groups them. It has about as many groups as lines, and in a table
+stored by day a few scan tasks read all recent lines, so they would have to hold all those groups.
+Step 2 is combined on the map side. Step 3 is left out for a single snapshot day.
 """
 
 from __future__ import annotations
@@ -194,18 +196,20 @@ def _group_by_value(
         for window in counting.windows
     }
     words, unpacked = _packed_masks(masks, snapshots.count)
-    sums = {measure.name: f"sum(IF(kind = 0, {measure.name}, 0L))" for measure in counting.sums}
+    sums = {measure.name: f"IF(kind = 0, {measure.name}, 0L)" for measure in counting.sums}
     return (
         marked.selectExpr("*", "posexplode_outer(counted) AS (kind, value)")
         .where("value IS NOT NULL")
+        .select(*keys, "kind", "value", *named(**words, **sums))
+        .repartition(*keys, "kind", "value")
         .groupBy(*keys, "kind", "value")
-        .agg(*named(**words, **sums))
+        .agg(*named(**{w: f"bit_or({w})" for w in words}, **{s: f"sum({s})" for s in sums}))
         .selectExpr(*keys, "kind", "value", *unpacked, *sums)
     )
 
 
 def _packed_masks(masks: dict[str, str], bits: int) -> tuple[dict[str, str], list[str]]:
-    """SQL aggregates that OR masks side by side in few bigints, and SQL that parts them again.
+    """SQL that puts masks side by side in few bigints, and SQL that parts them again.
 
     There are more groups than lines, so a bigint for each mask would fill most of a task's memory.
     """
@@ -214,7 +218,7 @@ def _packed_masks(masks: dict[str, str], bits: int) -> tuple[dict[str, str], lis
         word, offset = f"masks_{number // per_word}", number % per_word * bits
         words[word].append(f"shiftleft({mask}, {offset})")
         unpacked.append(f"shiftright({word}, {offset}) & {2**bits - 1}L AS {name}")
-    return {word: f"bit_or({' | '.join(parts)})" for word, parts in words.items()}, unpacked
+    return {word: " | ".join(parts) for word, parts in words.items()}, unpacked
 
 
 def _one_row_per_window(values: DataFrame, counting: _Counting) -> DataFrame:

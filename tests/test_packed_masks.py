@@ -18,3 +18,12 @@ def test_masks_of_few_days_share_their_bigints(odd, capsys, days, words):
     with default_options(odd.spark, {"spark.sql.debug.maxToStringFields": "200"}):
         totals.explain()
     assert len(re.findall(r"partial_bit_or\(", capsys.readouterr().out)) == words
+
+
+@pytest.mark.parametrize("days", [1, 15])
+def test_tasks_that_scan_the_lines_hold_no_groups(odd, capsys, days):
+    snapshots, windows = SnapshotDays(odd.latest_day, days), list(WINDOWS.values())
+    window_totals(odd.pair_lines, PAIR, list(TOTALS.values()), windows, snapshots).explain()
+    first_stage = capsys.readouterr().out.rsplit("Exchange hashpartitioning", 1)[1]
+    assert re.match(r"\(household_key\S+ commodity_desc\S+ kind\S+ value", first_stage)
+    assert "FileScan" in first_stage and "Aggregate" not in first_stage

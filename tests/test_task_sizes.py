@@ -106,3 +106,11 @@ def test_a_task_reads_half_as_much_of_a_shuffle_as_of_files(spark, odd):
     with task_sizes.small_tasks(odd.lines):
         shuffled = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
         assert 2 * int(shuffled) == int(spark.conf.get(SPLIT))
+
+
+def test_the_lines_behind_a_feature_table_are_read_in_smaller_shares(odd, warehouse, most_tasks):
+    cards = odd.lines.select("household_key")
+    warehouse.replace("narrow", cards)
+    usual = most_tasks()
+    warehouse.replace("wide", cards, wide=True)
+    assert most_tasks() == pytest.approx(2 * usual, rel=0.1)
